@@ -47,6 +47,11 @@ class LayerResult:
     events: list[Event]
     seconds: float
 
+    @property
+    def outcomes(self) -> list[Event]:
+        """The last event of each table. A load that catches up on several days has one event per day."""
+        return list({event.resource: event for event in self.events}.values())
+
     @property
     def failures(self) -> list[Event]:
         """The events of tables that could not be loaded."""

@@ -1 +1,61 @@
-"""Learned models."""
+"""The learned models. Each is trained on earlier or other rows than it scores, and logs how well it did."""
+
+import logging
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from caretables.analytics.encounters import READMISSION_WINDOW
+from caretables.functions.times import midnight
+from caretables.layers import gold
+from caretables.models import coding, duration, readmission, segments
+from caretables.queries.dataset import RUN_DAY, Dataset
+from caretables.resources import CONDITION, ENCOUNTER, PATIENT
+from caretables.sources.scratch import checkpointed
+
+# Encounters are scored from this instant on, and stays up to the last one with full follow-up.
+SCORING_START = midnight(date(2023, 12, 1))
+FOLLOW_UP_END = midnight(date(2024, 4, 19))
+
+logger = logging.getLogger(__name__)
+
+
+def readmission_risk_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The readmission risk of later stays, learned from those whose outcome was settled before them."""
+    data, discharged = Dataset(spark, sf_dir), F.col("discharged_at")
+    stays = checkpointed(readmission.stay_features(data.encounters(), data.demographics(), data.conditions()))
+    model = readmission.ReadmissionModel.fit(stays.where(discharged < SCORING_START - READMISSION_WINDOW))
+    scored = model.score(stays.where((discharged >= SCORING_START) & (discharged < FOLLOW_UP_END)))
+    logger.info("readmission risk: area under the ROC curve %s", readmission.area_under_roc(scored))
+    return scored.select("encounter_id", "patient_id", "readmitted", "risk")
+
+
+def encounter_duration_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The predicted duration of later encounters, next to the true one."""
+    data = Dataset(spark, sf_dir)
+    facts = duration.measurable(gold.encounter_fact(data.content(ENCOUNTER), data.content(PATIENT), RUN_DAY))
+    known = duration.encounter_features(facts).select("encounter_id", "encounter_start", "duration_hours", "features")
+    encounters, is_earlier = checkpointed(known), F.col("encounter_start") < SCORING_START
+    model, later = duration.DurationModel.fit(encounters.where(is_earlier)), encounters.where(~is_earlier)
+    logger.info("encounter duration: error %s, against %s for a constant prediction", *model.errors(later))
+    return model.predict(later).select("encounter_id", "duration_hours", "predicted_hours")
+
+
+def patient_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Patients clustered into six segments by age and use of care."""
+    data = Dataset(spark, sf_dir)
+    summary = gold.patient_summary(data.demographics(), data.encounters(), data.observations(), data.conditions())
+    segmented = segments.segment_patients(summary)
+    for profile in sorted(segments.segment_profiles(segmented).collect()):
+        logger.info("patient segment, size and means: %s", profile.asDict())
+    return segmented
+
+
+def condition_code_suggestion(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A suggested code for conditions that have only free text, and for held-out coded ones."""
+    texts = checkpointed(coding.condition_texts(Dataset(spark, sf_dir).content(CONDITION)))
+    model = coding.CodingModel.fit(texts.where("NOT held_out"))
+    suggested = checkpointed(model.suggest(texts.where("held_out OR known_code IS NULL").drop("held_out")))
+    logger.info("code suggestion: accuracy %s on the held-out conditions", coding.accuracy(suggested))
+    return suggested

@@ -58,7 +58,7 @@ def run_with_missing_resource(spark: SparkSession, sf_dir: str) -> DataFrame:
         results.append(gold_job.run(lake, RUN_DAY))
     except LayerFailedError as error:
         results.append(error.result)
-    events = events_frame(spark, [event for result in results for event in result.events])
+    events = events_frame(spark, [event for result in results for event in result.outcomes])
     return events.select("layer", "resource", "status", "records_count")
 
 
