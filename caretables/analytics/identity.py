@@ -4,13 +4,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caretables.functions.documents import json_list, json_text
-from caretables.functions.text import is_filled, referenced_id
+from caretables.functions.text import is_filled, normalized, referenced_id
 from caretables.operators.graph import connected_components, resolve_forest
 from caretables.operators.lookup import lookup
+from caretables.operators.similar import near_pairs
 from caretables.resources import ENCOUNTER, PATIENT
 from caretables.sources.scratch import checkpointed
 
 
+def duplicate_candidates(silver_patients: DataFrame, max_edits: int = 2) -> DataFrame:
+    """Pairs of patients with the same birth date and first given name, and nearly the same family name."""
+    named = silver_patients.select(
+        "fhir_id",
+        "birth_date",
+        normalized(json_text("raw_json", "name[0].given[0]")).alias("given"),
+        F.lower("family_name").alias("family"),
+    )
+    comparable = named.where(F.col("birth_date").isNotNull() & is_filled("given") & is_filled("family"))
+    return near_pairs(comparable, "fhir_id", ["birth_date", "given"], "family", max_edits).selectExpr(
+        "id_a AS patient_id_a", "id_b AS patient_id_b", "birth_date AS date_of_birth", "distance AS name_distance"
+    )
+
+
 def merge_survivors(silver_patients: DataFrame) -> DataFrame:
     """Follow each patient's replaced-by links to the record that survives, or find that they go in a ring."""
     patients = checkpointed(silver_patients.select(F.col("fhir_id").alias("node"), json_list("raw_json", "link").alias("links")))

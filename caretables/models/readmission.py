@@ -16,7 +16,7 @@ from caretables.operators.asof import scan_events
 from caretables.operators.lookup import lookup
 from caretables.operators.ordered import SlicedWindow, sum_before
 from caretables.operators.stack import stack
-from caretables.sources.scratch import checkpointed
+from caretables.sources.scratch import checkpointed, scratch_folder
 
 # Care is counted over a fixed span. Counts since the start of the records would grow with time alone,
 # and make later stays look riskier than those that the model learned from.
@@ -39,9 +39,14 @@ class ReadmissionModel:
     def fit(cls, stays: DataFrame) -> "ReadmissionModel":
         """Learn from rows of ``stay_features``."""
         total, readmitted = stays.agg(F.count("*"), F.count_if("readmitted")).first()
+        base_rate = (readmitted + 1) / (total + 2)
+        if readmitted in (0, total):
+            return cls(base_rate, None)
         labelled = stays.select("features", F.col("readmitted").cast("double").alias("label"))
-        learner = LogisticRegression(regParam=0.01, tol=1e-4, maxIter=50)
-        return cls((readmitted + 1) / (total + 2), learner.fit(labelled) if 0 < readmitted < total else None)
+        # Storing the model sheds its training summary, which holds the session and cannot be sent to tasks.
+        path = f"{scratch_folder(stays.sparkSession, 'model')}/readmission"
+        LogisticRegression(regParam=0.01, tol=1e-4, maxIter=50).fit(labelled).save(path)
+        return cls(base_rate, LogisticRegressionModel.load(path))
 
     def score(self, stays: DataFrame) -> DataFrame:
         """Add ``risk``, the probability of readmission, to rows of ``stay_features``."""

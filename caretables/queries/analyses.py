@@ -101,6 +101,11 @@ def monthly_condition_incidence(spark: SparkSession, sf_dir: str) -> DataFrame:
     return conditions.monthly_incidence(Dataset(spark, sf_dir).conditions())
 
 
+def duplicate_patient_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pairs of patient ids that are probably one person registered twice."""
+    return identity.duplicate_candidates(Dataset(spark, sf_dir).content(PATIENT))
+
+
 def patient_merge_resolution(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The surviving record of each patient, after all replaced-by links."""
     return identity.merge_survivors(Dataset(spark, sf_dir).content(PATIENT))
