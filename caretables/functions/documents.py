@@ -9,6 +9,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
@@ -23,8 +24,7 @@ def with_json_fields(rows: DataFrame, column: str, paths: Mapping[str, str]) ->
     Each document is parsed once, against the shape that the paths imply. The few that do not fit
     that shape are read again path by path, so that one odd member never spoils the others.
     """
-    # A generator keeps later filters from being pushed below the parse, which would repeat it.
-    parsed = rows.select("*", F.explode(F.array(_parse(column, _shape(paths.values())))).alias("_json"))
+    parsed = rows.withColumn("_json", evaluated_once(_parse(column, _shape(paths.values()))))
     fits = _holds_one_object(F.col("_json"))
     is_object = fits | is_json_object(column)
     judged = parsed.select("*", F.inline(F.array(F.struct(fits.alias("_fits"), is_object.alias("is_object")))))
@@ -36,6 +36,22 @@ def with_json_fields(rows: DataFrame, column: str, paths: Mapping[str, str]) ->
     return judged.selectExpr("* EXCEPT (_json, _fits)", *values)
 
 
+def with_json_object(rows: DataFrame, column: str, schema: StructType, name: str) -> DataFrame:
+    """Add the document as a struct of a declared schema; null unless it is one complete JSON object.
+
+    As in ``with_json_fields``, a member of another type is null and spoils no other.
+    """
+    parsed = rows.withColumn("_json", evaluated_once(_parse(column, schema.simpleString())))
+    members = [F.from_json(column, StructType([field]), _STRICT)[field.name].alias(field.name) for field in schema]
+    whole = F.when(_holds_one_object(F.col("_json")), F.get("_json.found", 0))
+    return parsed.withColumn(name, evaluated_once(whole.when(is_json_object(column), F.struct(*members)))).drop("_json")
+
+
+def evaluated_once(value: Column) -> Column:
+    """The value, behind a one-row generator. Spark would otherwise repeat it in every filter that uses it."""
+    return F.explode(F.array(value))
+
+
 def is_json_object(text: Column | str) -> Column:
     """Whether the text is exactly one complete JSON object, with nothing after it. Never null."""
     return F.exists(F.array(_parse(text, "struct<id:string>")), _holds_one_object)

@@ -71,14 +71,19 @@ def closings(added: DataFrame, key: str) -> DataFrame:
     return added.where(F.col("action") == CHANGED).groupBy(key).agg(F.min("scd_start_date").alias("closed_at"))
 
 
-def extend_history(history: DataFrame, added: DataFrame, key: str) -> DataFrame:
-    """The history with the rows of ``next_versions`` added and the rows that they follow expired."""
+def expire(history: DataFrame, ends: DataFrame, key: str) -> DataFrame:
+    """The stored rows after the ``closings``, each with the action expired or kept."""
     expires = F.col("scd_is_current") & F.col("closed_at").isNotNull()
-    stored = lookup(history, closings(added, key), [key]).withColumns(
+    stored = lookup(history, ends, [key]).withColumns(
         {
             "scd_end_date": F.when(expires, F.col("closed_at")).otherwise(F.col("scd_end_date")),
             "scd_is_current": F.col("scd_is_current") & ~expires,
             "action": F.when(expires, EXPIRED).otherwise(KEPT),
         }
     )
-    return stored.drop("closed_at").unionByName(added)
+    return stored.drop("closed_at")
+
+
+def extend_history(history: DataFrame, added: DataFrame, key: str) -> DataFrame:
+    """The history with the rows of ``next_versions`` added and the rows that they follow expired."""
+    return expire(history, closings(added, key), key).unionByName(added)

@@ -3,7 +3,7 @@
 A load takes two steps, each committed together with how far it got, so it can stop anywhere:
 
 1. The pending days are parsed and reduced to one row per id and day. These rows are appended to the
-   journal with the action that the day's merge takes.
+   journal with the action that the day's merge takes, and with their content if it is a change.
 2. The last change of each id is merged into the bronze table.
 
 A backlog of many days therefore costs one pass and one rewrite, and gives the same table as one run
@@ -82,8 +82,9 @@ def _load(lake: Lake, resource: Resource, through: date) -> list[Event]:
         replace_keys(table, changes, [bronze.KEY], {"journal": number})
 
     report = sorted(load_report(journal.read()).collect())
+    message = "day={load_date} inserted={inserted} updated={updated}"
     events = [
-        Event(resource.name, LAYER, day.source_records, message=f"day={day.load_date} inserted={day.inserted} updated={day.updated}")
+        Event(resource.name, LAYER, day.source_records, message=message.format_map(day))
         for day in report
         if day.load_date in days
     ]
@@ -100,12 +101,14 @@ def _journal_pending_days(raw: Table, journal: Table, resource: Resource, throug
     }
     if journal.exists and not pending:
         return []
-    records = bronze.flatten(raw.read(pending), resource)
-    daily = keep_newest_counted(records, [bronze.KEY, "load_date"], bronze.NEWEST, "copies")
+    # The usual single day is grouped by id alone, so that everything after it reuses that one shuffle.
+    keys = [bronze.KEY] if len(pending) == 1 else [bronze.KEY, "load_date"]
+    daily = keep_newest_counted(bronze.flatten(raw.read(pending), resource), keys, bronze.NEWEST, "copies")
     changed = F.col("action") != UNCHANGED
     last_change = F.max(F.when(changed, F.col("load_date"))).over(Window.partitionBy(bronze.KEY))
     entries = bronze.with_actions(daily, journal.read() if journal.exists else None).withColumns(
         {
+            **{name: F.when(changed, F.col(name)) for name in (*resource.field_names, "raw_json")},
             "is_last_change": changed & (F.col("load_date") == last_change),
             # A folder that lands after later days were merged takes effect now, not in the past.
             "run_day": F.greatest("load_date", F.lit(max(seen, default=None)).cast("date")),

@@ -4,17 +4,22 @@ Each one first finds, from a few narrow columns, the day folders that hold a row
 those are rewritten, and they are swapped for the new ones in a single commit.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caretables.operators.history import NEW, closings, extend_history, next_versions, number_versions
+from caretables.operators.history import NEW, closings, expire, next_versions, number_versions
 from caretables.operators.lookup import lookup
+from caretables.operators.stack import stack
 from caretables.operators.upsert import upsert
 from caretables.sources.scratch import checkpointed
 from caretables.sources.table import Day, Table
 
+# The changed keys of a merge are broadcast if they are measured to take no more bytes than this.
+BROADCAST_BYTES = 64 * 2**20
+
 
 def merge_rows(table: Table, source: DataFrame, key: str, fingerprint: str, progress: dict | None = None) -> None:
     """Apply ``upsert`` to a stored table, or create it from the source."""
@@ -30,17 +35,24 @@ def merge_rows(table: Table, source: DataFrame, key: str, fingerprint: str, prog
 
 
 def merge_versions(
-    table: Table, incoming: DataFrame, key: str, fingerprint: str, ties: Sequence[str] = (), progress: dict | None = None
+    table: Table,
+    incoming: DataFrame,
+    key: str,
+    fingerprint: str,
+    ties: Sequence[str] = (),
+    progress: dict | None = None,
 ) -> DataFrame:
     """Close changed rows of a stored type-2 history and add their successors. Returns the added rows."""
     if not table.exists:
         table.overwrite(clustered(number_versions(incoming, key, ties), table), progress)
         return table.read().withColumn("action", F.lit(NEW))
+
+    def close(stored: DataFrame, ends: DataFrame) -> DataFrame:
+        return expire(stored, ends, key).drop("action")
+
     history = table.read()
     added = checkpointed(next_versions(history, incoming, key, fingerprint, ties))
-    days = days_of(lookup(history.where("scd_is_current"), closings(added, key), [key], "left_semi"), table)
-    extended = extend_history(table.read(days), added, key)
-    table.replace_days(clustered(extended.drop("action"), table), days, progress)
+    _rewrite(table, history.where("scd_is_current"), closings(added, key), [key], close, added.drop("action"), progress)
     return added
 
 
@@ -49,19 +61,41 @@ def replace_keys(table: Table, rows: DataFrame, keys: Sequence[str], progress: d
     if not table.exists:
         table.overwrite(clustered(rows, table), progress)
         return
-    replaced = rows.select(*keys).distinct()
-    days = days_of(lookup(table.read(), replaced, keys, "left_semi"), table)
-    others = lookup(table.read(days), replaced, keys, "left_anti")
-    table.replace_days(clustered(others.unionByName(rows), table), days, progress)
+    remove = partial(lookup, keys=keys, how="left_anti")
+    _rewrite(table, table.read(), rows.select(*keys), keys, remove, rows, progress)
 
 
 def days_of(rows: DataFrame, table: Table) -> set[Day]:
     """The table's day folders that the rows belong in."""
-    if table.day_column is None:
-        return {None}
     return {day for (day,) in rows.select(table.day_column).distinct().collect()}
 
 
 def clustered(rows: DataFrame, table: Table) -> DataFrame:
     """Arrange rows so that each day gets a few well-sized files; a large day is split over many tasks."""
     return rows.hint("rebalance", table.day_column) if table.day_column else rows
+
+
+def _rewrite(
+    table: Table,
+    changeable: DataFrame,
+    changes: DataFrame,
+    keys: Sequence[str],
+    apply: Callable[[DataFrame, DataFrame], DataFrame],
+    added: DataFrame,
+    progress: dict | None,
+) -> None:
+    """Apply the changes to the days in which they meet a changeable row, and add further rows.
+
+    If the changes are small enough to broadcast, the stored rows go from their old files to their new
+    ones without any shuffle. Otherwise they are shuffled for the join and arranged by day again.
+    """
+    day = F.col(table.day_column) if table.day_column else F.lit(None).cast("date")
+    met = lookup(changeable, changes.select(*keys), keys, "left_semi").select(F.array(day).alias("day"))
+    sizes = changes.select(F.octet_length(F.to_json(F.struct("*"))).alias("size"))
+    found, size = stack([met, sizes]).agg(F.collect_set("day"), F.sum("size")).first()
+    days = {day for (day,) in found}
+    if (size or 0) <= BROADCAST_BYTES:
+        rows = apply(table.read(days), F.broadcast(changes)).unionByName(clustered(added, table))
+    else:
+        rows = clustered(apply(table.read(days), changes).unionByName(added), table)
+    table.replace_days(rows, days, progress)

@@ -15,7 +15,7 @@ from caretables.sources import bundles
 from caretables.sources.exports import read_export
 from caretables.sources.extraction import MAX_PAGES, Transport, crawl
 from caretables.sources.lake import Lake
-from caretables.sources.scratch import checkpointed
+from caretables.sources.scratch import cached
 
 LAYER = "raw"
 
@@ -65,8 +65,9 @@ def with_load_day(records: DataFrame) -> DataFrame:
 def _ingest(
     lake: Lake, resource: Resource, pages: DataFrame, start_date: date | None, end_date: date | None
 ) -> list[Event]:
-    effective = checkpointed(bundles.effective_pages(pages.where(F.col("resource_type") == resource.name)))
-    records = bundles.updated_between(bundles.entries(effective), start_date, end_date)
-    if records.isEmpty():
-        return [Event(resource.name, LAYER, 0, WARNING, "no entries")]
-    return [Event(resource.name, LAYER, store_records(lake, resource, records), message=f"pages={effective.count()}")]
+    with cached(bundles.effective_pages(pages.where(F.col("resource_type") == resource.name))) as effective:
+        message = f"pages={effective.count()}"
+        records = bundles.updated_between(bundles.entries(effective), start_date, end_date)
+        if records.isEmpty():
+            return [Event(resource.name, LAYER, 0, WARNING, f"no entries, {message}")]
+        return [Event(resource.name, LAYER, store_records(lake, resource, records), message=message)]

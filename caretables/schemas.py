@@ -1,6 +1,6 @@
 """Declared schemas of everything that is read from files. Nothing is ever inferred."""
 
-from pyspark.sql.types import IntegerType, LongType, StringType, StructType, TimestampType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructType, TimestampType
 
 # One landed server response. A retried request lands again under a greater fetch_id.
 PAGE_SCHEMA = (
@@ -14,6 +14,11 @@ PAGE_SCHEMA = (
     .add("bundle_json", StringType())
 )
 
+# The members of a response body that are read. Links and entries stay JSON text, so nothing is lost.
+BUNDLE_SCHEMA = (
+    StructType().add("id", StringType()).add("link", ArrayType(StringType())).add("entry", ArrayType(StringType()))
+)
+
 # One extracted resource as JSON text, with the request that brought it.
 RAW_SCHEMA = (
     StructType()

@@ -2,15 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caretables.functions.documents import is_json_object, json_list, json_text
+from caretables.functions.documents import evaluated_once, json_text, with_json_object
 from caretables.functions.times import parse_time, utc_day
 from caretables.operators.lookup import lookup
 from caretables.operators.newest import keep_newest
 from caretables.resources import LAST_UPDATED_PATH, RESOURCES
-from caretables.schemas import RAW_SCHEMA
+from caretables.schemas import BUNDLE_SCHEMA, RAW_SCHEMA
 
 # What names one extraction over all servers, and one request within it.
 EXTRACTION = ("resource_type", "load_date", "extraction_timestamp")
@@ -30,8 +30,12 @@ def last_extractions(pages: DataFrame) -> DataFrame:
 
 
 def effective_pages(pages: DataFrame) -> DataFrame:
-    """The pages that count: a day's last extraction, and in it the last landing of each request."""
-    return keep_newest(lookup(pages, last_extractions(pages), EXTRACTION, "left_semi"), REQUEST, ["fetch_id"])
+    """The pages that count: the last landing of each request, if it belongs to its day's last extraction.
+
+    In this order the bodies are shuffled once: by the time of the join, Spark has measured the few
+    extractions and sends those to the pages.
+    """
+    return lookup(keep_newest(pages, REQUEST, ["fetch_id"]), last_extractions(pages), EXTRACTION, "inner")
 
 
 def entries(pages: DataFrame) -> DataFrame:
@@ -39,31 +43,35 @@ def entries(pages: DataFrame) -> DataFrame:
 
     An entry without a ``resource`` member is taken to be the resource itself.
     """
-    readable = pages.where(is_json_object("bundle_json"))
-    listed = readable.withColumn("bundle_id", F.coalesce(json_text("bundle_json", "id"), F.lit(""))).select(
-        "*", F.posexplode(json_list("bundle_json", "entry")).alias("position", "entry")
+    listed = _with_bundle(pages).select(
+        *pages.columns,
+        F.coalesce("bundle.id", F.lit("")).alias("bundle_id"),
+        F.posexplode("bundle.entry").alias("position", "entry"),
     )
     unwrapped = listed.withColumn("raw_json", F.coalesce(json_text("entry", "resource"), "entry", F.lit("null")))
     numbered = unwrapped.withColumns({"entry_number": F.col("position") + 1, "fhir_id": json_text("raw_json", "id")})
     return numbered.select(*ENTRY_COLUMNS)
 
 
+def with_paging(pages: DataFrame) -> DataFrame:
+    """Add whether a page is ``readable``, the number of its ``entries`` and its first ``next_url``."""
+    onward = F.filter("bundle.link", lambda link: json_text(link, "relation") == "next")
+    return _with_bundle(pages).select(
+        *pages.columns,
+        F.col("bundle").isNotNull().alias("readable"),
+        F.coalesce(F.array_size("bundle.entry"), F.lit(0)).alias("entries"),
+        json_text(F.get(onward, 0), "url").alias("next_url"),
+    )
+
+
 def updated_between(records: DataFrame, start_date: date | None, end_date: date | None) -> DataFrame:
     """Raw records last updated on a UTC day in the range, ends included. Without any bound, all."""
     if start_date is None and end_date is None:
         return records
-    # The generator makes Spark read the path once rather than once per use in the filter.
-    stamped = records.withColumn("_updated", F.explode(F.array(json_text("raw_json", LAST_UPDATED_PATH))))
+    stamped = records.withColumn("_updated", evaluated_once(json_text("raw_json", LAST_UPDATED_PATH)))
     day = utc_day(parse_time(F.col("_updated")))
     return stamped.where(day.between(start_date or day, end_date or day)).drop("_updated")
 
 
-def next_link(bundle_json: Column | str) -> Column:
-    """The URL of a page's first link with the relation ``next``."""
-    onward = F.filter(json_list(bundle_json, "link"), lambda link: json_text(link, "relation") == "next")
-    return json_text(F.get(onward, 0), "url")
-
-
-def entry_count(bundle_json: Column | str) -> Column:
-    """The number of a page's entries; 0 if it has no list of them."""
-    return F.coalesce(F.array_size(json_list(bundle_json, "entry")), F.lit(0))
+def _with_bundle(pages: DataFrame) -> DataFrame:
+    return with_json_object(pages, "bundle_json", BUNDLE_SCHEMA, "bundle")

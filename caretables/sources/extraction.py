@@ -19,7 +19,7 @@ from caretables.functions.documents import is_json_object
 from caretables.operators.stack import stack
 from caretables.resources import RESOURCES
 from caretables.schemas import PAGE_SCHEMA
-from caretables.sources.bundles import EXTRACTION, REQUEST, entry_count, next_link
+from caretables.sources.bundles import EXTRACTION, REQUEST, with_paging
 from caretables.sources.scratch import checkpointed
 
 # Limits of one search and of one request.
@@ -47,11 +47,12 @@ def searches(
     first = start_date or last - timedelta(days=SEARCH_DAYS - 1)
     criteria = f"_count={page_size}&_lastUpdated=ge{first}&_lastUpdated=le{last}&_sort=-_lastUpdated"
     per_resource = servers.withColumn("resource_type", F.explode(F.lit([resource.name for resource in RESOURCES])))
+    url = F.format_string("%s/%s?%s", F.rtrim("base_url", F.lit("/")), "resource_type", F.lit(criteria))
     return per_resource.select(
         "resource_type",
         F.lit(started_at.date().isoformat()).alias("load_date"),
         F.lit(started_at.isoformat(timespec="microseconds")).alias("extraction_timestamp"),
-        F.format_string("%s/%s?%s", F.rtrim("base_url", F.lit("/")), "resource_type", F.lit(criteria)).alias("api_url_or_params"),
+        url.alias("api_url_or_params"),
     )
 
 
@@ -63,13 +64,12 @@ def crawl(first_requests: DataFrame, transport: Transport, max_pages: int = MAX_
     """
     requests, answers = first_requests.select(*REQUEST).distinct(), []
     for page_number in range(1, max_pages + 1):
-        fetched = transport(requests).withColumns({"page_number": F.lit(page_number), "readable": is_json_object("bundle_json")})
-        onward = F.when(F.col("readable") & (entry_count("bundle_json") > 0), next_link("bundle_json"))
-        answers.append(checkpointed(fetched.withColumn("next_url", onward)))
-        links = answers[-1].where(_origin("next_url") == _origin("api_url_or_params"))
+        answers.append(checkpointed(with_paging(transport(requests)).withColumn("page_number", F.lit(page_number))))
+        links = answers[-1].where((F.col("entries") > 0) & (_origin("next_url") == _origin("api_url_or_params")))
         if page_number == max_pages or links.isEmpty():
             break
-        requests = links.selectExpr(*EXTRACTION, "next_url AS api_url_or_params").subtract(stack(answers).select(*REQUEST))
+        asked = stack(answers).select(*REQUEST)
+        requests = links.selectExpr(*EXTRACTION, "next_url AS api_url_or_params").subtract(asked)
 
     # The request's hash with the attempt in its low bits: unique without a counter, and greater for a retry.
     fetch_id = F.shiftleft(F.shiftrightunsigned(F.xxhash64(*REQUEST), 5), 4) + F.col("attempt")

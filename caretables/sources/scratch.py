@@ -1,6 +1,8 @@
 """Working space on the storage that all executors share, named by ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +12,15 @@ from caretables.sources.files import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the several uses within a block. Lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them on shared storage, where they outlive any executor."""
     _shared_folder(rows.sparkSession)

@@ -13,8 +13,9 @@ from caretables.operators.stack import stack
 from caretables.plans.merging import clustered, days_of
 from caretables.resources import ENCOUNTER, OBSERVATION, VERSION_ID_PATH, Resource
 from caretables.sources.lake import Lake
+from caretables.sources.scratch import cached
 from caretables.sources.table import Table
-from caretables.streaming.runner import Batch, cached, for_each_batch
+from caretables.streaming.runner import Batch, for_each_batch
 
 _OBSERVATION_SIDE = ("observation_hash", "observation_id", "obs_code", "numeric_value")
 _ENCOUNTER_SIDE = ("encounter_hash", "encounter_class")

@@ -17,8 +17,9 @@ from caretables.plans.runlog import side_by_side
 from caretables.resources import CONDITION, RESOURCES, Resource
 from caretables.sources import bundles
 from caretables.sources.lake import Lake
+from caretables.sources.scratch import cached
 from caretables.sources.table import Table
-from caretables.streaming.runner import Batch, cached, for_each_batch
+from caretables.streaming.runner import Batch, for_each_batch
 
 
 def live_bronze(lake: Lake, resource: Resource) -> Table:

@@ -13,8 +13,9 @@ from caretables.plans.merging import clustered, days_of
 from caretables.plans.runlog import ERROR
 from caretables.resources import LAST_UPDATED_PATH, OBSERVATION
 from caretables.sources.lake import Lake
+from caretables.sources.scratch import cached
 from caretables.sources.table import Table
-from caretables.streaming.runner import Batch, cached, for_each_batch
+from caretables.streaming.runner import Batch, for_each_batch
 
 _WINDOW = ("window_start", "code_value", "value_unit")
 
