@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caretables.functions.documents import json_list, json_text
+from caretables.functions.documents import evaluated_once, json_list, json_text
 from caretables.functions.text import is_filled, normalized, referenced_id
 from caretables.operators.graph import connected_components, resolve_forest
 from caretables.operators.lookup import lookup
@@ -14,11 +14,10 @@ from caretables.sources.scratch import checkpointed
 
 def duplicate_candidates(silver_patients: DataFrame, max_edits: int = 2) -> DataFrame:
     """Pairs of patients with the same birth date and first given name, and nearly the same family name."""
-    named = silver_patients.select(
-        "fhir_id",
-        "birth_date",
-        normalized(json_text("raw_json", "name[0].given[0]")).alias("given"),
-        F.lower("family_name").alias("family"),
+    # Spark reads a null at the end of a path into a list as the text "null".
+    first_given = F.when(~F.col("given_names").startswith("[null"), json_text("raw_json", "name[0].given[0]"))
+    named = silver_patients.withColumn("given", evaluated_once(first_given)).select(
+        "fhir_id", "birth_date", normalized("given").alias("given"), F.lower("family_name").alias("family")
     )
     comparable = named.where(F.col("birth_date").isNotNull() & is_filled("given") & is_filled("family"))
     return near_pairs(comparable, "fhir_id", ["birth_date", "given"], "family", max_edits).selectExpr(
@@ -28,7 +27,8 @@ def duplicate_candidates(silver_patients: DataFrame, max_edits: int = 2) -> Data
 
 def merge_survivors(silver_patients: DataFrame) -> DataFrame:
     """Follow each patient's replaced-by links to the record that survives, or find that they go in a ring."""
-    patients = checkpointed(silver_patients.select(F.col("fhir_id").alias("node"), json_list("raw_json", "link").alias("links")))
+    links = json_list("raw_json", "link").alias("links")
+    patients = checkpointed(silver_patients.select(F.col("fhir_id").alias("node"), links))
     replacements = _known_links(patients).where("type = 'replaced-by'")
     successors = replacements.groupBy("node").agg(F.min_by("neighbour", "position").alias("parent"))
     return resolve_forest(patients.join(successors, "node", "left")).selectExpr(

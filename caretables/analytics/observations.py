@@ -76,7 +76,7 @@ def components(silver_observations: DataFrame) -> DataFrame:
     )
     return (
         with_json_fields(members, "component", _COMPONENT_PATHS)
-        .withColumn("numeric_value", parse_number(F.col("numeric_value")))
+        .withColumn("numeric_value", parse_number("numeric_value"))
         .selectExpr(
             "fhir_id AS observation_id",
             "position + 1 AS component_number",

@@ -60,7 +60,7 @@ def heavy_patients(raw: DataFrame, min_share: float = 0.0045) -> DataFrame:
     The default is far enough below half a percent that the sketch's error cannot hide a patient with that share.
     """
     subjects = bronze.accepted(raw, {"subject": "subject.reference"}).select(
-        "resource", referenced_id(F.col("subject"), PATIENT.name).alias("patient_id")
+        "resource", referenced_id("subject", PATIENT.name).alias("patient_id")
     )
     most_that_qualify = math.ceil(1.1 / min_share)
     feeds = (

@@ -1 +1,5 @@
-"""Column expressions that read dirty JSON, times and text without ever failing a job."""
+"""Column expressions that read dirty JSON, times and text without ever failing a job.
+
+The readings take the name of a text column. They are written as SQL because every plan has dozens of
+them, and one SQL text reaches Spark much faster than the same expression built call by call.
+"""

@@ -11,11 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'misfit')"
+_ANY_OBJECT = "struct<id:string>"
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NAME_OR_STRING = rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}(")'
 _UP_TO_NUMBER = rf'\G((?:[^"\d-]++|"{_STRING_BODY}")*+)(-?\d[\d.eE+-]*+)'
+_QUOTED_BACKSLASH_OR_SURROGATES = r"(\\{4})|\\(\\uD[89AB]..)\\(\\uD[C-F]..)"
 
 
 def with_json_fields(rows: DataFrame, column: str, paths: Mapping[str, str]) -> DataFrame:
@@ -24,16 +26,13 @@ def with_json_fields(rows: DataFrame, column: str, paths: Mapping[str, str]) ->
     Each document is parsed once, against the shape that the paths imply. The few that do not fit
     that shape are read again path by path, so that one odd member never spoils the others.
     """
-    parsed = rows.withColumn("_json", evaluated_once(_parse(column, _shape(paths.values()))))
-    fits = _holds_one_object(F.col("_json"))
-    is_object = fits | is_json_object(column)
-    judged = parsed.select("*", F.inline(F.array(F.struct(fits.alias("_fits"), is_object.alias("is_object")))))
     values = [
         f"CASE WHEN _fits THEN {_accessor(path)} WHEN is_object THEN get_json_object(`{column}`, '$.{path}') END"
         f" AS `{name}`"
         for name, path in paths.items()
     ]
-    return judged.selectExpr("* EXCEPT (_json, _fits)", *values)
+    shape = _shape(paths.values()) if paths else _ANY_OBJECT
+    return _parsed(rows, column, shape).selectExpr("* EXCEPT (_json, _fits)", *values)
 
 
 def with_json_object(rows: DataFrame, column: str, schema: StructType, name: str) -> DataFrame:
@@ -41,10 +40,11 @@ def with_json_object(rows: DataFrame, column: str, schema: StructType, name: str
 
     As in ``with_json_fields``, a member of another type is null and spoils no other.
     """
-    parsed = rows.withColumn("_json", evaluated_once(_parse(column, schema.simpleString())))
-    members = [F.from_json(column, StructType([field]), _STRICT)[field.name].alias(field.name) for field in schema]
-    whole = F.when(_holds_one_object(F.col("_json")), F.get("_json.found", 0))
-    return parsed.withColumn(name, evaluated_once(whole.when(is_json_object(column), F.struct(*members)))).drop("_json")
+    members = ", ".join(
+        f"from_json(`{column}`, 'struct<{field.simpleString()}>').{field.name} AS {field.name}" for field in schema
+    )
+    whole = f"CASE WHEN _fits THEN get(_json.found, 0) WHEN is_object THEN struct({members}) END AS `{name}`"
+    return _parsed(rows, column, schema.simpleString()).selectExpr("* EXCEPT (_json, _fits, is_object)", whole)
 
 
 def evaluated_once(value: Column) -> Column:
@@ -52,43 +52,40 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def is_json_object(text: Column | str) -> Column:
-    """Whether the text is exactly one complete JSON object, with nothing after it. Never null."""
-    return F.exists(F.array(_parse(text, "struct<id:string>")), _holds_one_object)
-
-
 def json_text(document: Column | str, path: str) -> Column:
     """The text at one path."""
     return F.get_json_object(document, f"$.{path}")
 
 
-def json_list(document: Column | str, member: str) -> Column:
+def json_list(column: str, member: str) -> Column:
     """The elements of a top-level list member, each as text; null if the member is no list."""
-    return F.from_json(document, f"`{member}` array<string>", _STRICT)[member]
+    return F.expr(f"from_json(`{column}`, '`{member}` array<string>').`{member}`")
 
 
-def unescaped_list(text: Column) -> Column:
-    """A list's compact JSON with characters beyond U+FFFF spelled out. Spark's readers escape them."""
-    escaped = text.startswith("[") & text.contains("\\uD")
-    return F.coalesce(F.when(escaped, F.to_json(F.try_parse_json(text))), text)
+def unescaped_json(column: str) -> Column:
+    """A list or object as Spark's readers return it, but with characters beyond U+FFFF spelled out.
+
+    The text is quoted as a JSON string, except for those escapes, and read back. Other text is unchanged.
+    """
+    quoted = f"regexp_replace(to_json(array(`{column}`)), r'{_QUOTED_BACKSLASH_OR_SURROGATES}', '$1$2$3')"
+    has_escapes = rf"contains(`{column}`, r'\uD') AND left(`{column}`, 1) IN ('[', '{{')"
+    return F.expr(f"IF({has_escapes}, get_json_object({quoted}, '$[0]'), `{column}`)")
 
 
-def json_skeleton(document: Column | str) -> Column:
+def json_skeleton(column: str) -> Column:
     """The document with every string emptied and every number zeroed: its names and types only."""
-    without_strings = F.regexp_replace(document, _NAME_OR_STRING, "$1$2$3")
-    return _without_numbers(without_strings)
+    return _without_numbers(F.regexp_replace(column, _NAME_OR_STRING, "$1$2$3"))
 
 
-def json_content(document: Column | str, ignoring: str) -> Column:
+def json_content(column: str, ignoring: str) -> Column:
     """A value that is equal for two objects exactly if they are equal as JSON, one member aside.
 
     Member order, spacing, escapes and the spelling of numbers make no difference. An object that
     repeats a member name has no defined content and gives null.
     """
-    members = F.try_variant_get(F.try_parse_json(document), "$", "map<string,variant>")
-    ordered = F.to_json(F.map_filter(members, lambda name, _: name != ignoring))
-    parts = F.transform(F.array_compact(F.array(ordered)), lambda text: F.struct(_without_numbers(text), _numbers(text)))
-    return F.get(parts, 0)
+    members = F.try_variant_get(F.try_parse_json(column), "$", "map<string,variant>")
+    ordered = F.array_compact(F.array(F.to_json(F.map_filter(members, lambda name, _: name != ignoring))))
+    return F.get(F.transform(ordered, lambda text: F.struct(_without_numbers(text), _numbers(text))), 0)
 
 
 def _without_numbers(document: Column) -> Column:
@@ -101,16 +98,28 @@ def _numbers(document: Column) -> Column:
     return F.transform(spellings, lambda text: F.struct(text.try_cast("double"), text.try_cast("decimal(38,18)")))
 
 
-def _parse(text: Column | str, shape: str) -> Column:
-    """Parse the text inside an envelope: on its own, Spark ignores whatever follows the first value."""
-    envelope = F.concat(F.lit('{"found":['), text, F.lit('],"closed":true}'))
-    return F.from_json(envelope, f"found array<{shape}>, closed boolean, misfit string", _STRICT)
+def _parsed(rows: DataFrame, column: str, shape: str) -> DataFrame:
+    """Add the parsed envelope ``_json``, whether the document ``_fits`` the shape, and whether it ``is_object``.
+
+    The two verdicts come out of a one-row generator, so no filter on them is pushed below the parsing.
+    """
+    envelope = _envelope(column, shape)
+    second_look = f"IF({envelope}.misfit IS NULL, NULL, {_envelope(column, _ANY_OBJECT)})"
+    fits = _holds_one_object("_json")
+    verdicts = f"struct({fits} AS _fits, {fits} OR {_holds_one_object('_second')} AS is_object)"
+    parsed = rows.selectExpr("*", f"{envelope} AS _json", f"{second_look} AS _second")
+    return parsed.selectExpr("* EXCEPT (_second)", f"inline(array({verdicts}))")
+
+
+def _envelope(column: str, shape: str) -> str:
+    """Parse the text inside a list: on its own, Spark ignores whatever follows the first value."""
+    wrapped = f"""concat('{{"found":[', `{column}`, '],"closed":true}}')"""
+    return f"from_json({wrapped}, 'found array<{shape}>, closed boolean, misfit string', {_STRICT})"
 
 
-def _holds_one_object(envelope: Column) -> Column:
-    found = envelope["found"]
-    intact = envelope["misfit"].isNull() & envelope["closed"].isNotNull()
-    return intact & (F.size(found) == 1) & F.get(found, 0).isNotNull()
+def _holds_one_object(envelope: str) -> str:
+    intact = f"{envelope}.misfit IS NULL AND {envelope}.closed IS NOT NULL"
+    return f"({intact} AND size({envelope}.found) = 1 AND get({envelope}.found, 0) IS NOT NULL)"
 
 
 def _steps(path: str) -> list[str]:

@@ -7,40 +7,47 @@ from pyspark.sql import functions as F
 TRUE_WORDS = ("true", "t", "yes", "y", "1")
 FALSE_WORDS = ("false", "f", "no", "n", "0")
 
-_DECIMAL = r"^\s*[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*\z"
 
+def cast_if_matching(column: str, pattern: str, data_type: str) -> Column:
+    """Cast text that matches the pattern as a whole. A cast alone accepts more than the sources mean."""
+    return F.expr(rf"try_cast(IF(`{column}` RLIKE r'^(?:{pattern})\z', `{column}`, NULL) AS {data_type})")
 
-def parse_flag(text: Column) -> Column:
+
+def parse_flag(column: str) -> Column:
     """Read one of ``TRUE_WORDS`` or ``FALSE_WORDS`` as a boolean."""
-    words = "|".join(TRUE_WORDS + FALSE_WORDS)
-    return F.when(text.rlike(rf"(?i)^(?:{words})\z"), text).try_cast("boolean")
+    return cast_if_matching(column, f"(?i:{'|'.join(TRUE_WORDS + FALSE_WORDS)})", "boolean")
 
 
-def parse_number(text: Column) -> Column:
+def parse_number(column: str) -> Column:
     """Read a decimal number as a double. Unlike a cast, this refuses ``NaN``, ``inf`` and ``5d``."""
-    return F.when(text.rlike(_DECIMAL), text).try_cast("double")
+    return cast_if_matching(column, r"\s*[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*", "double")
 
 
-def parse_counter(text: Column) -> Column:
+def parse_counter(column: str) -> Column:
     """Read text made of digits only as a whole number."""
-    return F.when(text.rlike(r"^\d+\z"), text).try_cast("long")
+    return cast_if_matching(column, r"\d+", "bigint")
+
+
+def true_unless_stated(column: str) -> Column:
+    """A flag that counts as set where the source says nothing."""
+    return F.expr(f"coalesce(`{column}`, true)")
 
 
-def normalized(text: Column) -> Column:
+def normalized(column: str) -> Column:
     """Lower case without outer spaces. Tabs are content and stay."""
-    return F.lower(F.trim(text))
+    return F.expr(f"lower(trim(`{column}`))")
 
 
-def name_case(text: Column) -> Column:
+def name_case(column: str) -> Column:
     """No outer spaces, and each space-separated word capitalised: ``O'neil-smith Van Der``."""
-    return F.initcap(F.trim(text))
+    return F.expr(f"initcap(trim(`{column}`))")
 
 
-def referenced_id(reference: Column, target: str) -> Column:
+def referenced_id(link: Column | str, target: str) -> Column:
     """Everything after the first ``<target>/`` in a link; empty text if there is none."""
-    return F.regexp_extract(reference, f"(?s){target}/(.*)", 1)
+    return F.regexp_extract(link, f"(?s){target}/(.*)", 1)
 
 
-def is_filled(text: Column | str) -> Column:
+def is_filled(column: str) -> Column:
     """A filter for text that is neither null nor empty."""
-    return (F.col(text) if isinstance(text, str) else text) != ""
+    return F.expr(f"`{column}` <> ''")

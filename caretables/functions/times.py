@@ -5,6 +5,8 @@ from datetime import date, datetime, time, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from caretables.functions.text import cast_if_matching
+
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 DAYS_PER_YEAR = 365.25
@@ -14,39 +16,37 @@ RUN_HOUR = 6
 
 _DAY = r"\d{4}-\d\d-\d\d"
 _PERIOD = r"\d{4}(?:-\d\d){0,2}"
-_CLOCK = r"[T ]\d\d(?::\d\d(?::\d\d(?:\.\d+)?)?)?"
+_CLOCK = r"[T ]\d\d(?::\d\d(?::\d\d(?:\.\d++)?+)?+)?+"
 _OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 _FIRST_INSTANT = "0000-01-01T00:00:00"
 
 
-def parse_time(text: Column) -> Column:
+def parse_time(column: str) -> Column:
     """Read ISO 8601 text as an instant, or null.
 
     No offset means UTC, and a bare year, month or day means its first instant. The shape is checked
     first because a plain cast also accepts a bare clock time, which it places on the current day.
     """
-    clock_only = F.regexp_extract(text, f"^{_DAY}{_CLOCK}", 0)
-    offset = F.regexp_extract(text, rf"{_OFFSET}\z", 0)
-    return (
-        F.when(text.rlike(rf"^{_DAY}[T ]\d\d:\d\d:\d\d(?:\.\d+)?{_OFFSET}\z"), text)
-        .when(text.rlike(rf"^(?:{_DAY}{_CLOCK}|{_PERIOD})\z"), _completed(text, F.lit("Z")))
-        .when(text.rlike(rf"^{_DAY}{_CLOCK}{_OFFSET}\z"), _completed(clock_only, offset))
-        .try_cast("timestamp")
+    text = f"`{column}`"
+    return F.expr(
+        rf"""try_cast(CASE
+            WHEN {text} RLIKE r'^{_DAY}[T ]\d\d:\d\d:\d\d(?:\.\d++)?+{_OFFSET}\z' THEN {text}
+            WHEN {text} RLIKE r'^(?:{_DAY}{_CLOCK}|{_PERIOD})\z' THEN overlay('{_FIRST_INSTANT}', {text}, 1) || 'Z'
+            WHEN {text} RLIKE r'^{_DAY}{_CLOCK}{_OFFSET}\z'
+                THEN overlay('{_FIRST_INSTANT}', regexp_extract({text}, r'^{_DAY}{_CLOCK}', 0), 1)
+                     || regexp_extract({text}, r'{_OFFSET}\z', 0)
+        END AS TIMESTAMP_LTZ)"""
     )
 
 
-def _completed(local: Column, offset: Column) -> Column:
-    return F.concat(F.overlay(F.lit(_FIRST_INSTANT), local, 1), offset)
-
-
-def parse_day(text: Column) -> Column:
+def parse_day(column: str) -> Column:
     """Read text that is exactly a valid ``yyyy-MM-dd`` as a date; anything else is null."""
-    return F.when(text.rlike(rf"^{_DAY}\z"), text).try_cast("date")
+    return cast_if_matching(column, _DAY, "date")
 
 
-def is_bare_period(text: Column) -> Column:
+def is_bare_period(column: str) -> Column:
     """Whether the text names a whole year, month or day rather than an instant."""
-    return text.rlike(rf"^{_PERIOD}\z")
+    return F.col(column).rlike(rf"^{_PERIOD}\z")
 
 
 def time_bucket(instant: Column | str, seconds: int) -> Column:
@@ -79,6 +79,12 @@ def elapsed_seconds(start: Column | str, end: Column | str) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)) / 1e6
 
 
+def rounded_hours(seconds: Column) -> Column:
+    """Whole seconds as hours with two decimals, halves away from zero."""
+    hundredth = SECONDS_PER_HOUR // 100
+    return F.floor((seconds + F.when(seconds < 0, hundredth // 2 - 1).otherwise(hundredth // 2)) / hundredth) / 100
+
+
 def age_in_years(birth_date: Column | str, as_of: date) -> Column:
     """Whole average-length years from birth to ``as_of``; negative for a future birth."""
     return F.floor(F.datediff(F.lit(as_of), birth_date) / DAYS_PER_YEAR)

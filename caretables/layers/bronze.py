@@ -1,6 +1,6 @@
 """Bronze: raw records flattened into columns, hashed, and reduced to what changed."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,20 +15,21 @@ KEY = "fhir_id"
 HASH = "row_hash"
 METADATA = ("raw_json", "extraction_timestamp", "api_url_or_params", "load_date", "resource_type", HASH)
 
-# Which of an id's records is the newest. RECENCY decides between contents; the rest of NEWEST only
-# makes the choice between copies of one content repeatable.
+# Which of an id's records is the newest. RECENCY decides between contents; ORIGIN only makes the
+# choice between copies of one content repeatable.
 RECENCY = ("extraction_timestamp", "load_date", HASH)
-NEWEST = (*RECENCY, "api_url_or_params", "resource_type")
+ORIGIN = ("api_url_or_params", "resource_type")
+NEWEST = (*RECENCY, *ORIGIN)
+
+# The filter for rows of ``with_actions`` that a merge stores.
+IS_CHANGE = f"action <> '{UNCHANGED}'"
 
 
 def judge(raw: DataFrame, paths: Mapping[str, str] | None = None) -> DataFrame:
     """Raw rows as they are, plus ``fhir_id``, the text at each path, and a ``reason`` if they are refused."""
-    reason = (
-        F.when(~F.col("is_object"), "bad_json")
-        .when(F.col(KEY).isNull(), "no_id")
-        .when(parse_day(F.col("load_date")).isNull(), "bad_load_date")
-    )
-    return with_json_fields(raw, "raw_json", {KEY: "id", **(paths or {})}).withColumn("reason", reason)
+    unreadable = F.expr(f"CASE WHEN NOT is_object THEN 'bad_json' WHEN {KEY} IS NULL THEN 'no_id' END")
+    undated = F.when(F.isnull(parse_day("load_date")), "bad_load_date")
+    return _with_paths(raw, paths).withColumn("reason", F.coalesce(unreadable, undated)).drop("is_object")
 
 
 def typed_metadata() -> dict[str, Column]:
@@ -37,23 +38,24 @@ def typed_metadata() -> dict[str, Column]:
     The hash covers the text as it landed, so server metadata and member order count as content.
     """
     return {
-        "extraction_timestamp": parse_time(F.col("extraction_timestamp")),
-        "load_date": parse_day(F.col("load_date")),
-        HASH: F.sha2("raw_json", 256),
+        "extraction_timestamp": parse_time("extraction_timestamp"),
+        "load_date": parse_day("load_date"),
+        HASH: F.expr("sha2(raw_json, 256)"),
     }
 
 
-def accepted(raw: DataFrame, paths: Mapping[str, str] | None = None) -> DataFrame:
-    """The usable raw rows of any resource, with typed metadata and the text at each path."""
-    return judge(raw, paths).where("reason IS NULL").drop("reason", "is_object").withColumns(typed_metadata())
+def accepted(raw: DataFrame, paths: Mapping[str, str] | None = None, **readings: Column) -> DataFrame:
+    """The raw rows that ``judge`` does not refuse, with typed metadata, the text at each path and any readings."""
+    usable = F.isnotnull(KEY) & F.isnotnull(parse_day("load_date"))
+    return _with_paths(raw, paths).where(usable).withColumns(typed_metadata() | readings).drop("is_object")
 
 
 def flatten(raw: DataFrame, resource: Resource, **extra_paths: str) -> DataFrame:
     """One bronze row per usable raw row. Extra paths become further columns at no further parsing."""
     paths = {field.name: field.path for field in resource.fields} | extra_paths
-    readings = {field.name: field.bronze(F.col(field.name)) for field in resource.fields if field.bronze}
-    readings["resource_type"] = F.coalesce("resource_type", F.lit(resource.name))
-    return accepted(raw, paths).withColumns(readings).select(*columns(resource), *extra_paths)
+    readings = {field.name: field.bronze(field.name) for field in resource.fields if field.bronze}
+    own_type = F.expr(f"coalesce(resource_type, '{resource.name}')")
+    return accepted(raw, paths, resource_type=own_type, **readings).selectExpr(*columns(resource), *extra_paths)
 
 
 def columns(resource: Resource) -> list[str]:
@@ -61,30 +63,36 @@ def columns(resource: Resource) -> list[str]:
     return [KEY, *resource.field_names, *METADATA]
 
 
+def recency() -> Column:
+    """A value that is greater for a newer content of an id."""
+    return F.expr(f"struct({', '.join(RECENCY)})")
+
+
 def newest(records: DataFrame) -> DataFrame:
     """Each id's newest record."""
     return keep_newest(records, [KEY], NEWEST)
 
 
-def with_actions(daily: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+def with_actions(daily: DataFrame, ids: Sequence[str] = (KEY,), newest_before: str | None = None) -> DataFrame:
     """Add the ``action`` that merging day by day takes on records with one row per id and load day.
 
     The table always holds the content of the newest record so far. So a record updates it exactly
     if it is newer than that one and has another hash, and a running maximum settles any number of
-    days at once. ``earlier`` has the records of previous loads; only their recency is read.
+    days at once. The column ``newest_before`` has the id's greatest ``recency`` in previous loads.
     """
-    recency = F.struct(*RECENCY)
-    days_before = Window.partitionBy(KEY).orderBy("load_date").rowsBetween(Window.unboundedPreceding, -1)
-    leader = F.max(recency).over(days_before)
-    if earlier is not None:
-        daily = daily.join(earlier.groupBy(KEY).agg(F.max(recency).alias("_leader")), KEY, "left")
-        leader = F.greatest(leader, "_leader")
-    overtakes = (recency > F.col("_leader")) & (F.col(HASH) != F.col("_leader")[HASH])
-    action = F.when(F.col("_leader").isNull(), INSERTED).when(overtakes, UPDATED).otherwise(UNCHANGED)
+    days_before = Window.partitionBy(*ids).orderBy("load_date").rowsBetween(Window.unboundedPreceding, -1)
+    leader = F.max(recency()).over(days_before)
+    if newest_before:
+        leader = F.greatest(leader, newest_before)
+    overtakes = (recency() > F.expr("_leader")) & F.expr(f"{HASH} <> _leader.{HASH}")
+    action = F.when(F.isnull("_leader"), INSERTED).when(overtakes, UPDATED).otherwise(UNCHANGED)
     return daily.withColumn("_leader", leader).withColumn("action", action).drop("_leader")
 
 
 def daily_changes(records: DataFrame) -> DataFrame:
     """The rows that one merge per load day, starting from nothing, inserts or replaces."""
-    daily = keep_newest(records, [KEY, "load_date"], NEWEST)
-    return with_actions(daily).where(F.col("action") != UNCHANGED).drop("action")
+    return with_actions(keep_newest(records, [KEY, "load_date"], NEWEST)).where(IS_CHANGE).drop("action")
+
+
+def _with_paths(raw: DataFrame, paths: Mapping[str, str] | None) -> DataFrame:
+    return with_json_fields(raw, "raw_json", {KEY: "id", **(paths or {})})

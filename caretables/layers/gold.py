@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caretables.functions.times import SECONDS_PER_HOUR, age_in_years, seconds_between
+from caretables.functions.times import age_in_years, rounded_hours, seconds_between
 from caretables.operators.lookup import lookup
 from caretables.resources import CONDITION, ENCOUNTER, OBSERVATION, PATIENT, RESOURCES, Resource
 
@@ -49,7 +49,7 @@ def encounter_events(encounters: DataFrame) -> DataFrame:
         F.col("type_display").alias("encounter_type"),
         F.col("period_start").alias("encounter_start"),
         F.col("period_end").alias("encounter_end"),
-        F.round(seconds_between("period_start", "period_end") / SECONDS_PER_HOUR, 2).alias("duration_hours"),
+        rounded_hours(seconds_between("period_start", "period_end")).alias("duration_hours"),
         "load_date",
     )
 
@@ -83,7 +83,7 @@ def observation_fact(observations: DataFrame) -> DataFrame:
     )
 
 
-def condition_fact(conditions: DataFrame) -> DataFrame:
+def condition_fact(conditions: DataFrame, *extra: str) -> DataFrame:
     """One row per condition, whether or not its patient and encounter exist."""
     return conditions.selectExpr(
         "fhir_id AS condition_id",
@@ -97,6 +97,7 @@ def condition_fact(conditions: DataFrame) -> DataFrame:
         "onset_datetime",
         "recorded_date",
         "load_date",
+        *extra,
     )
 
 

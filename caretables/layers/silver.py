@@ -1,40 +1,41 @@
 """Silver: bronze rows cleansed, linked by id, and kept as type-2 history."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
 from caretables.functions.text import referenced_id
 from caretables.functions.times import run_time_of
 from caretables.layers import bronze
 from caretables.operators.history import VERSION_COLUMNS, number_versions
+from caretables.operators.newest import keep_newest
 from caretables.resources import Resource
 
 
 def cleanse(rows: DataFrame, resource: Resource) -> DataFrame:
     """Give the fields of bronze rows their final form and derive the ids that they point at."""
-    fields = {field.name: field.silver(F.col(field.name)) for field in resource.fields if field.silver}
-    links = {link.name: referenced_id(F.col(link.field), link.target) for link in resource.links}
+    fields = {field.name: field.silver(field.name) for field in resource.fields if field.silver}
+    links = {link.name: referenced_id(link.field, link.target) for link in resource.links}
     return rows.withColumns(fields | links)
 
 
-def versions(records: DataFrame) -> DataFrame:
+def versions(records: DataFrame, after: Column | int = 0) -> DataFrame:
     """The history in which each change among the records takes effect at the run of its load day."""
     dated = bronze.daily_changes(records).withColumn("scd_start_date", run_time_of("load_date"))
-    return number_versions(dated, bronze.KEY)
+    return number_versions(dated, bronze.KEY, after=after)
 
 
 def history_from_raw(raw: DataFrame, resource: Resource) -> DataFrame:
     """The history that daily runs over these raw records build, computed in one pass."""
-    return cleanse(versions(bronze.flatten(raw, resource)), resource).select(*columns(resource), *VERSION_COLUMNS)
+    return cleanse(versions(bronze.flatten(raw, resource)), resource).selectExpr(*columns(resource), *VERSION_COLUMNS)
 
 
 def content_from_raw(raw: DataFrame, resource: Resource) -> DataFrame:
     """The cleansed current content of each id, in one shuffle.
 
-    The fields equal those of the history's current rows. The load metadata are those of the content's
-    latest extraction rather than its first, and there are no version columns.
+    The fields equal those of the history's current rows. The times are those of the content's latest
+    extraction rather than its first, and there are no request or version columns.
     """
-    return cleanse(bronze.newest(bronze.flatten(raw, resource)), resource)
+    records = bronze.flatten(raw, resource).drop(*bronze.ORIGIN)
+    return cleanse(keep_newest(records, [bronze.KEY], bronze.RECENCY), resource)
 
 
 def current(history: DataFrame) -> DataFrame:

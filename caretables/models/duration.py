@@ -64,7 +64,7 @@ def measurable(encounters: DataFrame) -> DataFrame:
 def encounter_features(encounters: DataFrame) -> DataFrame:
     """Add ``features`` to encounter facts, from what is known at their start."""
     numbers = age_features()
-    categories = {"setting": normalized(F.col("encounter_class")), "kind": normalized(F.col("encounter_type"))}
+    categories = {"setting": normalized("encounter_class"), "kind": normalized("encounter_type")}
     categories["kind_in_setting"] = F.concat_ws("|", *categories.values())
     described = with_feature_vector(encounters.withColumns(numbers | categories), list(categories), list(numbers))
     return described.drop(*numbers, *categories)

@@ -19,7 +19,7 @@ def resolve_forest(nodes: DataFrame, totals: Sequence[str] = ()) -> DataFrame:
     unfinished, each pass finishes one, so a pass that finishes none leaves only rings.
     """
     climbing = F.col("ancestor").isNotNull()
-    start, unfinished = staged(
+    start, counts = staged(
         nodes.select(
             "node",
             F.col("parent").alias("ancestor"),
@@ -27,15 +27,15 @@ def resolve_forest(nodes: DataFrame, totals: Sequence[str] = ()) -> DataFrame:
             F.col("parent").isNotNull().cast("long").alias("depth"),
             *totals,
         ),
-        climbing,
+        unfinished=climbing,
     )
     parents = start.where(climbing).select(F.col("ancestor").alias("node")).distinct()
     roots = start.where(~climbing)
     state = start.where(climbing).unionByName(roots.join(parents, "node", "left_semi"))
     before = None
-    while unfinished not in (0, before):
-        before = unfinished
-        state, unfinished = staged(_double_reach(state, totals), climbing)
+    while counts["unfinished"] not in (0, before):
+        before = counts["unfinished"]
+        state, counts = staged(_double_reach(state, totals), unfinished=climbing)
 
     resolved = state.unionByName(roots.join(parents, "node", "left_anti"))
     return resolved.select("node", *[F.when(~climbing, F.col(name)).alias(name) for name in ("root", "depth", *totals)])
@@ -65,16 +65,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the node of least hash around it, the edges move along, and what is left of the graph shrinks by
     a constant factor per pass. The moves are then retraced from the last to the first.
     """
-    graph, size = staged(_undirected(edges))
+    graph, counts = staged(_undirected(edges))
     moves = []
-    while size:
+    while counts["rows"]:
         around = F.explode(F.array("node", "neighbour")).alias("candidate")
         chance = F.struct(F.xxhash64(F.lit(len(moves)), "candidate"), "candidate")
         move = graph.select("node", around).groupBy("node").agg(F.min_by("candidate", chance).alias("component"))
         moves.append(move)
         half_moved = lookup(graph, move, ["node"]).selectExpr("neighbour AS node", "component AS neighbour")
         moved = lookup(half_moved, move, ["node"]).selectExpr("component AS node", "neighbour")
-        graph, size = staged(_undirected(moved))
+        graph, counts = staged(_undirected(moved))
 
     labels = moves.pop() if moves else graph.selectExpr("node", "node AS component")
     for move in reversed(moves):

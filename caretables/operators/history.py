@@ -39,51 +39,42 @@ def number_versions(changes: DataFrame, key: str, ties: Sequence[str] = (), afte
 
 
 def next_versions(
-    history: DataFrame, incoming: DataFrame, key: str, fingerprint: str, ties: Sequence[str] = ()
+    history: DataFrame, incoming: DataFrame, key: str, fingerprint: str, ties: Sequence[str] = (), **facts: Column
 ) -> DataFrame:
     """The versions that incoming rows add to a history, each with the action new or changed.
 
     A key's first incoming row counts if the key is unknown or any of its current rows has another
     fingerprint; later ones count if they differ from the row before. A stored key without a current
-    row was closed for good and gets nothing. Only four narrow columns of the history are read.
+    row was closed for good and gets nothing. Only a few narrow columns of the history are read.
+
+    ``facts`` are aggregates over a key's stored rows. They become columns of the one version that
+    directly follows those rows, and are null in all others.
     """
-    open_print = F.when(F.col("scd_is_current"), F.col(fingerprint))
+    open_print = f"IF(scd_is_current, `{fingerprint}`, NULL)"
     stored = history.groupBy(key).agg(
-        F.max("scd_version").alias("_top"), F.min(open_print).alias("_low"), F.max(open_print).alias("_high")
+        *map(F.expr, ("max(scd_version) AS _top", f"min({open_print}) AS _low", f"max({open_print}) AS _high")),
+        *[fact.alias(name) for name, fact in facts.items()],
     )
     previous = F.lag(fingerprint).over(Window.partitionBy(key).orderBy("scd_start_date", *ties))
-    own = F.col(fingerprint)
-    differs = F.coalesce(own != previous, (own != F.col("_low")) | (own != F.col("_high")), F.lit(True))
-    changes = (
-        incoming.join(stored, key, "left")
-        .where("_top IS NULL OR _low IS NOT NULL")
-        .withColumn("_differs", differs)
-        .where("_differs")
-    )
-    is_new = F.col("_top").isNull() & (F.col("scd_version") == 1)
-    return number_versions(changes, key, ties, after=F.coalesce("_top", F.lit(0))).select(
-        *history.columns, F.when(is_new, NEW).otherwise(CHANGED).alias("action")
+    differs = f"coalesce(`{fingerprint}` <> _previous, `{fingerprint}` <> _low OR `{fingerprint}` <> _high, true)"
+    compared = incoming.join(stored, key, "left").withColumn("_previous", previous)
+    changes = compared.where(f"(_top IS NULL OR _low IS NOT NULL) AND {differs}")
+    return number_versions(changes, key, ties, after=F.expr("coalesce(_top, 0)")).selectExpr(
+        *[f"`{name}`" for name in history.columns],
+        f"IF(_top IS NULL AND scd_version = 1, '{NEW}', '{CHANGED}') AS action",
+        *[f"IF(scd_version = _top + 1, {name}, NULL) AS {name}" for name in facts],
     )
 
 
-def closings(added: DataFrame, key: str) -> DataFrame:
-    """For each key that ``next_versions`` changed, the instant at which its stored current rows end."""
-    return added.where(F.col("action") == CHANGED).groupBy(key).agg(F.min("scd_start_date").alias("closed_at"))
-
-
-def expire(history: DataFrame, ends: DataFrame, key: str) -> DataFrame:
-    """The stored rows after the ``closings``, each with the action expired or kept."""
-    expires = F.col("scd_is_current") & F.col("closed_at").isNotNull()
+def expire(history: DataFrame, successors: DataFrame, key: str) -> DataFrame:
+    """End the current rows of each key where its one successor starts. Adds the action expired or kept."""
+    expires = "scd_is_current AND _closed_at IS NOT NULL"
+    ends = successors.selectExpr(f"`{key}`", "scd_start_date AS _closed_at")
     stored = lookup(history, ends, [key]).withColumns(
         {
-            "scd_end_date": F.when(expires, F.col("closed_at")).otherwise(F.col("scd_end_date")),
-            "scd_is_current": F.col("scd_is_current") & ~expires,
-            "action": F.when(expires, EXPIRED).otherwise(KEPT),
+            "scd_end_date": F.expr(f"IF({expires}, _closed_at, scd_end_date)"),
+            "scd_is_current": F.expr("scd_is_current AND _closed_at IS NULL"),
+            "action": F.expr(f"IF({expires}, '{EXPIRED}', '{KEPT}')"),
         }
     )
-    return stored.drop("closed_at")
-
-
-def extend_history(history: DataFrame, added: DataFrame, key: str) -> DataFrame:
-    """The history with the rows of ``next_versions`` added and the rows that they follow expired."""
-    return expire(history, closings(added, key), key).unionByName(added)
+    return stored.drop("_closed_at")

@@ -11,9 +11,9 @@ def lookup(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
 
     Adaptive execution broadcasts a dimension that it measures to be small, and otherwise splits a
     hot key over several tasks. It can only split a join whose inputs both come straight from a
-    shuffle and whose partitioning nothing else relies on, which is not so next to an aggregate or
-    a window on the same keys. Joining on a packed copy of the keys always gives it that shape.
+    shuffle, which is not so next to an aggregate or a window on the same keys. A null-safe join has
+    shuffle keys of its own and so always has that shape.
     """
-    packed = F.struct(*keys)
-    matches = dimension.withColumn("_key", packed).drop(*keys)
-    return rows.withColumn("_key", packed).join(matches, "_key", how).drop("_key")
+    renamed = {key: f"_matched_{key}" for key in keys}
+    equal = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
+    return rows.join(dimension.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())

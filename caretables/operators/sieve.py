@@ -1,0 +1,27 @@
+"""Narrowing a large table down to the keys of a batch before anything is shuffled.
+
+This is a blocked Bloom filter kept as a DataFrame. A key's hash picks one 64-bit word and two bits in
+it. The filter has one row per word that is in use, so its size has a fixed bound however many keys
+there are, and it can always be broadcast. More keys only let more rows through by accident: about
+one in a hundred at ten million keys, and one in three at a hundred million.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# At most 2^22 rows of two numbers each, which is 64 MiB.
+WORD_BITS = 22
+
+
+def sieve(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], word_bits: int = WORD_BITS
+) -> tuple[DataFrame, DataFrame]:
+    """Split rows into those that may have one of the wanted keys and those that certainly have none."""
+    hashed = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    word = f"shiftrightunsigned({hashed}, {64 - word_bits})"
+    bits = f"(shiftleft(1L, int({hashed} & 63)) | shiftleft(1L, int(shiftright({hashed}, 6) & 63)))"
+    words = F.broadcast(wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits")))
+    passes = F.expr(f"{word} = _word AND _bits & {bits} = {bits}")
+    return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")

@@ -12,25 +12,32 @@ ABSENT = "absent"
 
 
 def upsert(
-    target: DataFrame, source: DataFrame, key: str, fingerprint: str, elsewhere: DataFrame | None = None
+    target: DataFrame, source: DataFrame, key: str, fingerprint: str, known: DataFrame | None = None
 ) -> DataFrame:
     """The target after merging a source with one row per key, with an ``action`` for each row.
 
-    A new key is inserted. A target row takes all of the source's columns if its fingerprint differs,
-    and otherwise stays as it is: unchanged, or absent from the source. Each target row is judged by
-    itself, so keys that are repeated in the target stay repeated. Nothing is deleted. If the target
-    is only part of a table, ``elsewhere`` is the rest, whose keys are not new either.
+    Target rows are treated as in ``update``, and new keys are inserted. Nothing is deleted. If the
+    target is only part of a table, ``known`` has the keys of the whole, which are not new either.
 
     This is a left join plus an anti join because Spark cannot split a hot key of a full outer join.
     """
-    offers = source.select(key, F.struct(*target.columns).alias("_offer"))
+    stored_keys = (target if known is None else known).select(key).distinct()
+    inserted = source.join(stored_keys, key, "left_anti").withColumn("action", F.lit(INSERTED))
+    return update(target, source, key, fingerprint).unionByName(inserted)
+
+
+def update(target: DataFrame, source: DataFrame, key: str, fingerprint: str) -> DataFrame:
+    """The target's rows, each with its ``action``.
+
+    A row takes all of the source's columns if its fingerprint differs, and otherwise stays as it is:
+    unchanged, or absent from the source. Each row is judged by itself, so repeated keys stay repeated.
+    """
+    row = F.struct(*target.columns)
     action = (
         F.when(F.col("_offer").isNull(), ABSENT)
         .when(F.col(fingerprint).eqNullSafe(F.col("_offer")[fingerprint]), UNCHANGED)
         .otherwise(UPDATED)
     )
-    outcome = F.when(action == UPDATED, F.col("_offer")).otherwise(F.struct(*target.columns))
-    stored = lookup(target, offers, [key]).select(outcome.alias("_row"), action.alias("action"))
-    known = target.select(key) if elsewhere is None else target.select(key).union(elsewhere.select(key))
-    inserted = source.join(known.distinct(), key, "left_anti").withColumn("action", F.lit(INSERTED))
-    return stored.select("_row.*", "action").unionByName(inserted)
+    outcome = F.when(action == UPDATED, F.col("_offer")).otherwise(row)
+    offered = lookup(target, source.select(key, row.alias("_offer")), [key])
+    return offered.select(outcome.alias("_row"), action.alias("action")).select("_row.*", "action")

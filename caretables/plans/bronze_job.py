@@ -11,52 +11,59 @@ per day. The journal remembers the newest extraction of every id, which the tabl
 content leaves a row alone), so older raw folders never have to be read again.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from caretables.layers import bronze
 from caretables.operators.newest import keep_newest_counted
 from caretables.operators.stack import stack_labelled
-from caretables.operators.upsert import INSERTED, UNCHANGED, UPDATED
-from caretables.plans.merging import replace_keys
+from caretables.operators.upsert import INSERTED, UPDATED
+from caretables.plans.merging import candidates, replace_keys
 from caretables.plans.raw_job import with_load_day
 from caretables.plans.runlog import SKIPPED, Event, LayerResult, run_layer
 from caretables.resources import RESOURCES, Resource
 from caretables.sources.lake import Lake
-from caretables.sources.table import Table
+from caretables.sources.table import Day, Table
 
 LAYER = "bronze"
 
 _QUARANTINED = ("raw_json", "bundle_id", "page_number", "extraction_timestamp", "api_url_or_params", "load_date")
 
+_TALLIES = (
+    "coalesce(sum(copies), 0) AS records",
+    f"count_if(action = '{INSERTED}') AS inserted",
+    f"count_if(action = '{UPDATED}') AS updated",
+)
+
 
 def run(lake: Lake, through: date = date.max, resources: Sequence[Resource] = RESOURCES) -> LayerResult:
-    """Load every resource's raw days up to and including ``through``."""
+    """Load every resource's raw days up to and including ``through``.
+
+    The logged count is that of all accepted records loaded so far, repeats included.
+    """
     return run_layer(lake, LAYER, {resource.name: partial(_load, lake, resource, through) for resource in resources})
 
 
-def load_report(journal: DataFrame) -> DataFrame:
-    """What the merge of each load day did, from a resource's journal.
+def loaded_days(journal: Table, after_load: int = 0) -> set[date]:
+    """The raw days that loads have read, or only those read by loads after a given one."""
+    readings = journal.progress.get("raw_days", {})
+    return {date.fromisoformat(day) for day, reading in readings.items() if reading["load"] > after_load}
+
+
+def load_report(lake: Lake, resources: Sequence[Resource] = RESOURCES) -> DataFrame:
+    """What the merge of each resource and load day did.
 
     ``source_records`` counts all accepted records up to the day; a day that was read again counts once.
     """
-    per_reading = journal.groupBy("load_date", "load_number").agg(
-        F.sum("copies").alias("records"),
-        F.count_if(F.col("action") == INSERTED).alias("inserted"),
-        F.count_if(F.col("action") == UPDATED).alias("updated"),
-    )
-    per_day = per_reading.groupBy("load_date").agg(
-        F.max_by("records", "load_number").alias("records"),
-        F.sum("inserted").alias("inserted"),
-        F.sum("updated").alias("updated"),
-    )
-    so_far = Window.orderBy("load_date")
+    journals = stack_labelled({resource: lake.bronze_journal(resource).read() for resource in resources}, "resource")
+    so_far = Window.partitionBy("resource").orderBy("load_date")
     total_rows = F.sum("inserted").over(so_far)
-    return per_day.select(
+    return _tally_days(journals, "resource").select(
+        "resource",
         "load_date",
         F.sum("records").over(so_far).alias("source_records"),
         "inserted",
@@ -66,54 +73,84 @@ def load_report(journal: DataFrame) -> DataFrame:
     )
 
 
-def quarantine(lake: Lake, raw: Mapping[Resource, DataFrame]) -> int:
-    """Replace the quarantine table with the raw rows that a load refuses, each with its reason."""
+def quarantine(lake: Lake, raw: Mapping[Resource, DataFrame], days: Collection[Day] | None = None) -> int:
+    """Store the raw rows that a load refuses, each with its reason, in place of those of the same days."""
     refused = bronze.judge(stack_labelled(raw, "resource")).where("reason IS NOT NULL")
-    return lake.quarantine().overwrite(with_load_day(refused.select("resource", "reason", *_QUARANTINED)))
+    table, rows = lake.quarantine(), with_load_day(refused.select("resource", "reason", *_QUARANTINED))
+    return table.replace_days(table.clustered(rows), days)
 
 
-def _load(lake: Lake, resource: Resource, through: date) -> list[Event]:
+def _load(lake: Lake, resource: Resource, through: date) -> Event:
     raw, journal, table = lake.raw(resource), lake.bronze_journal(resource), lake.bronze(resource)
     if not raw.exists:
-        return [Event(resource.name, LAYER, None, SKIPPED, "no raw folder")]
-    days = _journal_pending_days(raw, journal, resource, through)
+        return Event(resource.name, LAYER, None, SKIPPED, "no raw folder")
+    pending = _pending_days(raw, journal, through)
+    message = _extend_journal(journal, raw, pending, resource) if pending or not journal.exists else "nothing new"
     for number in range(table.progress.get("journal", 0) + 1, journal.version + 1):
-        changes = journal.read(versions=[number]).where("is_last_change").select(*bronze.columns(resource))
-        replace_keys(table, changes, [bronze.KEY], {"journal": number})
-
-    report = sorted(load_report(journal.read()).collect())
-    message = "day={load_date} inserted={inserted} updated={updated}"
-    events = [
-        Event(resource.name, LAYER, day.source_records, message=message.format_map(day))
-        for day in report
-        if day.load_date in days
-    ]
-    return events or [Event(resource.name, LAYER, report[-1].source_records if report else 0, message="nothing new")]
-
-
-def _journal_pending_days(raw: Table, journal: Table, resource: Resource, through: date) -> list[date]:
-    """Append the days whose raw folders the journal has not seen yet, and return them."""
-    seen = journal.progress.get("raw_days", {})
-    pending = {
-        day: version
-        for day, version in raw.day_versions().items()
-        if day is not None and day <= through and seen.get(day.isoformat()) != version
+        entries = journal.read(versions=[number]).where("is_last_change")
+        changes = entries.selectExpr(*bronze.columns(resource), "stored_days")
+        replace_keys(table, changes, bronze.KEY, {"journal": number})
+    return Event(resource.name, LAYER, journal.progress["records"], message=message)
+
+
+def _pending_days(raw: Table, journal: Table, through: date) -> dict[date, int]:
+    """The days whose raw folders the journal has not seen in their present version."""
+    seen = {day: reading["raw_version"] for day, reading in journal.progress.get("raw_days", {}).items()}
+    due = {day: version for day, version in raw.day_versions().items() if day is not None and day <= through}
+    return {day: version for day, version in due.items() if seen.get(day.isoformat()) != version}
+
+
+def _extend_journal(journal: Table, raw: Table, pending: Mapping[date, int], resource: Resource) -> str:
+    """Append the pending days, and describe what came of them."""
+    tallied = Observation()
+    entries = _journal_entries(bronze.flatten(raw.read(pending), resource), len(pending) == 1, journal, resource)
+    draft = journal.draft(entries.observe(tallied, *map(F.expr, _TALLIES)))
+    tally, load = tallied.get, journal.version + 1
+    readings = {day.isoformat(): {"raw_version": version, "load": load} for day, version in pending.items()}
+    progress = {
+        "raw_days": journal.progress.get("raw_days", {}) | readings,
+        "records": _records_outside(journal, pending) + tally["records"],
     }
-    if journal.exists and not pending:
-        return []
+    journal.commit(draft, progress=progress)
+    return f"days={len(pending)} inserted={tally['inserted']} updated={tally['updated']}"
+
+
+def _journal_entries(records: DataFrame, is_single_day: bool, journal: Table, resource: Resource) -> DataFrame:
     # The usual single day is grouped by id alone, so that everything after it reuses that one shuffle.
-    keys = [bronze.KEY] if len(pending) == 1 else [bronze.KEY, "load_date"]
-    daily = keep_newest_counted(bronze.flatten(raw.read(pending), resource), keys, bronze.NEWEST, "copies")
-    changed = F.col("action") != UNCHANGED
+    keys = [bronze.KEY] if is_single_day else [bronze.KEY, "load_date"]
+    daily = keep_newest_counted(records, keys, bronze.NEWEST, "copies")
+    changed = F.expr(bronze.IS_CHANGE)
+    if journal.exists:
+        known = candidates(journal, records, [bronze.KEY]).groupBy(bronze.KEY)
+        stored_day = F.max_by("load_date", F.when(changed, bronze.recency()))
+        earlier = known.agg(F.max(bronze.recency()).alias("newest"), F.array(stored_day).alias("stored_days"))
+        judged = bronze.with_actions(daily.join(earlier, bronze.KEY, "left"), newest_before="newest").drop("newest")
+    else:
+        judged = bronze.with_actions(daily.withColumn("stored_days", F.expr("CAST(NULL AS ARRAY<DATE>)")))
+
+    content = {name: F.expr(f"IF({bronze.IS_CHANGE}, {name}, NULL)") for name in (*resource.field_names, "raw_json")}
     last_change = F.max(F.when(changed, F.col("load_date"))).over(Window.partitionBy(bronze.KEY))
-    entries = bronze.with_actions(daily, journal.read() if journal.exists else None).withColumns(
-        {
-            **{name: F.when(changed, F.col(name)) for name in (*resource.field_names, "raw_json")},
-            "is_last_change": changed & (F.col("load_date") == last_change),
-            # A folder that lands after later days were merged takes effect now, not in the past.
-            "run_day": F.greatest("load_date", F.lit(max(seen, default=None)).cast("date")),
-            "load_number": F.lit(journal.version + 1),
-        }
+    bookkeeping = {
+        "is_last_change": F.col("load_date") == last_change,
+        # A folder that lands after later days were merged takes effect now, not in the past.
+        "run_day": F.greatest("load_date", F.lit(max(loaded_days(journal), default=None)).cast("date")),
+        "load_number": F.lit(journal.version + 1),
+    }
+    return judged.withColumns(content | bookkeeping)
+
+
+def _records_outside(journal: Table, days: Collection[date]) -> int:
+    """The accepted records of all other days. The journal is only scanned if a day is being read again."""
+    if loaded_days(journal).isdisjoint(days):
+        return journal.progress.get("records", 0)
+    other_days = _tally_days(journal.read().where(~F.col("load_date").isin(*days)))
+    return other_days.agg(F.sum("records")).first()[0] or 0
+
+
+def _tally_days(entries: DataFrame, *keys: str) -> DataFrame:
+    per_reading = entries.groupBy(*keys, "load_date", "load_number").agg(*map(F.expr, _TALLIES))
+    return per_reading.groupBy(*keys, "load_date").agg(
+        F.max_by("records", "load_number").alias("records"),
+        F.sum("inserted").alias("inserted"),
+        F.sum("updated").alias("updated"),
     )
-    journal.append(entries, {"raw_days": seen | {day.isoformat(): version for day, version in pending.items()}})
-    return list(pending)

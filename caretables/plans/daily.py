@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caretables.functions.times import parse_day
+from caretables.layers.gold import GOLD_TABLES
 from caretables.plans import bronze_job, gold_job, raw_job, silver_job
 from caretables.plans.runlog import LayerFailedError, LayerResult
+from caretables.resources import RESOURCES
 from caretables.sources.lake import Lake
+from caretables.sources.table import Table
 
 logger = logging.getLogger(__name__)
 
@@ -63,7 +66,14 @@ def run_day(
     return result
 
 
+def tables(lake: Lake) -> list[Table]:
+    """The tables that daily runs read and write."""
+    layers = (lake.raw, lake.bronze_journal, lake.bronze, lake.silver)
+    per_resource = [layer(resource) for layer in layers for resource in RESOURCES]
+    return [lake.pages(), *per_resource, lake.quarantine(), *[lake.gold(table.name) for table in GOLD_TABLES]]
+
+
 def load_days(rows: DataFrame) -> list[date]:
     """The valid load days of landed pages or raw records, ascending."""
-    days = rows.select("load_date").distinct().select(parse_day(F.col("load_date"))).dropna()
+    days = rows.select("load_date").distinct().select(parse_day("load_date")).dropna()
     return sorted(day for (day,) in days.collect())

@@ -45,7 +45,7 @@ def register_views(lake: Lake, tables: Sequence[GoldTable] = GOLD_TABLES) -> Non
         lake.gold(table.name).read().createOrReplaceTempView(table.name)
 
 
-def _publish(lake: Lake, table: GoldTable, rows: Mapping[Resource, DataFrame], as_of: date) -> list[Event]:
+def _publish(lake: Lake, table: GoldTable, rows: Mapping[Resource, DataFrame], as_of: date) -> Event:
     written = lake.gold(table.name).overwrite(table.build(rows, as_of))
     register_views(lake, [table])
-    return [Event(table.name, LAYER, written)]
+    return Event(table.name, LAYER, written)

@@ -1,37 +1,60 @@
-"""Merges into stored tables.
+"""Merges into stored tables, with shuffles that grow with the batch and not with the table.
 
-Each one first finds, from a few narrow columns, the day folders that hold a row to be changed. Only
-those are rewritten, and they are swapped for the new ones in a single commit.
+A merge first compares the batch with a few narrow columns of the table. That yields the changes: the
+rows to add, each with ``stored_days``, the day folders that hold the rows it supersedes (null if there
+are none). Only those folders are rewritten, and they are swapped for the new ones in a single commit.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from caretables.operators.history import NEW, closings, expire, next_versions, number_versions
+from caretables.operators.history import KEPT, NEW, expire, next_versions, number_versions
 from caretables.operators.lookup import lookup
+from caretables.operators.sieve import sieve
 from caretables.operators.stack import stack
-from caretables.operators.upsert import upsert
-from caretables.sources.scratch import checkpointed
+from caretables.operators.upsert import INSERTED, update, upsert
+from caretables.sources.scratch import staged
 from caretables.sources.table import Day, Table
 
 # The changed keys of a merge are broadcast if they are measured to take no more bytes than this.
 BROADCAST_BYTES = 64 * 2**20
 
+# Below this size, shuffling all of a table's keys costs less than sieving them first.
+SIEVE_FROM_BYTES = 2**30
 
-def merge_rows(table: Table, source: DataFrame, key: str, fingerprint: str, progress: dict | None = None) -> None:
-    """Apply ``upsert`` to a stored table, or create it from the source."""
-    if not table.exists:
-        table.overwrite(clustered(source, table), progress)
-        return
-    stored = table.read().select(key, F.col(fingerprint).alias("_stored"), table.day_column).distinct()
-    outdated = stored.join(source.select(key, fingerprint), key).where(~F.col("_stored").eqNullSafe(F.col(fingerprint)))
-    days = days_of(outdated, table)
-    untouched = table.read(table.day_versions().keys() - days)
-    merged = upsert(table.read(days), source, key, fingerprint, elsewhere=untouched)
-    table.replace_days(clustered(merged.drop("action"), table), days, progress)
+# What a broadcast row takes besides the text of its key.
+_ROW_OVERHEAD_BYTES = 64
+
+
+@dataclass(frozen=True)
+class Growth:
+    """What one load added to a history: first versions, later versions, and the rows afterwards."""
+
+    new: int
+    changed: int
+    total_rows: int
+
+    def __str__(self) -> str:
+        return f"new={self.new} changed={self.changed} total_rows={self.total_rows}"
+
+
+def merge_rows(table: Table, source: DataFrame, key: str, fingerprint: str) -> DataFrame:
+    """Apply ``upsert`` to a table of day folders, or create it. Returns the stored rows with their action."""
+    if table.exists:
+        known = candidates(table, source, [key])
+        stored = known.select(key, F.col(fingerprint).alias("_stored"), table.day_column)
+        matched = lookup(stored, source.select(key, fingerprint), [key], "inner")
+        days = days_of(matched.where(~F.col("_stored").eqNullSafe(F.col(fingerprint))), table)
+        merged = upsert(table.read(days), source, key, fingerprint, known)
+    else:
+        days, merged = set(), source.withColumn("action", F.lit(INSERTED))
+    table.replace_days(table.clustered(_action_as_note(merged)), days)
+    written, untouched = _last_write(table)
+    return written.unionByName(update(untouched, source, key, fingerprint))
 
 
 def merge_versions(
@@ -41,28 +64,76 @@ def merge_versions(
     fingerprint: str,
     ties: Sequence[str] = (),
     progress: dict | None = None,
-) -> DataFrame:
-    """Close changed rows of a stored type-2 history and add their successors. Returns the added rows."""
+) -> Growth:
+    """Close the changed rows of a type-2 history in day folders and add their successors, in one commit."""
     if not table.exists:
-        table.overwrite(clustered(number_versions(incoming, key, ties), table), progress)
-        return table.read().withColumn("action", F.lit(NEW))
+        counted = Observation()
+        versions = table.clustered(number_versions(incoming, key, ties))
+        draft = table.draft(versions.observe(counted, F.expr("count_if(scd_version = 1) AS new")))
+        table.commit(draft, progress={**(progress or {}), "rows": draft.rows})
+        return Growth(counted.get["new"], draft.rows - counted.get["new"], draft.rows)
+
+    open_days = F.expr(f"collect_set(IF(scd_is_current, {table.day_column}, NULL))")
+    versions = next_versions(candidates(table, incoming, [key]), incoming, key, fingerprint, ties, stored_days=open_days)
+    added, counts = staged(versions, new=F.col("action") == NEW)
+    total_rows = counts["rows"] + history_size(table)
+    rewrite(table, added, key, partial(expire, key=key), ["scd_start_date"], {**(progress or {}), "rows": total_rows})
+    return Growth(counts["new"], counts["rows"] - counts["new"], total_rows)
+
+
+def history_size(table: Table) -> int:
+    """The number of rows of a history. It is only counted if something else wrote the table."""
+    return table.progress["rows"] if "rows" in table.progress else table.read().count()
 
-    def close(stored: DataFrame, ends: DataFrame) -> DataFrame:
-        return expire(stored, ends, key).drop("action")
 
-    history = table.read()
-    added = checkpointed(next_versions(history, incoming, key, fingerprint, ties))
-    _rewrite(table, history.where("scd_is_current"), closings(added, key), [key], close, added.drop("action"), progress)
-    return added
+def history_with_actions(table: Table) -> DataFrame:
+    """The stored rows after ``merge_versions`` into an existing table, with what it did to each."""
+    return stack(_last_write(table)).fillna(KEPT, ["action"])
 
 
-def replace_keys(table: Table, rows: DataFrame, keys: Sequence[str], progress: dict | None = None) -> None:
-    """Store the rows in place of all stored rows that share a key with one of them."""
+def replace_keys(table: Table, changes: DataFrame, key: str, progress: dict | None = None) -> None:
+    """Store the changes in place of all stored rows that share a key with one of them."""
+    rewrite(table, changes, key, partial(lookup, keys=[key], how="left_anti"), progress=progress)
+
+
+def rewrite(
+    table: Table,
+    changes: DataFrame,
+    key: str,
+    revise: Callable[[DataFrame, DataFrame], DataFrame],
+    using: Sequence[str] = (),
+    progress: dict | None = None,
+) -> None:
+    """Add the changes, and pass the folders named in their ``stored_days`` through ``revise``.
+
+    ``revise`` gets stored rows, and the key and the fixed-width ``using`` columns of the changes that
+    supersede any. If those are measured to be small they are broadcast, and the stored rows go from
+    their old files to their new ones without a shuffle. Otherwise a sieve picks the rows that have to
+    be shuffled for the join, and the rest still go straight through.
+    """
+    added = changes.drop("stored_days")
     if not table.exists:
-        table.overwrite(clustered(rows, table), progress)
+        table.overwrite(table.clustered(added), progress)
         return
-    remove = partial(lookup, keys=keys, how="left_anti")
-    _rewrite(table, table.read(), rows.select(*keys), keys, remove, rows, progress)
+    old_days, new_days, key_bytes = _reach(changes, key, table)
+    successors = changes.where("stored_days IS NOT NULL").select(key, *using)
+    if not key_bytes:
+        revised = []
+    elif key_bytes <= BROADCAST_BYTES:
+        revised = [revise(table.read(old_days), F.broadcast(successors))]
+    else:
+        suspects, others = sieve(table.read(old_days), successors, [key])
+        revised = [table.clustered(revise(suspects, successors)), others]
+    rows = stack([*revised, table.clustered(added) if len(new_days) > 1 else added])
+    table.replace_days(_action_as_note(rows), old_days, progress)
+
+
+def candidates(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Stored rows among which are all that share their keys with a row of the batch."""
+    if table.size < SIEVE_FROM_BYTES:
+        return table.read()
+    suspects, _ = sieve(table.read(), batch, keys)
+    return suspects
 
 
 def days_of(rows: DataFrame, table: Table) -> set[Day]:
@@ -70,32 +141,25 @@ def days_of(rows: DataFrame, table: Table) -> set[Day]:
     return {day for (day,) in rows.select(table.day_column).distinct().collect()}
 
 
-def clustered(rows: DataFrame, table: Table) -> DataFrame:
-    """Arrange rows so that each day gets a few well-sized files; a large day is split over many tasks."""
-    return rows.hint("rebalance", table.day_column) if table.day_column else rows
+def _reach(changes: DataFrame, key: str, table: Table) -> tuple[set[Day], list[Day], int]:
+    """The days to rewrite, the days that gain rows, and the size of the superseding keys.
 
+    Lists of days leave out nulls, so a folder of undated rows is rewritten whenever any row is superseded.
+    """
+    per_day = changes.selectExpr(
+        "explode_outer(stored_days) AS old_day",
+        f"CAST({table.day_column or 'NULL'} AS DATE) AS new_day",
+        f"IF(stored_days IS NULL, 0, octet_length(`{key}`) + {_ROW_OVERHEAD_BYTES}) AS size",
+    )
+    old_days, new_days, size = per_day.selectExpr("collect_set(old_day)", "collect_set(new_day)", "sum(size)").first()
+    return {*old_days, None} if size else set(), new_days, size or 0
 
-def _rewrite(
-    table: Table,
-    changeable: DataFrame,
-    changes: DataFrame,
-    keys: Sequence[str],
-    apply: Callable[[DataFrame, DataFrame], DataFrame],
-    added: DataFrame,
-    progress: dict | None,
-) -> None:
-    """Apply the changes to the days in which they meet a changeable row, and add further rows.
 
-    If the changes are small enough to broadcast, the stored rows go from their old files to their new
-    ones without any shuffle. Otherwise they are shuffled for the join and arranged by day again.
-    """
-    day = F.col(table.day_column) if table.day_column else F.lit(None).cast("date")
-    met = lookup(changeable, changes.select(*keys), keys, "left_semi").select(F.array(day).alias("day"))
-    sizes = changes.select(F.octet_length(F.to_json(F.struct("*"))).alias("size"))
-    found, size = stack([met, sizes]).agg(F.collect_set("day"), F.sum("size")).first()
-    days = {day for (day,) in found}
-    if (size or 0) <= BROADCAST_BYTES:
-        rows = apply(table.read(days), F.broadcast(changes)).unionByName(clustered(added, table))
-    else:
-        rows = clustered(apply(table.read(days), changes).unionByName(added), table)
-    table.replace_days(rows, days, progress)
+def _action_as_note(rows: DataFrame) -> DataFrame:
+    return rows.withColumnRenamed("action", "_action")
+
+
+def _last_write(table: Table) -> tuple[DataFrame, DataFrame]:
+    """The rows of the latest write with the action noted on them, and the rows that it left alone."""
+    written = table.read(versions=[table.version], notes=["_action"]).withColumnRenamed("_action", "action")
+    return written, table.read(versions=range(table.version))

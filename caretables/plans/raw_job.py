@@ -1,23 +1,24 @@
 """The raw job: landed pages and export files become raw records, one folder per resource and load day."""
 
+import time
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from caretables.functions.times import parse_day
-from caretables.plans.runlog import SKIPPED, WARNING, Event, LayerResult, run_layer
+from caretables.plans.runlog import ERROR, SKIPPED, SUCCESS, WARNING, Event, LayerResult, log_events, run_layer
 from caretables.resources import RESOURCES, Resource
 from caretables.schemas import RAW_SCHEMA
 from caretables.sources import bundles
 from caretables.sources.exports import read_export
 from caretables.sources.extraction import MAX_PAGES, Transport, crawl
 from caretables.sources.lake import Lake
-from caretables.sources.scratch import cached
 
 LAYER = "raw"
+EXTRACTION_LAYER = "extraction"
 
 
 def run(
@@ -29,45 +30,63 @@ def run(
 ) -> LayerResult:
     """Ingest landed pages, replacing the day folders that they have entries for and no others.
 
-    With a start or end date, only resources last updated in that range are kept.
+    With a start or end date, only resources last updated in that range are kept. A resource without
+    any entry leaves its folders as they are and logs a warning.
     """
     loads = {resource.name: partial(_ingest, lake, resource, pages, start_date, end_date) for resource in resources}
     return run_layer(lake, LAYER, loads)
 
 
-def extract(lake: Lake, searches: DataFrame, transport: Transport, max_pages: int = MAX_PAGES) -> int:
-    """Page through the searches and add every answer to the lake's landed pages."""
-    return lake.pages().append(with_load_day(crawl(searches, transport, max_pages)))
+def extract(lake: Lake, searches: DataFrame, transport: Transport, max_pages: int = MAX_PAGES) -> LayerResult:
+    """Page through the searches and add every answer to the lake's landed pages.
+
+    A resource with a page that stayed unreadable is logged as an error. Its other pages are landed too.
+    """
+    started = time.monotonic()
+    answers = crawl(searches, transport, max_pages)
+    lake.pages().append(with_load_day(answers))
+    pages = answers.groupBy(*bundles.REQUEST).agg(F.bool_or("readable").alias("readable"))
+    totals = pages.groupBy("resource_type").agg(F.count_if("readable"), F.count_if(~F.col("readable")))
+    events = [
+        Event(name, EXTRACTION_LAYER, readable, ERROR if lost else SUCCESS, f"unreadable_pages={lost}")
+        for name, readable, lost in bundles.known_pages(totals).collect()
+    ]
+    log_events(lake, events)
+    return LayerResult(EXTRACTION_LAYER, events, time.monotonic() - started)
 
 
 def import_exports(lake: Lake, folder: str, day: date, source_url: str) -> LayerResult:
     """Add the lines of export files to the raw folders. Bare resources count as extracted on ``day``."""
 
-    def load(resource: Resource) -> list[Event]:
+    def load(resource: Resource) -> Event:
         records = read_export(lake.spark, folder, resource, day, source_url)
         if records is None:
-            return [Event(resource.name, LAYER, None, SKIPPED, "no export folder")]
-        return [Event(resource.name, LAYER, lake.raw(resource).append(with_load_day(records)), message=folder)]
+            return Event(resource.name, LAYER, None, SKIPPED, "no export folder")
+        return Event(resource.name, LAYER, lake.raw(resource).append(with_load_day(records)), message=folder)
 
     return run_layer(lake, LAYER, {resource.name: partial(load, resource) for resource in RESOURCES})
 
 
 def store_records(lake: Lake, resource: Resource, records: DataFrame) -> int:
     """Write raw records as JSON lines in place of the day folders that they belong in."""
-    return lake.raw(resource).replace_days(with_load_day(records.select(*RAW_SCHEMA.names)))
+    return lake.raw(resource).replace_days(_as_stored(records))
 
 
 def with_load_day(records: DataFrame) -> DataFrame:
     """Add the folder's day. The text stays in the record, and all unreadable days share one folder."""
-    return records.withColumn("load_day", parse_day(F.col("load_date")))
-
-
-def _ingest(
-    lake: Lake, resource: Resource, pages: DataFrame, start_date: date | None, end_date: date | None
-) -> list[Event]:
-    with cached(bundles.effective_pages(pages.where(F.col("resource_type") == resource.name))) as effective:
-        message = f"pages={effective.count()}"
-        records = bundles.updated_between(bundles.entries(effective), start_date, end_date)
-        if records.isEmpty():
-            return [Event(resource.name, LAYER, 0, WARNING, f"no entries, {message}")]
-        return [Event(resource.name, LAYER, store_records(lake, resource, records), message=message)]
+    return records.withColumn("load_day", parse_day("load_date"))
+
+
+def _as_stored(records: DataFrame) -> DataFrame:
+    return with_load_day(records.selectExpr(*RAW_SCHEMA.names))
+
+
+def _ingest(lake: Lake, resource: Resource, pages: DataFrame, start_date: date | None, end_date: date | None) -> Event:
+    table, counted = lake.raw(resource), Observation()
+    effective = bundles.effective_pages(pages.where(F.col("resource_type") == resource.name))
+    entries = bundles.entries(effective.observe(counted, F.expr("count(*) AS pages")))
+    draft = table.draft(_as_stored(bundles.updated_between(entries, start_date, end_date)))
+    if not draft.rows:
+        return Event(resource.name, LAYER, 0, WARNING, "no entries")
+    table.commit(draft, replacing=draft.days)
+    return Event(resource.name, LAYER, draft.rows, message=f"pages={counted.get['pages']}")

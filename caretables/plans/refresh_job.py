@@ -12,7 +12,7 @@ from caretables.operators.history import valid_at
 from caretables.operators.lookup import lookup
 from caretables.operators.stack import stack
 from caretables.plans import gold_job
-from caretables.plans.merging import replace_keys
+from caretables.plans.merging import candidates, replace_keys
 from caretables.plans.runlog import Event, log_events
 from caretables.resources import PATIENT, Resource
 from caretables.sources.lake import Lake
@@ -30,26 +30,36 @@ def refresh_patient_summary(lake: Lake, built_at: datetime, as_of: date) -> Data
 
     ``as_of`` must be the day of the stored ages, because patients without news are not looked at.
     """
-    histories = gold_job.read_histories(lake)
-    histories[PATIENT] = histories[PATIENT].withColumn("patient_id", F.col("fhir_id"))
-    affected, _ = staged(_affected_patients(histories, built_at))
-    rows = {
-        resource: lookup(silver.current(history), affected, ["patient_id"], "left_semi")
-        for resource, history in histories.items()
-    }
+    affected, _ = staged(_affected_patients(gold_job.read_histories(lake), built_at))
+    rows = {resource: _current_rows_of(affected, lake, resource) for resource in PATIENT_SUMMARY.sources}
     table = lake.gold(PATIENT_SUMMARY.name)
-    changed, count = staged(_differences(PATIENT_SUMMARY.build(rows, as_of), table.read()))
-    if count:
-        replace_keys(table, changed.drop("change"), ["patient_id"])
+    before = candidates(table, affected, ["patient_id"])
+    changed, counts = staged(_differences(PATIENT_SUMMARY.build(rows, as_of), before))
+    stored_days = "IF(change = 'update', CAST(array() AS ARRAY<DATE>), NULL) AS stored_days"
+    replace_keys(table, changed.selectExpr("* EXCEPT (change)", stored_days), "patient_id")
     gold_job.register_views(lake, [PATIENT_SUMMARY])
-    log_events(lake, [Event(PATIENT_SUMMARY.name, gold_job.LAYER, count, message="refreshed")])
+    log_events(lake, [Event(PATIENT_SUMMARY.name, gold_job.LAYER, counts["rows"], message="refreshed")])
     return changed
 
 
 def _affected_patients(histories: Mapping[Resource, DataFrame], built_at: datetime) -> DataFrame:
     """Closed versions count too, so a fact that moved affects the patient it left as well."""
     touched = (F.col("scd_start_date") > built_at) | (F.col("scd_end_date") > built_at)
-    return stack(history.where(touched).select("patient_id") for history in histories.values()).dropna().distinct()
+    named = [
+        history.where(touched).select(F.col(_patient_column(resource)).alias("patient_id"))
+        for resource, history in histories.items()
+    ]
+    return stack(named).dropna().distinct()
+
+
+def _current_rows_of(patients: DataFrame, lake: Lake, resource: Resource) -> DataFrame:
+    column = _patient_column(resource)
+    wanted = patients.toDF(column)
+    return lookup(silver.current(candidates(lake.silver(resource), wanted, [column])), wanted, [column], "left_semi")
+
+
+def _patient_column(resource: Resource) -> str:
+    return "fhir_id" if resource == PATIENT else "patient_id"
 
 
 def _differences(fresh: DataFrame, stored: DataFrame) -> DataFrame:

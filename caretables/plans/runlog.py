@@ -38,20 +38,22 @@ class Event:
     message: str = ""
     log_ts: datetime = field(default_factory=lambda: datetime.now(timezone.utc))
 
+    def as_row(self) -> list:
+        """The values in the order of the log's columns."""
+        return [getattr(self, name) for name in LOG_SCHEMA.names]
+
+    def __str__(self) -> str:
+        return f"{self.layer} {self.resource} {self.status} records={self.records_count} {self.message}".rstrip()
+
 
 @dataclass(frozen=True)
 class LayerResult:
-    """The events and the elapsed time of one layer's job."""
+    """One event per table, and the elapsed time of a layer's job."""
 
     layer: str
     events: list[Event]
     seconds: float
 
-    @property
-    def outcomes(self) -> list[Event]:
-        """The last event of each table. A load that catches up on several days has one event per day."""
-        return list({event.resource: event for event in self.events}.values())
-
     @property
     def failures(self) -> list[Event]:
         """The events of tables that could not be loaded."""
@@ -73,18 +75,18 @@ class LayerFailedError(RuntimeError):
         self.result = result
 
 
-def run_layer(lake: Lake, layer: str, loads: Mapping[str, Callable[[], list[Event]]]) -> LayerResult:
+def run_layer(lake: Lake, layer: str, loads: Mapping[str, Callable[[], Event]]) -> LayerResult:
     """Run the named loads side by side and log their events. One that fails stops no other."""
 
-    def attempt(name: str) -> list[Event]:
+    def attempt(name: str) -> Event:
         try:
             return loads[name]()
         except Exception as error:
             logger.exception("%s load of %s failed", layer, name)
-            return [Event(name, layer, 0, ERROR, str(error))]
+            return Event(name, layer, 0, ERROR, str(error))
 
     started = time.monotonic()
-    events = [event for outcome in side_by_side(lake, attempt, loads) for event in outcome]
+    events = side_by_side(lake, attempt, loads)
     log_events(lake, events)
     return LayerResult(layer, events, time.monotonic() - started)
 
@@ -99,11 +101,10 @@ def side_by_side(lake: Lake, work: Callable[[Item], Outcome], items: Iterable[It
 def log_events(lake: Lake, events: list[Event]) -> None:
     """Append events to the lake's log in one write."""
     for event in events:
-        logger.info("%s %s %s records=%s %s", event.layer, event.resource, event.status, event.records_count, event.message)
-    if events:
-        lake.log().append(events_frame(lake.spark, events).coalesce(1))
+        logger.info("%s", event)
+    lake.log().record(event.as_row() for event in events)
 
 
 def events_frame(spark: SparkSession, events: Iterable[Event]) -> DataFrame:
     """Events as rows of the log."""
-    return local_frame(spark, [[getattr(event, name) for name in LOG_SCHEMA.names] for event in events], LOG_SCHEMA)
+    return local_frame(spark, [event.as_row() for event in events], LOG_SCHEMA)

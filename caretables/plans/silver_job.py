@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from caretables.functions.times import run_time, run_time_of, utc_day
 from caretables.layers import bronze, silver
-from caretables.operators.upsert import UNCHANGED
-from caretables.plans.merging import clustered, days_of, merge_versions
+from caretables.operators.stack import stack, stack_labelled
+from caretables.plans.bronze_job import loaded_days
+from caretables.plans.merging import history_size, merge_versions
 from caretables.plans.runlog import Event, LayerResult, run_layer
 from caretables.resources import RESOURCES, Resource
 from caretables.sources.lake import Lake
@@ -19,7 +20,10 @@ LAYER = "silver"
 
 
 def run(lake: Lake, run_day: date, resources: Sequence[Resource] = RESOURCES) -> LayerResult:
-    """Version the bronze tables as they are now, at the scheduled time of ``run_day``."""
+    """Version the bronze tables as they are now, at the scheduled time of ``run_day``.
+
+    Only the day folders that bronze has loaded since the last silver run are read.
+    """
     return run_layer(lake, LAYER, {resource.name: partial(_load, lake, resource, run_day) for resource in resources})
 
 
@@ -32,45 +36,54 @@ def catch_up(lake: Lake, resources: Sequence[Resource] = RESOURCES) -> LayerResu
 
 
 def rebuild(lake: Lake, raw: Mapping[Resource, DataFrame]) -> LayerResult:
-    """Replace histories with those of all their raw records, as after a change to the cleansing rules."""
+    """Replace histories with those of their raw records, as after a change to the cleansing rules.
+
+    In a lake that has bronze tables, pass ``merged_raw``, so that later runs go on from the right point.
+    """
 
-    def load(resource: Resource) -> list[Event]:
+    def load(resource: Resource) -> Event:
         table = lake.silver(resource)
-        history = clustered(silver.history_from_raw(raw[resource], resource), table)
-        return [Event(resource.name, LAYER, table.overwrite(history, lake.bronze(resource).progress), message="rebuilt")]
+        history = table.clustered(silver.history_from_raw(raw[resource], resource))
+        return Event(resource.name, LAYER, table.overwrite(history, lake.bronze(resource).progress), message="rebuilt")
 
     return run_layer(lake, LAYER, {resource.name: partial(load, resource) for resource in raw})
 
 
-def load_report(history: DataFrame, journal: DataFrame) -> DataFrame:
-    """How each day's load grew a history. The journal adds the days on which nothing changed."""
-    started = history.select(utc_day("scd_start_date").alias("load_date"), "scd_version")
-    loaded = journal.select(F.col("run_day").alias("load_date"))
-    per_day = (
-        started.unionByName(loaded, allowMissingColumns=True)
-        .groupBy("load_date")
-        .agg(
-            F.count_if(F.col("scd_version") == 1).alias("new_ids"),
-            F.count_if(F.col("scd_version") > 1).alias("changed_ids"),
-            F.count("scd_version").alias("new_versions"),
-        )
+def merged_raw(lake: Lake, resources: Sequence[Resource] = RESOURCES) -> dict[Resource, DataFrame]:
+    """The raw records of the days that bronze has loaded."""
+    return {resource: lake.raw(resource).read(loaded_days(lake.bronze_journal(resource))) for resource in resources}
+
+
+def load_report(lake: Lake, resources: Sequence[Resource] = RESOURCES) -> DataFrame:
+    """How each day's load grew each history. The bronze journals add the days on which nothing changed."""
+
+    def traces(resource: Resource) -> DataFrame:
+        started = lake.silver(resource).read().select(utc_day("scd_start_date").alias("load_date"), "scd_version")
+        return stack([started, lake.bronze_journal(resource).read().selectExpr("run_day AS load_date")])
+
+    days = stack_labelled({resource: traces(resource) for resource in resources}, "resource")
+    per_day = days.groupBy("resource", "load_date").agg(
+        F.count_if(F.col("scd_version") == 1).alias("new_ids"),
+        F.count_if(F.col("scd_version") > 1).alias("changed_ids"),
+        F.count("scd_version").alias("new_versions"),
     )
-    so_far = Window.orderBy("load_date")
+    so_far = Window.partitionBy("resource").orderBy("load_date")
     return per_day.withColumns(
         {"current_rows": F.sum("new_ids").over(so_far), "total_rows": F.sum("new_versions").over(so_far)}
     )
 
 
-def _load(lake: Lake, resource: Resource, run_day: date | None) -> list[Event]:
-    source, table = lake.bronze(resource), lake.silver(resource)
-    rows = source.read()
-    unread = range(table.progress.get("journal", 0) + 1, source.progress["journal"] + 1)
-    if unread:
-        changes = lake.bronze_journal(resource).read(versions=unread).where(F.col("action") != UNCHANGED)
-        if run_day is None:
-            rows, start = changes, run_time_of("run_day")
-        else:
-            rows, start = source.read(days_of(changes, source)), F.lit(run_time(run_day))
-        cleansed = silver.cleanse(rows, resource).select(*silver.columns(resource), start.alias("scd_start_date"))
-        merge_versions(table, cleansed, bronze.KEY, bronze.HASH, bronze.RECENCY, source.progress)
-    return [Event(resource.name, LAYER, table.read().count())]
+def _load(lake: Lake, resource: Resource, run_day: date | None) -> Event:
+    source, journal, table = lake.bronze(resource).require(), lake.bronze_journal(resource), lake.silver(resource)
+    last_read, last_merged = table.progress.get("journal", 0), source.progress["journal"]
+    if last_read == last_merged:
+        return Event(resource.name, LAYER, history_size(table), message="nothing new")
+    if run_day is None:
+        rows = journal.read(versions=range(last_read + 1, last_merged + 1)).where(bronze.IS_CHANGE)
+        start = run_time_of("run_day")
+    else:
+        rows, start = source.read(loaded_days(journal, last_read)), F.lit(run_time(run_day))
+    incoming = silver.cleanse(rows.withColumn("scd_start_date", start), resource)
+    incoming = incoming.selectExpr(*silver.columns(resource), "scd_start_date")
+    growth = merge_versions(table, incoming, bronze.KEY, bronze.HASH, bronze.RECENCY, source.progress)
+    return Event(resource.name, LAYER, growth.total_rows, message=str(growth))

@@ -22,7 +22,7 @@ def recent_events(log: DataFrame, places: int = 20) -> DataFrame:
 
 def ingestion_events(raw: Mapping[Resource, DataFrame]) -> DataFrame:
     """Log events for raw days that landed without any, each with the day in an extra column."""
-    dated = stack_labelled(raw, "resource").withColumn("load_date", parse_day(F.col("load_date")))
+    dated = stack_labelled(raw, "resource").withColumn("load_date", parse_day("load_date"))
     days = (
         dated.where("load_date IS NOT NULL")
         .groupBy("resource", "load_date")

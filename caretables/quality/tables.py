@@ -77,7 +77,7 @@ def ingestion_lag(histories: Mapping[Resource, DataFrame]) -> DataFrame:
         "resource",
     )
     day = ("resource", "load_date")
-    lag = seconds_between(parse_time(F.col("last_updated")), "extraction_timestamp")
+    lag = seconds_between(parse_time("last_updated"), "extraction_timestamp")
     lags = versions.select("*", F.explode(F.array_compact(F.array(lag))).alias("lag"))
     histogram = lags.groupBy(*day, "lag").agg(
         F.count("*").alias("count"), F.count_if(F.col("load_date") > utc_day("extraction_timestamp")).alias("late")

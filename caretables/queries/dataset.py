@@ -13,6 +13,7 @@ from caretables.plans import raw_job, silver_job
 from caretables.plans.runlog import side_by_side
 from caretables.resources import CONDITION, ENCOUNTER, OBSERVATION, PATIENT, RESOURCES, Resource
 from caretables.schemas import LOG_SCHEMA, PAGE_SCHEMA, RAW_SCHEMA
+from caretables.session import tune
 from caretables.sources.lake import Lake
 
 # The day that the queries take as today, and the earlier day that they look back on.
@@ -32,6 +33,9 @@ class Dataset:
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        tune(self.spark)
+
     def table(self, name: str, schema: StructType | None = None) -> DataFrame:
         """One source table."""
         return self.spark.read.load(f"{self.folder}/{name}.parquet", "parquet", schema)

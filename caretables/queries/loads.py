@@ -13,12 +13,9 @@ from pyspark.sql import functions as F
 
 from caretables.analytics import versions
 from caretables.functions.times import run_time
-from caretables.layers import bronze
-from caretables.operators.history import extend_history
-from caretables.operators.stack import stack_labelled
-from caretables.operators.upsert import upsert
+from caretables.layers import bronze, silver
 from caretables.plans import bronze_job, silver_job
-from caretables.plans.merging import clustered, merge_rows, merge_versions
+from caretables.plans.merging import history_with_actions, merge_rows, merge_versions
 from caretables.queries.dataset import RUN_DAY, Dataset
 from caretables.resources import CONDITION, ENCOUNTER, OBSERVATION, PATIENT, RESOURCES, Resource
 from caretables.sources.lake import Lake
@@ -51,9 +48,7 @@ def bronze_condition(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def bronze_layer_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load all four resources into bronze, and report what each day's merge did."""
-    lake = _load_bronze(spark, sf_dir, RESOURCES)
-    reports = {resource: bronze_job.load_report(lake.bronze_journal(resource).read()) for resource in RESOURCES}
-    return stack_labelled(reports, "resource")
+    return bronze_job.load_report(_load_bronze(spark, sf_dir, RESOURCES))
 
 
 def silver_patient(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -78,34 +73,25 @@ def silver_condition(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def silver_layer_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load all four resources into silver, and report how each day grew the histories."""
-    lake = _load_silver(spark, sf_dir, RESOURCES)
-    reports = {
-        resource: silver_job.load_report(lake.silver(resource).read(), lake.bronze_journal(resource).read())
-        for resource in RESOURCES
-    }
-    return stack_labelled(reports, "resource")
+    return silver_job.load_report(_load_silver(spark, sf_dir, RESOURCES))
 
 
 def bronze_merge_stored(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the newest encounters into an inherited bronze table, and show the action on every row."""
     data, table = Dataset(spark, sf_dir), Lake.temporary(spark).bronze(ENCOUNTER)
-    table.overwrite(clustered(data.table("prior_bronze_encounter"), table))
-    before = table.read()
+    table.overwrite(table.clustered(data.table("prior_bronze_encounter")))
     source = checkpointed(bronze.newest(bronze.flatten(data.raw(ENCOUNTER), ENCOUNTER)))
-    merge_rows(table, source, bronze.KEY, bronze.HASH)
-    return upsert(before, source, bronze.KEY, bronze.HASH)
+    return merge_rows(table, source, bronze.KEY, bronze.HASH)
 
 
 def scd2_step_stored(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the newest patients to an inherited history, and show the action on every row."""
     data, table = Dataset(spark, sf_dir), Lake.temporary(spark).silver(PATIENT)
-    table.overwrite(clustered(data.table("prior_silver_patient"), table))
-    before = table.read()
-    incoming = data.content(PATIENT).withColumn("scd_start_date", F.lit(run_time(RUN_DAY)))
-    after = extend_history(before, merge_versions(table, incoming, bronze.KEY, bronze.HASH), bronze.KEY)
-    actions = dict(after.groupBy("action").count().collect())
-    logger.info("patient history has %d rows: %s", sum(actions.values()), actions)
-    return after
+    table.overwrite(table.clustered(data.table("prior_silver_patient")))
+    newest = silver.cleanse(bronze.newest(bronze.flatten(data.raw(PATIENT), PATIENT)), PATIENT)
+    incoming = newest.withColumn("scd_start_date", F.lit(run_time(RUN_DAY)))
+    logger.info("patient history: %s", merge_versions(table, incoming, bronze.KEY, bronze.HASH))
+    return history_with_actions(table)
 
 
 def scd2_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:

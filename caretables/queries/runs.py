@@ -1,6 +1,6 @@
 """Whole runs, from landed pages to gold, on good days and on bad ones."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -15,7 +15,7 @@ from caretables.plans.runlog import LayerFailedError, events_frame
 from caretables.queries.dataset import RUN_DAY, Dataset
 from caretables.resources import CONDITION, ENCOUNTER, OBSERVATION, PATIENT, RESOURCES, VERSION_ID_PATH, Resource
 from caretables.sources.lake import Lake
-from caretables.sources.table import Table
+from caretables.sources.table import Day, Draft, Table
 
 # The range of update days of the run with a date override.
 RANGE_START = date(2024, 5, 30)
@@ -58,12 +58,12 @@ def run_with_missing_resource(spark: SparkSession, sf_dir: str) -> DataFrame:
         results.append(gold_job.run(lake, RUN_DAY))
     except LayerFailedError as error:
         results.append(error.result)
-    events = events_frame(spark, [event for result in results for event in result.outcomes])
+    events = events_frame(spark, [event for result in results for event in result.events])
     return events.select("layer", "resource", "status", "records_count")
 
 
 class _UnfinishedTable(Table):
-    def _commit(self, *_) -> None:
+    def commit(self, draft: Draft, replacing: Collection[Day] = (), progress: dict | None = None) -> None:
         raise InterruptedError(f"stopped before the write to {self.path} was complete")
 
 

@@ -53,13 +53,15 @@ def stream_condition_prevalence(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_distinct_contents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A change feed that carries each content of an encounter exactly once."""
     lake = _deliver_and_run(partial(feeds.feed_contents, resource=ENCOUNTER), Dataset(spark, sf_dir).raw(ENCOUNTER))
-    return feeds.content_feed(lake, ENCOUNTER).read().select("fhir_id", "row_hash", "version_id", "status", "patient_ref")
+    contents = feeds.content_feed(lake, ENCOUNTER).read()
+    return contents.select("fhir_id", "row_hash", "version_id", "status", "patient_ref")
 
 
 def stream_observation_encounter_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Observations paired with the records of their encounter, whichever arrives first."""
     data = Dataset(spark, sf_dir)
-    return feeds.pair_feed(_deliver_and_run(feeds.feed_pairs, data.raw(OBSERVATION), data.raw(ENCOUNTER))).read()
+    lake = _deliver_and_run(feeds.feed_pairs, data.raw(OBSERVATION), data.raw(ENCOUNTER))
+    return feeds.pair_feed(lake).read().drop("batch_number")
 
 
 def stream_observation_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -70,9 +72,8 @@ def stream_observation_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_error_bursts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The errors of the live log grouped into incidents, so that one alert covers a burst."""
-    first = F.col("log_ts") < midnight(SECOND_LOG_DELIVERY)
-    lake = _deliver_and_run(monitors.monitor_errors, Dataset(spark, sf_dir).run_log(), first=first, file_format="parquet")
-    return monitors.incidents(lake).read()
+    log, first = Dataset(spark, sf_dir).run_log(), F.col("log_ts") < midnight(SECOND_LOG_DELIVERY)
+    return monitors.incidents(_deliver_and_run(monitors.monitor_errors, log, first=first, file_format="parquet")).read()
 
 
 def _deliver_and_run(

@@ -7,13 +7,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from caretables.functions.documents import unescaped_list
-from caretables.functions.text import name_case, normalized, parse_flag, parse_number
+from caretables.functions.documents import unescaped_json
+from caretables.functions.text import name_case, normalized, parse_flag, parse_number, true_unless_stated
 from caretables.functions.times import parse_day, parse_time
 
-Reading = Callable[[Column], Column]
+# Takes the name of a column and gives its new value.
+Reading = Callable[[str], Column]
 
 # Paths of the server's own bookkeeping, the same in every resource.
 VERSION_ID_PATH = "meta.versionId"
@@ -61,10 +61,6 @@ class Resource:
         return [field.name for field in self.fields]
 
 
-def _true_unless_stated(flag: Column) -> Column:
-    return F.coalesce(flag, F.lit(True))
-
-
 PATIENT_LINK = Link("patient_id", "patient_ref", "Patient")
 ENCOUNTER_LINK = Link("encounter_id", "encounter_ref", "Encounter")
 
@@ -83,9 +79,9 @@ PATIENT = Resource(
     (
         Field("gender", "gender", silver=normalized),
         Field("birth_date", "birthDate", silver=parse_day),
-        Field("active", "active", bronze=parse_flag, silver=_true_unless_stated),
+        Field("active", "active", bronze=parse_flag, silver=true_unless_stated),
         Field("family_name", "name[0].family", silver=name_case),
-        Field("given_names", "name[0].given", bronze=unescaped_list),
+        Field("given_names", "name[0].given", bronze=unescaped_json),
         Field("language", "communication[0].language.coding[0].code"),
     ),
 )

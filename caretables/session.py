@@ -1,24 +1,44 @@
-"""A Spark session with the settings that suit these jobs."""
+"""The Spark settings that suit these jobs. No result depends on any of them."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    # Results do not depend on the zone; this only makes printed times match the stored ones.
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Adaptive execution sizes shuffles and output files, and splits the hot keys of joins.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# Settings that a running session can take on.
+TUNING = {
+    # Split the hot keys of a join even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Size the partitions of cached rows like those of any other shuffle.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Compressed JSON takes far more work per byte than Spark assumes, so modest files are worth splitting too.
+    "spark.sql.files.openCostInBytes": "256k",
+    # Unlike the default type, this one has statistics by which time filters skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
+# Settings for sessions that the library starts itself.
+STARTUP = {
+    # Printed times then match the stored ones.
+    "spark.sql.session.timeZone": "UTC",
+    # A daily run has several hundred distinct pieces of generated code, and the default keeps one hundred.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("caretables").config(map=SETTINGS | dict(settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("caretables").config(map=STARTUP | dict(settings or {}))
+    return tune((builder.master(master) if master else builder).getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Give a session those of the ``TUNING`` settings on which it has no opinion of its own."""
+    for name, value in TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caretables.functions.documents import evaluated_once, json_text, with_json_object
+from caretables.functions.documents import evaluated_once, json_text, unescaped_json, with_json_object
 from caretables.functions.times import parse_time, utc_day
 from caretables.operators.lookup import lookup
 from caretables.operators.newest import keep_newest
@@ -43,14 +43,16 @@ def entries(pages: DataFrame) -> DataFrame:
 
     An entry without a ``resource`` member is taken to be the resource itself.
     """
-    listed = _with_bundle(pages).select(
-        *pages.columns,
-        F.coalesce("bundle.id", F.lit("")).alias("bundle_id"),
-        F.posexplode("bundle.entry").alias("position", "entry"),
+    listed = _with_bundle(pages).selectExpr(
+        "* EXCEPT (bundle)", "coalesce(bundle.id, '') AS bundle_id", "posexplode(bundle.entry) AS (position, entry)"
     )
-    unwrapped = listed.withColumn("raw_json", F.coalesce(json_text("entry", "resource"), "entry", F.lit("null")))
-    numbered = unwrapped.withColumns({"entry_number": F.col("position") + 1, "fhir_id": json_text("raw_json", "id")})
-    return numbered.select(*ENTRY_COLUMNS)
+    unwrapped = listed.withColumn("resource", F.coalesce(json_text("entry", "resource"), "entry", F.lit("null")))
+    described = {
+        "entry_number": F.expr("position + 1"),
+        "fhir_id": json_text("resource", "id"),
+        "raw_json": unescaped_json("resource"),
+    }
+    return unwrapped.withColumns(described).selectExpr(*ENTRY_COLUMNS)
 
 
 def with_paging(pages: DataFrame) -> DataFrame:
@@ -69,7 +71,7 @@ def updated_between(records: DataFrame, start_date: date | None, end_date: date
     if start_date is None and end_date is None:
         return records
     stamped = records.withColumn("_updated", evaluated_once(json_text("raw_json", LAST_UPDATED_PATH)))
-    day = utc_day(parse_time(F.col("_updated")))
+    day = utc_day(parse_time("_updated"))
     return stamped.where(day.between(start_date or day, end_date or day)).drop("_updated")
 
 

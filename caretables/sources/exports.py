@@ -39,10 +39,6 @@ def as_raw_records(lines: DataFrame, resource: Resource, day: date, source_url:
         "resource_type": F.lit(resource.name),
     }
     members = with_json_fields(lines, "value", {name: name for name in RAW_SCHEMA.names})
-    is_bare = F.col("raw_json").isNull()
-    return members.select(
-        *[
-            F.when(is_bare, defaults[field.name]).otherwise(F.col(field.name)).try_cast(field.dataType).alias(field.name)
-            for field in RAW_SCHEMA
-        ]
-    )
+    is_bare = F.isnull("raw_json")
+    texts = {name: F.when(is_bare, default).otherwise(F.col(name)) for name, default in defaults.items()}
+    return members.select(*[texts[field.name].try_cast(field.dataType).alias(field.name) for field in RAW_SCHEMA])

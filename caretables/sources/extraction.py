@@ -15,12 +15,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caretables.functions.documents import is_json_object
 from caretables.operators.stack import stack
 from caretables.resources import RESOURCES
 from caretables.schemas import PAGE_SCHEMA
 from caretables.sources.bundles import EXTRACTION, REQUEST, with_paging
-from caretables.sources.scratch import checkpointed
+from caretables.sources.scratch import staged
 
 # Limits of one search and of one request.
 PAGE_SIZE = 20
@@ -30,6 +29,9 @@ ATTEMPTS = 3
 TIMEOUT_SECONDS = 30
 BACKOFF_SECONDS = 2
 
+# Requests under way at one time, over all servers.
+CONNECTIONS = 8
+
 # Takes rows of REQUEST and gives one row per attempt, with `attempt` and `bundle_json` added.
 Transport = Callable[[DataFrame], DataFrame]
 
@@ -62,14 +64,16 @@ def crawl(first_requests: DataFrame, transport: Transport, max_pages: int = MAX_
     A search ends at a page that stays unreadable or has no entries, at a link that was followed before
     or leaves the server, and after ``max_pages`` pages. The paging audit shows where that lost data.
     """
+    leads_on = (F.col("entries") > 0) & (_origin("next_url") == _origin("api_url_or_params"))
     requests, answers = first_requests.select(*REQUEST).distinct(), []
     for page_number in range(1, max_pages + 1):
-        answers.append(checkpointed(with_paging(transport(requests)).withColumn("page_number", F.lit(page_number))))
-        links = answers[-1].where((F.col("entries") > 0) & (_origin("next_url") == _origin("api_url_or_params")))
-        if page_number == max_pages or links.isEmpty():
+        pages, counts = staged(with_paging(transport(requests)), links=leads_on)
+        answers.append(pages.withColumn("page_number", F.lit(page_number)))
+        if not counts["links"]:
             break
-        asked = stack(answers).select(*REQUEST)
-        requests = links.selectExpr(*EXTRACTION, "next_url AS api_url_or_params").subtract(asked)
+        links = pages.where(leads_on).selectExpr(*EXTRACTION, "next_url AS api_url_or_params")
+        named = stack([links, *answers]).groupBy(*REQUEST).agg(F.count("attempt").alias("attempts"))
+        requests = named.where("attempts = 0").select(*REQUEST)
 
     # The request's hash with the attempt in its low bits: unique without a counter, and greater for a retry.
     fetch_id = F.shiftleft(F.shiftrightunsigned(F.xxhash64(*REQUEST), 5), 4) + F.col("attempt")
@@ -77,7 +81,7 @@ def crawl(first_requests: DataFrame, transport: Transport, max_pages: int = MAX_
 
 
 def over_http(
-    connections: int = 8,
+    connections: int = CONNECTIONS,
     attempts: int = ATTEMPTS,
     timeout: float = TIMEOUT_SECONDS,
     backoff: float = BACKOFF_SECONDS,
@@ -120,15 +124,19 @@ def from_recording(pages: DataFrame, attempts: int = ATTEMPTS) -> Transport:
 
     The n-th attempt gets the request's n-th landing, and no answer if there is none.
     """
-    in_order = Window.partitionBy(*REQUEST).orderBy("fetch_id")
+    attempt = F.row_number().over(Window.partitionBy(*REQUEST).orderBy("fetch_id"))
+    landings = with_paging(pages.withColumn("attempt", attempt).where(F.col("attempt") <= attempts))
+    recorded, _ = staged(
+        landings.groupBy(*REQUEST).agg(
+            F.map_from_entries(F.collect_list(F.struct("attempt", "bundle_json"))).alias("bodies"),
+            F.min(F.when(F.col("readable"), F.col("attempt"))).alias("success"),
+        )
+    )
 
     def answer(requests: DataFrame) -> DataFrame:
-        wanted = pages.join(requests, list(REQUEST), "left_semi").withColumn("attempt", F.row_number().over(in_order))
-        recorded = wanted.where(F.col("attempt") <= attempts).select(*REQUEST, "attempt", "bundle_json")
-        tries = requests.withColumn("attempt", F.explode(F.sequence(F.lit(1), F.lit(attempts))))
-        success = F.min(F.when(is_json_object("bundle_json"), F.col("attempt"))).over(Window.partitionBy(*REQUEST))
-        answered = tries.join(recorded, [*REQUEST, "attempt"], "left").withColumn("success", success)
-        return answered.where("success IS NULL OR attempt <= success").drop("success")
+        tries = F.explode(F.sequence(F.lit(1), F.coalesce("success", F.lit(attempts))))
+        tried = requests.join(recorded, list(REQUEST), "left").withColumn("attempt", tries)
+        return tried.selectExpr(*REQUEST, "attempt", "bodies[attempt] AS bundle_json")
 
     return answer
 

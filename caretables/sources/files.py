@@ -7,6 +7,21 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Options of every write. A dictionary of values that hardly ever repeat is built only to be thrown away.
+WRITE_OPTIONS = {
+    "parquet.enable.dictionary#raw_json": "false",
+    "parquet.enable.dictionary#bundle_json": "false",
+    "parquet.enable.dictionary#row_hash": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
+# The names that Spark's readers do not pass over.
+_VISIBLE = "[^._]*"
+
+
+class MissingTableError(LookupError):
+    """A job needs a table that has never been written."""
+
 
 class Folder:
     """A folder on shared storage. Names given to its methods are relative to it."""
@@ -18,34 +33,40 @@ class Folder:
         self._system = self._path_class(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def names(self, folder: str) -> list[str]:
-        """The entries of a subfolder without hidden ones; none if it does not exist."""
-        location = self._locate(folder)
-        if not self._system.exists(location):
-            return []
-        entries = self._system.listStatus(location)
-        names = (entries[index].getPath().getName() for index in range(len(entries)))
-        return sorted(name for name in names if not name.startswith((".", "_")))
-
-    def read_text(self, name: str) -> str:
+        """The visible entries of a subfolder, ascending; none if it does not exist."""
+        return [entry.getPath().getName() for entry in self._entries(folder)]
+
+    def last_name(self, folder: str) -> str | None:
+        """The last of ``names``, without fetching all the others."""
+        return next((entry.getPath().getName() for entry in reversed(self._entries(folder))), None)
+
+    def size(self, folder: str) -> int:
+        """The bytes of all files below a subfolder."""
+        return self._system.getContentSummary(self._locate(folder)).getLength()
+
+    def read(self, name: str) -> bytes:
         """The content of a small file."""
         stream = self._system.open(self._locate(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> bool:
+    def publish(self, name: str, content: bytes) -> bool:
         """Create a small file that appears whole or not at all. False if the name is taken."""
-        target = self._locate(name)
-        if self._system.exists(target):
-            return False
-        draft = self._path_class(target.getParent(), f"_draft-{uuid.uuid4().hex}")
-        stream = self._system.create(draft, False)
+        draft = f".draft-{uuid.uuid4().hex}"
+        stream = self._system.create(self._locate(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
-        return not self._system.exists(target) and self._system.rename(draft, target)
+        return self.reveal(draft, name)
+
+    def reveal(self, draft: str, name: str) -> bool:
+        """Give a finished file or folder its final name. False if the name is taken."""
+        target = self._locate(name)
+        self._system.mkdirs(target.getParent())
+        return not self._system.exists(target) and self._system.rename(self._locate(draft), target)
 
     def temporary_subfolder(self, label: str) -> str:
         """Make a subfolder with a new, unique name that goes away when the application ends."""
@@ -54,5 +75,8 @@ class Folder:
         self._system.deleteOnExit(self._locate(name))
         return f"{self.path}/{name}"
 
+    def _entries(self, folder: str):
+        return self._system.globStatus(self._locate(f"{folder}/{_VISIBLE}")) or []
+
     def _locate(self, name: str):
         return self._path_class(f"{self.path}/{name}")

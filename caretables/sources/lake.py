@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from caretables.resources import Resource
+from caretables.sources.event_log import EventLog
 from caretables.sources.scratch import scratch_folder
 from caretables.sources.table import Table
 
@@ -57,6 +58,6 @@ class Lake:
         """Raw records that the bronze load refuses."""
         return self.table("quarantine", "load_day")
 
-    def log(self) -> Table:
+    def log(self) -> EventLog:
         """The events of all runs."""
-        return self.table("run_log")
+        return EventLog(self.spark, f"{self.root}/run_log")

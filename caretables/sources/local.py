@@ -1,4 +1,4 @@
-"""DataFrames of the handful of rows that a job knows itself, such as log events and check results."""
+"""The handful of rows that a job knows itself, such as log events and check results."""
 
 from collections.abc import Iterable, Sequence
 
@@ -12,5 +12,9 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     """A DataFrame of a few rows. Passing them through Arrow spares Spark from starting Python workers."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(arrow_table(rows, schema), schema)
+
+
+def arrow_table(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
+    """The rows as an Arrow table with the types of a Spark schema."""
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], to_arrow_schema(schema))

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from caretables.sources.files import Folder
+from caretables.sources.files import WRITE_OPTIONS, Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -27,16 +27,17 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame, counting: Column | None = None) -> tuple[DataFrame, int]:
-    """Like ``checkpointed``, but as a written table, with the number of rows that meet a condition.
+def staged(rows: DataFrame, **conditions: Column) -> tuple[DataFrame, dict[str, int]]:
+    """Like ``checkpointed``, but as a written table. Also counts all ``rows`` and those that meet each condition.
 
     This is the form for loops. A checkpoint inherits the size estimate of its plan, which every
     self-join squares, whereas files tell the planner their true size.
     """
     path = f"{scratch_folder(rows.sparkSession, 'stage')}/rows"
     counted = Observation()
-    rows.observe(counted, F.count_if(F.lit(True) if counting is None else counting).alias("rows")).write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path), counted.get["rows"]
+    counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
+    rows.observe(counted, F.expr("count(*) AS rows"), *counts).write.options(**WRITE_OPTIONS).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), counted.get
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

@@ -1,6 +1,10 @@
 """Structured Streaming jobs that keep tables of a lake current as files land.
 
 Each job takes a stream and returns a configured ``DataStreamWriter``: start it with any trigger, or
-pass it to ``runner.drain``. None of them uses a watermark, because records land days late and none
-may be lost. What they have to remember is kept in the lake, next to their checkpoints.
+pass it to ``runner.drain``.
+
+Records land days late and none may be lost, so no watermark could ever clear a state store, and a
+state store sends all rows of a hot key to one task. What the jobs have to remember is therefore kept
+in narrow tables of the lake. A batch is reduced first, and then reads only the days of such a table
+that it concerns, or sieves the table for its keys.
 """

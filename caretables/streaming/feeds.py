@@ -1,4 +1,7 @@
-"""Append-only feeds for downstream consumers: every content once, and every matched pair once."""
+"""Append-only feeds for downstream consumers: every content once, and every matched pair once.
+
+Each row carries the ``batch_number`` that added it, so a consumer can go on from where it stopped.
+"""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -10,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from caretables.functions.times import elapsed_seconds, time_bucket, utc_day
 from caretables.layers import bronze, silver
 from caretables.operators.stack import stack
-from caretables.plans.merging import clustered, days_of
+from caretables.plans.merging import candidates, days_of
 from caretables.resources import ENCOUNTER, OBSERVATION, VERSION_ID_PATH, Resource
 from caretables.sources.lake import Lake
 from caretables.sources.scratch import cached
@@ -35,8 +38,7 @@ def pair_feed(lake: Lake) -> Table:
 def feed_contents(raw: DataFrame, lake: Lake, resource: Resource) -> DataStreamWriter:
     """Append each distinct content of a resource the first time that it arrives.
 
-    A repeat may come any time later, so the feed's own hash column is the memory. In the state store
-    it would grow without bound, and all copies of one content would be sent to one task.
+    A repeat may come any time later, so the feed's own hash column is the memory.
     """
     records = bronze.flatten(raw, resource, version_id=VERSION_ID_PATH)
     contents = records.select(bronze.KEY, bronze.HASH, "version_id", *resource.field_names)
@@ -81,14 +83,14 @@ def feed_pairs(
                 known = memory.read({day + timedelta(offset) for day in days_of(fresh, memory) for offset in reach})
                 pairs = stack([_matches(fresh, stack([fresh, known]), seconds), _matches(known, fresh, seconds)])
             _append_unseen(pair_feed(lake), pairs.distinct(), _PAIR, batch)
-            memory.append(clustered(fresh, memory), batch.mark)
+            batch.append(memory, memory.clustered(fresh))
 
     return for_each_batch(sightings, lake, "observation_encounter_pairs", apply)
 
 
 def _append_unseen(table: Table, rows: DataFrame, keys: Sequence[str], batch: Batch) -> None:
-    if batch.is_new_to(table):
-        table.append(rows.join(table.read(), list(keys), "left_anti") if table.exists else rows, batch.mark)
+    unseen = rows.join(candidates(table, rows, keys), list(keys), "left_anti") if table.exists else rows
+    batch.append(table, unseen.withColumn("batch_number", F.lit(batch.number).cast("long")))
 
 
 def _per_slot(sightings: DataFrame, seconds: int) -> DataFrame:
@@ -108,9 +110,9 @@ def _matches(observed: DataFrame, encountered: DataFrame, seconds: int) -> DataF
         "last AS encounter_last",
         *_ENCOUNTER_SIDE,
     )
-    close = (elapsed_seconds("last", "encounter_first") <= seconds) & (elapsed_seconds("encounter_last", "first") <= seconds)
+    gap = F.greatest(elapsed_seconds("last", "encounter_first"), elapsed_seconds("encounter_last", "first"))
     return (
         observations.join(encounters, ["encounter_id", "slot"])
-        .where(close)
+        .where(gap <= seconds)
         .select(*_PAIR, "observation_id", "encounter_id", "obs_code", "numeric_value", "encounter_class")
     )

@@ -4,14 +4,19 @@ Raw records go to the lake's ordinary raw folders. The other tables are kept und
 from those of the daily run, because a table has one writer.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from caretables.functions.times import run_time_of
 from caretables.layers import bronze, gold, silver
+from caretables.operators.history import VERSION_COLUMNS
 from caretables.operators.lookup import lookup
 from caretables.operators.newest import keep_newest
-from caretables.plans.merging import replace_keys
+from caretables.operators.stack import stack
+from caretables.plans.merging import candidates, replace_keys, rewrite
 from caretables.plans.raw_job import with_load_day
 from caretables.plans.runlog import side_by_side
 from caretables.resources import CONDITION, RESOURCES, Resource
@@ -21,6 +26,9 @@ from caretables.sources.scratch import cached
 from caretables.sources.table import Table
 from caretables.streaming.runner import Batch, for_each_batch
 
+# What a condition contributes to prevalence.
+_CASE = (*gold.CONDITION_GROUP, "patient_id", "clinical_status", "onset_datetime")
+
 
 def live_bronze(lake: Lake, resource: Resource) -> Table:
     """The table that ``upsert_bronze`` maintains."""
@@ -42,9 +50,7 @@ def ingest_pages(pages: DataFrame, lake: Lake) -> DataStreamWriter:
 
     def apply(batch: Batch) -> None:
         def append(resource: Resource) -> None:
-            table = lake.raw(resource)
-            if batch.is_new_to(table):
-                table.append(with_load_day(entries.where(F.col("resource_type") == resource.name)), batch.mark)
+            batch.append(lake.raw(resource), with_load_day(entries.where(F.col("resource_type") == resource.name)))
 
         with cached(bundles.entries(bundles.known_pages(batch.rows))) as entries:
             side_by_side(lake, append, RESOURCES)
@@ -56,7 +62,13 @@ def upsert_bronze(raw: DataFrame, lake: Lake, resource: Resource) -> DataStreamW
     """Keep each id's newest record, whatever the order in which records arrive."""
 
     def apply(batch: Batch) -> None:
-        _merge_newest(live_bronze(lake, resource), batch)
+        table = live_bronze(lake, resource)
+        if not batch.is_new_to(table):
+            return
+        winners = _newer_than_stored(bronze.newest(batch.rows), table, bronze.NEWEST)
+        stored_days = "IF(stored IS NULL, NULL, array(stored.load_date)) AS stored_days"
+        with cached(winners.selectExpr("* EXCEPT (stored)", stored_days)) as changes:
+            replace_keys(table, changes, bronze.KEY, batch.mark)
 
     return for_each_batch(bronze.flatten(raw, resource), lake, f"bronze_{resource.folder}", apply)
 
@@ -64,19 +76,17 @@ def upsert_bronze(raw: DataFrame, lake: Lake, resource: Resource) -> DataStreamW
 def maintain_history(raw: DataFrame, lake: Lake, resource: Resource) -> DataStreamWriter:
     """Keep the type-2 history that daily runs would build. Load days must arrive in ascending order.
 
-    A day may be spread over batches, so its version can still be replaced or withdrawn. The versions
-    of an id that gets news are therefore derived anew from its stored ones and the new records.
+    A day may be spread over batches, so its version can still be replaced or withdrawn. The last
+    versions of an id that gets news are therefore derived anew, from themselves and the new records.
     """
 
     def apply(batch: Batch) -> None:
         history, sightings = live_silver(lake, resource), lake.table(f"live/state/{resource.folder}_sightings")
         daily = keep_newest(batch.rows, [bronze.KEY, "load_date"], bronze.NEWEST)
-        with cached(_newer_than_stored(daily, sightings)) as news:
+        with cached(_newer_than_stored(daily, sightings, bronze.NEWEST)) as news:
             if batch.is_new_to(history):
-                with cached(_revised_versions(history, news, resource)) as revised:
-                    replace_keys(history, revised, [bronze.KEY], batch.mark)
-            if batch.is_new_to(sightings):
-                sightings.append(news.select(bronze.KEY, *bronze.NEWEST), batch.mark)
+                _extend_history(history, silver.cleanse(_without_idle_ids(news), resource), batch)
+            batch.append(sightings, news.select(bronze.KEY, *bronze.NEWEST))
 
     return for_each_batch(bronze.flatten(raw, resource), lake, f"silver_{resource.folder}", apply)
 
@@ -84,40 +94,82 @@ def maintain_history(raw: DataFrame, lake: Lake, resource: Resource) -> DataStre
 def maintain_prevalence(raw_conditions: DataFrame, lake: Lake) -> DataStreamWriter:
     """Keep condition prevalence current, counting each condition by its newest record.
 
-    Distinct counts and extremes cannot be taken back arithmetically, so they are aggregated again
-    from a narrow table of cases. No JSON is parsed twice.
+    A narrow ledger gets +1 for each newer record and -1 for the one that it replaces. Distinct counts
+    and extremes cannot be taken back arithmetically, so the groups that a batch has booked to are
+    aggregated again from their balance. All other groups keep their rows.
     """
 
     def apply(batch: Batch) -> None:
-        cases, prevalence = lake.table("live/state/condition_cases", "load_date"), live_prevalence(lake)
-        _merge_newest(cases, batch)
+        ledger, prevalence = lake.table("live/state/condition_ledger"), live_prevalence(lake)
+        batch.append(ledger, _bookings(batch.rows, ledger))
         if batch.is_new_to(prevalence):
-            prevalence.overwrite(gold.condition_prevalence(gold.condition_fact(cases.read())), batch.mark)
-
-    cleansed = silver.cleanse(bronze.flatten(raw_conditions, CONDITION), CONDITION)
-    return for_each_batch(cleansed.drop("raw_json"), lake, "condition_prevalence", apply)
-
+            prevalence.overwrite(_restated_prevalence(ledger, prevalence), batch.mark)
 
-def _merge_newest(table: Table, batch: Batch) -> None:
-    if batch.is_new_to(table):
-        with cached(_newer_than_stored(bronze.newest(batch.rows), table).drop("stored")) as winners:
-            replace_keys(table, winners, [bronze.KEY], batch.mark)
+    conditions = silver.cleanse(bronze.flatten(raw_conditions, CONDITION), CONDITION)
+    cases = gold.condition_fact(conditions, bronze.KEY, "extraction_timestamp", bronze.HASH)
+    return for_each_batch(cases.select(bronze.KEY, *bronze.RECENCY, *_CASE), lake, "condition_prevalence", apply)
 
 
-def _newer_than_stored(records: DataFrame, table: Table) -> DataFrame:
-    """The records that beat every stored row of their id, with the best of those in ``stored``."""
-    recency = F.struct(*bronze.NEWEST)
-    known = table.read() if table.exists else records.limit(0)
-    best = known.groupBy(bronze.KEY).agg(F.max(recency).alias("stored"))
-    return records.join(best, bronze.KEY, "left").where(F.col("stored").isNull() | (recency > F.col("stored")))
+def _newer_than_stored(records: DataFrame, table: Table, order: Sequence[str]) -> DataFrame:
+    """The records that beat every stored row of their id, with the ``order`` columns of the best in ``stored``."""
+    rank = F.struct(*order)
+    known = candidates(table, records, [bronze.KEY]) if table.exists else records.limit(0)
+    best = known.groupBy(bronze.KEY).agg(F.max(rank).alias("stored"))
+    return records.join(best, bronze.KEY, "left").where(F.isnull("stored") | (rank > F.col("stored")))
 
 
-def _revised_versions(history: Table, news: DataFrame, resource: Resource) -> DataFrame:
-    """All versions of the ids whose news is more than the same content seen again on a later day."""
+def _without_idle_ids(news: DataFrame) -> DataFrame:
+    """Leave out the ids whose only news is their current content, seen again on a later day."""
     seen_again = F.expr("coalesce(row_hash = stored.row_hash AND load_date > stored.load_date, false)")
-    moving = news.withColumn("idle", F.bool_and(seen_again).over(Window.partitionBy(bronze.KEY))).where("NOT idle")
-    records = silver.cleanse(moving.drop("stored", "idle"), resource)
-    if history.exists:
-        stored = lookup(history.read(), records.select(bronze.KEY).distinct(), [bronze.KEY], "left_semi")
-        records = stored.select(*records.columns).unionByName(records)
-    return silver.versions(records)
+    idle = F.bool_and(seen_again).over(Window.partitionBy(bronze.KEY))
+    return news.withColumn("idle", idle).where("NOT idle").drop("stored", "idle")
+
+
+def _extend_history(history: Table, records: DataFrame, batch: Batch) -> None:
+    def drop_revised(stored: DataFrame, first_revised: DataFrame) -> DataFrame:
+        marked = lookup(stored, first_revised.withColumnRenamed("scd_version", "revised_from"), [bronze.KEY])
+        return marked.where("revised_from IS NULL OR scd_version < revised_from").drop("revised_from")
+
+    if not history.exists:
+        history.overwrite(history.clustered(silver.versions(records)), batch.mark)
+        return
+    with cached(_revised_versions(history, records)) as revised:
+        rewrite(history, revised, bronze.KEY, drop_revised, ["scd_version"], batch.mark)
+
+
+def _revised_versions(history: Table, records: DataFrame) -> DataFrame:
+    """Each id's versions, from the one that was valid just before the first day of its records."""
+    first_runs = records.groupBy(bronze.KEY).agg(run_time_of(F.min("load_date")).alias("first_run"))
+    stored = lookup(candidates(history, records, [bronze.KEY]), first_runs, [bronze.KEY], "inner")
+    unsettled = stored.where("scd_is_current OR scd_end_date >= first_run").select(*records.columns, "scd_version")
+    by_id = Window.partitionBy(bronze.KEY)
+    combined = stack([unsettled, records]).withColumns(
+        {
+            "revised_from": F.min("scd_version").over(by_id),
+            "stored_days": F.collect_set(F.expr("IF(scd_version IS NULL, NULL, load_date)")).over(by_id),
+        }
+    )
+    return silver.versions(combined, after=F.expr("coalesce(revised_from - 1, 0)")).selectExpr(
+        *records.columns, *VERSION_COLUMNS, "IF(scd_version = revised_from, stored_days, NULL) AS stored_days"
+    )
+
+
+def _bookings(cases: DataFrame, ledger: Table) -> DataFrame:
+    entry = (*bronze.RECENCY, *_CASE)
+    winners = _newer_than_stored(keep_newest(cases, [bronze.KEY], bronze.RECENCY), ledger, entry)
+    signed = winners.selectExpr(bronze.KEY, f"stack(2, 1, struct({', '.join(entry)}), -1, stored) AS (sign, entry)")
+    return signed.where("entry IS NOT NULL").select(bronze.KEY, "entry.*", "sign")
+
+
+def _restated_prevalence(ledger: Table, prevalence: Table) -> DataFrame:
+    """The prevalence after the ledger's latest write."""
+
+    def aggregate(bookings: DataFrame) -> DataFrame:
+        balances = bookings.groupBy(bronze.KEY, *_CASE).agg(F.sum("sign").alias("balance"))
+        return gold.condition_prevalence(balances.where("balance > 0"))
+
+    if not prevalence.exists:
+        return aggregate(ledger.read())
+    booked = ledger.read(versions=[ledger.version]).select(*gold.CONDITION_GROUP).distinct()
+    restated = aggregate(lookup(ledger.read(), booked, gold.CONDITION_GROUP, "left_semi"))
+    return lookup(prevalence.read(), booked, gold.CONDITION_GROUP, "left_anti").unionByName(restated)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from caretables.functions.times import elapsed_seconds, parse_time, time_bucket, utc_day
 from caretables.layers import bronze
 from caretables.operators.stack import stack
-from caretables.plans.merging import clustered, days_of
+from caretables.plans.merging import days_of
 from caretables.plans.runlog import ERROR
 from caretables.resources import LAST_UPDATED_PATH, OBSERVATION
 from caretables.sources.lake import Lake
@@ -47,7 +47,7 @@ def monitor_observations(
     """
     seconds = int(length.total_seconds())
     records = bronze.flatten(raw_observations, OBSERVATION, event_time=LAST_UPDATED_PATH)
-    timed = records.withColumn("event_time", parse_time(F.col("event_time"))).where("event_time IS NOT NULL")
+    timed = records.withColumn("event_time", parse_time("event_time")).where("event_time IS NOT NULL")
     is_late = F.datediff("load_date", utc_day("event_time")) > allowed_days
     timely_value = F.when(~is_late, F.col("value_quantity"))
     window_start = F.timestamp_seconds(time_bucket("event_time", seconds) * seconds)
@@ -60,10 +60,9 @@ def monitor_observations(
     contribution = {"window_start": window_start, "window_day": utc_day(window_start), "max_value": timely_value} | sums
 
     def apply(batch: Batch) -> None:
-        side_output, windows = late_observations(lake), _windows(lake)
+        windows = _windows(lake)
         with cached(batch.rows) as rows:
-            if batch.is_new_to(side_output):
-                side_output.append(rows.where(is_late), batch.mark)
+            batch.append(late_observations(lake), rows.where(is_late))
             if batch.is_new_to(windows):
                 parts = rows.withColumns(contribution).select("code_value", "value_unit", *contribution)
                 if windows.exists:
@@ -71,7 +70,7 @@ def monitor_observations(
                 totals = parts.groupBy(*_WINDOW, "window_day").agg(
                     *[F.sum(name).alias(name) for name in sums], F.max("max_value").alias("max_value")
                 )
-                windows.replace_days(clustered(totals, windows), progress=batch.mark)
+                windows.replace_days(windows.clustered(totals), progress=batch.mark)
 
     return for_each_batch(timed, lake, "observation_windows", apply)
 
@@ -79,37 +78,49 @@ def monitor_observations(
 def monitor_errors(log: DataFrame, lake: Lake, max_gap: timedelta = timedelta(minutes=10)) -> DataStreamWriter:
     """Group each layer's distinct errors into incidents, which end after ``max_gap`` of quiet.
 
-    Errors in one slot of that length always belong together, so they are summed up per slot before
-    they meet the stored incidents. What is sorted per layer is thus bounded by the calendar, however
-    many errors there are. A late error can bridge two incidents.
+    An error is remembered by a digest in the folder of its day, where a repeat of it is looked for.
+    A late error can bridge two incidents.
+    """
+    digest = F.sha2(F.to_json(F.struct(*log.columns, F.unix_micros("log_ts"))), 256).alias("digest")
+    errors = log.where(F.col("status") == ERROR).select("layer", "resource", "log_ts", digest)
+
+    def apply(batch: Batch) -> None:
+        table, seen = incidents(lake), lake.table("live/state/errors", "log_day")
+        fresh = batch.rows.distinct()
+        if seen.exists:
+            fresh = fresh.join(seen.read(days_of(batch.rows, seen)), "digest", "left_anti")
+        with cached(fresh):
+            if batch.is_new_to(table):
+                table.overwrite(_grown_incidents(table, fresh, int(max_gap.total_seconds())), batch.mark)
+            batch.append(seen, seen.clustered(fresh))
+
+    return for_each_batch(errors.withColumn("log_day", utc_day("log_ts")), lake, "error_incidents", apply)
+
+
+def _grown_incidents(table: Table, errors: DataFrame, gap_seconds: int) -> DataFrame:
+    """The stored incidents joined with new errors.
+
+    Errors in one slot as long as the gap always belong together, so they are summed up per slot first.
+    What is sorted per layer is thus bounded by the calendar, however many errors there are.
     """
-    seconds = int(max_gap.total_seconds())
     figures = (
         F.min("first_error_at").alias("first_error_at"),
         F.max("last_error_at").alias("last_error_at"),
         F.sum("errors").alias("errors"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set("resources")))).alias("resources"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("resources")))).alias("resources"),
     )
-
-    def apply(batch: Batch) -> None:
-        table = incidents(lake)
-        singles = batch.rows.selectExpr(
-            "layer", "log_ts AS first_error_at", "log_ts AS last_error_at", "1 AS errors", "array(resource) AS resources"
-        )
-        if not batch.is_new_to(table):
-            # The state store only commits a batch whose rows were all read.
-            singles.write.format("noop").mode("append").save()
-            return
-        spans = singles.groupBy("layer", time_bucket("first_error_at", seconds).alias("slot")).agg(*figures).drop("slot")
-        if table.exists:
-            spans = stack([spans, table.read()])
-        in_order = Window.partitionBy("layer").orderBy("first_error_at")
-        reach = F.max("last_error_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        opening = spans.withColumn("opens", elapsed_seconds(reach, "first_error_at") > seconds)
-        numbered = opening.withColumn("incident", F.count_if("opens").over(in_order))
-        table.overwrite(numbered.groupBy("layer", "incident").agg(*figures).drop("incident"), batch.mark)
-
-    return for_each_batch(log.where(F.col("status") == ERROR).dropDuplicates(), lake, "error_incidents", apply)
+    singles = errors.selectExpr(
+        "layer", "log_ts AS first_error_at", "log_ts AS last_error_at", "1 AS errors", "array(resource) AS resources"
+    )
+    slot = time_bucket("first_error_at", gap_seconds).alias("slot")
+    spans = singles.groupBy("layer", slot).agg(*figures).drop("slot")
+    if table.exists:
+        spans = stack([spans, table.read()])
+    in_order = Window.partitionBy("layer").orderBy("first_error_at")
+    reach = F.max("last_error_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opening = spans.withColumn("opens", elapsed_seconds(reach, "first_error_at") > gap_seconds)
+    numbered = opening.withColumn("incident", F.count_if("opens").over(in_order))
+    return numbered.groupBy("layer", "incident").agg(*figures).drop("incident")
 
 
 def _windows(lake: Lake) -> Table:

@@ -32,6 +32,12 @@ class Batch:
         """Whether the table has not committed this batch yet."""
         return all(table.progress.get(name, -1) < number for name, number in self.mark.items())
 
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows to a table unless it has this batch already, and keep its small folders few."""
+        if self.is_new_to(table):
+            table.compact()
+            table.append(rows, self.mark)
+
 
 def landed_files(
     spark: SparkSession, folder: str, schema: StructType, file_format: str = "json", files_per_batch: int | None = None
