@@ -32,7 +32,7 @@ def comorbidity_pairs(conditions: DataFrame) -> DataFrame:
 def prevalence_by_demographics(conditions: DataFrame, patients: DataFrame) -> DataFrame:
     """Patients with each active code per thousand, by gender and age band and with all subtotals."""
     people = patients.select("patient_id", "gender", _age_band(F.col("age_years")).alias("age_band"))
-    carriers = conditions.where(is_active() & F.col("condition_code").isNotNull()).select("patient_id", *CODE).distinct()
+    carriers = conditions.where(is_active() & F.isnotnull("condition_code")).select("patient_id", *CODE).distinct()
     affected = _count_by_stratum(lookup(carriers, people, ["patient_id"], "inner"), CODE, "patients")
     rates = lookup(affected, _count_by_stratum(people, (), "population"), ["breakdown", "gender", "age_band"])
     return rates.withColumn("per_thousand", 1000 * F.col("patients") / F.col("population"))

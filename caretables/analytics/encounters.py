@@ -47,13 +47,14 @@ def encounter_activity(encounters: DataFrame, observations: DataFrame, condition
         encounters.select("encounter_id", "patient_id", "encounter_class", "encounter_start", "encounter_end")
     )
     readings = observations.where("encounter_id IS NOT NULL").select("encounter_id", "obs_code", "obs_datetime")
+    is_outside = F.expr("obs_datetime < encounter_start OR obs_datetime > encounter_end")
     measured = (
         lookup(readings, visits, ["encounter_id"], "inner")
         .groupBy("encounter_id")
         .agg(
             F.count("*").alias("observations"),
             F.count_distinct("obs_code").alias("distinct_measures"),
-            F.count_if(F.expr("obs_datetime < encounter_start OR obs_datetime > encounter_end")).alias("outside_period"),
+            F.count_if(is_outside).alias("outside_period"),
             F.min("obs_datetime").alias("first_observation_at"),
         )
     )
@@ -85,7 +86,9 @@ def readmissions(encounters: DataFrame, window: timedelta = READMISSION_WINDOW)
         "encounter_start",
         "struct(encounter_start AS next_start, encounter_id AS next_encounter_id) AS admission",
     )
-    followed = scan_events(stays, admissions, ["patient_id"], "encounter_end", "encounter_start", next=min_after("admission"))
+    followed = scan_events(
+        stays, admissions, ["patient_id"], "encounter_end", "encounter_start", next=min_after("admission")
+    )
     in_time = elapsed_seconds("encounter_end", "next.next_start") <= window.total_seconds()
     return followed.select(*stays.columns, "next.*", F.coalesce(in_time, F.lit(False)).alias("readmitted"))
 

@@ -38,6 +38,7 @@ def latest_values(observations: DataFrame, lookback: timedelta = timedelta(days=
     readings = usable.select(*series, F.struct("obs_datetime", "observation_id", "numeric_value").alias("reading"))
     latest = readings.groupBy(*series).agg(F.max("reading").alias("latest"))
     recent = elapsed_seconds("reading.obs_datetime", "latest.obs_datetime") <= lookback.total_seconds()
+    earlier = F.when(F.col("reading") < F.col("latest"), F.col("reading"))
     return (
         lookup(readings, latest, series)
         .groupBy(*series)
@@ -45,7 +46,7 @@ def latest_values(observations: DataFrame, lookback: timedelta = timedelta(days=
             F.count("*").alias("readings"),
             F.max("latest.obs_datetime").alias("latest_at"),
             F.max("latest.numeric_value").alias("latest_value"),
-            F.max(F.when(F.col("reading") < F.col("latest"), F.col("reading")))["numeric_value"].alias("previous_value"),
+            F.max(earlier)["numeric_value"].alias("previous_value"),
             F.avg(F.when(recent, F.col("reading.numeric_value"))).alias("year_mean"),
         )
     )
@@ -57,10 +58,10 @@ def match_encounters(observations: DataFrame, encounters: DataFrame) -> DataFram
         encounters.select("encounter_id", "patient_id", "encounter_class", "encounter_start", "encounter_end")
     )
     dated = observations.where(is_filled("patient_id") & F.col("obs_datetime").isNotNull())
-    unlinked = lookup(dated, visits.select("encounter_id"), ["encounter_id"], "left_anti")
+    unlinked = lookup(dated, visits.where(is_filled("encounter_id")), ["encounter_id"], "left_anti")
     points = unlinked.select("observation_id", "patient_id", "obs_datetime")
-    latest_first = F.struct(-F.unix_micros("encounter_start"), "encounter_id", "encounter_class")
-    matched = best_covering(points, visits, "patient_id", "obs_datetime", "encounter_start", "encounter_end", latest_first)
+    latest = F.struct(-F.unix_micros("encounter_start"), "encounter_id", "encounter_class")
+    matched = best_covering(points, visits, "patient_id", "obs_datetime", "encounter_start", "encounter_end", latest)
     return matched.selectExpr(
         *points.columns, "best.encounter_id AS matched_encounter_id", "best.encounter_class AS matched_class"
     )
@@ -89,9 +90,11 @@ def components(silver_observations: DataFrame) -> DataFrame:
 
 def outliers(observations: DataFrame, spread_factor: float = 3.0, min_readings: int = 20) -> DataFrame:
     """Readings more than ``spread_factor`` interquartile ranges outside the quartiles of their measure."""
-    readings = checkpointed(numeric_readings(observations).select("observation_id", "patient_id", *MEASURE, "numeric_value"))
-    histogram = readings.groupBy(*MEASURE, "numeric_value").count()
-    quartiles = exact_percentiles(histogram, MEASURE, "numeric_value", {"q1": 25, "q3": 75}, F.sum("count").alias("size"))
+    readings = checkpointed(
+        numeric_readings(observations).select("observation_id", "patient_id", *MEASURE, "numeric_value")
+    )
+    histogram, size = readings.groupBy(*MEASURE, "numeric_value").count(), F.sum("count").alias("size")
+    quartiles = exact_percentiles(histogram, MEASURE, "numeric_value", {"q1": 25, "q3": 75}, size)
     value, reach = F.col("numeric_value"), spread_factor * (F.col("q3") - F.col("q1"))
     side = F.when(value < F.col("q1") - reach, "low").when(value > F.col("q3") + reach, "high")
     return (

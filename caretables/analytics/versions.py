@@ -8,6 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from caretables.functions.text import is_filled
 from caretables.functions.times import SECONDS_PER_DAY, elapsed_seconds, run_time
 from caretables.layers import bronze, gold
 from caretables.operators.asof import scan_events
@@ -59,7 +60,9 @@ def prevalence_restatement(condition_history: DataFrame, moment: datetime) -> Da
         F.max(F.when(valid_at(moment), state)).alias("old"), F.max(F.when(F.col("scd_is_current"), state)).alias("new")
     )
     sides = cases.selectExpr(
-        "old IS NULL AS is_added", "NOT old.group <=> new.group AS moved", "stack(2, false, old, true, new) AS (now, state)"
+        "old IS NULL AS is_added",
+        "NOT old.group <=> new.group AS moved",
+        "stack(2, false, old, true, new) AS (now, state)",
     )
     counts = {
         "cases_then": "NOT now",
@@ -79,14 +82,18 @@ def observation_patient_as_of(observation_history: DataFrame, patient_history: D
     observations = observation_history.selectExpr(
         "fhir_id AS observation_id", "scd_version AS observation_version", "scd_start_date AS loaded_at", "patient_id"
     )
-    patients = patient_history.selectExpr(
+    patients = patient_history.where(is_filled("fhir_id")).selectExpr(
         "fhir_id AS patient_id",
         "scd_start_date",
         "struct(scd_start_date, scd_version AS patient_version, scd_end_date, gender, family_name, active) AS version",
     )
-    matched = scan_events(observations, patients, ["patient_id"], "loaded_at", "scd_start_date", last=max_before("version"))
-    valid = valid_at(F.col("loaded_at"))
-    details = [F.when(valid, F.col(name)).alias(name) for name in ("patient_version", "gender", "family_name", "active")]
+    matched = scan_events(
+        observations, patients, ["patient_id"], "loaded_at", "scd_start_date", last=max_before("version")
+    )
+    details = [
+        F.when(valid_at(F.col("loaded_at")), F.col(name)).alias(name)
+        for name in ("patient_version", "gender", "family_name", "active")
+    ]
     return matched.select("*", "last.*").select(*observations.columns, *details)
 
 
@@ -103,7 +110,9 @@ def field_changes(history: DataFrame, resource: Resource) -> DataFrame:
     ]
     revisions = history.withColumn("comparisons", F.array(*comparisons)).where("scd_version > 1")
     differing = revisions.select("*", F.inline("comparisons")).where("NOT old_value <=> new_value")
-    return differing.selectExpr(bronze.KEY, "scd_version", "field", "scd_start_date AS changed_at", "old_value", "new_value")
+    return differing.selectExpr(
+        bronze.KEY, "scd_version", "field", "scd_start_date AS changed_at", "old_value", "new_value"
+    )
 
 
 def status_transitions(condition_history: DataFrame) -> DataFrame:

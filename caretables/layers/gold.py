@@ -1,4 +1,7 @@
-"""Gold: a patient dimension, three fact tables and two aggregates over current silver rows."""
+"""Gold: a patient dimension, three fact tables and two aggregates over current silver rows.
+
+An empty ``patient_id`` stands for a link that could not be read, and so belongs to no patient.
+"""
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -7,6 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caretables.functions.text import is_filled
 from caretables.functions.times import age_in_years, rounded_hours, seconds_between
 from caretables.operators.lookup import lookup
 from caretables.resources import CONDITION, ENCOUNTER, OBSERVATION, PATIENT, RESOURCES, Resource
@@ -62,7 +66,8 @@ def demographics(patients: DataFrame, as_of: date) -> DataFrame:
 
 def encounter_fact(encounters: DataFrame, patients: DataFrame, as_of: date) -> DataFrame:
     """One row per encounter with its duration and, if the patient is known, their demographics."""
-    return lookup(encounter_events(encounters), demographics(patients, as_of), ["patient_id"])
+    known = demographics(patients, as_of).where(is_filled("patient_id"))
+    return lookup(encounter_events(encounters), known, ["patient_id"])
 
 
 def observation_fact(observations: DataFrame) -> DataFrame:
@@ -117,7 +122,7 @@ def patient_summary(
     readings = observations.groupBy("patient_id").agg(F.count("*").alias("total_observations"))
     summary = profile
     for figures in (visits, readings, _active_conditions(conditions)):
-        summary = summary.join(figures, "patient_id", "left")
+        summary = summary.join(figures.where(is_filled("patient_id")), "patient_id", "left")
     return summary.fillna(0, ["total_encounters", "total_observations", "active_conditions"])
 
 

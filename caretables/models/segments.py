@@ -23,14 +23,15 @@ def segment_patients(summary: DataFrame, segments: int = 6, seed: int = 1) -> Da
     if not any(deviation for _, deviation in moments):
         return patients.withColumn("segment", F.lit(0))
     point = array_to_vector(F.array(*[_standardised(one, *moment) for one, moment in zip(coordinates, moments)]))
-    learner = KMeans(k=segments, weightCol="count", predictionCol="segment", tol=0.02, maxIter=60, seed=seed)
+    learner = KMeans(k=segments, weightCol="count", predictionCol="segment", solver="row", tol=0.02, seed=seed)
     model = learner.fit(points.withColumn("features", point))
     return model.transform(patients.withColumn("features", point)).drop("features")
 
 
 def segment_profiles(segmented: DataFrame) -> DataFrame:
     """The size of each segment and the mean of each trait in it."""
-    return segmented.groupBy("segment").agg(F.count("*").alias("patients"), *[F.avg(name).alias(name) for name in TRAITS])
+    means = [F.avg(name).alias(name) for name in TRAITS]
+    return segmented.groupBy("segment").agg(F.count("*").alias("patients"), *means)
 
 
 def _standardised(value: Column, mean: float, deviation: float) -> Column:

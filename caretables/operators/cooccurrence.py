@@ -43,8 +43,7 @@ def _count_pairs(pairable: DataFrame) -> DataFrame:
     tile = F.pmod(F.xxhash64("item"), "tiles").alias("tile")
     packed = pairable.groupBy("basket", "tiles", tile).agg(F.collect_list("item").alias("items"))
     offered = packed.withColumn("partner", F.explode(F.expr("sequence(0, tiles - 1)")))
-    met = offered.join(
-        offered.selectExpr("basket", "partner AS tile", "tile AS partner", "items AS others"), ["basket", "tile", "partner"]
-    )
-    pairs = met.select(F.explode("items").alias("item_a"), "others").select("item_a", F.explode("others").alias("item_b"))
+    partners = offered.selectExpr("basket", "partner AS tile", "tile AS partner", "items AS others")
+    met = offered.join(partners, ["basket", "tile", "partner"])
+    pairs = met.selectExpr("explode(items) AS item_a", "others").selectExpr("item_a", "explode(others) AS item_b")
     return pairs.where("item_a < item_b").groupBy("item_a", "item_b").count()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from caretables.operators.asof import scan_events
 from caretables.operators.lookup import lookup
-from caretables.operators.ordered import SLICE, SlicedWindow, max_before, min_before, sum_before
+from caretables.operators.ordered import SlicedWindow, max_before, min_before, sum_before
 
 # Added to microseconds since the epoch, so that earlier instants are positive too.
 _TICK_ORIGIN = 1 << 60
@@ -28,7 +28,7 @@ def number_stretches(
     counted = SlicedWindow(keys, [start, end, "_later"]).scan_slices(
         opening.withColumn("_later", 1 - F.col("_opens")), _opened=sum_before("_opens")
     )
-    return counted.withColumn(number, F.col("_opened") + F.col("_opens")).drop(SLICE, "_reach", "_opens", "_later", "_opened")
+    return counted.select(*intervals.columns, (F.col("_opened") + F.col("_opens")).alias(number))
 
 
 def best_covering(

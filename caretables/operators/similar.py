@@ -21,13 +21,13 @@ def near_pairs(rows: DataFrame, identifier: str, block: Sequence[str], text: str
     Gives the block columns, ``id_a`` < ``id_b`` and ``distance``. Only distinct texts are matched,
     and only those that share a signature; rows are joined back for the pairs in the result alone.
     """
-    members = checkpointed(rows.select(F.col(identifier).alias("id"), F.struct(*block).alias("block"), F.col(text).alias("text")))
+    members = checkpointed(rows.select(identifier, F.struct(*block), text).toDF("id", "block", "text"))
     spellings = members.groupBy("block", "text").count().withColumn("tiles", F.ceil(F.col("count") / _TILE_ROWS))
     repeated = spellings.where("count > 1").selectExpr("block", "text", "text AS partner", "tiles", "0 AS distance")
     matches = _near_spellings(spellings, max_edits).unionByName(repeated)
 
-    tiled = lookup(members, spellings, ["block", "text"], "inner").select(
-        "block", F.col("text").alias("partner"), F.pmod(F.xxhash64("id"), "tiles").alias("tile"), F.col("id").alias("other")
+    tiled = lookup(members, spellings, ["block", "text"], "inner").selectExpr(
+        "block", "text AS partner", "pmod(xxhash64(id), tiles) AS tile", "id AS other"
     )
     seekers = members.join(matches, ["block", "text"]).withColumn("tile", F.explode(F.expr("sequence(0, tiles - 1)")))
     pairs = seekers.join(tiled, ["block", "partner", "tile"]).where("distance > 0 OR id < other")
@@ -72,8 +72,8 @@ def _segments(text: Column, max_edits: int) -> Column:
         width = F.floor(shorter / (max_edits + 1)).cast("int")
 
         def placements(piece: Column) -> Column:
-            starts = F.sequence(piece * width + 1 - max_edits, piece * width + 1 + max_edits)
-            return F.transform(starts, lambda at: F.xxhash64(shorter, piece, text.substr(F.greatest(at, F.lit(1)), width)))
+            starts = F.sequence(F.greatest(piece * width + 1 - max_edits, F.lit(1)), piece * width + 1 + max_edits)
+            return F.transform(starts, lambda at: F.xxhash64(shorter, piece, text.substr(at, width)))
 
         return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(max_edits)), placements))
 

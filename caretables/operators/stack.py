@@ -1,17 +1,27 @@
 """Stacking frames by column name."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+Label = TypeVar("Label")
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames. A column that a frame lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def stack_labelled(frames: Mapping[object, DataFrame], column: str) -> DataFrame:
+def stack_labelled(frames: Mapping[Label, DataFrame], column: str) -> DataFrame:
     """Like ``stack``, with the key of each frame as text in a new first column."""
     return stack(frame.select(F.lit(str(label)).alias(column), "*") for label, frame in frames.items())
+
+
+def stack_each(
+    frames: Mapping[Label, DataFrame], column: str, derive: Callable[[DataFrame, Label], DataFrame]
+) -> DataFrame:
+    """Like ``stack_labelled``, for what ``derive`` makes of each frame and its key."""
+    return stack_labelled({label: derive(frame, label) for label, frame in frames.items()}, column)

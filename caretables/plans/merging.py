@@ -73,8 +73,9 @@ def merge_versions(
         table.commit(draft, progress={**(progress or {}), "rows": draft.rows})
         return Growth(counted.get["new"], draft.rows - counted.get["new"], draft.rows)
 
+    history = candidates(table, incoming, [key])
     open_days = F.expr(f"collect_set(IF(scd_is_current, {table.day_column}, NULL))")
-    versions = next_versions(candidates(table, incoming, [key]), incoming, key, fingerprint, ties, stored_days=open_days)
+    versions = next_versions(history, incoming, key, fingerprint, ties, stored_days=open_days)
     added, counts = staged(versions, new=F.col("action") == NEW)
     total_rows = counts["rows"] + history_size(table)
     rewrite(table, added, key, partial(expire, key=key), ["scd_start_date"], {**(progress or {}), "rows": total_rows})

@@ -52,8 +52,8 @@ def daily_health(log: DataFrame, baseline_days: int = 7, alert_factor: float = 2
             F.avg(F.when(status == SUCCESS, F.col("records_count"))).alias("avg_records"),
         )
     )
-    days_before = Window.partitionBy("layer", "resource").orderBy(F.unix_date("log_date")).rangeBetween(-baseline_days, -1)
-    volume, baseline = F.col("avg_records"), F.avg("avg_records").over(days_before)
+    by_day = Window.partitionBy("layer", "resource").orderBy(F.unix_date("log_date"))
+    volume, baseline = F.col("avg_records"), F.avg("avg_records").over(by_day.rangeBetween(-baseline_days, -1))
     unusual = (volume > baseline * alert_factor) | (volume < baseline / alert_factor)
     return days.withColumns({"baseline": baseline, "volume_alert": F.coalesce(unusual, F.lit(False))})
 
@@ -67,5 +67,5 @@ def outages(log: DataFrame) -> DataFrame:
     stretches = followed.groupBy(*load, "recovered_at").agg(
         F.min("log_ts").alias("started_at"), F.max("log_ts").alias("last_error_at"), F.sum("count").alias("errors")
     )
-    minutes = elapsed_seconds("started_at", "recovered_at") / 60
-    return stretches.select(*load, "started_at", "last_error_at", "errors", "recovered_at", minutes.alias("recovery_minutes"))
+    minutes = (elapsed_seconds("started_at", "recovered_at") / 60).alias("recovery_minutes")
+    return stretches.select(*load, "started_at", "last_error_at", "errors", "recovered_at", minutes)

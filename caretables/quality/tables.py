@@ -5,13 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caretables.functions.documents import json_content, json_text
+from caretables.functions.documents import evaluated_once, json_content, json_text
 from caretables.functions.text import is_filled
 from caretables.functions.times import parse_time, seconds_between, utc_day
 from caretables.operators.lookup import lookup
 from caretables.operators.ordered import SlicedWindow, max_before
 from caretables.operators.quantiles import exact_percentiles
-from caretables.operators.stack import stack_labelled
+from caretables.operators.stack import stack_each, stack_labelled
 from caretables.resources import ENCOUNTER, LAST_UPDATED_PATH, PATIENT, Resource
 
 _END_OF_TIME = 2**63 - 1
@@ -50,35 +50,32 @@ def history_integrity(history: DataFrame) -> DataFrame:
 
 def revision_causes(histories: Mapping[Resource, DataFrame]) -> DataFrame:
     """Per resource and day, whether new versions changed only metadata, a flattened field or something else."""
-    causes = stack_labelled({resource: _revisions(history, resource) for resource, history in histories.items()}, "resource")
-    return causes.groupBy("resource", "load_date").agg(
-        F.count("*").alias("revisions"),
-        *[F.count_if(F.col("cause") == cause).alias(cause) for cause in ("metadata_only", "field_changes", "other_changes")],
-    )
+    causes = ("metadata_only", "field_changes", "other_changes")
+    counts = [F.count_if(F.col("cause") == cause).alias(cause) for cause in causes]
+    revisions = stack_each(histories, "resource", _revisions)
+    return revisions.groupBy("resource", "load_date").agg(F.count("*").alias("revisions"), *counts)
 
 
 def _revisions(history: DataFrame, resource: Resource) -> DataFrame:
     by_version = Window.partitionBy("fhir_id").orderBy("scd_version")
     fields = F.struct(*resource.field_names)
-    paired = history.withColumns({"old_json": F.lag("raw_json").over(by_version), "old_fields": F.lag(fields).over(by_version)})
+    before = {"old_json": F.lag("raw_json").over(by_version), "old_fields": F.lag(fields).over(by_version)}
     cause = (
         F.when(json_content("raw_json", ignoring="meta") == json_content("old_json", ignoring="meta"), "metadata_only")
         .when(fields != F.col("old_fields"), "field_changes")
         .otherwise("other_changes")
     )
-    return paired.where("scd_version > 1").select("load_date", cause.alias("cause"))
+    return history.withColumns(before).where("scd_version > 1").select("load_date", cause.alias("cause"))
 
 
 def ingestion_lag(histories: Mapping[Resource, DataFrame]) -> DataFrame:
     """Per resource and day, the seconds from a change on the server to its extraction, and the late landings."""
-    last_updated = json_text("raw_json", LAST_UPDATED_PATH).alias("last_updated")
-    versions = stack_labelled(
-        {resource: history.select("load_date", "extraction_timestamp", last_updated) for resource, history in histories.items()},
-        "resource",
-    )
     day = ("resource", "load_date")
+    versions = stack_labelled(histories, "resource").select(
+        *day, "extraction_timestamp", json_text("raw_json", LAST_UPDATED_PATH).alias("last_updated")
+    )
     lag = seconds_between(parse_time("last_updated"), "extraction_timestamp")
-    lags = versions.select("*", F.explode(F.array_compact(F.array(lag))).alias("lag"))
+    lags = versions.withColumn("lag", evaluated_once(lag)).where("lag IS NOT NULL")
     histogram = lags.groupBy(*day, "lag").agg(
         F.count("*").alias("count"), F.count_if(F.col("load_date") > utc_day("extraction_timestamp")).alias("late")
     )
@@ -95,7 +92,7 @@ def ingestion_lag(histories: Mapping[Resource, DataFrame]) -> DataFrame:
 
 def link_integrity(current: Mapping[Resource, DataFrame]) -> DataFrame:
     """Count the links from current facts to patients and encounters by outcome: ok, or why not."""
-    links = stack_labelled({resource: _links(rows, resource) for resource, rows in current.items() if resource.links}, "source")
+    links = stack_each({resource: rows for resource, rows in current.items() if resource.links}, "source", _links)
     targets = stack_labelled(
         {
             PATIENT: current[PATIENT].selectExpr("fhir_id AS target_id"),
@@ -119,19 +116,16 @@ def link_integrity(current: Mapping[Resource, DataFrame]) -> DataFrame:
 
 
 def _links(rows: DataFrame, resource: Resource) -> DataFrame:
-    named = [F.struct(F.lit(link.target).alias("target"), F.col(link.name).alias("target_id")) for link in resource.links]
+    named = [F.expr(f"struct('{link.target}' AS target, {link.name} AS target_id)") for link in resource.links]
     return rows.select("patient_id", F.inline(F.array(*named)))
 
 
 def late_patients(patient_history: DataFrame, fact_histories: Mapping[Resource, DataFrame]) -> DataFrame:
     """Patients whom facts named before they were loaded themselves, or who have not arrived at all."""
-    mentions = {
-        resource: history.where(is_filled("patient_id")).groupBy("fhir_id", "patient_id").agg(F.min("load_date").alias("day"))
-        for resource, history in fact_histories.items()
-    }
-    facts_per_day = stack_labelled(mentions, "resource").groupBy("patient_id", "day").count()
-    arrivals = patient_history.where("scd_version = 1").selectExpr("fhir_id AS patient_id", "load_date AS patient_load_date")
-    early = facts_per_day.join(arrivals, "patient_id", "left").where("patient_load_date IS NULL OR day < patient_load_date")
+    facts_per_day = stack_each(fact_histories, "resource", _first_mentions).groupBy("patient_id", "day").count()
+    first_versions = patient_history.where("scd_version = 1")
+    arrivals = first_versions.selectExpr("fhir_id AS patient_id", "load_date AS patient_load_date")
+    early = facts_per_day.join(arrivals, "patient_id", "left").where("coalesce(day < patient_load_date, true)")
     return early.groupBy("patient_id", "patient_load_date").agg(
         F.min("day").alias("first_fact_date"),
         F.sum("count").alias("early_facts"),
@@ -139,11 +133,15 @@ def late_patients(patient_history: DataFrame, fact_histories: Mapping[Resource,
     )
 
 
+def _first_mentions(history: DataFrame, _: Resource) -> DataFrame:
+    return history.where(is_filled("patient_id")).groupBy("fhir_id", "patient_id").agg(F.min("load_date").alias("day"))
+
+
 def code_name_conflicts(current: Mapping[Resource, DataFrame]) -> DataFrame:
     """Codes that current facts give several names, with the most used name as the one to prefer."""
     code = ("resource", "code_system", "code_value")
-    codings = {resource: rows.select("code_system", "code_value", "code_display") for resource, rows in current.items()}
-    per_name = stack_labelled(codings, "resource").where("code_value IS NOT NULL").groupBy(*code, "code_display").count()
+    coded = stack_labelled(current, "resource").where("code_value IS NOT NULL")
+    per_name = coded.groupBy(*code, "code_display").count()
     named = F.when(F.col("code_display").isNotNull(), F.col("count"))
     most_used_first = F.when(named > 0, F.struct(-named, "code_display"))
     codes = per_name.groupBy(*code).agg(

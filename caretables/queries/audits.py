@@ -27,10 +27,11 @@ def qa_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 def qa_stored_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the bronze and silver checks on inherited tables, before anything is merged into them."""
     data = Dataset(spark, sf_dir)
-    outcomes = [
-        checks.run_checks("BRONZE", ENCOUNTER.name, lambda: checks.bronze_metrics(data.table("prior_bronze_encounter"))),
-        checks.run_checks("SILVER", PATIENT.name, lambda: checks.silver_metrics(data.table("prior_silver_patient"))),
-    ]
+    inherited = (
+        ("BRONZE", ENCOUNTER.name, lambda: checks.bronze_metrics(data.table("prior_bronze_encounter"))),
+        ("SILVER", PATIENT.name, lambda: checks.silver_metrics(data.table("prior_silver_patient"))),
+    )
+    outcomes = [checks.run_checks(layer, subject, measure) for layer, subject, measure in inherited]
     return checks.report(outcomes).to_frame(spark)
 
 

@@ -39,13 +39,14 @@ def bare_resource_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     exports = scratch_folder(spark, "exports")
 
     def unpack(resource: Resource) -> None:
-        lines.where(F.col("resource_folder") == resource.folder).select("line_text").write.text(f"{exports}/{resource.folder}")
+        own_lines = lines.where(F.col("resource_folder") == resource.folder)
+        own_lines.select("line_text").write.text(f"{exports}/{resource.folder}")
 
     side_by_side(lake, unpack, RESOURCES)
     raw_job.import_exports(lake, exports, RUN_DAY, EXPORT_SOURCE).require_success()
     bronze_job.run(lake).require_success()
-    records = bronze.accepted(stack(lake.raw(resource).read() for resource in RESOURCES), {"version_id": VERSION_ID_PATH})
-    return records.select(
+    wrapped = stack(lake.raw(resource).read() for resource in RESOURCES)
+    return bronze.accepted(wrapped, {"version_id": VERSION_ID_PATH}).select(
         "resource_type", "fhir_id", "version_id", "raw_json", "extraction_timestamp", "api_url_or_params", "load_date"
     )
 

@@ -44,8 +44,8 @@ def gold_condition_prevalence(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def gold_layer_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish all six tables and their views, and report the rows and the status of each."""
-    result = gold_job.run(Dataset(spark, sf_dir).silver_lake(), RUN_DAY)
-    return events_frame(spark, result.events).selectExpr("resource AS table_name", "records_count AS row_count", "status")
+    events = events_frame(spark, gold_job.run(Dataset(spark, sf_dir).silver_lake(), RUN_DAY).events)
+    return events.selectExpr("resource AS table_name", "records_count AS row_count", "status")
 
 
 def patient_summary_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -46,8 +46,9 @@ def full_run_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     _run_days(lake, pages, days[:-1])
     _run_days(InterruptedLake(spark, lake.root, stop_at=ENCOUNTER), pages, days[-1:])
     _run_days(lake, pages, days[-1:])
-    columns = ("fhir_id", json_text("raw_json", VERSION_ID_PATH).alias("version_id"), *VERSION_COLUMNS)
-    return stack_labelled({resource: lake.silver(resource).read().select(*columns) for resource in RESOURCES}, "resource")
+    histories = stack_labelled(gold_job.read_histories(lake), "resource")
+    version_id = json_text("raw_json", VERSION_ID_PATH).alias("version_id")
+    return histories.select("resource", "fhir_id", version_id, *VERSION_COLUMNS)
 
 
 def run_with_missing_resource(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,11 +1,13 @@
 -- uses: readable_pages
 WITH linked AS (
-    SELECT *, [link ->> '$.url' FOR link IN json_extract(body, '$.link[*]') IF (link ->> '$.relation') = 'next'][1] AS next_url
+    SELECT *, [link ->> '$.url' FOR link IN json_extract(body, '$.link[*]') IF (link ->> '$.relation') = 'next'][1]
+               AS next_url
     FROM readable_pages
 ), judged AS (
     SELECT *, is_last_landing AND next_url IS NOT NULL AND NOT EXISTS (
         SELECT 1 FROM readable_pages n
-        WHERE n.resource_type = p.resource_type AND n.load_date = p.load_date AND n.extraction_timestamp = p.extraction_timestamp
+        WHERE n.resource_type = p.resource_type AND n.load_date = p.load_date
+            AND n.extraction_timestamp = p.extraction_timestamp
           AND n.api_url_or_params = p.next_url AND n.is_last_landing AND n.body IS NOT NULL) AS unfollowed
     FROM linked p
 )

@@ -13,6 +13,7 @@ WITH named AS (
 -- DuckDB counts edits in bytes, so each pair is first spelled in an alphabet of single bytes.
 SELECT patient_id_a, patient_id_b, date_of_birth,
        levenshtein(array_to_string([chr(list_position(alphabet, letter)) FOR letter IN letters_a], ''),
-                   array_to_string([chr(list_position(alphabet, letter)) FOR letter IN letters_b], ''))::INT AS name_distance
+                   array_to_string([chr(list_position(alphabet, letter)) FOR letter IN letters_b], ''))::INT
+                       AS name_distance
 FROM pairs
 WHERE name_distance <= 2

@@ -5,5 +5,6 @@ WITH timed AS (
 )
 SELECT patient_id, fhir_id AS encounter_id, status AS encounter_status, class_code AS encounter_class,
        type_display AS encounter_type, period_start AS encounter_start, period_end AS encounter_end,
-       sign(seconds) * ((abs(seconds) + 18) // 36) / 100 AS duration_hours, timed.load_date, gender, age_years, family_name
-FROM timed LEFT JOIN gold_patient_profile USING (patient_id)
+       sign(seconds) * ((abs(seconds) + 18) // 36) / 100 AS duration_hours, timed.load_date, gender, age_years,
+       family_name
+FROM timed LEFT JOIN (FROM gold_patient_profile WHERE patient_id <> '') USING (patient_id)

@@ -1,6 +1,7 @@
 -- uses: silver_rows
 WITH lags AS (
-    SELECT *, floor(epoch(extraction_timestamp))::BIGINT - floor(epoch(last_updated))::BIGINT AS seconds FROM silver_rows
+    SELECT *, floor(epoch(extraction_timestamp))::BIGINT - floor(epoch(last_updated))::BIGINT AS seconds
+    FROM silver_rows
 )
 SELECT resource, load_date, count(*) AS versions,
        list(seconds ORDER BY seconds)[(count(*) * 50 + 99) // 100] AS median_seconds,

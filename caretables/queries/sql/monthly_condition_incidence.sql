@@ -1,6 +1,7 @@
 -- uses: gold_condition_fact
 WITH firsts AS (
-    SELECT [condition_code_system, condition_code] AS code, date_trunc('month', min(onset_datetime))::DATE AS first_month
+    SELECT [condition_code_system, condition_code] AS code,
+           date_trunc('month', min(onset_datetime))::DATE AS first_month
     FROM gold_condition_fact WHERE patient_id <> '' AND condition_code IS NOT NULL AND onset_datetime IS NOT NULL
     GROUP BY code, patient_id
 ), months AS (

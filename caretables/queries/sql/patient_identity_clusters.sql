@@ -1,7 +1,8 @@
 -- uses: patient_links
 WITH RECURSIVE identifiers AS (
     SELECT fhir_id, nullif(item ->> '$.system', '') AS issuer, nullif(item ->> '$.value', '') AS number
-    FROM (SELECT fhir_id, unnest(json_extract(raw_json, '$.identifier[*]')) AS item FROM silver_patient WHERE scd_is_current)
+    FROM (SELECT fhir_id, unnest(json_extract(raw_json, '$.identifier[*]')) AS item FROM silver_patient
+        WHERE scd_is_current)
 ), tied (a, b) AS (
     SELECT fhir_id, target FROM patient_links
     UNION SELECT target, fhir_id FROM patient_links

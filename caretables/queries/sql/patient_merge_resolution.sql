@@ -6,6 +6,7 @@ WITH RECURSIVE successors AS (
     UNION ALL
     SELECT s.fhir_id, survivor_id, hops + 1 FROM reached r JOIN successors s ON s.target = r.fhir_id
 )
-SELECT fhir_id AS patient_id, survivor_id, hops, CASE sign(hops) WHEN 0 THEN 'kept' WHEN 1 THEN 'merged' ELSE 'cycle' END AS outcome
+SELECT fhir_id AS patient_id, survivor_id, hops,
+       CASE sign(hops) WHEN 0 THEN 'kept' WHEN 1 THEN 'merged' ELSE 'cycle' END AS outcome
 FROM silver_patient LEFT JOIN reached USING (fhir_id)
 WHERE scd_is_current

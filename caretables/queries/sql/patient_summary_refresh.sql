@@ -11,8 +11,9 @@ WITH yesterday AS (
             count(*) FILTER (f.resource = 'Observation'),
             count(*) FILTER (f.resource = 'Condition' AND f.clinical_status = 'active'),
             coalesce(list_sort(list(f.code_display)
-                FILTER (f.resource = 'Condition' AND f.clinical_status = 'active' AND f.code_display IS NOT NULL)), [])) AS figures
-    FROM yesterday p LEFT JOIN yesterday f ON f.patient_id = p.fhir_id
+                FILTER (f.resource = 'Condition' AND f.clinical_status = 'active' AND f.code_display IS NOT NULL)),
+                [])) AS figures
+    FROM yesterday p LEFT JOIN yesterday f ON nullif(f.patient_id, '') = p.fhir_id
     WHERE p.resource = 'Patient'
     GROUP BY p.fhir_id, p.scd_version
 )

@@ -1,6 +1,7 @@
 -- uses: earlier_versions
 WITH sides AS (
-    SELECT fhir_id, [code_value, code_display, code_system] AS names, clinical_status = 'active' AS active, false AS today
+    SELECT fhir_id, [code_value, code_display, code_system] AS names, clinical_status = 'active' AS active,
+           false AS today
     FROM earlier_versions WHERE resource = 'Condition'
     UNION ALL
     SELECT fhir_id, [code_value, code_display, code_system], clinical_status = 'active', true

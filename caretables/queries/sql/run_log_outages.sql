@@ -1,7 +1,8 @@
 -- uses: log_events
 WITH failures AS (
     SELECT *, (SELECT min(log_ts) FROM log_events s
-               WHERE s.status = 'SUCCESS' AND s.layer = e.layer AND s.resource = e.resource AND s.log_ts > e.log_ts) AS recovered_at
+               WHERE s.status = 'SUCCESS' AND s.layer = e.layer AND s.resource = e.resource AND s.log_ts > e.log_ts)
+                   AS recovered_at
     FROM (SELECT DISTINCT * FROM log_events WHERE status = 'ERROR') e
 )
 SELECT layer, resource, min(log_ts) AS started_at, max(log_ts) AS last_error_at, count(*) AS errors, recovered_at,

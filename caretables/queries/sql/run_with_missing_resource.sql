@@ -7,4 +7,5 @@ WITH landed AS (
 )
 SELECT 'bronze' AS layer, resource, 'SUCCESS' AS status, records AS records_count FROM landed
 UNION ALL SELECT 'silver', resource, 'SUCCESS', ids FROM landed
-UNION ALL VALUES ('bronze', 'Encounter', 'SKIPPED', NULL), ('silver', 'Encounter', 'ERROR', 0), ('gold', 'Encounter', 'BLOCKED', NULL)
+UNION ALL VALUES ('bronze', 'Encounter', 'SKIPPED', NULL), ('silver', 'Encounter', 'ERROR', 0),
+('gold', 'Encounter', 'BLOCKED', NULL)

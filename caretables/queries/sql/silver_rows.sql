@@ -4,7 +4,8 @@ SELECT * REPLACE (
            lower(trim(status, ' ')) AS status,
            lower(trim(clinical_status, ' ')) AS clinical_status,
            coalesce(active, true) AS active,
-           array_to_string([upper(word[1]) || lower(word[2:]) FOR word IN string_split(trim(family_name, ' '), ' ')], ' ')
+           array_to_string([upper(word[1]) || lower(word[2:]) FOR word IN string_split(trim(family_name, ' '), ' ')],
+               ' ')
                AS family_name,
            try_cast(regexp_extract(birth_date, '^\d{4}-\d\d-\d\d$') AS DATE) AS birth_date,
            try_cast(regexp_extract(recorded_date, '^\d{4}-\d\d-\d\d$') AS DATE) AS recorded_date,

@@ -6,5 +6,6 @@ WITH listed AS (
     WHERE resource_type IN ('Patient', 'Encounter', 'Observation', 'Condition')
 )
 SELECT fetch_id, entry_number, try_cast(raw_json AS JSON) ->> '$.id' AS fhir_id, raw_json,
-       coalesce(body ->> '$.id', '') AS bundle_id, page_number, extraction_timestamp, api_url_or_params, load_date, resource_type
+       coalesce(body ->> '$.id', '') AS bundle_id, page_number, extraction_timestamp, api_url_or_params, load_date,
+       resource_type
 FROM listed

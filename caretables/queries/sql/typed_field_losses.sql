@@ -1,6 +1,7 @@
 -- uses: silver_rows
 WITH latest AS (SELECT * FROM silver_rows WHERE scd_is_current), cells (resource, field, text, typed, is_time) AS (
-    SELECT resource, 'birth_date', doc ->> '$.birthDate', birth_date::VARCHAR, false FROM latest WHERE resource = 'Patient'
+    SELECT resource, 'birth_date', doc ->> '$.birthDate', birth_date::VARCHAR, false FROM latest
+    WHERE resource = 'Patient'
     UNION ALL SELECT resource, 'active', doc ->> '$.active', active::VARCHAR, false
               FROM flat_records WHERE resource = 'Patient' AND age_rank = 1
     UNION ALL SELECT resource, 'period_start', doc ->> '$.period.start', period_start::VARCHAR, true

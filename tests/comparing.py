@@ -1,8 +1,8 @@
-"""Comparing a query's rows with those of its SQL statement."""
+"""Reading results into Python, and comparing them with each other or with a SQL statement."""
 
 import inspect
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -34,6 +34,16 @@ def rows_of(table: pa.Table | DataFrame) -> list[dict]:
     return [{name: _naive(value) for name, value in row.items()} for row in rows]
 
 
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The values of all or some columns, one tuple per row, in a fixed order."""
+    return in_order(tuple(row.values()) for row in rows_of(rows.select(*columns) if columns else rows))
+
+
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
+    """Rows ascending, with nulls first."""
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
 def assert_same(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) -> None:
     """Same columns, types and rows, in any row order. Doubles may differ in their last digits."""
     actual, expected = (one.toArrow() if isinstance(one, DataFrame) else one for one in (actual, expected))

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from caretables.plans import merging
 from caretables.session import build_session
 from caretables.sources.lake import Lake
+from tests.odd_tables import OddTables
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -36,6 +37,14 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_folder(tmp_path_factory: pytest.TempPathFactory) -> Path:
+    """A folder of small source tables that are full of odd rows."""
+    folder = tmp_path_factory.mktemp("odd")
+    OddTables(seed=1).write(folder)
+    return folder
+
+
 @pytest.fixture
 def lake(spark: SparkSession, tmp_path: Path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
