@@ -14,9 +14,10 @@ from pyspark.sql.types import StructType
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'misfit')"
 _ANY_OBJECT = "struct<id:string>"
 
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-_NAME_OR_STRING = rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}(")'
-_UP_TO_NUMBER = rf'\G((?:[^"\d-]++|"{_STRING_BODY}")*+)(-?\d[\d.eE+-]*+)'
+_STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+_NUMBER = r"-?\d[\d.eE+-]*+"
+_UP_TO_VALUE = rf'\G((?:[^"\d-]++|"{_STRING_BODY}"\s*+:)*+)(?:("){_STRING_BODY}(")|{_NUMBER})'
+_UP_TO_NUMBER = rf'\G((?:[^"\d-]++|"{_STRING_BODY}")*+)({_NUMBER})'
 _QUOTED_BACKSLASH_OR_SURROGATES = r"(\\{4})|\\(\\uD[89AB]..)\\(\\uD[C-F]..)"
 
 
@@ -73,19 +74,26 @@ def unescaped_json(column: str) -> Column:
 
 
 def json_skeleton(column: str) -> Column:
-    """The document with every string emptied and every number zeroed: its names and types only."""
-    return _without_numbers(F.regexp_replace(column, _NAME_OR_STRING, "$1$2$3"))
+    """The document with one and the same string and number in place of all others: its names and types only."""
+    return F.regexp_replace(column, _UP_TO_VALUE, "$1$2 0$3")
 
 
-def json_content(column: str, ignoring: str) -> Column:
-    """A value that is equal for two objects exactly if they are equal as JSON, one member aside.
+def same_json(first: str, second: str, ignoring: str) -> Column:
+    """Whether two objects are equal as JSON, one top-level member aside.
 
     Member order, spacing, escapes and the spelling of numbers make no difference. An object that
     repeats a member name has no defined content and gives null.
     """
-    members = F.try_variant_get(F.try_parse_json(column), "$", "map<string,variant>")
-    ordered = F.array_compact(F.array(F.to_json(F.map_filter(members, lambda name, _: name != ignoring))))
-    return F.get(F.transform(ordered, lambda text: F.struct(_without_numbers(text), _numbers(text))), 0)
+
+    def in_order(column: str) -> Column:
+        members = F.try_variant_get(F.try_parse_json(column), "$", "map<string,variant>")
+        return F.array(F.to_json(F.map_filter(members, lambda name, _: name != ignoring)))
+
+    def equal(one: Column, other: Column) -> Column:
+        same_outside_numbers = _without_numbers(one) == _without_numbers(other)
+        return (one == other) | (same_outside_numbers & (_numbers(one) == _numbers(other)))
+
+    return F.get(F.zip_with(in_order(first), in_order(second), equal), 0)
 
 
 def _without_numbers(document: Column) -> Column:

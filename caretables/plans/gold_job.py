@@ -21,8 +21,15 @@ def run(lake: Lake, as_of: date, tables: Sequence[GoldTable] = GOLD_TABLES) -> L
     Raises ``LayerFailedError`` before any table is written if a silver table is missing.
     """
     needed = [resource for resource in RESOURCES if any(resource in table.sources for table in tables)]
-    rows = {resource: silver.current(history) for resource, history in read_histories(lake, needed).items()}
-    return run_layer(lake, LAYER, {table.name: partial(_publish, lake, table, rows, as_of) for table in tables})
+    return publish(lake, read_histories(lake, needed), as_of, tables)
+
+
+def publish(
+    lake: Lake, histories: Mapping[Resource, DataFrame], as_of: date, tables: Sequence[GoldTable] = GOLD_TABLES
+) -> LayerResult:
+    """Like ``run``, from given histories instead of the lake's own."""
+    rows = {resource: silver.current(history) for resource, history in histories.items()}
+    return run_layer(lake, LAYER, {table.name: partial(_replace, lake, table, rows, as_of) for table in tables})
 
 
 def read_histories(lake: Lake, resources: Sequence[Resource] = RESOURCES) -> dict[Resource, DataFrame]:
@@ -45,7 +52,7 @@ def register_views(lake: Lake, tables: Sequence[GoldTable] = GOLD_TABLES) -> Non
         lake.gold(table.name).read().createOrReplaceTempView(table.name)
 
 
-def _publish(lake: Lake, table: GoldTable, rows: Mapping[Resource, DataFrame], as_of: date) -> Event:
+def _replace(lake: Lake, table: GoldTable, rows: Mapping[Resource, DataFrame], as_of: date) -> Event:
     written = lake.gold(table.name).overwrite(table.build(rows, as_of))
     register_views(lake, [table])
     return Event(table.name, LAYER, written)

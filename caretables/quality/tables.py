@@ -1,20 +1,22 @@
 """Audits of silver histories and gold facts."""
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caretables.functions.documents import evaluated_once, json_content, json_text
+from caretables.functions.documents import evaluated_once, json_text, same_json
 from caretables.functions.text import is_filled
 from caretables.functions.times import parse_time, seconds_between, utc_day
 from caretables.operators.lookup import lookup
 from caretables.operators.ordered import SlicedWindow, max_before
 from caretables.operators.quantiles import exact_percentiles
 from caretables.operators.stack import stack_each, stack_labelled
-from caretables.resources import ENCOUNTER, LAST_UPDATED_PATH, PATIENT, Resource
+from caretables.resources import CONDITION, ENCOUNTER, LAST_UPDATED_PATH, OBSERVATION, PATIENT, Resource
 
 _END_OF_TIME = 2**63 - 1
+_VERSION_SUFFIX = r"/_history/[^/]*\z"
 
 
 def history_integrity(history: DataFrame) -> DataFrame:
@@ -50,22 +52,22 @@ def history_integrity(history: DataFrame) -> DataFrame:
 
 def revision_causes(histories: Mapping[Resource, DataFrame]) -> DataFrame:
     """Per resource and day, whether new versions changed only metadata, a flattened field or something else."""
-    causes = ("metadata_only", "field_changes", "other_changes")
-    counts = [F.count_if(F.col("cause") == cause).alias(cause) for cause in causes]
     revisions = stack_each(histories, "resource", _revisions)
-    return revisions.groupBy("resource", "load_date").agg(F.count("*").alias("revisions"), *counts)
+    is_noise = F.coalesce(same_json("raw_json", "old_json", ignoring="meta"), F.lit(False))
+    per_day = revisions.withColumn("is_noise", is_noise).groupBy("resource", "load_date")
+    return per_day.agg(
+        F.count("*").alias("revisions"),
+        F.count_if("is_noise").alias("metadata_only"),
+        F.count_if(F.expr("NOT is_noise AND fields_differ")).alias("field_changes"),
+        F.count_if(F.expr("NOT is_noise AND NOT fields_differ")).alias("other_changes"),
+    )
 
 
 def _revisions(history: DataFrame, resource: Resource) -> DataFrame:
     by_version = Window.partitionBy("fhir_id").orderBy("scd_version")
     fields = F.struct(*resource.field_names)
-    before = {"old_json": F.lag("raw_json").over(by_version), "old_fields": F.lag(fields).over(by_version)}
-    cause = (
-        F.when(json_content("raw_json", ignoring="meta") == json_content("old_json", ignoring="meta"), "metadata_only")
-        .when(fields != F.col("old_fields"), "field_changes")
-        .otherwise("other_changes")
-    )
-    return history.withColumns(before).where("scd_version > 1").select("load_date", cause.alias("cause"))
+    before = {"old_json": F.lag("raw_json").over(by_version), "fields_differ": fields != F.lag(fields).over(by_version)}
+    return history.withColumns(before).where("scd_version > 1").select("load_date", "raw_json", *before)
 
 
 def ingestion_lag(histories: Mapping[Resource, DataFrame]) -> DataFrame:
@@ -92,7 +94,7 @@ def ingestion_lag(histories: Mapping[Resource, DataFrame]) -> DataFrame:
 
 def link_integrity(current: Mapping[Resource, DataFrame]) -> DataFrame:
     """Count the links from current facts to patients and encounters by outcome: ok, or why not."""
-    links = stack_each({resource: rows for resource, rows in current.items() if resource.links}, "source", _links)
+    links = _links_of_facts(current).drop("fhir_id")
     targets = stack_labelled(
         {
             PATIENT: current[PATIENT].selectExpr("fhir_id AS target_id"),
@@ -115,9 +117,47 @@ def link_integrity(current: Mapping[Resource, DataFrame]) -> DataFrame:
     )
 
 
-def _links(rows: DataFrame, resource: Resource) -> DataFrame:
-    named = [F.expr(f"struct('{link.target}' AS target, {link.name} AS target_id)") for link in resource.links]
-    return rows.select("patient_id", F.inline(F.array(*named)))
+def repairable_links(current: Mapping[Resource, DataFrame]) -> DataFrame:
+    """Links that lead nowhere only because they name a version (``7/_history/2``), with the id that they mean."""
+    links = _links_of_facts(current).where(F.col("target_id").rlike(_VERSION_SUFFIX))
+    targets = stack_labelled({resource: current[resource] for resource in (PATIENT, ENCOUNTER)}, "target")
+    known = targets.selectExpr("target", "fhir_id AS target_id")
+    orphans = lookup(links, known.where(F.col("target_id").rlike(_VERSION_SUFFIX)), known.columns, "left_anti")
+    repaired = orphans.withColumn("repaired_id", F.regexp_replace("target_id", _VERSION_SUFFIX, ""))
+    found = lookup(repaired, known.toDF("target", "repaired_id"), ["target", "repaired_id"], "left_semi")
+    return found.select("source", "fhir_id", "target", "target_id", "repaired_id")
+
+
+def _links_of_facts(current: Mapping[Resource, DataFrame]) -> DataFrame:
+    def links(rows: DataFrame, resource: Resource) -> DataFrame:
+        named = [F.expr(f"struct('{link.target}' AS target, {link.name} AS target_id)") for link in resource.links]
+        return rows.select("fhir_id", "patient_id", F.inline(F.array(*named)))
+
+    return stack_each({resource: rows for resource, rows in current.items() if resource.links}, "source", links)
+
+
+def implausible_times(current: Mapping[Resource, DataFrame], as_of: date) -> DataFrame:
+    """One row per current fact and ``problem`` with its time.
+
+    The problems are ``before_birth`` of its patient, ``in_future`` (on a day after ``as_of``), and for
+    encounters also ``ends_before_start`` and ``ends_in_future`` although it is finished.
+    """
+    ends = ("period_end", "status = 'finished' AS finished")
+    times = {
+        ENCOUNTER: current[ENCOUNTER].selectExpr("fhir_id", "patient_id", "period_start AS happened_at", *ends),
+        OBSERVATION: current[OBSERVATION].selectExpr("fhir_id", "patient_id", "effective_dt AS happened_at"),
+        CONDITION: current[CONDITION].selectExpr("fhir_id", "patient_id", "onset_datetime AS happened_at"),
+    }
+    births = current[PATIENT].where(is_filled("fhir_id")).selectExpr("fhir_id AS patient_id", "birth_date")
+    problems = F.array(
+        F.when(utc_day("happened_at") < F.col("birth_date"), "before_birth"),
+        F.when(utc_day("happened_at") > as_of, "in_future"),
+        F.when(F.col("period_end") < F.col("happened_at"), "ends_before_start"),
+        F.when(F.col("finished") & (utc_day("period_end") > as_of), "ends_in_future"),
+    )
+    facts = lookup(stack_labelled(times, "resource"), births, ["patient_id"])
+    flagged = facts.select("resource", "fhir_id", F.explode(problems).alias("problem"), "patient_id", "happened_at")
+    return flagged.where("problem IS NOT NULL")
 
 
 def late_patients(patient_history: DataFrame, fact_histories: Mapping[Resource, DataFrame]) -> DataFrame:

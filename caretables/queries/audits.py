@@ -68,6 +68,16 @@ def stale_current_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     return feeds.stale_records(Dataset(spark, sf_dir).labelled_raw())
 
 
+def missed_server_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ids with server versions that no extraction saw, and that their history therefore lacks."""
+    return feeds.missed_versions(Dataset(spark, sf_dir).labelled_raw())
+
+
+def misfiled_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ids that count as a patient or a fact although their record is of another type."""
+    return feeds.misfiled_records(Dataset(spark, sf_dir).labelled_raw())
+
+
 def typed_field_losses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many values become null or are padded when fields get their types."""
     return feeds.typing_losses(Dataset(spark, sf_dir).raw_tables())
@@ -98,6 +108,16 @@ def reference_integrity(spark: SparkSession, sf_dir: str) -> DataFrame:
     return tables.link_integrity(Dataset(spark, sf_dir).contents())
 
 
+def repairable_links(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Facts that lose their patient or encounter only because the link names a version of it."""
+    return tables.repairable_links(Dataset(spark, sf_dir).contents())
+
+
+def implausible_fact_times(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Facts dated before their patient's birth or in the future, and encounters with an impossible end."""
+    return tables.implausible_times(Dataset(spark, sf_dir).contents(), RUN_DAY)
+
+
 def late_arriving_patients(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Patients whose facts were loaded before they were, or who never arrived."""
     data = Dataset(spark, sf_dir)

@@ -10,6 +10,7 @@ from caretables.layers import gold
 from caretables.plans import gold_job, refresh_job
 from caretables.plans.runlog import events_frame
 from caretables.queries.dataset import RUN_DAY, Dataset
+from caretables.sources.lake import Lake
 
 
 def gold_patient_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -57,19 +58,19 @@ def patient_summary_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def report_top_conditions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten conditions with the most cases."""
-    _publish(spark, sf_dir, gold.CONDITION_PREVALENCE)
+    _register(spark, sf_dir, gold.CONDITION_PREVALENCE)
     return reports.top_conditions(spark)
 
 
 def report_gender_distribution(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Patients, mean age and encounters by gender."""
-    _publish(spark, sf_dir, gold.PATIENT_SUMMARY)
+    _register(spark, sf_dir, gold.PATIENT_SUMMARY)
     return reports.gender_distribution(spark)
 
 
 def report_encounter_duration(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The number, mean and longest duration of encounters by class."""
-    _publish(spark, sf_dir, gold.ENCOUNTER_FACT)
+    _register(spark, sf_dir, gold.ENCOUNTER_FACT)
     return reports.encounter_duration(spark)
 
 
@@ -77,3 +78,9 @@ def _publish(spark: SparkSession, sf_dir: str, table: gold.GoldTable) -> DataFra
     lake = Dataset(spark, sf_dir).silver_lake(table.sources)
     gold_job.run(lake, RUN_DAY, [table]).require_success()
     return lake.gold(table.name).read()
+
+
+def _register(spark: SparkSession, sf_dir: str, table: gold.GoldTable) -> None:
+    """Store the one table that a report reads and register its view. The silver tables need not be kept for that."""
+    histories = Dataset(spark, sf_dir).histories(table.sources)
+    gold_job.publish(Lake.temporary(spark), histories, RUN_DAY, [table]).require_success()

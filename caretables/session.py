@@ -12,6 +12,8 @@ TUNING = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Compressed JSON takes far more work per byte than Spark assumes, so modest files are worth splitting too.
     "spark.sql.files.openCostInBytes": "256k",
+    # The JVM never compiles a longer method, and flattening a resource with many fields comes close.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Unlike the default type, this one has statistics by which time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

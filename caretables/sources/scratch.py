@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -46,11 +47,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    """The application's checkpoint folder. Only a local session may fall back on a local folder."""
+    """The application's folder within the configured one. Only a local session may fall back on a local folder."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if configured is None and context.master.partition("[")[0] != "local":
+    configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if configured:
+        if current is None or urlparse(configured).path.strip("./") not in current:
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if context.master.partition("[")[0] != "local":
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="caretables-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="caretables-"))
     return context.getCheckpointDir()
