@@ -4,9 +4,12 @@ Paths look like ``name[0].family``. A path that is absent, JSON null or runs thr
 wrong type has no value. A number, boolean, list or object at its end stands for its compact JSON.
 """
 
+import json
 import re
 from collections.abc import Iterable, Mapping
+from decimal import Decimal
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,9 +18,7 @@ _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
 _ANY_OBJECT = "struct<id:string>"
 
 _STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
-_NUMBER = r"-?\d[\d.eE+-]*+"
-_UP_TO_VALUE = rf'\G((?:[^"\d-]++|"{_STRING_BODY}"\s*+:)*+)(?:("){_STRING_BODY}(")|{_NUMBER})'
-_UP_TO_NUMBER = rf'\G((?:[^"\d-]++|"{_STRING_BODY}")*+)({_NUMBER})'
+_UP_TO_VALUE = rf'\G((?:[^"\d-]++|"{_STRING_BODY}"\s*+:)*+)(?:("){_STRING_BODY}(")|-?\d[\d.eE+-]*+)'
 _QUOTED_BACKSLASH_OR_SURROGATES = r"(\\{4})|\\(\\uD[89AB]..)\\(\\uD[C-F]..)"
 
 
@@ -78,32 +79,45 @@ def json_skeleton(column: str) -> Column:
     return F.regexp_replace(column, _UP_TO_VALUE, "$1$2 0$3")
 
 
-def same_json(first: str, second: str, ignoring: str) -> Column:
-    """Whether two objects are equal as JSON, one top-level member aside.
+def json_paths(column: str) -> Column:
+    """The distinct ``path`` and ``json_type`` of all values in an object. List elements add ``[]`` to the path."""
+    type_names = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
 
-    Member order, spacing, escapes and the spelling of numbers make no difference. An object that
-    repeats a member name has no defined content and gives null.
-    """
+    @F.udf("array<struct<path:string,json_type:string>>", useArrow=True)
+    def walk(text: str) -> list[tuple[str, str]]:
+        found, pending = set(), list(json.loads(text).items())
+        while pending:
+            path, value = pending.pop()
+            found.add((path.encode(errors="replace").decode(), type_names.get(type(value), "number")))
+            if isinstance(value, dict):
+                pending.extend((f"{path}.{name}", member) for name, member in value.items())
+            elif isinstance(value, list):
+                pending.extend((f"{path}[]", element) for element in value)
+        return list(found)
 
-    def in_order(column: str) -> Column:
-        members = F.try_variant_get(F.try_parse_json(column), "$", "map<string,variant>")
-        return F.array(F.to_json(F.map_filter(members, lambda name, _: name != ignoring)))
+    return walk(column)
 
-    def equal(one: Column, other: Column) -> Column:
-        same_outside_numbers = _without_numbers(one) == _without_numbers(other)
-        return (one == other) | (same_outside_numbers & (_numbers(one) == _numbers(other)))
 
-    return F.get(F.zip_with(in_order(first), in_order(second), equal), 0)
+def same_json(first: str, second: str, ignoring: str) -> Column:
+    """Whether two objects are equal as JSON, one top-level member aside.
+
+    Member order, spacing, escapes and the spelling of numbers make no difference. Spark cannot compare
+    variants, and printing them in order takes many times longer than this takes in Python.
+    """
 
+    def number(spelling: str) -> tuple[Decimal]:
+        """Wrapped, because Python holds 1 and true to be equal."""
+        return (Decimal(spelling),)
 
-def _without_numbers(document: Column) -> Column:
-    return F.regexp_replace(document, _UP_TO_NUMBER, "$1 0")
+    def content(text: str) -> dict:
+        return json.loads(text, parse_int=number, parse_float=number) | {ignoring: None}
 
+    @F.arrow_udf("boolean")
+    def compare(ones: pa.Array, others: pa.Array) -> pa.Array:
+        pairs = zip(ones.to_pylist(), others.to_pylist())
+        return pa.array([content(one) == content(other) for one, other in pairs], pa.bool_())
 
-def _numbers(document: Column) -> Column:
-    """Every number, as a double for its magnitude and a decimal for the digits that a double drops."""
-    spellings = F.regexp_extract_all(document, F.lit(_UP_TO_NUMBER), 2)
-    return F.transform(spellings, lambda text: F.struct(text.try_cast("double"), text.try_cast("decimal(38,18)")))
+    return compare(first, second)
 
 
 def _parsed(rows: DataFrame, column: str, shape: str) -> DataFrame:

@@ -25,7 +25,7 @@ NEWEST = (*RECENCY, *ORIGIN)
 IS_CHANGE = f"action <> '{UNCHANGED}'"
 
 
-def judge(raw: DataFrame, paths: Mapping[str, str] | None = None) -> DataFrame:
+def screen(raw: DataFrame, paths: Mapping[str, str] | None = None) -> DataFrame:
     """Raw rows as they are, plus ``fhir_id``, the text at each path, and a ``reason`` if they are refused."""
     unreadable = F.expr(f"CASE WHEN NOT is_object THEN 'bad_json' WHEN {KEY} IS NULL THEN 'no_id' END")
     undated = F.when(F.isnull(parse_day("load_date")), "bad_load_date")
@@ -45,7 +45,7 @@ def typed_metadata() -> dict[str, Column]:
 
 
 def accepted(raw: DataFrame, paths: Mapping[str, str] | None = None, **readings: Column) -> DataFrame:
-    """The raw rows that ``judge`` does not refuse, with typed metadata, the text at each path and any readings."""
+    """The raw rows that ``screen`` does not refuse, with typed metadata, the text at each path and any readings."""
     usable = F.isnotnull(KEY) & F.isnotnull(parse_day("load_date"))
     return _with_paths(raw, paths).where(usable).withColumns(typed_metadata() | readings).drop("is_object")
 

@@ -23,7 +23,9 @@ def segment_patients(summary: DataFrame, segments: int = 6, seed: int = 1) -> Da
     if not any(deviation for _, deviation in moments):
         return patients.withColumn("segment", F.lit(0))
     point = array_to_vector(F.array(*[_standardised(one, *moment) for one, moment in zip(coordinates, moments)]))
-    learner = KMeans(k=segments, weightCol="count", predictionCol="segment", solver="row", tol=0.02, seed=seed)
+    # The default solver fails when there are fewer distinct points than segments.
+    learner = KMeans(k=segments, solver="row", tol=0.02, maxIter=60, seed=seed)
+    learner.setWeightCol("count").setPredictionCol("segment")
     model = learner.fit(points.withColumn("features", point))
     return model.transform(patients.withColumn("features", point)).drop("features")
 

@@ -62,15 +62,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Label the ends of undirected edges (``node``, ``neighbour``) with a ``component`` they share.
 
     The label is some node of the component. This is randomised contraction: every node moves into
-    the node of least hash around it, the edges move along, and what is left of the graph shrinks by
-    a constant factor per pass. The moves are then retraced from the last to the first.
+    one around it, the edges move along, and what is left of the graph shrinks by a constant factor
+    per pass. The moves are then retraced from the last to the first.
     """
     graph, counts = staged(_undirected(edges))
     moves = []
     while counts["rows"]:
-        around = F.explode(F.array("node", "neighbour")).alias("candidate")
-        chance = F.struct(F.xxhash64(F.lit(len(moves)), "candidate"), "candidate")
-        move = graph.select("node", around).groupBy("node").agg(F.min_by("candidate", chance).alias("component"))
+        move = _choose_moves(graph, len(moves))
         moves.append(move)
         half_moved = lookup(graph, move, ["node"]).selectExpr("neighbour AS node", "component AS neighbour")
         moved = lookup(half_moved, move, ["node"]).selectExpr("component AS node", "neighbour")
@@ -83,6 +81,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _choose_moves(graph: DataFrame, pass_number: int) -> DataFrame:
+    """Each node moves into the one of least hash among itself and its neighbours.
+
+    That only halves a star, so in every second pass a node with a single neighbour moves there anyway.
+    """
+    around = graph.withColumn("candidate", F.explode(F.array("node", "neighbour")))
+    choice = F.min_by("candidate", F.struct(F.xxhash64(F.lit(pass_number), "candidate"), "candidate"))
+    if pass_number % 2:
+        choice = F.when(F.min("neighbour") == F.max("neighbour"), F.min("neighbour")).otherwise(choice)
+    return around.groupBy("node").agg(choice.alias("component"))
+
+
 def _undirected(edges: DataFrame) -> DataFrame:
     both_ways = "inline(array(struct(node, neighbour), struct(neighbour AS node, node AS neighbour)))"
     return edges.where("node <> neighbour").selectExpr(both_ways).distinct()

@@ -9,12 +9,16 @@ a correction, so there are fewer than two corrections per slice, whatever the da
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from caretables.sources.scratch import checkpointed
 
 SLICE = "_slice"
+AT_CUT = "_at_cut"
+
+# monotonically_increasing_id counts a partition's rows in its lowest bits, below the partition's number.
+_ROW_NUMBER_BITS = 33
 
 
 @dataclass(frozen=True)
@@ -65,21 +69,33 @@ class SlicedWindow:
 
     def scan(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add one column per running aggregate."""
-        return self.scan_slices(self.slice(rows), **columns).drop(SLICE)
+        return self.scan_slices(self.slice(rows), **columns).drop(SLICE, AT_CUT)
 
     def slice(self, rows: DataFrame) -> DataFrame:
-        """Cut the rows once, for several calls of ``scan_slices``.
+        """Cut the rows once, for several calls of ``scan_slices``. Adds the columns ``SLICE`` and ``AT_CUT``.
 
         The cuts come from a sample, so the result is stored: every reader must see the same ones.
+        A key can only cross a cut if a slice begins with it, so one hash per slice is noted on the way.
         """
-        return checkpointed(rows.repartitionByRange(*self.keys, *self.order).withColumn(SLICE, F.spark_partition_id()))
+        in_order = rows.repartitionByRange(*self.keys, *self.order).sortWithinPartitions(*self.keys, *self.order)
+        numbered = in_order.withColumns({SLICE: F.spark_partition_id(), "_row_id": F.monotonically_increasing_id()})
+        key_hash = f"xxhash64({', '.join(['0', *[f'`{key}`' for key in self.keys]])})"
+        follows_cut = f"{SLICE} > 0 AND _row_id = shiftleft(bigint({SLICE}), {_ROW_NUMBER_BITS})"
+        cuts = Observation()
+        noted = numbered.observe(cuts, F.expr(f"collect_set(IF({follows_cut}, {key_hash}, NULL)) AS keys"))
+        stored = checkpointed(noted.drop("_row_id"))
+        hashes = ", ".join(f"{value}L" for value in cuts.get["keys"])
+        return stored.withColumn(AT_CUT, F.expr(f"{key_hash} IN ({hashes})" if hashes else "false"))
 
     def scan_slices(self, sliced: DataFrame, **columns: Running) -> DataFrame:
-        """Add one column per running aggregate to rows that came from ``slice``, filtered or not."""
+        """Add one column per running aggregate to rows that came from ``slice``, filtered or not.
+
+        ``AT_CUT`` is part of the window's key so that a later scan's filter on it is pushed below this one.
+        """
         group = F.struct(*self.keys, SLICE)
         results = {
             name: running.combine(
-                running.aggregate(running.value).over(_frame([*self.keys, SLICE], self.order, running)),
+                running.aggregate(running.value).over(_frame([*self.keys, SLICE, AT_CUT], self.order, running)),
                 F.col("_others")[name],
             )
             for name, running in columns.items()
@@ -89,16 +105,14 @@ class SlicedWindow:
         return corrected.withColumns(results).drop("_group", "_others")
 
     def _other_slices(self, sliced: DataFrame, columns: dict[str, Running]) -> DataFrame:
-        """For each slice of a key that has several, what the slices before or after it add up to."""
-        totals = sliced.groupBy(*self.keys, SLICE).agg(
-            *[running.aggregate(running.value).alias(name) for name, running in columns.items()]
-        )
+        """For each slice of a key at a cut, what the slices before or after it add up to."""
+        parts = [running.aggregate(running.value).alias(name) for name, running in columns.items()]
+        totals = sliced.where(AT_CUT).groupBy(*self.keys, SLICE).agg(*parts)
         others = [
             running.aggregate(name).over(_frame(self.keys, [SLICE], running)).alias(name)
             for name, running in columns.items()
         ]
-        slices = F.count("*").over(Window.partitionBy(*self.keys))
-        return totals.withColumns({"_others": F.struct(*others), "_slices": slices}).where("_slices > 1")
+        return totals.withColumn("_others", F.struct(*others))
 
 
 def _frame(keys: Sequence[str], order: Sequence[str], running: Running) -> WindowSpec:

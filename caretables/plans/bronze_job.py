@@ -27,7 +27,7 @@ from caretables.plans.raw_job import with_load_day
 from caretables.plans.runlog import SKIPPED, Event, LayerResult, run_layer
 from caretables.resources import RESOURCES, Resource
 from caretables.sources.lake import Lake
-from caretables.sources.table import Day, Table
+from caretables.sources.table import Day, Table, WriteConflictError
 
 LAYER = "bronze"
 
@@ -75,7 +75,7 @@ def load_report(lake: Lake, resources: Sequence[Resource] = RESOURCES) -> DataFr
 
 def quarantine(lake: Lake, raw: Mapping[Resource, DataFrame], days: Collection[Day] | None = None) -> int:
     """Store the raw rows that a load refuses, each with its reason, in place of those of the same days."""
-    refused = bronze.judge(stack_labelled(raw, "resource")).where("reason IS NOT NULL")
+    refused = bronze.screen(stack_labelled(raw, "resource")).where("reason IS NOT NULL")
     table, rows = lake.quarantine(), with_load_day(refused.select("resource", "reason", *_QUARANTINED))
     return table.replace_days(table.clustered(rows), days)
 
@@ -84,9 +84,11 @@ def _load(lake: Lake, resource: Resource, through: date) -> Event:
     raw, journal, table = lake.raw(resource), lake.bronze_journal(resource), lake.bronze(resource)
     if not raw.exists:
         return Event(resource.name, LAYER, None, SKIPPED, "no raw folder")
+    if table.version != table.progress.get("journal", 0):
+        raise WriteConflictError(f"{table.path} has rows that its journal does not know; import them as raw records")
     pending = _pending_days(raw, journal, through)
     message = _extend_journal(journal, raw, pending, resource) if pending or not journal.exists else "nothing new"
-    for number in range(table.progress.get("journal", 0) + 1, journal.version + 1):
+    for number in range(table.version + 1, journal.version + 1):
         entries = journal.read(versions=[number]).where("is_last_change")
         changes = entries.selectExpr(*bronze.columns(resource), "stored_days")
         replace_keys(table, changes, bronze.KEY, {"journal": number})
@@ -124,9 +126,9 @@ def _journal_entries(records: DataFrame, is_single_day: bool, journal: Table, re
         known = candidates(journal, records, [bronze.KEY]).groupBy(bronze.KEY)
         stored_day = F.max_by("load_date", F.when(changed, bronze.recency()))
         earlier = known.agg(F.max(bronze.recency()).alias("newest"), F.array(stored_day).alias("stored_days"))
-        judged = bronze.with_actions(daily.join(earlier, bronze.KEY, "left"), newest_before="newest").drop("newest")
+        decided = bronze.with_actions(daily.join(earlier, bronze.KEY, "left"), newest_before="newest").drop("newest")
     else:
-        judged = bronze.with_actions(daily.withColumn("stored_days", F.expr("CAST(NULL AS ARRAY<DATE>)")))
+        decided = bronze.with_actions(daily.withColumn("stored_days", F.expr("CAST(NULL AS ARRAY<DATE>)")))
 
     content = {name: F.expr(f"IF({bronze.IS_CHANGE}, {name}, NULL)") for name in (*resource.field_names, "raw_json")}
     last_change = F.max(F.when(changed, F.col("load_date"))).over(Window.partitionBy(bronze.KEY))
@@ -136,7 +138,7 @@ def _journal_entries(records: DataFrame, is_single_day: bool, journal: Table, re
         "run_day": F.greatest("load_date", F.lit(max(loaded_days(journal), default=None)).cast("date")),
         "load_number": F.lit(journal.version + 1),
     }
-    return judged.withColumns(content | bookkeeping)
+    return decided.withColumns(content | bookkeeping)
 
 
 def _records_outside(journal: Table, days: Collection[date]) -> int:

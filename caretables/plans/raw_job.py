@@ -16,6 +16,7 @@ from caretables.sources import bundles
 from caretables.sources.exports import read_export
 from caretables.sources.extraction import MAX_PAGES, Transport, crawl
 from caretables.sources.lake import Lake
+from caretables.sources.table import Table
 
 LAYER = "raw"
 EXTRACTION_LAYER = "extraction"
@@ -62,11 +63,22 @@ def import_exports(lake: Lake, folder: str, day: date, source_url: str) -> Layer
         records = read_export(lake.spark, folder, resource, day, source_url)
         if records is None:
             return Event(resource.name, LAYER, None, SKIPPED, "no export folder")
-        return Event(resource.name, LAYER, lake.raw(resource).append(with_load_day(records)), message=folder)
+        return Event(resource.name, LAYER, _import(lake.raw(resource), records), message=folder)
 
     return run_layer(lake, LAYER, {resource.name: partial(load, resource) for resource in RESOURCES})
 
 
+def import_bronze(lake: Lake, resource: Resource, rows: DataFrame) -> int:
+    """Add the records in a bronze table of another system to the raw folders, for the next load to take over."""
+    as_extracted = {
+        "bundle_id": F.lit(""),
+        "page_number": F.lit(1),
+        "extraction_timestamp": F.date_format("extraction_timestamp", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"),
+        "load_date": F.col("load_date").cast("string"),
+    }
+    return _import(lake.raw(resource), rows.withColumns(as_extracted))
+
+
 def store_records(lake: Lake, resource: Resource, records: DataFrame) -> int:
     """Write raw records as JSON lines in place of the day folders that they belong in."""
     return lake.raw(resource).replace_days(_as_stored(records))
@@ -81,6 +93,11 @@ def _as_stored(records: DataFrame) -> DataFrame:
     return with_load_day(records.selectExpr(*RAW_SCHEMA.names))
 
 
+def _import(table: Table, records: DataFrame) -> int:
+    """The write is noted as an import, so that ingesting the pages of the same day does not replace it."""
+    return table.append(_as_stored(records), {"imports": [*table.progress.get("imports", []), table.version + 1]})
+
+
 def _ingest(lake: Lake, resource: Resource, pages: DataFrame, start_date: date | None, end_date: date | None) -> Event:
     table, counted = lake.raw(resource), Observation()
     effective = bundles.effective_pages(pages.where(F.col("resource_type") == resource.name))
@@ -88,5 +105,6 @@ def _ingest(lake: Lake, resource: Resource, pages: DataFrame, start_date: date |
     draft = table.draft(_as_stored(bundles.updated_between(entries, start_date, end_date)))
     if not draft.rows:
         return Event(resource.name, LAYER, 0, WARNING, "no entries")
-    table.commit(draft, replacing=draft.days)
+    imports = table.progress.get("imports", [])
+    table.commit(draft, replacing=[part for part in table.parts(draft.days) if part.version not in imports])
     return Event(resource.name, LAYER, draft.rows, message=f"pages={counted.get['pages']}")

@@ -74,7 +74,7 @@ def check_lake(lake: Lake, errors_since: datetime | None = None, log: DataFrame
 
 
 def run_checks(layer: str, subject: str, measure: Callable[[], Metrics]) -> list[Check]:
-    """Judge one table's metrics. If they cannot be taken, the result is one failed check, ``readable``."""
+    """Assess one table's metrics. If they cannot be taken, the result is one failed check, ``readable``."""
     try:
         metrics = measure()
     except Exception as error:

@@ -53,7 +53,7 @@ def history_integrity(history: DataFrame) -> DataFrame:
 def revision_causes(histories: Mapping[Resource, DataFrame]) -> DataFrame:
     """Per resource and day, whether new versions changed only metadata, a flattened field or something else."""
     revisions = stack_each(histories, "resource", _revisions)
-    is_noise = F.coalesce(same_json("raw_json", "old_json", ignoring="meta"), F.lit(False))
+    is_noise = same_json("raw_json", "old_json", ignoring="meta")
     per_day = revisions.withColumn("is_noise", is_noise).groupBy("resource", "load_date")
     return per_day.agg(
         F.count("*").alias("revisions"),

@@ -13,9 +13,9 @@ from caretables.operators.stack import stack_labelled
 from caretables.plans import bronze_job, daily, gold_job, silver_job
 from caretables.plans.runlog import LayerFailedError, events_frame
 from caretables.queries.dataset import RUN_DAY, Dataset
-from caretables.resources import CONDITION, ENCOUNTER, OBSERVATION, PATIENT, RESOURCES, VERSION_ID_PATH, Resource
+from caretables.resources import CONDITION, ENCOUNTER, OBSERVATION, PATIENT, VERSION_ID_PATH, Resource
 from caretables.sources.lake import Lake
-from caretables.sources.table import Day, Draft, Table
+from caretables.sources.table import Draft, Part, Table
 
 # The range of update days of the run with a date override.
 RANGE_START = date(2024, 5, 30)
@@ -64,7 +64,7 @@ def run_with_missing_resource(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 class _UnfinishedTable(Table):
-    def commit(self, draft: Draft, replacing: Collection[Day] = (), progress: dict | None = None) -> None:
+    def commit(self, draft: Draft, replacing: Collection[Part] = (), progress: dict | None = None) -> None:
         raise InterruptedError(f"stopped before the write to {self.path} was complete")
 
 

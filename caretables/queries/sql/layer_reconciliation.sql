@@ -1,7 +1,7 @@
 -- uses: silver_rows
 WITH days AS (
     SELECT resource, load_day AS load_date, count(*) AS raw_rows, count(reason) AS rejected_rows
-    FROM judged_records GROUP BY resource, load_day
+    FROM screened_records GROUP BY resource, load_day
 ), contents AS (
     SELECT resource, load_date, count(*) AS n
     FROM (SELECT resource, min(load_date) AS load_date FROM accepted_records GROUP BY resource, fhir_id, row_hash)

@@ -1,4 +1,4 @@
--- uses: judged_records
+-- uses: screened_records
 SELECT resource, reason, raw_json, bundle_id, page_number, extraction_timestamp, api_url_or_params, load_date
-FROM judged_records
+FROM screened_records
 WHERE reason IS NOT NULL

@@ -4,9 +4,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Settings that a running session can take on.
+# Settings that any running session can take on: they only change how Spark executes a plan.
 TUNING = {
-    # Split the hot keys of a join even where that costs a further shuffle.
+    # Split the hot keys of a join early, and even where that costs a further shuffle.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Size the partitions of cached rows like those of any other shuffle.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
@@ -14,18 +16,20 @@ TUNING = {
     "spark.sql.files.openCostInBytes": "256k",
     # The JVM never compiles a longer method, and flattening a resource with many fields comes close.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Unlike the default type, this one has statistics by which time filters skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 # Settings for sessions that the library starts itself.
 STARTUP = {
     # Printed times then match the stored ones.
     "spark.sql.session.timeZone": "UTC",
+    # Unlike the default type, this one has statistics by which time filters skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A daily run has several hundred distinct pieces of generated code, and the default keeps one hundred.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The counts that are taken during a write arrive as an event, which a full queue would drop.
+    "spark.scheduler.listenerbus.eventqueue.capacity": "200000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

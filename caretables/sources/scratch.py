@@ -56,5 +56,5 @@ def _shared_folder(spark: SparkSession) -> str:
     elif current is None:
         if context.master.partition("[")[0] != "local":
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="caretables-"))
+        context.setCheckpointDir(Folder(spark, tempfile.mkdtemp(prefix="caretables-")).temporary_subfolder("work"))
     return context.getCheckpointDir()

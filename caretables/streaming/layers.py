@@ -62,13 +62,14 @@ def upsert_bronze(raw: DataFrame, lake: Lake, resource: Resource) -> DataStreamW
     """Keep each id's newest record, whatever the order in which records arrive."""
 
     def apply(batch: Batch) -> None:
-        table = live_bronze(lake, resource)
-        if not batch.is_new_to(table):
-            return
-        winners = _newer_than_stored(bronze.newest(batch.rows), table, bronze.NEWEST)
-        stored_days = "IF(stored IS NULL, NULL, array(stored.load_date)) AS stored_days"
-        with cached(winners.selectExpr("* EXCEPT (stored)", stored_days)) as changes:
-            replace_keys(table, changes, bronze.KEY, batch.mark)
+        table, newest = live_bronze(lake, resource), bronze.newest(batch.rows)
+        if not table.exists:
+            table.overwrite(table.clustered(newest), batch.mark)
+        elif batch.is_new_to(table):
+            winners = _newer_than_stored(newest, table, bronze.NEWEST)
+            stored_days = "IF(stored IS NULL, NULL, array(stored.load_date)) AS stored_days"
+            with cached(winners.selectExpr("* EXCEPT (stored)", stored_days)) as changes:
+                replace_keys(table, changes, bronze.KEY, batch.mark)
 
     return for_each_batch(bronze.flatten(raw, resource), lake, f"bronze_{resource.folder}", apply)
 

@@ -45,34 +45,36 @@ def monitor_observations(
     on the record alone, so the totals do not depend on the order of arrival. A batch adds to the stored
     sums of the days that it has records for and leaves all other days alone.
     """
-    seconds = int(length.total_seconds())
     records = bronze.flatten(raw_observations, OBSERVATION, event_time=LAST_UPDATED_PATH)
     timed = records.withColumn("event_time", parse_time("event_time")).where("event_time IS NOT NULL")
     is_late = F.datediff("load_date", utc_day("event_time")) > allowed_days
     timely_value = F.when(~is_late, F.col("value_quantity"))
-    window_start = F.timestamp_seconds(time_bucket("event_time", seconds) * seconds)
+    window_start = F.window("event_time", f"{length.total_seconds()} seconds")["start"]
     sums = {
         "on_time_records": (~is_late).cast("long"),
         "late_records": is_late.cast("long"),
         "value_count": timely_value.isNotNull().cast("long"),
         "value_sum": timely_value,
     }
-    contribution = {"window_start": window_start, "window_day": utc_day(window_start), "max_value": timely_value} | sums
+    contribution = sums | {
+        "window_start": window_start,
+        "window_day": utc_day(window_start),
+        "max_value": timely_value,
+        "late_record": F.when(is_late, F.struct(*timed.columns)),
+    }
+    contributions = timed.withColumns(contribution).select("code_value", "value_unit", *contribution)
+    figures = [*[F.sum(name).alias(name) for name in sums], F.max("max_value").alias("max_value")]
 
     def apply(batch: Batch) -> None:
         windows = _windows(lake)
-        with cached(batch.rows) as rows:
-            batch.append(late_observations(lake), rows.where(is_late))
+        with cached(batch.rows) as parts:
+            batch.append(late_observations(lake), parts.where("late_records > 0").select("late_record.*"))
             if batch.is_new_to(windows):
-                parts = rows.withColumns(contribution).select("code_value", "value_unit", *contribution)
-                if windows.exists:
-                    parts = stack([parts, windows.read(days_of(parts, windows))])
-                totals = parts.groupBy(*_WINDOW, "window_day").agg(
-                    *[F.sum(name).alias(name) for name in sums], F.max("max_value").alias("max_value")
-                )
+                stored = [windows.read(days_of(parts, windows))] if windows.exists else []
+                totals = stack([parts, *stored]).groupBy(*_WINDOW, "window_day").agg(*figures)
                 windows.replace_days(windows.clustered(totals), progress=batch.mark)
 
-    return for_each_batch(timed, lake, "observation_windows", apply)
+    return for_each_batch(contributions, lake, "observation_windows", apply)
 
 
 def monitor_errors(log: DataFrame, lake: Lake, max_gap: timedelta = timedelta(minutes=10)) -> DataStreamWriter:

@@ -18,10 +18,11 @@ from caretables.schemas import LOG_SCHEMA, PAGE_SCHEMA, RAW_SCHEMA
 from caretables.sources.local import arrow_table
 
 IDS = ["7", "07", "pt-7", "PT-7", "", "ü😀", "a b", *map(str, range(10, 45))]
+FURTHER_IDS = [f"fact-{number}" for number in range(200)]
 LOAD_DAYS = ["2024-05-21", "2024-05-25", "2024-05-26", "2024-05-27", "2024-05-31", "2024-06-01"]
 BAD_DAYS = ["2024-02-30", "2024-5-27", "yesterday", ""]
 ODD_TIMES = [None, "", "unknown", "2024", "2024-05", "2024-05-30", "2024-02-30T10:00:00Z", "10:00", "2099-12-31"]
-FAMILY_NAMES = ["smith", " Smyth ", "SMITHE", "o'neil-smith van der", "Ødegård", "odegard", "\tng", "", "😀x", "x", None]
+FAMILY_NAMES = ["smith", " Smyth ", "SMITHE", "o'neil-smith van der", "Ødegård", "\tng", "", "😀x", "x", None]
 BROKEN = ["", "null", "[]", '[{"id": "7"}]', '"7"', "{}", '{"id": null}', '{"id": "7"} {"id": "8"}', "{'id': '7'}"]
 
 
@@ -31,10 +32,10 @@ class OddTables:
     def __init__(self, seed: int):
         self.random = Random(seed)
 
-    def write(self, folder: Path, rows_per_table: int = 300) -> None:
-        """Write all tables; with no rows per table, they only have their columns."""
-        size = max(rows_per_table, 50)
-        raw = {resource.name: self.raw_rows(resource.name, size) for resource in RESOURCES}
+    def write(self, folder: Path, size: int = 300) -> None:
+        """Write all tables, most of them with about ``size`` rows."""
+        sizes = {"Patient": size, "Encounter": size, "Observation": 3 * size, "Condition": 3 * size}
+        raw = {name: self.raw_rows(name, count) for name, count in sizes.items()}
         lines = [(row[0], self.pick(name.lower(), name.lower(), name)) for name in raw for row in raw[name][::4]]
         tables = {f"raw_{name.lower()}": arrow_table(rows, RAW_SCHEMA) for name, rows in raw.items()} | {
             "bundle_pages": arrow_table([self.page(number) for number in range(size // 3)], PAGE_SCHEMA),
@@ -46,7 +47,7 @@ class OddTables:
             "prior_silver_patient": self.inherited(raw["Patient"], self.silver_patient),
         }
         for name, table in tables.items():
-            pq.write_table(table if rows_per_table else table.slice(0, 0), folder / f"{name}.parquet")
+            pq.write_table(table, folder / f"{name}.parquet")
 
     def pick(self, *choices):
         return self.random.choice(choices)
@@ -59,15 +60,16 @@ class OddTables:
         return self.random.sample(rows, len(rows))
 
     def instant(self) -> datetime:
-        return datetime(2024, 6, 2) - timedelta(days=self.pick(0, 1, 2, 3, 5, 9, 32, 33, 366), hours=self.pick(0, 6, 18))
+        ago = timedelta(days=self.pick(0, 1, 2, 3, 5, 9, 32, 33, 366), hours=self.pick(0, 6, 18))
+        return datetime(2024, 6, 2) - ago
 
     def time_text(self) -> str | None:
         return self.mostly(self.instant().isoformat() + self.pick("", "Z", "Z", "+05:30", ".25-08:00"), *ODD_TIMES)
 
     def link(self, target: str):
         name = self.pick("7", *self.random.choices(IDS, k=2))
-        others = (f"https://x.example/{target}/{name}", f"{target}/{name}/_history/2", f"urn:uuid:{name}", f"{target}/?")
-        link = {"reference": self.mostly(f"{target}/{name}", *others, None)}
+        others = (f"https://clinic.example/{target}/{name}", f"{target}/{name}/_history/2", f"urn:uuid:{name}")
+        link = {"reference": self.mostly(f"{target}/{name}", *others, f"{target}/unknown", None)}
         return self.mostly(link, link, [link], None, "", 7)
 
     def concept(self, *codes):
@@ -132,7 +134,8 @@ class OddTables:
     def resource(self, name: str) -> dict:
         meta = {"versionId": self.mostly(self.pick("1", "9", "10", 3), "v2", "", None), "lastUpdated": self.time_text()}
         members = {key: value for key, value in getattr(self, name.lower())().items() if self.mostly(True, True, False)}
-        return {"resourceType": name, "id": self.mostly(self.pick(*IDS), 7), "meta": meta, **members}
+        fhir_id = self.mostly(self.pick(*IDS, *(FURTHER_IDS if name in ("Observation", "Condition") else ())), 7)
+        return {"resourceType": self.mostly(name, "OperationOutcome", None), "id": fhir_id, "meta": meta, **members}
 
     def raw_rows(self, name: str, count: int) -> list[tuple]:
         resources = [self.resource(name) for _ in range(count // 3)]
@@ -176,9 +179,9 @@ class OddTables:
         )
 
     def event(self) -> tuple:
-        minutes = self.pick(0, 10, 20, 31, 35, 1430, 1439)
+        time = timedelta(minutes=self.pick(0, 10, 20, 31, 35, 1430, 1439), microseconds=self.pick(0, 1))
         return (
-            datetime(2024, 5, self.pick(5, 6, 12, 13, 14, 20)) + timedelta(minutes=minutes, microseconds=self.pick(0, 1)),
+            datetime(2024, 5, self.pick(5, 6, 12, 13, 14, 20)) + time,
             self.pick("Patient", "patient", "gold_patient_summary"),
             self.pick("raw", "gold"),
             self.pick(0, 10, 20, 500, None),
@@ -187,7 +190,7 @@ class OddTables:
         )
 
     def inherited(self, raw: list[tuple], build) -> pa.Table:
-        whole = [row[0] for row in raw if row[0].startswith('{"resourceType"') and row[0].count("{") == row[0].count("}")]
+        whole = [text for text, *_ in raw if text not in BROKEN and text.count("{") == text.count("}")]
         texts = [text for text in whole if json.loads(text)["id"] not in IDS[-8:]][: len(raw) // 5]
         table = pa.Table.from_pylist(self.repeating([build(text) for text in [*texts, '{"id": "gone"}']]))
         in_utc = pa.timestamp("us", "UTC")

@@ -5,6 +5,7 @@ import json
 from datetime import datetime, timezone
 from pathlib import Path
 
+from caretables.layers import bronze
 from caretables.plans import bronze_job, raw_job
 from caretables.queries.ingestion import api_extraction
 from caretables.resources import ENCOUNTER, PATIENT
@@ -12,7 +13,7 @@ from caretables.schemas import RAW_SCHEMA
 from caretables.sources import bundles, extraction
 from caretables.sources.local import local_frame
 from tests.builders import SERVER, bundle, day, moment, page, pages_frame
-from tests.comparing import in_order, rows_of, run_sql, tuples
+from tests.comparing import assert_same, in_order, rows_of, run_sql, tuples
 
 
 def stored_ids(lake, resource=PATIENT) -> list[tuple]:
@@ -68,7 +69,7 @@ def test_date_range_is_in_utc_days_and_includes_both_ends(spark, lake):
     assert stored_ids(lake) == [(day(1), "first"), (day(1), "last")]
 
 
-def test_export_files_may_mix_bare_resources_and_raw_records(lake, tmp_path):
+def test_export_files_may_mix_bare_resources_and_raw_records(spark, lake, tmp_path):
     wrapped = {"raw_json": '{"id": "wrapped"}', "load_date": "2024-03-01", "api_url_or_params": "own"}
     lines = ['{"id": "bare", "weight": 1.50}', json.dumps(wrapped), '{"id": "torn"', ""]
     Path(tmp_path, "exports/patient/deep").mkdir(parents=True)
@@ -76,9 +77,27 @@ def test_export_files_may_mix_bare_resources_and_raw_records(lake, tmp_path):
 
     result = raw_job.import_exports(lake, f"{tmp_path}/exports", day(5), SERVER)
     assert [event.status for event in result.events] == ["SUCCESS", "SKIPPED", "SKIPPED", "SKIPPED"]
+    pages_of_the_same_day = pages_frame(spark, [page(1, "Patient", bundle([{"id": "paged"}]), 5, url="searched")])
+    raw_job.run(lake, pages_of_the_same_day, resources=[PATIENT])
     bronze_job.run(lake).require_success()
-    stored = tuples(lake.bronze(PATIENT).read(), "raw_json", "load_date", "extraction_timestamp", "api_url_or_params")
-    assert stored == [(lines[0], day(5), moment(5), SERVER), (wrapped["raw_json"], day(1), None, "own")]
+    stored = lake.bronze(PATIENT).read()
+    assert tuples(stored, "raw_json", "load_date", "extraction_timestamp", "api_url_or_params") == [
+        (lines[0], day(5), moment(5), SERVER),
+        (wrapped["raw_json"], day(1), None, "own"),
+        ('{"id":"paged"}', day(5), moment(5), "searched"),
+    ]
+
+
+def test_bronze_table_of_another_system_is_taken_over_through_the_raw_folders(spark, lake, data_dir):
+    inherited = spark.read.parquet(str(data_dir / "sf0.001" / "prior_bronze_encounter.parquet"))
+    newest = bronze.newest(inherited)
+    raw_job.import_bronze(lake, ENCOUNTER, newest)
+    bronze_job.run(lake, resources=[ENCOUNTER]).require_success()
+    assert_same(lake.bronze(ENCOUNTER).read(), newest)
+
+    lake.bronze(ENCOUNTER).append(inherited)
+    [refusal] = bronze_job.run(lake, resources=[ENCOUNTER]).failures
+    assert "its journal does not know" in refusal.message
 
 
 def test_search_covers_the_last_three_days_latest_first(spark):
@@ -86,7 +105,9 @@ def test_search_covers_the_last_three_days_latest_first(spark):
     searches = extraction.searches(servers, datetime(2024, 3, 3, 6, tzinfo=timezone.utc))
     criteria = "_count=20&_lastUpdated=ge2024-03-01&_lastUpdated=le2024-03-03&_sort=-_lastUpdated"
     assert searches.count() == 4
-    assert tuples(searches)[-1] == ("Patient", "2024-03-03", "2024-03-03T06:00:00.000000", f"{SERVER}/Patient?{criteria}")
+    assert tuples(searches.where("resource_type = 'Patient'")) == [
+        ("Patient", "2024-03-03", "2024-03-03T06:00:00.000000", f"{SERVER}/Patient?{criteria}")
+    ]
 
 
 def test_extraction_retries_follows_links_and_knows_where_to_stop(spark, lake):

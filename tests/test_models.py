@@ -56,7 +56,8 @@ def test_risk_features_know_nothing_from_the_discharge_on(spark):
     described = readmission.stay_features(encounters, nobody, conditions).cache()
     features = dict(described.select("encounter_id", "features").collect())
     assert features["quiet"] == features["later"] != features["earlier"]
-    assert all(0 < risk < 0.5 for (risk,) in tuples(readmission.ReadmissionModel.fit(described).score(described), "risk"))
+    scored_without_any_readmission = readmission.ReadmissionModel.fit(described).score(described)
+    assert all(0 < risk < 0.5 for (risk,) in tuples(scored_without_any_readmission, "risk"))
 
 
 def test_duration_is_far_better_than_a_constant(spark, folder):

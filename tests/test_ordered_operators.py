@@ -51,7 +51,7 @@ def test_running_aggregates_cross_the_slices_of_a_hot_key(spark):
         after = [other for same, at, other in rows if same == key and at > place and other is not None]
         extremes = (max(before, default=None), min(before, default=None), min(after, default=None))
         expected.append((key, place, value, sum(before), sum(after), *extremes))
-    assert tuples(scanned.drop(ordered.SLICE)) == in_order(expected)
+    assert tuples(scanned.drop(ordered.SLICE, ordered.AT_CUT)) == in_order(expected)
     assert max(Counter(tuples(sliced, "key", ordered.SLICE)).values()) < len(rows) / 5
 
 
