@@ -4,24 +4,22 @@ Both forms reduce each input partition before the shuffle, so a key with very ma
 row per partition and not its whole group.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caretables.functions.names import quoted
+
 
 def keep_newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each key. Columns that nobody reads afterwards are never shuffled."""
-    place = f"row_number() OVER (PARTITION BY {_listed(keys)} ORDER BY {_listed(order, ' DESC')}) AS _place"
+    place = f"row_number() OVER (PARTITION BY {quoted(keys)} ORDER BY {quoted(order, ' DESC')}) AS _place"
     return rows.selectExpr("*", place).where("_place = 1").drop("_place")
 
 
 def keep_newest_counted(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: str) -> DataFrame:
     """The last row of each key, with the number of the key's rows in the column ``count``."""
     others = [name for name in dict.fromkeys([*order, *rows.columns]) if name not in keys]
-    newest = rows.groupBy(*keys).agg(F.expr(f"max(struct({_listed(others)})) AS _row"), F.count("*").alias(count))
+    newest = rows.groupBy(*keys).agg(F.expr(f"max(struct({quoted(others)})) AS _row"), F.count("*").alias(count))
     return newest.selectExpr(*[f"_row.`{name}`" if name in others else f"`{name}`" for name in [*rows.columns, count]])
-
-
-def _listed(names: Iterable[str], suffix: str = "") -> str:
-    return ", ".join(f"`{name}`{suffix}" for name in names)

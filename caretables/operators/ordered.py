@@ -3,7 +3,7 @@
 A plain window sorts a whole group in one task. Here the rows are first cut into slices of similar
 size along (key, order), so that a hot key spans many slices. Each slice is scanned by itself and
 then corrected by what the key's other slices contribute. Only a key that crosses a cut needs such
-a correction, so there are fewer than two corrections per slice, whatever the data.
+a correction, so there are fewer than two per slice, whatever the data, and they can be broadcast.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from caretables.functions.names import quoted
 from caretables.sources.scratch import checkpointed
 
 SLICE = "_slice"
@@ -79,7 +80,7 @@ class SlicedWindow:
         """
         in_order = rows.repartitionByRange(*self.keys, *self.order).sortWithinPartitions(*self.keys, *self.order)
         numbered = in_order.withColumns({SLICE: F.spark_partition_id(), "_row_id": F.monotonically_increasing_id()})
-        key_hash = f"xxhash64({', '.join(['0', *[f'`{key}`' for key in self.keys]])})"
+        key_hash = f"xxhash64(struct({quoted(self.keys)}))"
         follows_cut = f"{SLICE} > 0 AND _row_id = shiftleft(bigint({SLICE}), {_ROW_NUMBER_BITS})"
         cuts = Observation()
         noted = numbered.observe(cuts, F.expr(f"collect_set(IF({follows_cut}, {key_hash}, NULL)) AS keys"))

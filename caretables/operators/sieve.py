@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caretables.functions.names import quoted
+
 # At most 2^22 rows of two numbers each, which is 64 MiB.
 WORD_BITS = 22
 
@@ -19,7 +21,7 @@ def sieve(
     rows: DataFrame, wanted: DataFrame, keys: Sequence[str], word_bits: int = WORD_BITS
 ) -> tuple[DataFrame, DataFrame]:
     """Split rows into those that may have one of the wanted keys and those that certainly have none."""
-    hashed = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    hashed = f"xxhash64({quoted(keys)})"
     word = f"shiftrightunsigned({hashed}, {64 - word_bits})"
     bits = f"(shiftleft(1L, int({hashed} & 63)) | shiftleft(1L, int(shiftright({hashed}, 6) & 63)))"
     words = F.broadcast(wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits")))

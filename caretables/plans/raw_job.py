@@ -50,7 +50,7 @@ def extract(lake: Lake, searches: DataFrame, transport: Transport, max_pages: in
     totals = pages.groupBy("resource_type").agg(F.count_if("readable"), F.count_if(~F.col("readable")))
     events = [
         Event(name, EXTRACTION_LAYER, readable, ERROR if lost else SUCCESS, f"unreadable_pages={lost}")
-        for name, readable, lost in bundles.known_pages(totals).collect()
+        for name, readable, lost in sorted(bundles.known_pages(totals).collect())
     ]
     log_events(lake, events)
     return LayerResult(EXTRACTION_LAYER, events, time.monotonic() - started)

@@ -12,8 +12,9 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Size the partitions of cached rows like those of any other shuffle.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # Compressed JSON takes far more work per byte than Spark assumes, so modest files are worth splitting too.
+    # Compressed JSON takes far more work per byte than Spark assumes, so modest inputs are worth splitting too.
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The JVM never compiles a longer method, and flattening a resource with many fields comes close.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }

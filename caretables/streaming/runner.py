@@ -13,20 +13,21 @@ from caretables.sources.table import Table
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch of a named stream.
+    """One micro-batch of a stream.
 
     After a stop, Spark repeats the unfinished batch under the same number. A write that commits
-    ``mark`` as its progress lets the repetition skip the tables that already have the batch.
+    ``mark`` as its progress lets the repetition skip the tables that already have the batch. The
+    ``query_id`` belongs to the checkpoint, so batches of a new checkpoint are never taken for repetitions.
     """
 
-    stream: str
+    query_id: str
     number: int
     rows: DataFrame
 
     @property
     def mark(self) -> dict:
         """The progress mark to commit with this batch's write."""
-        return {f"stream:{self.stream}": self.number}
+        return {f"stream:{self.query_id}": self.number}
 
     def is_new_to(self, table: Table) -> bool:
         """Whether the table has not committed this batch yet."""
@@ -51,7 +52,7 @@ def for_each_batch(stream: DataFrame, lake: Lake, name: str, apply: Callable[[Ba
     """A writer that hands every batch to ``apply`` and keeps its checkpoint in the lake under ``name``."""
 
     def run(rows: DataFrame, number: int) -> None:
-        apply(Batch(name, number, rows))
+        apply(Batch(rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or name, number, rows))
 
     return stream.writeStream.foreachBatch(run).option("checkpointLocation", f"{lake.root}/checkpoints/{name}")
 

@@ -2,12 +2,14 @@
 
 import re
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrame
 
 from caretables.layers import gold, silver
 from caretables.operators.lookup import lookup
+from caretables.plans.merging import replace_keys
 from caretables.queries.dataset import Dataset
 from caretables.resources import OBSERVATION, PATIENT
 
@@ -48,6 +50,18 @@ def test_gold_reads_only_current_rows_and_no_json(data, plan_of):
     assert "raw_json" not in plan and "Exchange" not in plan
 
 
+def test_merge_of_a_small_batch_rewrites_stored_rows_without_a_shuffle(spark, lake, monkeypatch, plan_of):
+    table = lake.table("rows", "day")
+    table.overwrite(spark.range(100).selectExpr("string(id) AS key", "DATE '2024-03-01' AS day"))
+    changes = spark.range(5).selectExpr(
+        "string(id) AS key", "DATE '2024-03-02' AS day", "array(DATE '2024-03-01') AS stored_days"
+    )
+    monkeypatch.setattr(table, "draft", Mock(wraps=table.draft))
+    replace_keys(table, changes, "key")
+    assert re.findall(r"\w*Exchange", plan_of(*table.draft.call_args.args)) == ["BroadcastExchange"]
+    assert table.read().count() == 100
+
+
 def test_lookup_splits_a_hot_key_even_between_aggregates_on_that_key(spark, configure, plan_of):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")

@@ -18,7 +18,7 @@ from caretables.sources import table as table_module
 from caretables.sources.lake import Lake
 from caretables.sources.table import Table
 from caretables.streaming import feeds, layers, monitors
-from caretables.streaming.runner import drain, landed_files
+from caretables.streaming.runner import Batch, drain, for_each_batch, landed_files
 from tests.comparing import assert_same, run_sql
 
 DELIVERIES = 3
@@ -141,3 +141,15 @@ def test_side_output_holds_exactly_the_records_counted_as_late(spark, lake, odd_
     side_output = monitors.late_observations(lake)
     assert side_output.version == 2
     assert side_output.read().count() == monitors.window_figures(lake).selectExpr("sum(late_records)").first()[0] > 0
+
+
+def test_batches_of_a_new_checkpoint_are_not_taken_for_repetitions(spark, lake, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "landing"))
+    numbers = landed_files(spark, str(tmp_path / "landing"), spark.range(0).schema, "parquet")
+
+    def copy(batch: Batch) -> None:
+        batch.append(lake.table("numbers"), batch.rows)
+
+    for checkpoints in ("first", "first", "second"):
+        drain(for_each_batch(numbers, Lake(spark, str(tmp_path / checkpoints)), "copy", copy))
+    assert lake.table("numbers").read().count() == 6
