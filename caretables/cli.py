@@ -4,6 +4,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
+from functools import partial
 
 from caretables.analytics import reports
 from caretables.functions.times import midnight
@@ -11,12 +12,14 @@ from caretables.plans import bronze_job, daily, gold_job, raw_job, silver_job
 from caretables.plans.runlog import LayerFailedError
 from caretables.quality import checks, runs
 from caretables.resources import RESOURCES
-from caretables.schemas import PAGE_SCHEMA
+from caretables.schemas import LOG_SCHEMA, PAGE_SCHEMA, RAW_SCHEMA
 from caretables.session import build_session
 from caretables.sources import extraction
 from caretables.sources.files import MissingTableError
 from caretables.sources.lake import Lake
 from caretables.sources.local import local_frame
+from caretables.streaming import feeds, layers, monitors
+from caretables.streaming.runner import drain, landed_files
 
 LAYERS = {
     "bronze": bronze_job.run,
@@ -32,6 +35,18 @@ REPORTS = {
     "encounter-duration": reports.encounter_duration,
 }
 
+# Each streaming job with the schemas of the folders that it reads.
+STREAMS = {
+    "pages": (layers.ingest_pages, [PAGE_SCHEMA]),
+    **{f"bronze-{one.folder}": (partial(layers.upsert_bronze, resource=one), [RAW_SCHEMA]) for one in RESOURCES},
+    **{f"silver-{one.folder}": (partial(layers.maintain_history, resource=one), [RAW_SCHEMA]) for one in RESOURCES},
+    **{f"contents-{one.folder}": (partial(feeds.feed_contents, resource=one), [RAW_SCHEMA]) for one in RESOURCES},
+    "condition-prevalence": (layers.maintain_prevalence, [RAW_SCHEMA]),
+    "observation-encounter-pairs": (feeds.feed_pairs, [RAW_SCHEMA, RAW_SCHEMA]),
+    "observation-windows": (monitors.monitor_observations, [RAW_SCHEMA]),
+    "error-incidents": (monitors.monitor_errors, [LOG_SCHEMA]),
+}
+
 SHOWN_ROWS = 100
 
 logger = logging.getLogger(__name__)
@@ -75,6 +90,19 @@ def load(lake: Lake, options: Namespace) -> None:
         LAYERS[layer](lake, options.day).require_success()
 
 
+def stream(lake: Lake, options: Namespace) -> None:
+    """Run a streaming job over the files that have landed since it last ran, or keep it running."""
+    job, schemas = STREAMS[options.job]
+    if len(options.folders) != len(schemas):
+        raise SystemExit(f"{options.job} reads {len(schemas)} folder(s)")
+    sources = zip(options.folders, schemas)
+    writer = job(*[landed_files(lake.spark, folder, schema, options.format) for folder, schema in sources], lake)
+    if options.every:
+        writer.trigger(processingTime=options.every).start().awaitTermination()
+    else:
+        drain(writer)
+
+
 def quarantine(lake: Lake, options: Namespace) -> None:
     """Set aside the raw records of one day, and the undated ones, that the bronze load refuses."""
     days = [options.day, None]
@@ -140,6 +168,11 @@ def _parser() -> ArgumentParser:
     arguments.add_argument("folder", help="folder with the subfolders patient, encounter, observation and condition")
     arguments.add_argument("--source-url", required=True, help="what to record as the origin of bare resources")
     add(load, dated).add_argument("layers", nargs="+", choices=LAYERS)
+    arguments = add(stream)
+    arguments.add_argument("job", choices=STREAMS, metavar="job", help="one of: %(choices)s")
+    arguments.add_argument("folders", nargs="+", metavar="folder", help="where the job's files land")
+    arguments.add_argument("--format", choices=("json", "parquet"), default="json", help="format of those files")
+    arguments.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '10 minutes', say")
     add(quarantine, dated)
     add(check).add_argument("--errors-since", help="ignore errors logged before this day", **a_day)
     add(report).add_argument("name", choices=REPORTS)

@@ -20,7 +20,7 @@ def cleanse(rows: DataFrame, resource: Resource) -> DataFrame:
 def versions(records: DataFrame, after: Column | int = 0) -> DataFrame:
     """The history in which each change among the records takes effect at the run of its load day."""
     dated = bronze.daily_changes(records).withColumn("scd_start_date", run_time_of("load_date"))
-    return number_versions(dated, bronze.KEY, after=after)
+    return number_versions(dated, bronze.KEY, ["load_date"], after)
 
 
 def history_from_raw(raw: DataFrame, resource: Resource) -> DataFrame:

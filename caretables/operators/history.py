@@ -26,12 +26,12 @@ def valid_at(moment: datetime | Column) -> Column:
     return (F.col("scd_start_date") <= moment) & (end.isNull() | (end > moment))
 
 
-def number_versions(changes: DataFrame, key: str, ties: Sequence[str] = (), after: Column | int = 0) -> DataFrame:
+def number_versions(changes: DataFrame, key: str, order: Sequence[str], after: Column | int = 0) -> DataFrame:
     """Chain each key's changes into versions numbered from ``after`` + 1; the last one stays open.
 
-    ``ties`` orders changes that take effect at the same instant.
+    ``order`` must sort a key's changes by their start and leave no ties.
     """
-    in_order = Window.partitionBy(key).orderBy("scd_start_date", *ties)
+    in_order = Window.partitionBy(key).orderBy(*order)
     end = F.lead("scd_start_date").over(in_order)
     return changes.withColumns(
         {"scd_end_date": end, "scd_is_current": end.isNull(), "scd_version": F.row_number().over(in_order) + after}
@@ -39,7 +39,7 @@ def number_versions(changes: DataFrame, key: str, ties: Sequence[str] = (), afte
 
 
 def next_versions(
-    history: DataFrame, incoming: DataFrame, key: str, fingerprint: str, ties: Sequence[str] = (), **facts: Column
+    history: DataFrame, incoming: DataFrame, key: str, fingerprint: str, order: Sequence[str], **facts: Column
 ) -> DataFrame:
     """The versions that incoming rows add to a history, each with the action new or changed.
 
@@ -55,11 +55,11 @@ def next_versions(
         *map(F.expr, ("max(scd_version) AS _top", f"min({open_print}) AS _low", f"max({open_print}) AS _high")),
         *[fact.alias(name) for name, fact in facts.items()],
     )
-    previous = F.lag(fingerprint).over(Window.partitionBy(key).orderBy("scd_start_date", *ties))
+    previous = F.lag(fingerprint).over(Window.partitionBy(key).orderBy(*order))
     differs = f"coalesce(`{fingerprint}` <> _previous, `{fingerprint}` <> _low OR `{fingerprint}` <> _high, true)"
     compared = incoming.join(stored, key, "left").withColumn("_previous", previous)
     changes = compared.where(f"(_top IS NULL OR _low IS NOT NULL) AND {differs}")
-    return number_versions(changes, key, ties, after=F.expr("coalesce(_top, 0)")).selectExpr(
+    return number_versions(changes, key, order, after=F.expr("coalesce(_top, 0)")).selectExpr(
         *[f"`{name}`" for name in history.columns],
         f"IF(_top IS NULL AND scd_version = 1, '{NEW}', '{CHANGED}') AS action",
         *[f"IF(scd_version = _top + 1, {name}, NULL) AS {name}" for name in facts],

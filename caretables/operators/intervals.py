@@ -48,17 +48,15 @@ def best_covering(
     spans = scaled.groupBy(key, "_scale").agg(F.min(start).alias("first"), F.max(end).alias("last"))
     scales = spans.groupBy(key).agg(F.collect_list(F.struct("_scale", "first", "last")).alias("_spans"))
     worth_a_visit = F.filter("_spans", lambda span: F.col(time).between(span["first"], span["last"]))
-    visits = lookup(points, scales, [key]).withColumn("_scale", F.explode_outer(worth_a_visit["_scale"])).drop("_spans")
-
-    answered = scan_events(
-        _in_cells(visits, time),
-        _in_cells(ends, "_end"),
-        [key, "_scale", "_cell"],
-        "_position",
-        "_position",
-        best=min_before("_preference"),
+    visits = lookup(points, scales, [key]).select(
+        *points.columns, F.posexplode_outer(worth_a_visit["_scale"]).alias("_visit", "_scale")
     )
-    return answered.groupBy(*points.columns).agg(F.min("best").alias("best"))
+
+    cell = [key, "_scale", "_cell"]
+    visits, ends = _in_cells(visits, time), _in_cells(ends, "_end").drop("_end")
+    answered = scan_events(visits, ends, cell, "_position", "_position", best=min_before("_preference"))
+    fruitful_or_first = answered.where("best IS NOT NULL OR coalesce(_visit, 0) = 0")
+    return fruitful_or_first.groupBy(*points.columns).agg(F.min("best").alias("best"))
 
 
 def _ticks(instant: str) -> Column:

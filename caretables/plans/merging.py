@@ -62,20 +62,20 @@ def merge_versions(
     incoming: DataFrame,
     key: str,
     fingerprint: str,
-    ties: Sequence[str] = (),
+    order: Sequence[str] = ("scd_start_date",),
     progress: dict | None = None,
 ) -> Growth:
     """Close the changed rows of a type-2 history in day folders and add their successors, in one commit."""
     if not table.exists:
         counted = Observation()
-        versions = table.clustered(number_versions(incoming, key, ties))
+        versions = table.clustered(number_versions(incoming, key, order))
         draft = table.draft(versions.observe(counted, F.expr("count_if(scd_version = 1) AS new")))
         table.commit(draft, progress={**(progress or {}), "rows": draft.rows})
         return Growth(counted.get["new"], draft.rows - counted.get["new"], draft.rows)
 
     history = candidates(table, incoming, [key])
     open_days = F.expr(f"collect_set(IF(scd_is_current, {table.day_column}, NULL))")
-    versions = next_versions(history, incoming, key, fingerprint, ties, stored_days=open_days)
+    versions = next_versions(history, incoming, key, fingerprint, order, stored_days=open_days)
     added, counts = staged(versions, new=F.col("action") == NEW)
     total_rows = counts["rows"] + history_size(table)
     rewrite(table, added, key, partial(expire, key=key), ["scd_start_date"], {**(progress or {}), "rows": total_rows})

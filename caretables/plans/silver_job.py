@@ -78,12 +78,20 @@ def _load(lake: Lake, resource: Resource, run_day: date | None) -> Event:
     last_read, last_merged = table.progress.get("journal", 0), source.progress["journal"]
     if last_read == last_merged:
         return Event(resource.name, LAYER, history_size(table), message="nothing new")
+
+    # Time never runs backwards in a history, not even when an earlier day is run again.
+    previous_run = date.fromisoformat(table.progress.get("run_day", "1970-01-01"))
+    merged_days = loaded_days(journal) - loaded_days(journal, after_load=last_merged)
+    this_run = max(run_day or previous_run, previous_run, *merged_days)
     if run_day is None:
         rows = journal.read(versions=range(last_read + 1, last_merged + 1)).where(bronze.IS_CHANGE)
-        start = run_time_of("run_day")
+        start = run_time_of(F.greatest("run_day", F.lit(previous_run)))
     else:
-        rows, start = source.read(loaded_days(journal, last_read)), F.lit(run_time(run_day))
-    incoming = silver.cleanse(rows.withColumn("scd_start_date", start), resource)
-    incoming = incoming.selectExpr(*silver.columns(resource), "scd_start_date")
-    growth = merge_versions(table, incoming, bronze.KEY, bronze.HASH, bronze.RECENCY, source.progress)
+        rows = source.read(loaded_days(journal, after_load=last_read))
+        start = F.lit(run_time(this_run))
+
+    cleansed = silver.cleanse(rows.withColumn("scd_start_date", start), resource)
+    incoming = cleansed.selectExpr(*silver.columns(resource), "scd_start_date")
+    progress = {"journal": last_merged, "run_day": this_run.isoformat()}
+    growth = merge_versions(table, incoming, bronze.KEY, bronze.HASH, ("scd_start_date", *bronze.RECENCY), progress)
     return Event(resource.name, LAYER, growth.total_rows, message=str(growth))

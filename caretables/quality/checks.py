@@ -14,6 +14,7 @@ from caretables.plans.runlog import ERROR, side_by_side
 from caretables.resources import RESOURCES
 from caretables.sources.lake import Lake
 from caretables.sources.local import local_frame
+from caretables.sources.table import Table
 
 Metrics = Mapping[str, int]
 
@@ -63,7 +64,7 @@ def check_lake(lake: Lake, errors_since: datetime | None = None, log: DataFrame
     With ``errors_since``, errors logged before that instant no longer fail the check.
     """
     layers = (
-        ("RAW", RESOURCES, lambda resource: {"day_folders": len(lake.raw(resource).day_versions().keys() - {None})}),
+        ("RAW", RESOURCES, lambda resource: raw_metrics(lake.raw(resource))),
         ("BRONZE", RESOURCES, lambda resource: bronze_metrics(lake.bronze(resource).read())),
         ("SILVER", RESOURCES, lambda resource: silver_metrics(lake.silver(resource).read())),
         ("GOLD", [table.name for table in GOLD_TABLES], lambda name: {"has_rows": lake.gold(name).read().count()}),
@@ -104,6 +105,14 @@ def summarize(checks: DataFrame) -> DataFrame:
     )
 
 
+def raw_metrics(raw: Table) -> Metrics:
+    """The number of load days. Opening their folders fails if one of them is gone."""
+    days = raw.day_versions().keys() - {None}
+    if days:
+        raw.read(days)
+    return {"day_folders": len(days)}
+
+
 def bronze_metrics(rows: DataFrame) -> Metrics:
     """Rows, missing ids, hashes and extraction times, and ids repeated within a load day."""
     pairs = rows.groupBy("fhir_id", "load_date").agg(

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from caretables.functions.documents import evaluated_once
+from caretables.functions.text import parse_number
 from caretables.functions.times import elapsed_seconds, parse_time, time_bucket, utc_day
 from caretables.layers import bronze
 from caretables.operators.stack import stack
@@ -45,10 +47,11 @@ def monitor_observations(
     on the record alone, so the totals do not depend on the order of arrival. A batch adds to the stored
     sums of the days that it has records for and leaves all other days alone.
     """
-    records = bronze.flatten(raw_observations, OBSERVATION, event_time=LAST_UPDATED_PATH)
-    timed = records.withColumn("event_time", parse_time("event_time")).where("event_time IS NOT NULL")
+    paths = {field.name: field.path for field in OBSERVATION.fields if field.name in (*_WINDOW, "value_quantity")}
+    records = bronze.accepted(raw_observations, paths | {"updated": LAST_UPDATED_PATH})
+    timed = records.withColumn("event_time", evaluated_once(parse_time("updated"))).where("event_time IS NOT NULL")
     is_late = F.datediff("load_date", utc_day("event_time")) > allowed_days
-    timely_value = F.when(~is_late, F.col("value_quantity"))
+    timely_value = F.when(~is_late, parse_number("value_quantity"))
     window_start = F.window("event_time", f"{length.total_seconds()} seconds")["start"]
     sums = {
         "on_time_records": (~is_late).cast("long"),
@@ -60,7 +63,7 @@ def monitor_observations(
         "window_start": window_start,
         "window_day": utc_day(window_start),
         "max_value": timely_value,
-        "late_record": F.when(is_late, F.struct(*timed.columns)),
+        "late_record": F.when(is_late, F.struct(bronze.KEY, "event_time", *bronze.METADATA)),
     }
     contributions = timed.withColumns(contribution).select("code_value", "value_unit", *contribution)
     figures = [*[F.sum(name).alias(name) for name in sums], F.max("max_value").alias("max_value")]

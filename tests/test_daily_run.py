@@ -10,6 +10,7 @@ from caretables.plans import daily, raw_job
 from caretables.quality import checks
 from caretables.queries.runs import InterruptedLake
 from caretables.resources import ENCOUNTER, PATIENT, RESOURCES
+from caretables.streaming import monitors
 from tests.builders import bundle, coding, day, page, pages_frame, subject
 from tests.comparing import tuples
 
@@ -62,6 +63,8 @@ def test_command_line_carries_on_after_a_failed_day(landed, capsys):
     assert command("quarantine", "--day", str(day(2))) == 0
     assert tuples(landed.quarantine().read(), "reason") == [("no_id",)] * 4
     assert command("check", "--errors-since", str(datetime.now(timezone.utc).date() + timedelta(days=1))) == 0
+    assert command("stream", "error-incidents", f"{landed.log().path}/events", "--format", "parquet") == 0
+    assert tuples(monitors.incidents(landed).read(), "layer", "resources") == [("silver", ["Condition"])]
 
     assert "Asthma" in output("report", "top-conditions")
     assert "version 2" in output("sql", "SELECT 'version ' || scd_version AS v FROM gold_patient_profile")

@@ -83,6 +83,15 @@ def test_folder_that_lands_late_takes_effect_now(lake):
     ]
 
 
+def test_rerun_of_an_earlier_day_starts_no_version_in_the_past(lake):
+    land(lake, [record("a", 1), record("a", 2, gender="male")])
+    load(lake, 5)
+    land(lake, [record("a", 1, moment(6), gender="other")])
+    load(lake, 1)
+    periods = tuples(lake.silver(PATIENT).read(), "gender", "scd_start_date", "scd_end_date")
+    assert periods == [("male", moment(5), moment(5)), ("other", moment(5), None)]
+
+
 def test_load_that_stopped_after_the_journal_is_finished_by_the_next(lake, monkeypatch):
     def stop(*_):
         raise InterruptedError("stopped")

@@ -38,7 +38,8 @@ def test_json_is_parsed_in_one_step_and_copies_are_dropped_before_the_only_shuff
 
 
 def test_history_is_reduced_to_one_row_per_id_and_day_before_it_is_grouped_by_id(data, plan_of):
-    _, by_id, by_id_and_day = plan_of(data.history(OBSERVATION)).split("Exchange")
+    versioning, by_id, by_id_and_day = plan_of(data.history(OBSERVATION)).split("Exchange")
+    assert versioning.count("Sort [") == 1
     assert re.match(r" hashpartitioning\(fhir_id#\d+, \d+\)", by_id)
     assert re.search(r"WindowGroupLimit \[fhir_id#\d+, load_date#\d+\].* Partial", by_id_and_day)
 
