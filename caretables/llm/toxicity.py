@@ -38,11 +38,13 @@ class Learning:
     """The bounds of a model, which every task holds whole, and the number of ``neighbours`` that vote.
 
     Of more than ``max_examples`` labelled documents, that many are drawn by a hash of their ids. The
-    vocabulary has at most ``max_terms`` terms. Document frequencies are counted over the whole corpus.
+    vocabulary has at most ``max_terms`` terms, and at least ``min_toxic_share`` of the examples with such
+    a term are toxic. Document frequencies are counted over the whole corpus.
     """
 
     max_examples: int = 50_000
     max_terms: int = 4096
+    min_toxic_share: float = 0.75
     neighbours: int = 15
 
 
@@ -127,7 +129,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learning: Learning = Learni
     labels say so. Without any toxic example, every text scores next to 0.
     """
     examples, counts = staged(_examples(docs, labels, learning.max_examples), toxic=F.col("toxic"))
-    vocabulary = _select_terms(examples, counts["toxic"], counts["rows"], learning.max_terms)
+    vocabulary = _select_terms(examples, counts["toxic"], counts["rows"], learning)
     idf = _inverse_frequencies(docs, vocabulary)
 
     schema = "doc_id long, toxic boolean, terms array<long>, counts array<long>"
@@ -167,7 +169,7 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     )
 
 
-def _select_terms(examples: DataFrame, toxic: int, total: int, limit: int) -> Vocabulary:
+def _select_terms(examples: DataFrame, toxic: int, total: int, learning: Learning) -> Vocabulary:
     """The terms that lean towards toxic examples more, by the G-test, than the luckiest of so many would by chance."""
     if toxic in (0, total):
         return Vocabulary(np.zeros(0, np.int64))
@@ -181,7 +183,8 @@ def _select_terms(examples: DataFrame, toxic: int, total: int, limit: int) -> Vo
     apart = log_likelihood(F.col("toxic"), F.col("total"))
     apart += log_likelihood(toxic - F.col("toxic"), total - F.col("total"))
     rated = leaning.withColumn("gain", apart - log_likelihood(F.lit(toxic), F.lit(total)))
-    best = rated.where(F.col("gain") > math.log(counts["rows"] + 1)).orderBy(F.desc("gain"), "term").limit(limit)
+    telling = rated.where(f"gain > {math.log(counts['rows'] + 1)} AND toxic >= total * {learning.min_toxic_share}")
+    best = telling.orderBy(F.desc("gain"), "term").limit(learning.max_terms)
     return Vocabulary(best.select("term").toArrow()["term"].to_numpy())
 
 
