@@ -49,15 +49,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     Rules without pattern or verdict are skipped, and a null priority is the lowest. Other columns are
     ignored; no pages give no rows.
     """
-    urls = _split(pages)
-    fetched = urls.select("page_id", "url", "host", "path", F.explode("tokens").alias("token"))
+    # A null token fetches nothing, and so stands for the page itself when the candidates are gathered again.
+    fetched = _split(pages).withColumn("token", F.explode(F.array_append("tokens", F.lit(None)))).drop("tokens")
     candidates = fetched.join(index_rules(rules, fetched), "token", "left")
-    tested = candidates.withColumn("fit", F.when(F.rlike(F.concat("host", "path"), "expression"), F.col("ruling")))
-    once_per_row = F.col("token") == _ANY_TOKEN
-    judged = (
-        tested.where(once_per_row | F.col("expression").isNotNull())
-        .groupBy("page_id", "url", "host", "path")
-        .agg(F.max("fit").alias("best"), F.count_if(once_per_row).alias("rows"))
+    fitting = candidates.where(F.isnull("token") | F.rlike(F.concat("host", "path"), "expression"))
+    judged = fitting.groupBy("page_id", "url", "host", "path").agg(
+        F.max("ruling").alias("best"), F.count_if(F.isnull("token")).alias("rows")
     )
     verdict = F.coalesce("best.verdict", F.lit(default)).alias("verdict")
     return repeat_rows(judged, "rows").select("page_id", "url", "host", "path", "best.rule", "best.priority", verdict)
@@ -71,7 +68,7 @@ def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     literals, _ = staged(_compile(rules.dropna(subset=["rule", "verdict"])))
     wanted = url_tokens.select("token").join(literals.select("token"), "token", "left_semi")
     counted = literals.join(wanted.groupBy("token").count(), "token", "left").fillna({"count": 0})
-    rarest = F.min(F.struct("count", -F.length("token"), "token"))["token"]
+    rarest = F.min(F.struct(F.col("token") == _ANY_TOKEN, "count", -F.length("token"), "token"))["token"]
     return staged(counted.groupBy("ruling", "expression").agg(rarest.alias("token")))[0]
 
 
