@@ -14,39 +14,63 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from caretables.operators.stack import stack
+from caretables.sources.scratch import staged
+
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'misfit')"
-_ANY_OBJECT = "struct<id:string>"
+_PARSED = "_exact, _json, _flat, _fits"
 
 _STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
-_UP_TO_VALUE = rf'\G((?:[^"\d-]++|"{_STRING_BODY}"\s*+:)*+)(?:("){_STRING_BODY}(")|-?\d[\d.eE+-]*+)'
+_NUMBER = r"-?\d[\d.eE+-]*+"
+_UP_TO_VALUE = rf'\G((?:[^"\d-]++|"{_STRING_BODY}"\s*+:)*+)(?:("){_STRING_BODY}(")|{_NUMBER})'
 _QUOTED_BACKSLASH_OR_SURROGATES = r"(\\{4})|\\(\\uD[89AB]..)\\(\\uD[C-F]..)"
 
+# Spark's readers pass numbers through doubles. These have too many digits, or too large an exponent, to come back.
+_LONG_NUMBER = r"-?+(?:[\d.]{16}|[\d.]++[eE][+-]?+\d\d)"
+_NUMBER_VALUE = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+(?!\s*:)"
+_UP_TO_LONG_NUMBER = rf'\G((?:[^"\d-]++|"{_STRING_BODY}"|(?!{_LONG_NUMBER}){_NUMBER})*+)({_NUMBER_VALUE})'
+
+# A character that Unicode sets aside for a program's own use. It starts a string that stands for a long number.
+_NUMBER_SIGN = "\ufdd0"
+
+_LEVELS_PER_PASS = 4
+
 
 def with_json_fields(rows: DataFrame, column: str, paths: Mapping[str, str]) -> DataFrame:
     """Add one text column per path, and ``is_object``: whether the text is one complete JSON object.
 
-    Each document is parsed once, against the shape that the paths imply. The few that do not fit
-    that shape are read again path by path, so that one odd member never spoils the others.
+    Each document is parsed once, against the shape that the paths imply. The few that do not fit that
+    shape or hold a long number are read again path by path, so that one odd member never spoils the
+    others and every number keeps its value.
     """
     values = [
-        f"CASE WHEN _fits THEN {_accessor(path)} WHEN is_object THEN get_json_object(`{column}`, '$.{path}') END"
+        f"CASE WHEN _fits THEN {_accessor(path)} WHEN is_object THEN {_with_numbers(_single_value(path))} END"
         f" AS `{name}`"
         for name, path in paths.items()
     ]
-    shape = _shape(paths.values()) if paths else _ANY_OBJECT
-    return _parsed(rows, column, shape).selectExpr("* EXCEPT (_json, _fits)", *values)
+    shapes = _shape(["id", *paths.values()]), _shape(["id", *filter(str.isalnum, paths.values())])
+    return _parsed(rows, column, *shapes).selectExpr(f"* EXCEPT ({_PARSED})", *values)
 
 
 def with_json_object(rows: DataFrame, column: str, schema: StructType, name: str) -> DataFrame:
     """Add the document as a struct of a declared schema; null unless it is one complete JSON object.
 
-    As in ``with_json_fields``, a member of another type is null and spoils no other.
+    As in ``with_json_fields``, a member of another type is null and spoils no other. Long numbers are
+    held in strings, so that they survive further parsing, until ``restored_numbers`` is applied.
     """
     members = ", ".join(
-        f"from_json(`{column}`, 'struct<{field.simpleString()}>').{field.name} AS {field.name}" for field in schema
+        f"IF(_fits, {_accessor(field.name)}, from_json(_exact, 'struct<{field.simpleString()}>').{field.name})"
+        f" AS {field.name}"
+        for field in schema
     )
-    whole = f"CASE WHEN _fits THEN get(_json.found, 0) WHEN is_object THEN struct({members}) END AS `{name}`"
-    return _parsed(rows, column, schema.simpleString()).selectExpr("* EXCEPT (_json, _fits, is_object)", whole)
+    whole = f"IF(is_object, struct({members}), NULL) AS `{name}`"
+    parsed = _parsed(rows, column, schema.simpleString(), _shape(["id"]))
+    return parsed.selectExpr(f"* EXCEPT ({_PARSED}, is_object)", whole)
+
+
+def restored_numbers(column: str) -> Column:
+    """Text taken from ``with_json_object``, with its long numbers as the document spelled them."""
+    return F.expr(f"IF(contains(`{column}`, '{_NUMBER_SIGN}'), {_with_numbers(f'`{column}`')}, `{column}`)")
 
 
 def evaluated_once(value: Column) -> Column:
@@ -79,32 +103,58 @@ def json_skeleton(column: str) -> Column:
     return F.regexp_replace(column, _UP_TO_VALUE, "$1$2 0$3")
 
 
-def json_paths(column: str) -> Column:
-    """The distinct ``path`` and ``json_type`` of all values in an object. List elements add ``[]`` to the path."""
-    type_names = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+def json_paths(rows: DataFrame, column: str) -> DataFrame:
+    """In place of each row's object, one row for every distinct ``path`` and ``json_type`` of its values.
 
-    @F.udf("array<struct<path:string,json_type:string>>", useArrow=True)
-    def walk(text: str) -> list[tuple[str, str]]:
-        found, pending = set(), list(json.loads(text).items())
-        while pending:
-            path, value = pending.pop()
-            found.add((path.encode(errors="replace").decode(), type_names.get(type(value), "number")))
-            if isinstance(value, dict):
-                pending.extend((f"{path}.{name}", member) for name, member in value.items())
-            elif isinstance(value, list):
-                pending.extend((f"{path}[]", element) for element in value)
-        return list(found)
+    List elements add ``[]`` to the path. Objects are opened level by level, and the other columns must
+    tell the rows apart.
+    """
+    inside = """CASE left(_value, 1)
+        WHEN '{' THEN transform(map_entries(from_json(_value, 'map<string,string>')),
+                                member -> struct(concat_ws('.', path, member.key) AS path, member.value))
+        WHEN '[' THEN transform(from_json(_value, 'array<string>'), value -> struct(path || '[]' AS path, value))
+        ELSE array() END"""
+    json_type = """CASE left(coalesce(part.value, 'null'), 1) WHEN '{' THEN 'object' WHEN '[' THEN 'array'
+        WHEN ' ' THEN 'string' WHEN '0' THEN 'number' WHEN 'n' THEN 'null' ELSE 'boolean' END"""
+    parts = f"transform({inside}, part -> struct(part.path, {json_type} AS json_type, part.value AS _value))"
+    opened = f"inline(array_append(array_distinct({parts}), struct(path, json_type, string(NULL) AS _value)))"
+
+    unopened, found = F.expr("coalesce(left(_value, 1) IN ('{', '['), false)"), []
+    nothing = F.lit(None).cast("string")
+    pending = rows.withColumns({"path": nothing, "json_type": nothing, "_value": json_skeleton(column)}).drop(column)
+    while pending is not None:
+        for _ in range(_LEVELS_PER_PASS):
+            pending = pending.selectExpr("* EXCEPT (path, json_type, _value)", opened)
+        values, counts = staged(pending, unopened=unopened)
+        found.append(values.where("path IS NOT NULL").drop("_value"))
+        pending = values.where(unopened) if counts["unopened"] else None
+    return stack(found).distinct()
+
+
+def with_same_json(rows: DataFrame, first: str, second: str, ignoring: str, name: str) -> DataFrame:
+    """In place of two objects, a column that says whether they are equal as JSON, one top-level member aside.
+
+    Member order, spacing, escapes and the spelling of numbers make no difference. Printing both as
+    variants settles that, except for numbers that are long or have an exponent and for repeated member
+    names. Only pairs with one of those are compared in Python.
+    """
+    inexact = rf"[:,\[]\s*+(?:{_LONG_NUMBER}|-?+[\d.]++[eE])"
 
-    return walk(column)
+    def printed(column: str) -> Column:
+        members = F.try_parse_json(column).cast("map<string,variant>")
+        return F.when(~F.col(column).rlike(inexact), F.to_json(F.map_filter(members, lambda key, _: key != ignoring)))
 
+    undecided = F.isnull(name)
+    compared = rows.withColumn(name, printed(first) == printed(second))
+    texts = {column: F.when(undecided, F.col(column)) for column in (first, second)}
+    stored, counts = staged(compared.withColumns(texts), undecided=undecided)
+    if counts["undecided"]:
+        decided_late = stored.where(undecided).withColumn(name, _same(first, second, ignoring))
+        stored = stored.where(~undecided).union(decided_late)
+    return stored.drop(first, second)
 
-def same_json(first: str, second: str, ignoring: str) -> Column:
-    """Whether two objects are equal as JSON, one top-level member aside.
-
-    Member order, spacing, escapes and the spelling of numbers make no difference. Spark cannot compare
-    variants, and printing them in order takes many times longer than this takes in Python.
-    """
 
+def _same(first: str, second: str, ignoring: str) -> Column:
     def number(spelling: str) -> tuple[Decimal]:
         """Wrapped, because Python holds 1 and true to be equal."""
         return (Decimal(spelling),)
@@ -120,28 +170,47 @@ def same_json(first: str, second: str, ignoring: str) -> Column:
     return compare(first, second)
 
 
-def _parsed(rows: DataFrame, column: str, shape: str) -> DataFrame:
-    """Add the parsed envelope ``_json``, whether the document ``_fits`` the shape, and whether it ``is_object``.
+def _parsed(rows: DataFrame, column: str, shape: str, flat_shape: str) -> DataFrame:
+    """Add whether the document ``is_object``, and whether it ``_fits`` the shape and is free of long numbers.
 
-    The two verdicts come out of a one-row generator, so no filter on them is pushed below the parsing.
+    ``_exact`` is its text with those numbers in strings, and ``_json`` the parsed envelope. What does not
+    fit is also parsed as ``_flat``, a shape of top-level texts that suits every object. The two verdicts
+    come out of a one-row generator, so no filter on them is pushed below the parsing.
     """
-    envelope = _envelope(column, shape)
-    second_look = f"IF({envelope}.misfit IS NULL, NULL, {_envelope(column, _ANY_OBJECT)})"
-    fits = _holds_one_object("_json")
-    verdicts = f"struct({fits} AS _fits, {fits} OR {_holds_one_object('_second')} AS is_object)"
-    parsed = rows.selectExpr("*", f"{envelope} AS _json", f"{second_look} AS _second")
-    return parsed.selectExpr("* EXCEPT (_second)", f"inline(array({verdicts}))")
+    has_long_number = rf"`{column}` RLIKE r'[:,\[]\s*+{_LONG_NUMBER}'"
+    exact = f"""IF(_long, regexp_replace(`{column}`, r'{_UP_TO_LONG_NUMBER}', '$1"{_NUMBER_SIGN}$2"'), `{column}`)"""
+    envelope, whole = _envelope("_exact", shape), _holds_one_object("_json")
+    second_look = f"IF({envelope}.misfit IS NULL AND NOT _long, NULL, {_envelope('_exact', flat_shape)})"
+    verdicts = f"{whole} AND NOT _long AS _fits, {whole} OR {_holds_one_object('_flat')} AS is_object"
+    return (
+        rows.selectExpr("*", f"string(xxhash64(`{column}`)) AS _seal", f"{has_long_number} AS _long")
+        .selectExpr("*", f"{exact} AS _exact")
+        .selectExpr("*", f"{envelope} AS _json", f"{second_look} AS _flat")
+        .selectExpr("* EXCEPT (_seal, _long)", f"inline(array(struct({verdicts})))")
+    )
 
 
 def _envelope(column: str, shape: str) -> str:
-    """Parse the text inside a list: on its own, Spark ignores whatever follows the first value."""
-    wrapped = f"""concat('{{"found":[', `{column}`, '],"closed":true}}')"""
-    return f"from_json({wrapped}, 'found array<{shape}>, closed boolean, misfit string', {_STRICT})"
+    """Parse the text inside a list: on its own, Spark ignores whatever follows the first value.
+
+    It stands between two seals that bear its hash, so no text can close the list and pass for whole.
+    """
+    wrapped = f"""concat('{{"found":[{{"_seal":"', _seal, '"}},', `{column}`, ',{{"_seal":"', _seal, '"}}]}}')"""
+    return f"from_json({wrapped}, 'found array<{shape.removesuffix('>')},_seal:string>>, misfit string', {_STRICT})"
 
 
 def _holds_one_object(envelope: str) -> str:
-    intact = f"{envelope}.misfit IS NULL AND {envelope}.closed IS NOT NULL"
-    return f"({intact} AND size({envelope}.found) = 1 AND get({envelope}.found, 0) IS NOT NULL)"
+    sealed = " AND ".join(f"get({envelope}.found, {place})._seal <=> _seal" for place in (0, 2))
+    return f"({envelope}.misfit IS NULL AND {sealed} AND get({envelope}.found, 1) IS NOT NULL)"
+
+
+def _single_value(path: str) -> str:
+    """Of a top-level name that comes twice, the last value counts, as it does in a document that fits."""
+    return f"get(_flat.found, 1).`{path}`" if path.isalnum() else f"get_json_object(_exact, '$.{path}')"
+
+
+def _with_numbers(text: str) -> str:
+    return rf"""regexp_replace({text}, r'"{_NUMBER_SIGN}({_NUMBER})"|\A{_NUMBER_SIGN}({_NUMBER})\z', '$1$2')"""
 
 
 def _steps(path: str) -> list[str]:
@@ -149,7 +218,7 @@ def _steps(path: str) -> list[str]:
 
 
 def _accessor(path: str) -> str:
-    value = "get(_json.found, 0)"
+    value = "get(_json.found, 1)"
     for step in _steps(path):
         value = f"get({value}, {step})" if step.isdigit() else f"{value}.`{step}`"
     return value

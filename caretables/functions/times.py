@@ -16,25 +16,32 @@ RUN_HOUR = 6
 
 _DAY = r"\d{4}-\d\d-\d\d"
 _PERIOD = r"\d{4}(?:-\d\d){0,2}"
-_CLOCK = r"[T ]\d\d(?::\d\d(?::\d\d(?:\.\d++)?+)?+)?+"
+_CLOCK = r"[T ]\d\d(?::\d\d(?::[0-5]\d(?:\.\d++)?+)?+)?+"
 _OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 _FIRST_INSTANT = "0000-01-01T00:00:00"
 
+# The rarer spellings of an instant: without separators, with a decimal comma, or in a leap second.
+_RARE_INSTANT = rf"^(\d{{4}})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d):?(\d\d)(?:[.,](\d++))?+({_OFFSET})?\z"
+
 
 def parse_time(column: str) -> Column:
     """Read ISO 8601 text as an instant, or null.
 
-    No offset means UTC, and a bare year, month or day means its first instant. The shape is checked
-    first because a plain cast also accepts a bare clock time, which it places on the current day.
+    No offset means UTC, and a bare year, month or day means its first instant. A leap second counts as
+    the second before it. The shape is checked first because a plain cast also accepts a bare clock time,
+    which it places on the current day.
     """
     text = f"`{column}`"
     return F.expr(
         rf"""try_cast(CASE
-            WHEN {text} RLIKE r'^{_DAY}[T ]\d\d:\d\d:\d\d(?:\.\d++)?+{_OFFSET}\z' THEN {text}
+            WHEN {text} RLIKE r'^{_DAY}[T ]\d\d:\d\d:[0-5]\d(?:\.\d++)?+{_OFFSET}\z' THEN {text}
             WHEN {text} RLIKE r'^(?:{_DAY}{_CLOCK}|{_PERIOD})\z' THEN overlay('{_FIRST_INSTANT}', {text}, 1) || 'Z'
             WHEN {text} RLIKE r'^{_DAY}{_CLOCK}{_OFFSET}\z'
                 THEN overlay('{_FIRST_INSTANT}', regexp_extract({text}, r'^{_DAY}{_CLOCK}', 0), 1)
                      || regexp_extract({text}, r'{_OFFSET}\z', 0)
+            WHEN {text} RLIKE r'{_RARE_INSTANT}' THEN regexp_replace(
+                replace(regexp_replace({text}, r'{_RARE_INSTANT}', r'$1-$2-$3T$4:$5:$6.$7\0$8'), '59:60.', '59:59.'),
+                r'\.\d++\z', '$0Z')
         END AS TIMESTAMP_LTZ)"""
     )
 

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caretables.functions.documents import evaluated_once, json_text, same_json
+from caretables.functions.documents import evaluated_once, json_text, with_same_json
 from caretables.functions.text import is_filled
 from caretables.functions.times import parse_time, seconds_between, utc_day
 from caretables.operators.lookup import lookup
@@ -53,9 +53,8 @@ def history_integrity(history: DataFrame) -> DataFrame:
 def revision_causes(histories: Mapping[Resource, DataFrame]) -> DataFrame:
     """Per resource and day, whether new versions changed only metadata, a flattened field or something else."""
     revisions = stack_each(histories, "resource", _revisions)
-    is_noise = same_json("raw_json", "old_json", ignoring="meta")
-    per_day = revisions.withColumn("is_noise", is_noise).groupBy("resource", "load_date")
-    return per_day.agg(
+    compared = with_same_json(revisions, "raw_json", "old_json", ignoring="meta", name="is_noise")
+    return compared.groupBy("resource", "load_date").agg(
         F.count("*").alias("revisions"),
         F.count_if("is_noise").alias("metadata_only"),
         F.count_if(F.expr("NOT is_noise AND fields_differ")).alias("field_changes"),

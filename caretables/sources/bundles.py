@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caretables.functions.documents import evaluated_once, json_text, unescaped_json, with_json_object
+from caretables.functions.documents import evaluated_once, json_text, restored_numbers, unescaped_json, with_json_object
 from caretables.functions.times import parse_time, utc_day
 from caretables.operators.lookup import lookup
 from caretables.operators.newest import keep_newest
@@ -52,7 +52,8 @@ def entries(pages: DataFrame) -> DataFrame:
         "fhir_id": json_text("resource", "id"),
         "raw_json": unescaped_json("resource"),
     }
-    return unwrapped.withColumns(described).selectExpr(*ENTRY_COLUMNS)
+    restored = {name: restored_numbers(name) for name in ("fhir_id", "raw_json", "bundle_id")}
+    return unwrapped.withColumns(described).withColumns(restored).selectExpr(*ENTRY_COLUMNS)
 
 
 def with_paging(pages: DataFrame) -> DataFrame:
