@@ -1,21 +1,23 @@
 """The raw job: landed pages and export files become raw records, one folder per resource and load day."""
 
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from caretables.functions.times import parse_day
+from caretables.operators.stack import stack
 from caretables.plans.runlog import ERROR, SKIPPED, SUCCESS, WARNING, Event, LayerResult, log_events, run_layer
 from caretables.resources import RESOURCES, Resource
 from caretables.schemas import RAW_SCHEMA
 from caretables.sources import bundles
 from caretables.sources.exports import read_export
-from caretables.sources.extraction import MAX_PAGES, Transport, crawl
+from caretables.sources.extraction import LAST_PAGE, UNREADABLE_PAGE, Paging, Transport, crawl
 from caretables.sources.lake import Lake
+from caretables.sources.scratch import staged
 from caretables.sources.table import Table
 
 LAYER = "raw"
@@ -34,24 +36,40 @@ def run(
     With a start or end date, only resources last updated in that range are kept. A resource without
     any entry leaves its folders as they are and logs a warning.
     """
-    loads = {resource.name: partial(_ingest, lake, resource, pages, start_date, end_date) for resource in resources}
+    in_range = partial(bundles.updated_between, start_date=start_date, end_date=end_date)
+    loads = {resource.name: partial(_ingest, lake, resource, pages, in_range) for resource in resources}
     return run_layer(lake, LAYER, loads)
 
 
-def extract(lake: Lake, searches: DataFrame, transport: Transport, max_pages: int = MAX_PAGES) -> LayerResult:
-    """Page through the searches and add every answer to the lake's landed pages.
+def run_and_list(lake: Lake, pages: DataFrame) -> DataFrame:
+    """Like ``run``, but raises if it fails, and returns the records with the page and entry that each came from.
 
-    A resource with a page that stayed unreadable is logged as an error. Its other pages are landed too.
+    The raw folders have no place for those two, so the entries are kept once more, and stored from there.
+    """
+    listed = []
+
+    def keep(entries: DataFrame) -> DataFrame:
+        kept, _ = staged(entries)
+        listed.append(kept)
+        return kept
+
+    loads = {resource.name: partial(_ingest, lake, resource, pages, keep) for resource in RESOURCES}
+    run_layer(lake, LAYER, loads).require_success()
+    return stack(listed)
+
+
+def extract(lake: Lake, requests: DataFrame, transport: Transport, paging: Paging = Paging()) -> LayerResult:
+    """Page through the searches that the requests open, and add every answer to the lake's landed pages.
+
+    Each resource's event counts how its searches ended. It is an error if a page stayed unreadable, and a
+    warning if a next link was left unfollowed. All pages that did arrive are landed either way.
     """
     started = time.monotonic()
-    answers = crawl(searches, transport, max_pages)
-    lake.pages().append(with_load_day(answers))
-    pages = answers.groupBy(*bundles.REQUEST).agg(F.bool_or("readable").alias("readable"))
-    totals = pages.groupBy("resource_type").agg(F.count_if("readable"), F.count_if(~F.col("readable")))
-    events = [
-        Event(name, EXTRACTION_LAYER, readable, ERROR if lost else SUCCESS, f"unreadable_pages={lost}")
-        for name, readable, lost in sorted(bundles.known_pages(totals).collect())
-    ]
+    table = lake.pages()
+    table.append(with_load_day(crawl(requests, transport, paging)))
+    answers = bundles.known_pages(table.read(versions=[table.version]))
+    outcomes = answers.groupBy("resource_type", "ending", "failure").count().collect()
+    events = [_extraction_event(name, outcomes) for name in sorted({outcome.resource_type for outcome in outcomes})]
     log_events(lake, events)
     return LayerResult(EXTRACTION_LAYER, events, time.monotonic() - started)
 
@@ -98,11 +116,20 @@ def _import(table: Table, records: DataFrame) -> int:
     return table.append(_as_stored(records), {"imports": [*table.progress.get("imports", []), table.version + 1]})
 
 
-def _ingest(lake: Lake, resource: Resource, pages: DataFrame, start_date: date | None, end_date: date | None) -> Event:
+def _extraction_event(resource: str, outcomes: Sequence[Row]) -> Event:
+    own = [outcome for outcome in outcomes if outcome.resource_type == resource]
+    endings = {outcome.ending for outcome in own} - {None, LAST_PAGE}
+    status = ERROR if UNREADABLE_PAGE in endings else WARNING if endings else SUCCESS
+    counts = [f"{one.ending}{f' ({one.failure})' if one.failure else ''}: {one['count']}" for one in own if one.ending]
+    pages = sum(outcome["count"] for outcome in own if outcome.failure is None)
+    return Event(resource, EXTRACTION_LAYER, pages, status, ", ".join(sorted(counts)))
+
+
+def _ingest(lake: Lake, resource: Resource, pages: DataFrame, prepare: Callable[[DataFrame], DataFrame]) -> Event:
     table, counted = lake.raw(resource), Observation()
     effective = bundles.effective_pages(pages.where(F.col("resource_type") == resource.name))
     entries = bundles.entries(effective.observe(counted, F.expr("count(*) AS pages")))
-    draft = table.draft(_as_stored(bundles.updated_between(entries, start_date, end_date)))
+    draft = table.draft(_as_stored(prepare(entries)))
     if not draft.rows:
         return Event(resource.name, LAYER, 0, WARNING, "no entries")
     imports = table.progress.get("imports", [])

@@ -21,6 +21,8 @@ ERROR = "ERROR"
 SKIPPED = "SKIPPED"
 BLOCKED = "BLOCKED"
 
+_LEVELS = {WARNING: logging.WARNING, ERROR: logging.ERROR, BLOCKED: logging.ERROR}
+
 Item = TypeVar("Item")
 Outcome = TypeVar("Outcome")
 
@@ -101,7 +103,7 @@ def side_by_side(lake: Lake, work: Callable[[Item], Outcome], items: Iterable[It
 def log_events(lake: Lake, events: list[Event]) -> None:
     """Append events to the lake's log in one write."""
     for event in events:
-        logger.info("%s", event)
+        logger.log(_LEVELS.get(event.status, logging.INFO), "%s", event)
     lake.log().record(event.as_row() for event in events)
 
 

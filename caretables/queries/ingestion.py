@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caretables.functions.times import RUN_HOUR
 from caretables.layers import bronze
 from caretables.operators.stack import stack
 from caretables.plans import bronze_job, raw_job
@@ -12,7 +13,7 @@ from caretables.plans.runlog import side_by_side
 from caretables.quality import feeds
 from caretables.queries.dataset import RUN_DAY, Dataset
 from caretables.resources import RESOURCES, VERSION_ID_PATH, Resource
-from caretables.sources import bundles, extraction
+from caretables.sources import extraction
 from caretables.sources.lake import Lake
 from caretables.sources.scratch import scratch_folder
 
@@ -20,17 +21,30 @@ EXPORT_SOURCE = "https://records.example/r4"
 
 
 def api_extraction(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Page through every recorded search with retries, land the answers, and return one row per attempt."""
-    recording, lake = Dataset(spark, sf_dir).pages(), Lake.temporary(spark)
-    raw_job.extract(lake, recording.where("page_number = 1"), extraction.from_recording(recording))
-    return lake.pages().read().drop("load_day")
+    """Page through the searches of the landed pages again, and return one row per attempt.
+
+    The last row of every search says in ``ending`` whether it reached its last page, and if not, why.
+    """
+    recording = Dataset(spark, sf_dir).pages()
+    return _extract(recording.where("page_number = 1"), extraction.from_recording(recording), extraction.Paging())
+
+
+def search_extraction(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run the ordered searches, each with its own parameters, against the recorded responses of their servers.
+
+    The rows are those of ``api_extraction``, and a failed attempt names its HTTP status. The servers stand
+    behind proxies, so every page is requested from the address of its search.
+    """
+    data, started_at = Dataset(spark, sf_dir), F.concat("load_date", F.lit(f"T{RUN_HOUR:02d}:00:00"))
+    searches = data.table("api_searches").withColumn("extraction_timestamp", started_at)
+    renamed = {"request_url": "api_url_or_params", "response_id": "fetch_id"}
+    servers = extraction.from_recording(data.table("api_responses").withColumnsRenamed(renamed), ["api_url_or_params"])
+    return _extract(extraction.first_requests(searches), servers, extraction.Paging(keep_address=True))
 
 
 def raw_ingestion(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the entries of the landed pages as raw records, and list them with the page they came from."""
-    pages = Dataset(spark, sf_dir).pages()
-    raw_job.run(Lake.temporary(spark), pages).require_success()
-    return bundles.entries(bundles.effective_pages(bundles.known_pages(pages)))
+    return raw_job.run_and_list(Lake.temporary(spark), Dataset(spark, sf_dir).pages())
 
 
 def bare_resource_load(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -72,3 +86,9 @@ def bundle_paging_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
 def newest_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The newest record of each id among all overlapping extractions."""
     return feeds.newest_records(Dataset(spark, sf_dir).labelled_raw())
+
+
+def _extract(requests: DataFrame, transport: extraction.Transport, paging: extraction.Paging) -> DataFrame:
+    lake = Lake.temporary(requests.sparkSession)
+    raw_job.extract(lake, requests, transport, paging)
+    return lake.pages().read().drop("load_day")

@@ -7,23 +7,26 @@ answers on shared storage; the next links in those answers are the following ste
 import http.client
 import json
 import time
+import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator
-from datetime import date, datetime, timedelta, timezone
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from datetime import date, datetime, timezone
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caretables.operators.stack import stack
+from caretables.functions.documents import with_json_fields
+from caretables.operators.lookup import lookup
 from caretables.resources import RESOURCES
 from caretables.schemas import PAGE_SCHEMA
 from caretables.sources.bundles import EXTRACTION, REQUEST, with_paging
-from caretables.sources.scratch import staged
+from caretables.sources.scratch import scratch_folder, staged
 
 # Limits of one search and of one request.
 PAGE_SIZE = 20
-MAX_PAGES = 5
 SEARCH_DAYS = 3
 ATTEMPTS = 3
 TIMEOUT_SECONDS = 30
@@ -32,52 +35,106 @@ BACKOFF_SECONDS = 2
 # Requests under way at one time, over all servers.
 CONNECTIONS = 8
 
-# Takes rows of REQUEST and gives one row per attempt, with `attempt` and `bundle_json` added.
+# The ways in which a search ends. Only the first leaves no page unread.
+LAST_PAGE = "last page"
+UNREADABLE_PAGE = "unreadable page"
+LINK_ON_EMPTY_PAGE = "link on an empty page"
+FOREIGN_LINK = "link to another server"
+REPEATED_LINK = "link followed before"
+PAGE_LIMIT = "page limit"
+
+_UNREADABLE_BODY = "unreadable body"
+
+# Takes rows of REQUEST and gives one row per attempt, with `attempt`, `bundle_json` and the cause of a `failure`.
 Transport = Callable[[DataFrame], DataFrame]
 
 
-def searches(
-    servers: DataFrame,
-    started_at: datetime,
-    start_date: date | None = None,
-    end_date: date | None = None,
-    page_size: int = PAGE_SIZE,
-) -> DataFrame:
-    """The first request per resource for each ``base_url``: latest updates first, by default of three days."""
+@dataclass(frozen=True)
+class Paging:
+    """How next links are followed: for as long as there are any, unless ``max_pages`` is given.
+
+    Behind a proxy, a server writes links with an address that only it knows. A link to another host
+    therefore gives just its parameters to the address of the request, and with ``keep_address`` every
+    link does. No request, and so no credential, ever goes to another host.
+    """
+
+    max_pages: int | None = None
+    keep_address: bool = False
+
+    def follow(self, link: Column, request: Column) -> Column:
+        """The URL to request for an absolute or relative link; null if there is none on this server."""
+        address, parameters = F.substring_index(request, "?", 1), F.regexp_extract(link, r"^[^#?]*(\?[^#]*)", 1)
+        own, named = (F.regexp_extract(url, r"^[^/?#]*//[^/?#]*", 0) for url in (request, link))
+        is_foreign = (named != "") & (F.lower(named) != F.lower(own))
+        needs_address = is_foreign | link.startswith("?") | F.lit(self.keep_address)
+        return (
+            F.when(needs_address & (parameters != ""), F.concat(address, parameters))
+            .when(named != "", F.when(~is_foreign, link))
+            .when(link.startswith("/"), F.concat(own, link))
+            .otherwise(F.concat(F.regexp_extract(address, ".*/", 0), link))
+        )
+
+
+def searches(servers: DataFrame, started_at: datetime, extra_params: str | None = None) -> DataFrame:
+    """One search per resource for each ``base_url``, in the form that ``first_requests`` takes."""
     started_at = started_at.astimezone(timezone.utc).replace(tzinfo=None)
-    last = end_date or started_at.date()
-    first = start_date or last - timedelta(days=SEARCH_DAYS - 1)
-    criteria = f"_count={page_size}&_lastUpdated=ge{first}&_lastUpdated=le{last}&_sort=-_lastUpdated"
-    per_resource = servers.withColumn("resource_type", F.explode(F.lit([resource.name for resource in RESOURCES])))
-    url = F.format_string("%s/%s?%s", F.rtrim("base_url", F.lit("/")), "resource_type", F.lit(criteria))
-    return per_resource.select(
-        "resource_type",
-        F.lit(started_at.date().isoformat()).alias("load_date"),
+    return servers.select(
+        "base_url",
+        F.explode(F.lit([resource.name for resource in RESOURCES])).alias("resource_type"),
+        F.lit(started_at.date()).alias("load_date"),
         F.lit(started_at.isoformat(timespec="microseconds")).alias("extraction_timestamp"),
-        url.alias("api_url_or_params"),
+        F.lit(extra_params).cast("string").alias("extra_params"),
     )
 
 
-def crawl(first_requests: DataFrame, transport: Transport, max_pages: int = MAX_PAGES) -> DataFrame:
+def first_requests(
+    searches: DataFrame, start_date: date | None = None, end_date: date | None = None, page_size: int = PAGE_SIZE
+) -> DataFrame:
+    """The request that opens each search: latest updates first, by default those of the last three days.
+
+    A search's ``extra_params`` are URL-encoded pairs joined by ``&``. They take the place of standard
+    parameters of the same name, and otherwise follow them.
+    """
+    first_day = F.lit(start_date) if start_date else F.date_sub("load_date", SEARCH_DAYS - 1)
+    until = f"&_lastUpdated=le{end_date}" if end_date else ""
+    standard = {
+        "_count": F.lit(str(page_size)),
+        "_lastUpdated": F.concat(F.lit("ge"), first_day.cast("string"), F.lit(until)),
+        "_sort": F.lit("-_lastUpdated"),
+    }
+    extra = F.array_remove(F.split("extra_params", "&"), "")
+
+    def chosen(name: str) -> Column:
+        given = F.filter(extra, lambda pair: F.substring_index(pair, "=", 1) == name)
+        return F.when(F.size(given) > 0, given).otherwise(F.array(F.concat(F.lit(f"{name}="), standard[name])))
+
+    further = F.filter(extra, lambda pair: ~F.substring_index(pair, "=", 1).isin(*standard))
+    criteria = F.concat_ws("&", *map(chosen, standard), further)
+    url = F.format_string("%s/%s?%s", F.rtrim("base_url", F.lit("/")), "resource_type", criteria)
+    return searches.select(*[F.col(name).cast("string") for name in EXTRACTION], url.alias("api_url_or_params"))
+
+
+def crawl(first_requests: DataFrame, transport: Transport, paging: Paging = Paging()) -> DataFrame:
     """Every answer to the searches as a landed page, with its ``attempt`` and whether it is ``readable``.
 
-    A search ends at a page that stays unreadable or has no entries, at a link that was followed before
-    or leaves the server, and after ``max_pages`` pages. The paging audit shows where that lost data.
+    An attempt that brought no page names its ``failure``, and the last attempt of a search says in
+    ``ending`` how it ended.
     """
-    leads_on = (F.col("entries") > 0) & (_origin("next_url") == _origin("api_url_or_params"))
-    requests, answers = first_requests.select(*REQUEST).distinct(), []
-    for page_number in range(1, max_pages + 1):
-        pages, counts = staged(with_paging(transport(requests)), links=leads_on)
-        answers.append(pages.withColumn("page_number", F.lit(page_number)))
-        if not counts["links"]:
+    spark = first_requests.sparkSession
+    folder, requests = scratch_folder(spark, "answers"), first_requests.select(*REQUEST).distinct()
+    for page_number in count(1):
+        step = _assess(transport(requests), paging).withColumn("page_number", F.lit(page_number))
+        step.write.mode("append").parquet(folder)
+        answers = spark.read.schema(step.schema).parquet(folder)
+        links = answers.where("next_request IS NOT NULL").selectExpr(*EXTRACTION, "next_request AS api_url_or_params")
+        requests, counts = staged(links.subtract(answers.select(*REQUEST)))
+        if not counts["rows"] or page_number == paging.max_pages:
             break
-        links = pages.where(leads_on).selectExpr(*EXTRACTION, "next_url AS api_url_or_params")
-        named = stack([links, *answers]).groupBy(*REQUEST).agg(F.count("attempt").alias("attempts"))
-        requests = named.where("attempts = 0").select(*REQUEST)
 
     # The request's hash with the attempt in its low bits: unique without a counter, and greater for a retry.
     fetch_id = F.shiftleft(F.shiftrightunsigned(F.xxhash64(*REQUEST), 5), 4) + F.col("attempt")
-    return stack(answers).withColumn("fetch_id", fetch_id).select(*PAGE_SCHEMA.names, "attempt", "readable")
+    landed = _with_endings(answers).withColumn("fetch_id", fetch_id)
+    return landed.select(*PAGE_SCHEMA.names, "attempt", "readable", "failure", "ending")
 
 
 def over_http(
@@ -92,54 +149,88 @@ def over_http(
     ``open_url`` has the signature of ``urlopen`` and is the place to add authentication.
     """
 
-    def bodies(url: str) -> Iterator[str | None]:
+    def ask(url: str) -> tuple[str | None, str | None]:
+        body = None
+        try:
+            request = urllib.request.Request(url, headers={"Accept": "application/fhir+json"})
+            with open_url(request, timeout=timeout) as response:
+                body = response.read().decode()
+            return body, None if isinstance(json.loads(body), dict) else _UNREADABLE_BODY
+        except urllib.error.HTTPError as error:
+            return None, f"HTTP {error.code}"
+        except (OSError, http.client.HTTPException) as error:
+            return None, type(error.__context__ or error).__name__
+        except ValueError:
+            return body, _UNREADABLE_BODY
+
+    def tries(request: dict) -> Iterator[dict]:
         for failures in range(attempts):
             time.sleep(backoff * failures)
-            body = None
-            try:
-                request = urllib.request.Request(url, headers={"Accept": "application/fhir+json"})
-                with open_url(request, timeout=timeout) as response:
-                    body = response.read().decode()
-                complete = isinstance(json.loads(body), dict)
-            except (OSError, ValueError, http.client.HTTPException):
-                complete = False
-            yield body
-            if complete:
+            body, failure = ask(request["api_url_or_params"])
+            yield request | {"attempt": failures + 1, "bundle_json": body, "failure": failure}
+            if failure is None:
                 return
 
+    columns = dict.fromkeys([*REQUEST, "bundle_json", "failure"], pa.string()) | {"attempt": pa.int32()}
+
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            schema = batch.schema.append(pa.field("attempt", pa.int32())).append(pa.field("bundle_json", pa.string()))
             for request in batch.to_pylist():
-                tries = enumerate(bodies(request["api_url_or_params"]), start=1)
-                rows = [request | {"attempt": attempt, "bundle_json": body} for attempt, body in tries]
-                yield pa.RecordBatch.from_pylist(rows, schema)
+                yield pa.RecordBatch.from_pylist(list(tries(request)), pa.schema(columns))
 
-    answer_schema = ", ".join(f"{name} string" for name in REQUEST) + ", attempt int, bundle_json string"
+    answer_schema = ", ".join(f"{name} {'int' if name == 'attempt' else 'string'}" for name in columns)
     return lambda requests: requests.repartition(connections, "api_url_or_params").mapInArrow(fetch, answer_schema)
 
 
-def from_recording(pages: DataFrame, attempts: int = ATTEMPTS) -> Transport:
-    """Answer requests from pages that landed earlier, to repeat an extraction without its servers.
+def from_recording(responses: DataFrame, keys: Sequence[str] = REQUEST, attempts: int = ATTEMPTS) -> Transport:
+    """Answer requests from recorded responses, to repeat an extraction without its servers.
 
-    The n-th attempt gets the request's n-th landing, and no answer if there is none.
+    The n-th attempt gets the n-th response with the request's ``keys``, by ``fetch_id``. A recording may
+    have an ``http_status``, which is null where nothing answered. Only recorded attempts are returned; a
+    request without any is marked once as not recorded.
     """
-    attempt = F.row_number().over(Window.partitionBy(*REQUEST).orderBy("fetch_id"))
-    landings = with_paging(pages.withColumn("attempt", attempt).where(F.col("attempt") <= attempts))
-    recorded, _ = staged(
-        landings.groupBy(*REQUEST).agg(
-            F.map_from_entries(F.collect_list(F.struct("attempt", "bundle_json"))).alias("bodies"),
-            F.min(F.when(F.col("readable"), F.col("attempt"))).alias("success"),
-        )
+    refusal = F.lit(None).cast("string")
+    if "http_status" in responses.columns:
+        refusal = F.expr("IF(http_status < 400, NULL, coalesce('HTTP ' || http_status, 'no answer'))")
+    in_order = Window.partitionBy(*keys).orderBy("fetch_id")
+    judged = with_json_fields(responses, "bundle_json", {}).withColumns(
+        {
+            "bundle_json": F.when(refusal.isNull(), F.col("bundle_json")),
+            "failure": F.coalesce(refusal, F.when(~F.col("is_object"), _UNREADABLE_BODY)),
+            "attempt": F.row_number().over(in_order),
+        }
+    )
+    successes = F.count_if(F.isnull("failure")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    needed = judged.withColumn("successes", successes).where(f"successes = 0 AND attempt <= {attempts}")
+    recorded, _ = staged(needed.select(*keys, "attempt", "bundle_json", "failure"))
+    unrecorded = {
+        "attempt": F.coalesce("attempt", F.lit(1)),
+        "failure": F.expr("IF(attempt IS NULL, 'not recorded', failure)"),
+    }
+    return lambda requests: requests.join(recorded, list(keys), "left").withColumns(unrecorded)
+
+
+def _assess(answers: DataFrame, paging: Paging) -> DataFrame:
+    """Add the paging of each answer, and the ``next_request`` that it calls for, if any."""
+    return with_paging(answers).withColumns(
+        {
+            "failure": F.coalesce("failure", F.when(~F.col("readable"), _UNREADABLE_BODY)),
+            "next_request": F.when(F.col("entries") > 0, paging.follow(F.col("next_url"), F.col("api_url_or_params"))),
+        }
     )
-
-    def answer(requests: DataFrame) -> DataFrame:
-        tries = F.explode(F.sequence(F.lit(1), F.coalesce("success", F.lit(attempts))))
-        tried = requests.join(recorded, list(REQUEST), "left").withColumn("attempt", tries)
-        return tried.selectExpr(*REQUEST, "attempt", "bodies[attempt] AS bundle_json")
-
-    return answer
 
 
-def _origin(url: str) -> Column:
-    return F.lower(F.regexp_extract(url, r"^[^/?#]*//[^/?#]*", 0))
+def _with_endings(answers: DataFrame) -> DataFrame:
+    requested = answers.where("attempt = 1").selectExpr(
+        *EXTRACTION, "api_url_or_params AS next_request", "page_number AS next_page"
+    )
+    is_last_attempt = F.col("attempt") == F.max("attempt").over(Window.partitionBy(*REQUEST))
+    ending = (
+        F.when(~F.col("readable"), F.when(is_last_attempt, UNREADABLE_PAGE))
+        .when(F.isnull("next_url"), LAST_PAGE)
+        .when(F.col("entries") == 0, LINK_ON_EMPTY_PAGE)
+        .when(F.isnull("next_request"), FOREIGN_LINK)
+        .when(F.isnull("next_page"), PAGE_LIMIT)
+        .when(F.col("next_page") <= F.col("page_number"), REPEATED_LINK)
+    )
+    return lookup(answers, requested, [*EXTRACTION, "next_request"]).withColumn("ending", ending)

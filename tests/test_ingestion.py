@@ -2,12 +2,15 @@
 
 import io
 import json
-from datetime import datetime, timezone
+from collections import defaultdict
+from contextlib import suppress
+from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from urllib.error import HTTPError
 
 from caretables.layers import bronze
 from caretables.plans import bronze_job, raw_job
-from caretables.queries.ingestion import api_extraction
+from caretables.queries.ingestion import api_extraction, search_extraction
 from caretables.resources import ENCOUNTER, PATIENT
 from caretables.schemas import RAW_SCHEMA
 from caretables.sources import bundles, extraction
@@ -31,6 +34,13 @@ def test_entries_keep_their_values_and_are_equal_wrapped_or_not(spark):
     assert entries == [(1, "7", "", compact), (2, "7", "", compact), (3, None, "", '{"search":{}}')]
 
 
+def test_entries_keep_numbers_that_a_double_cannot_hold(spark):
+    resource = '{"id":12345678901234567890.5,"v":[0.12345678901234567890123,9007199254740993.0,1e400,1.5,"1e400"]}'
+    body = f'{{"id": 1e-400, "entry": [{{"resource": {resource}}}, {resource}]}}'
+    entries = bundles.entries(pages_frame(spark, [page(1, "Patient", body)]))
+    assert tuples(entries, "bundle_id", "fhir_id", "raw_json") == [("1e-400", "12345678901234567890.5", resource)] * 2
+
+
 def test_ingestion_takes_the_last_extraction_and_a_rerun_replaces_only_its_day(spark, lake):
     pages = [
         page(1, "Patient", bundle([{"id": "superseded"}]), hours=5),
@@ -100,73 +110,102 @@ def test_bronze_table_of_another_system_is_taken_over_through_the_raw_folders(sp
     assert "its journal does not know" in refusal.message
 
 
-def test_search_covers_the_last_three_days_latest_first(spark):
-    servers = local_frame(spark, [[f"{SERVER}/"]], "base_url string")
-    searches = extraction.searches(servers, datetime(2024, 3, 3, 6, tzinfo=timezone.utc))
-    criteria = "_count=20&_lastUpdated=ge2024-03-01&_lastUpdated=le2024-03-03&_sort=-_lastUpdated"
-    assert searches.count() == 4
-    assert tuples(searches.where("resource_type = 'Patient'")) == [
-        ("Patient", "2024-03-03", "2024-03-03T06:00:00.000000", f"{SERVER}/Patient?{criteria}")
-    ]
+def test_search_covers_the_last_three_days_latest_first_unless_told_otherwise(spark):
+    def criteria(extra_params: str | None = None, **options) -> str:
+        servers = local_frame(spark, [[f"{SERVER}/"]], "base_url string")
+        searches = extraction.searches(servers, datetime(2024, 3, 3, 6, tzinfo=timezone.utc), extra_params)
+        *others, patient = tuples(extraction.first_requests(searches, **options))
+        assert len(others) == 3 and patient[:3] == ("Patient", "2024-03-03", "2024-03-03T06:00:00.000000")
+        return patient[3].removeprefix(f"{SERVER}/Patient?")
 
+    assert criteria() == criteria("") == "_count=20&_lastUpdated=ge2024-03-01&_sort=-_lastUpdated"
+    assert criteria("_tag=a%7Cb&_count=5") == "_count=5&_lastUpdated=ge2024-03-01&_sort=-_lastUpdated&_tag=a%7Cb"
+    assert "=ge2024-03-02&_lastUpdated=le2024-03-09&" in criteria(start_date=day(2), end_date=day(9))
 
-def test_extraction_retries_follows_links_and_knows_where_to_stop(spark, lake):
-    some = [{"id": "7"}]
-    answers = {f"{SERVER}/endless/{number}": [bundle(some, f"{SERVER}/endless/{number + 1}")] for number in range(9)}
-    answers |= {
-        f"{SERVER}/flaky": [None, "<html>busy</html>", bundle(some, f"{SERVER}/ring")],
-        f"{SERVER}/ring": [bundle(some, f"{SERVER}/flaky")],
-        f"{SERVER}/empty": [bundle([], f"{SERVER}/unasked")],
-        f"{SERVER}/leaving": [bundle(some, "https://elsewhere.example/r4")],
-        f"{SERVER}/down": [None, None, None, bundle(some)],
-    }
+
+def stand_in(answers: dict[str, list]) -> extraction.Transport:
+    """The HTTP transport over given answers: a body, an error status, or None for a time-out."""
 
     def open_url(request, timeout):
-        body = answers[request.full_url].pop(0)
-        if body is None:
+        answer = answers[request.full_url].pop(0)
+        if answer is None:
             raise TimeoutError(f"no answer within {timeout} seconds")
-        return io.BytesIO(body.encode())
+        if isinstance(answer, int):
+            raise HTTPError(request.full_url, answer, "refused", None, None)
+        return io.BytesIO(answer.encode())
 
-    starts = {"endless/0": "Patient", "flaky": "Patient", "empty": "Patient", "leaving": "Patient", "down": "Encounter"}
-    searches = pages_frame(spark, [page(0, name, None, url=f"{SERVER}/{path}") for path, name in starts.items()])
-    result = raw_job.extract(lake, searches, extraction.over_http(2, backoff=0, open_url=open_url), max_pages=3)
+    return extraction.over_http(2, backoff=0, open_url=open_url)
 
-    landed = lake.pages().read([day(1)])
-    attempts = landed.selectExpr(f"replace(api_url_or_params, '{SERVER}/') AS path", "page_number")
-    assert tuples(attempts.groupBy("path", "page_number").count()) == [
-        ("down", 1, 3),
-        ("empty", 1, 1),
-        ("endless/0", 1, 1),
-        ("endless/1", 2, 1),
-        ("endless/2", 3, 1),
-        ("flaky", 1, 3),
-        ("leaving", 1, 1),
-        ("ring", 2, 1),
+
+def test_extraction_retries_follows_every_link_and_says_where_it_stopped(spark, lake):
+    some = [{"id": "7"}]
+    spellings = [f"{SERVER}/long", "/r4/long", "long", "", "http://backend.example:8080/store"]
+    answers = {f"long?page={n}": [bundle(some, f"{spellings[n % 5]}?page={n + 1}")] for n in range(1, 12)} | {
+        "long?page=12": [bundle(some)],
+        "flaky": [429, "<html>busy</html>", bundle(some, "ring")],
+        "ring": [bundle(some, f"{SERVER}/flaky")],
+        "empty": [bundle([], f"{SERVER}/unasked")],
+        "leaving": [bundle(some, "https://elsewhere.example/r4")],
+        "down": [None, None, None, bundle(some)],
+        "locked": [401, 401, 401],
+    }
+    starts = {"Patient": ["long?page=1"], "Condition": ["flaky", "empty", "leaving"], "Encounter": ["down", "locked"]}
+    requests = [page(0, name, None, url=f"{SERVER}/{path}") for name, paths in starts.items() for path in paths]
+    transport = stand_in({f"{SERVER}/{path}": bodies for path, bodies in answers.items()})
+    result = raw_job.extract(lake, pages_frame(spark, requests), transport)
+
+    assert [(event.records_count, event.status, event.message) for event in result.events] == [
+        (4, "WARNING", "link followed before: 1, link on an empty page: 1, link to another server: 1"),
+        (0, "ERROR", "unreadable page (HTTP 401): 1, unreadable page (TimeoutError): 1"),
+        (12, "SUCCESS", "last page: 1"),
     ]
-    assert [(event.resource, event.message) for event in result.failures] == [("Encounter", "unreadable_pages=1")]
-    assert bundles.entries(bundles.effective_pages(landed)).count() == 6
+    landed = lake.pages().read([day(1)])
+    flaky = landed.where("api_url_or_params LIKE '%flaky'")
+    assert tuples(flaky, "attempt", "failure") == [(1, "HTTP 429"), (2, "unreadable body"), (3, None)]
+    assert bundles.entries(bundles.effective_pages(landed)).count() == 15
+
+    [capped] = raw_job.extract(lake, pages_frame(spark, requests[:1]), transport, extraction.Paging(max_pages=2)).events
+    assert (capped.records_count, capped.status, capped.message) == (2, "WARNING", "page limit: 1")
+
+
+def walk(responses: dict[str, list[str | None]], url: str, keep_address: bool = False) -> list[tuple]:
+    """The (URL, page, attempt, body) that asking for one page after the other lands."""
+    landed, seen = [], []
+    while url and url not in seen:
+        seen.append(url)
+        body = None
+        for attempt, text in enumerate(responses.get(url, [None])[:3], start=1):
+            landed.append((url, len(seen), attempt, text))
+            with suppress(ValueError):
+                if isinstance(body := json.loads(text or ""), dict):
+                    break
+        goes_on = isinstance(body, dict) and body.get("entry")
+        link = goes_on and next((link["url"] for link in body.get("link", []) if link["relation"] == "next"), None)
+        url = f"{url.partition('?')[0]}?{link.partition('?')[2]}" if link and keep_address else link
+    return landed
 
 
 def test_replayed_extraction_lands_what_a_page_by_page_walk_finds(spark, data_dir):
     folder = str(data_dir / "sf0.01")
-    recorded = rows_of(run_sql(folder, "SELECT * FROM bundle_pages ORDER BY fetch_id"))
-    bodies: dict[tuple, list] = {}
-    for row in recorded:
-        bodies.setdefault(tuple(row[name] for name in bundles.REQUEST), []).append(row["bundle_json"])
-
-    def walk(request: tuple, page_number: int) -> list[tuple]:
-        landed = []
-        for attempt, text in enumerate([*bodies.get(request, []), None, None, None][:3], start=1):
-            landed.append((*request, page_number, attempt, text))
-            try:
-                body = json.loads(text or "")
-            except ValueError:
-                continue
-            links = [link["url"] for link in body.get("link", []) if link["relation"] == "next"]
-            goes_on = links and body.get("entry") and page_number < 5
-            return landed + (walk((*request[:-1], links[0]), page_number + 1) if goes_on else [])
-        return landed
-
-    starts = {tuple(row[name] for name in bundles.REQUEST) for row in recorded if row["page_number"] == 1}
+    responses, starts = defaultdict(dict), set()
+    for row in rows_of(run_sql(folder, "SELECT * FROM bundle_pages ORDER BY fetch_id")):
+        name = tuple(row[column] for column in bundles.EXTRACTION)
+        responses[name].setdefault(row["api_url_or_params"], []).append(row["bundle_json"])
+        starts |= {(name, row["api_url_or_params"])} if row["page_number"] == 1 else set()
     replayed = tuples(api_extraction(spark, folder), *bundles.REQUEST, "page_number", "attempt", "bundle_json")
-    assert replayed == in_order(row for start in starts for row in walk(start, 1))
+    assert replayed == in_order((*name, *row) for name, url in starts for row in walk(responses[name], url))
+
+
+def test_ordered_searches_land_what_a_page_by_page_walk_finds(spark, data_dir):
+    folder = str(data_dir / "sf0.01")
+    responses, expected = defaultdict(list), set()
+    for row in rows_of(run_sql(folder, "SELECT * FROM api_responses ORDER BY response_id")):
+        responses[row["request_url"]].append(row["bundle_json"] if row["http_status"] == 200 else None)
+    for search in rows_of(run_sql(folder, "SELECT * FROM api_searches")):
+        params = {"_count": 20, "_lastUpdated": f"ge{search['load_date'] - timedelta(2)}", "_sort": "-_lastUpdated"}
+        params |= dict(pair.split("=") for pair in (search["extra_params"] or "").split("&") if pair)
+        url = f"{search['base_url']}/{search['resource_type']}?" + "&".join(f"{k}={v}" for k, v in params.items())
+        expected |= {(str(search["load_date"]), *row) for row in walk(responses, url, keep_address=True)}
+    columns = ("load_date", "api_url_or_params", "page_number", "attempt", "bundle_json")
+    assert max(row[2] for row in expected) > 5
+    assert tuples(search_extraction(spark, folder), *columns) == in_order(expected)
