@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caretables.operators.lookup import lookup
+from caretables.operators.tiled import spread
 from caretables.sources.scratch import checkpointed
 
 # About how many items of one basket meet as many others in one piece of work.
@@ -23,14 +24,15 @@ def shared_pairs(memberships: DataFrame) -> DataFrame:
     """
     held = checkpointed(memberships.distinct())
     widths = held.groupBy("basket").count()
-    baskets, widest = widths.agg(F.count("*"), F.max_by("basket", "count")).first()
+    outside_widest = F.sum(F.pow("count", 2)) - F.max(F.pow("count", 2))
+    baskets, widest, pairs = widths.agg(F.count("*"), F.max_by("basket", "count"), outside_widest).first()
     in_widest = F.col("basket") == F.lit(widest)
     items = held.groupBy("item").agg(F.count("*").alias("baskets"), F.bool_or(in_widest).alias("widest"))
     items = items.where("baskets > 1")
 
     tiles = widths.where("count > 1").select("basket", F.ceil(F.col("count") / _TILE_ITEMS).alias("tiles"))
     pairable = lookup(lookup(held.where(~in_widest), items, ["item"], "left_semi"), tiles, ["basket"], "inner")
-    counted = _count_pairs(pairable)
+    counted = pairs_in_tiles(pairable, pairs or 0).groupBy("item_a", "item_b").count()
     for side in "ab":
         counted = lookup(counted, items.toDF(f"item_{side}", f"baskets_{side}", f"widest_{side}"), [f"item_{side}"])
     both = F.col("count") + (F.col("widest_a") & F.col("widest_b")).cast("int")
@@ -39,11 +41,13 @@ def shared_pairs(memberships: DataFrame) -> DataFrame:
     ).where(F.col("both") > 1)
 
 
-def _count_pairs(pairable: DataFrame) -> DataFrame:
+def pairs_in_tiles(pairable: DataFrame, expected_pairs: float) -> DataFrame:
+    """The pairs of items within each basket, whose rows say into how many ``tiles`` it is cut."""
     tile = F.pmod(F.xxhash64("item"), "tiles").alias("tile")
     packed = pairable.groupBy("basket", "tiles", tile).agg(F.collect_list("item").alias("items"))
     offered = packed.withColumn("partner", F.explode(F.expr("sequence(0, tiles - 1)")))
     partners = offered.selectExpr("basket", "partner AS tile", "tile AS partner", "items AS others")
-    met = offered.join(partners, ["basket", "tile", "partner"])
+    keys = ["basket", "tile", "partner"]
+    met = spread(offered, keys, expected_pairs).join(spread(partners, keys, expected_pairs), keys)
     pairs = met.selectExpr("explode(items) AS item_a", "others").selectExpr("item_a", "explode(others) AS item_b")
-    return pairs.where("item_a < item_b").groupBy("item_a", "item_b").count()
+    return pairs.where("item_a < item_b")

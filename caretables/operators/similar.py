@@ -6,14 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretables.operators.lookup import lookup
+from caretables.operators.tiled import tiled_join
 from caretables.sources.scratch import checkpointed
 
 # Above this length a text has too many deletion variants, and its segments stand in for them.
 _LONGEST_FOR_DELETIONS = 64
 
-# How many rows with one text are paired with their partners in one piece of work.
-_TILE_ROWS = 1000
-
 
 def near_pairs(rows: DataFrame, identifier: str, block: Sequence[str], text: str, max_edits: int) -> DataFrame:
     """Every pair of rows in one block whose texts are at most ``max_edits`` apart.
@@ -22,25 +20,22 @@ def near_pairs(rows: DataFrame, identifier: str, block: Sequence[str], text: str
     and only those that share a signature; rows are joined back for the pairs in the result alone.
     """
     members = checkpointed(rows.select(identifier, F.struct(*block), text).toDF("id", "block", "text"))
-    spellings = members.groupBy("block", "text").count().withColumn("tiles", F.ceil(F.col("count") / _TILE_ROWS))
-    repeated = spellings.where("count > 1").selectExpr("block", "text", "text AS partner", "tiles", "0 AS distance")
+    spellings = members.groupBy("block", "text").count()
+    repeated = spellings.where("count > 1").selectExpr("block", "text", "text AS partner", "0 AS distance")
     matches = _near_spellings(spellings, max_edits).unionByName(repeated)
 
-    tiled = lookup(members, spellings, ["block", "text"], "inner").selectExpr(
-        "block", "text AS partner", "pmod(xxhash64(id), tiles) AS tile", "id AS other"
-    )
-    seekers = members.join(matches, ["block", "text"]).withColumn("tile", F.explode(F.expr("sequence(0, tiles - 1)")))
-    pairs = seekers.join(tiled, ["block", "partner", "tile"]).where("distance > 0 OR id < other")
+    seekers = checkpointed(members.join(matches, ["block", "text"]))
+    partners = members.toDF("other", "block", "partner")
+    pairs = tiled_join(seekers, partners, ["block", "partner"]).where("distance > 0 OR id < other")
     return pairs.selectExpr("block.*", "least(id, other) AS id_a", "greatest(id, other) AS id_b", "distance")
 
 
 def _near_spellings(spellings: DataFrame, max_edits: int) -> DataFrame:
-    """Pairs of different texts, each once, with the number of tiles of the second."""
+    """Pairs of different texts, each once."""
     mixed_blocks = spellings.groupBy("block").count().where("count > 1").select("block")
-    signed = lookup(spellings, mixed_blocks, ["block"], "left_semi").select(
-        "block", "text", "tiles", F.explode(_signatures(F.col("text"), max_edits)).alias("signature")
-    )
-    candidates = signed.drop("tiles").join(signed.withColumnRenamed("text", "partner"), ["block", "signature"])
+    signature = F.explode(_signatures(F.col("text"), max_edits)).alias("signature")
+    signed = checkpointed(lookup(spellings, mixed_blocks, ["block"], "left_semi").select("block", "text", signature))
+    candidates = tiled_join(signed, signed.withColumnRenamed("text", "partner"), ["block", "signature"])
     distinct = candidates.where("text < partner").drop("signature").distinct()
     return distinct.withColumn("distance", F.levenshtein("text", "partner", max_edits)).where("distance >= 0")
 

@@ -13,10 +13,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from caretables.functions.times import elapsed_seconds, time_bucket, utc_day
 from caretables.layers import bronze, silver
 from caretables.operators.stack import stack
-from caretables.plans.merging import candidates, days_of
+from caretables.operators.tiled import tiled_join
+from caretables.plans.merging import days_of
 from caretables.resources import ENCOUNTER, OBSERVATION, VERSION_ID_PATH, Resource
 from caretables.sources.lake import Lake
-from caretables.sources.scratch import cached
+from caretables.sources.scratch import cached, staged
 from caretables.sources.table import Table
 from caretables.streaming.runner import Batch, for_each_batch
 
@@ -77,11 +78,12 @@ def feed_pairs(
         if not batch.is_new_to(memory):
             return
         with cached(_per_slot(batch.rows, seconds)) as fresh:
-            pairs = _matches(fresh, fresh, seconds)
             if memory.exists:
                 reach = range(-tolerance.days - 1, tolerance.days + 2)
                 known = memory.read({day + timedelta(offset) for day in days_of(fresh, memory) for offset in reach})
-                pairs = stack([_matches(fresh, stack([fresh, known]), seconds), _matches(known, fresh, seconds)])
+                pairs = stack([matches(fresh, stack([fresh, known]), seconds), matches(known, fresh, seconds)])
+            else:
+                pairs = matches(fresh, fresh, seconds)
             _append_unseen(pair_feed(lake), pairs.distinct(), _PAIR, batch)
             batch.append(memory, memory.clustered(fresh))
 
@@ -89,8 +91,11 @@ def feed_pairs(
 
 
 def _append_unseen(table: Table, rows: DataFrame, keys: Sequence[str], batch: Batch) -> None:
-    unseen = rows.join(candidates(table, rows, keys), list(keys), "left_anti") if table.exists else rows
-    batch.append(table, unseen.withColumn("batch_number", F.lit(batch.number).cast("long")))
+    if table.exists:
+        rows, _ = staged(rows)
+        seen = table.read().select(*keys).join(rows, list(keys), "left_semi")
+        rows = rows.join(seen, list(keys), "left_anti")
+    batch.append(table, rows.withColumn("batch_number", F.lit(batch.number).cast("long")))
 
 
 def _per_slot(sightings: DataFrame, seconds: int) -> DataFrame:
@@ -101,7 +106,8 @@ def _per_slot(sightings: DataFrame, seconds: int) -> DataFrame:
     return slots.withColumn("slot_day", utc_day(F.timestamp_seconds(F.col("slot") * seconds)))
 
 
-def _matches(observed: DataFrame, encountered: DataFrame, seconds: int) -> DataFrame:
+def matches(observed: DataFrame, encountered: DataFrame, seconds: int) -> DataFrame:
+    """The observation and encounter contents among two tables of sightings per slot that were seen close in time."""
     observations = observed.where("observation_hash IS NOT NULL").drop(*_ENCOUNTER_SIDE)
     encounters = encountered.where("encounter_hash IS NOT NULL").selectExpr(
         "encounter_id",
@@ -112,7 +118,7 @@ def _matches(observed: DataFrame, encountered: DataFrame, seconds: int) -> DataF
     )
     gap = F.greatest(elapsed_seconds("last", "encounter_first"), elapsed_seconds("encounter_last", "first"))
     return (
-        observations.join(encounters, ["encounter_id", "slot"])
+        tiled_join(observations, encounters, ["encounter_id", "slot"])
         .where(gap <= seconds)
         .select(*_PAIR, "observation_id", "encounter_id", "obs_code", "numeric_value", "encounter_class")
     )

@@ -3,10 +3,15 @@
 from itertools import combinations
 from random import Random
 
-from caretables.operators import cooccurrence, similar
+import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from caretables.operators import cooccurrence, similar, tiled
 from caretables.operators.lookup import lookup
-from caretables.operators.sieve import sieve
 from caretables.sources.local import local_frame
+from caretables.sources.scratch import staged
+from caretables.streaming import feeds
 from tests.comparing import in_order, tuples
 
 
@@ -16,13 +21,41 @@ def test_lookup_tells_null_keys_from_empty_ones(spark):
     assert tuples(lookup(rows, dimension, ["key"])) == [(None, 1), ("", 2), ("a", 3), ("a", 3), ("b", None)]
 
 
-def test_sieve_keeps_every_wanted_row_and_few_others(spark):
-    rows = spark.range(20_000).selectExpr("string(nullif(id, 0)) AS key")
-    wanted = rows.where("key IS NULL OR key LIKE '%00'")
-    suspects, others = (tuples(part) for part in sieve(rows, wanted, ["key"], word_bits=6))
-    assert set(tuples(wanted)) < set(suspects)
-    assert len(suspects) < 600
-    assert in_order(suspects + others) == tuples(rows)
+def test_tiled_join_equals_the_plain_one(spark, monkeypatch):
+    monkeypatch.setattr(tiled, "TILE_ROWS", 3)
+    left = spark.range(90).selectExpr("IF(id < 30, 0, nullif(id % 20, 7)) AS key", "id DIV 2 AS one")
+    right = spark.range(60).selectExpr("IF(id < 20, 0, nullif(id % 25, 7)) AS key", "id DIV 2 AS other")
+    assert tuples(tiled.tiled_join(left, right, ["key"])) == tuples(left.join(right, "key"))
+
+
+def rows_per_task(rows: DataFrame) -> list[int]:
+    return [count for _, count in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_pairs_of_one_name_are_spread_over_the_tasks(spark, configure, broadcast_bytes):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    namesakes = spark.range(3000, numPartitions=1).selectExpr("id", "1900 AS born", "'smith' AS name")
+    counts = rows_per_task(similar.near_pairs(namesakes, "id", ["born"], "name", 2))
+    assert sum(counts) == 3000 * 2999 // 2 and max(counts) < sum(counts) / 4
+
+
+def test_pairs_of_one_encounter_are_spread_over_the_tasks(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    sightings = spark.range(5000, numPartitions=1).selectExpr(
+        *["'hot' AS encounter_id", "0L AS slot", "timestamp(0) AS first", "timestamp(0) AS last"],
+        *["IF(id < 4000, id, NULL) AS observation_hash", "IF(id < 4000, NULL, id) AS encounter_hash"],
+        *[f"'' AS {name}" for name in ("observation_id", "obs_code", "numeric_value", "encounter_class")],
+    )
+    stored, _ = staged(sightings)
+    counts = rows_per_task(feeds.matches(stored, stored, seconds=60))
+    assert sum(counts) == 4000 * 1000 and max(counts) < sum(counts) / 3
+
+
+def test_pairs_of_wide_baskets_are_spread_over_the_tasks(spark):
+    items = spark.range(4000, numPartitions=1).selectExpr("id % 2 AS basket", "id DIV 2 AS item", "8L AS tiles")
+    counts = rows_per_task(cooccurrence.pairs_in_tiles(items, expected_pairs=2 * 2000**2))
+    assert sum(counts) == 2000 * 1999 and max(counts) < sum(counts) / 4
 
 
 def edit_distance(first: str, second: str) -> int:
@@ -42,7 +75,7 @@ def edited(text: str, random: Random) -> str:
 
 
 def test_near_pairs_of_short_long_and_repeated_texts(spark, monkeypatch):
-    monkeypatch.setattr(similar, "_TILE_ROWS", 2)
+    monkeypatch.setattr(tiled, "TILE_ROWS", 2)
     random = Random(1)
     stems = ["".join(random.choices("abé", k=length)) for length in (1, 4, 7, 63, 65, 90)]
     rows = [(number, random.choice(["x", "x", None]), edited(random.choice(stems), random)) for number in range(130)]
