@@ -1,20 +1,19 @@
 """The streaming jobs, run over the source tables.
 
-The rows land unchanged in two deliveries, those before a day and then the rest. The job stops after
-each and the second start resumes from the checkpoint, as it does when it is run on a schedule.
+The rows land unchanged in two deliveries, those before their last day and then the rest. The job stops
+after each and the second start resumes from the checkpoint, as it does when it is run on a schedule.
 """
 
 from collections.abc import Callable
-from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from caretables.functions.times import midnight
+from caretables.functions.times import parse_day, utc_day
 from caretables.operators.stack import stack
-from caretables.queries.dataset import RUN_DAY, Dataset
+from caretables.queries.dataset import Dataset
 from caretables.resources import CONDITION, ENCOUNTER, OBSERVATION, PATIENT, RESOURCES
 from caretables.sources.bundles import ENTRY_COLUMNS
 from caretables.sources.lake import Lake
@@ -22,9 +21,6 @@ from caretables.sources.scratch import scratch_folder
 from caretables.streaming import feeds, layers, monitors
 from caretables.streaming.runner import drain, landed_files
 
-# The day on which the second delivery of the run log begins.
-SECOND_LOG_DELIVERY = date(2024, 5, 14)
-
 
 def stream_raw_ingestion(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The raw records of all pages, appended as the pages land."""
@@ -72,17 +68,18 @@ def stream_observation_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_error_bursts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The errors of the live log grouped into incidents, so that one alert covers a burst."""
-    log, first = Dataset(spark, sf_dir).run_log(), F.col("log_ts") < midnight(SECOND_LOG_DELIVERY)
-    return monitors.incidents(_deliver_and_run(monitors.monitor_errors, log, first=first, file_format="parquet")).read()
+    log, day = Dataset(spark, sf_dir).run_log(), utc_day("log_ts")
+    return monitors.incidents(_deliver_and_run(monitors.monitor_errors, log, day=day, file_format="parquet")).read()
 
 
 def _deliver_and_run(
-    job: Callable[..., DataStreamWriter], *tables: DataFrame, first: Column | None = None, file_format: str = "json"
+    job: Callable[..., DataStreamWriter], *tables: DataFrame, day: Column | None = None, file_format: str = "json"
 ) -> Lake:
     spark = tables[0].sparkSession
     lake, folders = Lake.temporary(spark), [scratch_folder(spark, "landing") for _ in tables]
-    if first is None:
-        first = F.col("load_date") < RUN_DAY.isoformat()
+    if day is None:
+        day = parse_day("load_date")
+    first = day < F.lit(tables[0].agg(F.max(day)).first()[0])
     for number, delivery in enumerate((first, ~first | first.isNull())):
         streams = []
         for table, folder in zip(tables, folders):

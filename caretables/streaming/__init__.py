@@ -5,6 +5,7 @@ pass it to ``runner.drain``.
 
 Records land days late and none may be lost, so no watermark could ever clear a state store, and a
 state store sends all rows of a hot key to one task. What the jobs have to remember is therefore kept
-in narrow tables of the lake. A batch is reduced first, and then reads only the days of such a table
-that it concerns, or sieves the table for its keys.
+in narrow tables of the lake. A batch is reduced and stored first, so that Spark knows its size and can
+broadcast its keys. It then reads only the days of such a table that it concerns, or scans it for those
+keys, and appends its results.
 """

@@ -4,40 +4,37 @@ Raw records go to the lake's ordinary raw folders. The other tables are kept und
 from those of the daily run, because a table has one writer.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from caretables.functions.times import run_time_of
-from caretables.layers import bronze, gold, silver
+from caretables.layers import bronze, gold, prevalence, silver
 from caretables.operators.history import VERSION_COLUMNS
 from caretables.operators.lookup import lookup
 from caretables.operators.newest import keep_newest
 from caretables.operators.stack import stack
-from caretables.plans.merging import candidates, replace_keys, rewrite
 from caretables.plans.raw_job import with_load_day
 from caretables.plans.runlog import side_by_side
 from caretables.resources import CONDITION, RESOURCES, Resource
 from caretables.sources import bundles
 from caretables.sources.lake import Lake
-from caretables.sources.scratch import cached
+from caretables.sources.scratch import cached, staged
 from caretables.sources.table import Table
+from caretables.streaming.live import LiveTable
 from caretables.streaming.runner import Batch, for_each_batch
 
-# What a condition contributes to prevalence.
-_CASE = (*gold.CONDITION_GROUP, "patient_id", "clinical_status", "onset_datetime")
+_VERSION = (bronze.KEY, "scd_version")
 
 
-def live_bronze(lake: Lake, resource: Resource) -> Table:
+def live_bronze(lake: Lake, resource: Resource) -> LiveTable:
     """The table that ``upsert_bronze`` maintains."""
-    return lake.table(f"live/bronze/{resource.folder}", "load_date")
+    return LiveTable(lake.table(f"live/bronze/{resource.folder}", "load_date"), [bronze.KEY], bronze.NEWEST)
 
 
-def live_silver(lake: Lake, resource: Resource) -> Table:
+def live_silver(lake: Lake, resource: Resource) -> LiveTable:
     """The table that ``maintain_history`` maintains."""
-    return lake.table(f"live/silver/{resource.folder}", "load_date")
+    return LiveTable(lake.table(f"live/silver/{resource.folder}", "load_date"), _VERSION)
 
 
 def live_prevalence(lake: Lake) -> Table:
@@ -59,17 +56,10 @@ def ingest_pages(pages: DataFrame, lake: Lake) -> DataStreamWriter:
 
 
 def upsert_bronze(raw: DataFrame, lake: Lake, resource: Resource) -> DataStreamWriter:
-    """Keep each id's newest record, whatever the order in which records arrive."""
+    """Keep each id's newest record, whatever the order in which records arrive. A batch reads no stored row."""
 
     def apply(batch: Batch) -> None:
-        table, newest = live_bronze(lake, resource), bronze.newest(batch.rows)
-        if not table.exists:
-            table.overwrite(table.clustered(newest), batch.mark)
-        elif batch.is_new_to(table):
-            winners = _newer_than_stored(newest, table, bronze.NEWEST)
-            stored_days = "IF(stored IS NULL, NULL, array(stored.load_date)) AS stored_days"
-            with cached(winners.selectExpr("* EXCEPT (stored)", stored_days)) as changes:
-                replace_keys(table, changes, bronze.KEY, batch.mark)
+        live_bronze(lake, resource).put(batch, bronze.newest(batch.rows))
 
     return for_each_batch(bronze.flatten(raw, resource), lake, f"bronze_{resource.folder}", apply)
 
@@ -82,12 +72,10 @@ def maintain_history(raw: DataFrame, lake: Lake, resource: Resource) -> DataStre
     """
 
     def apply(batch: Batch) -> None:
-        history, sightings = live_silver(lake, resource), lake.table(f"live/state/{resource.folder}_sightings")
-        daily = keep_newest(batch.rows, [bronze.KEY, "load_date"], bronze.NEWEST)
-        with cached(_newer_than_stored(daily, sightings, bronze.NEWEST)) as news:
-            if batch.is_new_to(history):
-                _extend_history(history, silver.cleanse(_without_idle_ids(news), resource), batch)
-            batch.append(sightings, news.select(bronze.KEY, *bronze.NEWEST))
+        sightings = LiveTable(lake.table(f"live/state/{resource.folder}_sightings"), [bronze.KEY], bronze.NEWEST)
+        news = _newer_than_stored(keep_newest(batch.rows, [bronze.KEY, "load_date"], bronze.NEWEST), sightings)
+        _extend_history(live_silver(lake, resource), silver.cleanse(_without_idle_ids(news), resource), batch)
+        sightings.put(batch, bronze.newest(news.select(bronze.KEY, *bronze.NEWEST)))
 
     return for_each_batch(bronze.flatten(raw, resource), lake, f"silver_{resource.folder}", apply)
 
@@ -95,28 +83,36 @@ def maintain_history(raw: DataFrame, lake: Lake, resource: Resource) -> DataStre
 def maintain_prevalence(raw_conditions: DataFrame, lake: Lake) -> DataStreamWriter:
     """Keep condition prevalence current, counting each condition by its newest record.
 
-    A narrow ledger gets +1 for each newer record and -1 for the one that it replaces. Distinct counts
-    and extremes cannot be taken back arithmetically, so the groups that a batch has booked to are
-    aggregated again from their balance. All other groups keep their rows.
+    The figures are written before the cases that they count. A repeated batch therefore finds the same
+    changes again, and adds them only to the table that lacks them.
     """
 
     def apply(batch: Batch) -> None:
-        ledger, prevalence = lake.table("live/state/condition_ledger"), live_prevalence(lake)
-        batch.append(ledger, _bookings(batch.rows, ledger))
-        if batch.is_new_to(prevalence):
-            prevalence.overwrite(_restated_prevalence(ledger, prevalence), batch.mark)
+        figures = live_prevalence(lake)
+        counted = LiveTable(lake.table("live/state/condition_cases"), [bronze.KEY], bronze.RECENCY)
+        news = _newer_than_stored(keep_newest(batch.rows, [bronze.KEY], bronze.RECENCY), counted)
+        added, replaced = news.drop("stored"), news.where("stored IS NOT NULL").select("stored.*")
+        if not figures.exists:
+            figures.overwrite(gold.condition_prevalence(added), batch.mark)
+        elif batch.is_new_to(figures):
+            figures.overwrite(prevalence.adjusted(figures.read(), counted.read(), added, replaced), batch.mark)
+        counted.put(batch, added)
 
     conditions = silver.cleanse(bronze.flatten(raw_conditions, CONDITION), CONDITION)
-    cases = gold.condition_fact(conditions, bronze.KEY, "extraction_timestamp", bronze.HASH)
-    return for_each_batch(cases.select(bronze.KEY, *bronze.RECENCY, *_CASE), lake, "condition_prevalence", apply)
+    facts = gold.condition_fact(conditions, bronze.KEY, "extraction_timestamp", bronze.HASH)
+    cases = facts.select(bronze.KEY, *bronze.RECENCY, *prevalence.CASE)
+    return for_each_batch(cases, lake, "condition_prevalence", apply)
 
 
-def _newer_than_stored(records: DataFrame, table: Table, order: Sequence[str]) -> DataFrame:
-    """The records that beat every stored row of their id, with the ``order`` columns of the best in ``stored``."""
-    rank = F.struct(*order)
-    known = candidates(table, records, [bronze.KEY]) if table.exists else records.limit(0)
-    best = known.groupBy(bronze.KEY).agg(F.max(rank).alias("stored"))
-    return records.join(best, bronze.KEY, "left").where(F.isnull("stored") | (rank > F.col("stored")))
+def _newer_than_stored(records: DataFrame, state: LiveTable) -> DataFrame:
+    """The records that beat the row of their id in the state's order, with that row as ``stored``."""
+    offered, _ = staged(records)
+    if not state.table.exists:
+        return offered.withColumn("stored", F.lit(None).cast(offered.schema))
+    known = state.read().join(offered, bronze.KEY, "left_semi").select(bronze.KEY, F.struct("*").alias("stored"))
+    stored_rank = F.struct(*[F.col("stored")[name].alias(name) for name in state.order])
+    compared = offered.join(known, bronze.KEY, "left")
+    return staged(compared.where(F.isnull("stored") | (F.struct(*state.order) > stored_rank)))[0]
 
 
 def _without_idle_ids(news: DataFrame) -> DataFrame:
@@ -126,51 +122,16 @@ def _without_idle_ids(news: DataFrame) -> DataFrame:
     return news.withColumn("idle", idle).where("NOT idle").drop("stored", "idle")
 
 
-def _extend_history(history: Table, records: DataFrame, batch: Batch) -> None:
-    def drop_revised(stored: DataFrame, first_revised: DataFrame) -> DataFrame:
-        marked = lookup(stored, first_revised.withColumnRenamed("scd_version", "revised_from"), [bronze.KEY])
-        return marked.where("revised_from IS NULL OR scd_version < revised_from").drop("revised_from")
-
-    if not history.exists:
-        history.overwrite(history.clustered(silver.versions(records)), batch.mark)
+def _extend_history(history: LiveTable, records: DataFrame, batch: Batch) -> None:
+    """Derive each id's versions again from the one that was valid just before the first day of its records."""
+    if not history.table.exists:
+        history.put(batch, silver.versions(records))
         return
-    with cached(_revised_versions(history, records)) as revised:
-        rewrite(history, revised, bronze.KEY, drop_revised, ["scd_version"], batch.mark)
-
-
-def _revised_versions(history: Table, records: DataFrame) -> DataFrame:
-    """Each id's versions, from the one that was valid just before the first day of its records."""
-    first_runs = records.groupBy(bronze.KEY).agg(run_time_of(F.min("load_date")).alias("first_run"))
-    stored = lookup(candidates(history, records, [bronze.KEY]), first_runs, [bronze.KEY], "inner")
-    unsettled = stored.where("scd_is_current OR scd_end_date >= first_run").select(*records.columns, "scd_version")
-    by_id = Window.partitionBy(bronze.KEY)
-    combined = stack([unsettled, records]).withColumns(
-        {
-            "revised_from": F.min("scd_version").over(by_id),
-            "stored_days": F.collect_set(F.expr("IF(scd_version IS NULL, NULL, load_date)")).over(by_id),
-        }
-    )
-    return silver.versions(combined, after=F.expr("coalesce(revised_from - 1, 0)")).selectExpr(
-        *records.columns, *VERSION_COLUMNS, "IF(scd_version = revised_from, stored_days, NULL) AS stored_days"
-    )
-
-
-def _bookings(cases: DataFrame, ledger: Table) -> DataFrame:
-    entry = (*bronze.RECENCY, *_CASE)
-    winners = _newer_than_stored(keep_newest(cases, [bronze.KEY], bronze.RECENCY), ledger, entry)
-    signed = winners.selectExpr(bronze.KEY, f"stack(2, 1, struct({', '.join(entry)}), -1, stored) AS (sign, entry)")
-    return signed.where("entry IS NOT NULL").select(bronze.KEY, "entry.*", "sign")
-
-
-def _restated_prevalence(ledger: Table, prevalence: Table) -> DataFrame:
-    """The prevalence after the ledger's latest write."""
-
-    def aggregate(bookings: DataFrame) -> DataFrame:
-        balances = bookings.groupBy(bronze.KEY, *_CASE).agg(F.sum("sign").alias("balance"))
-        return gold.condition_prevalence(balances.where("balance > 0"))
-
-    if not prevalence.exists:
-        return aggregate(ledger.read())
-    booked = ledger.read(versions=[ledger.version]).select(*gold.CONDITION_GROUP).distinct()
-    restated = aggregate(lookup(ledger.read(), booked, gold.CONDITION_GROUP, "left_semi"))
-    return lookup(prevalence.read(), booked, gold.CONDITION_GROUP, "left_anti").unionByName(restated)
+    first_runs, _ = staged(records.groupBy(bronze.KEY).agg(run_time_of(F.min("load_date")).alias("first_run")))
+    stored = lookup(history.read(), first_runs, [bronze.KEY], "inner")
+    in_question = stored.where("scd_is_current OR scd_end_date >= first_run").select(*records.columns, "scd_version")
+    with cached(in_question) as unsettled:
+        settled = F.coalesce(F.min("scd_version").over(Window.partitionBy(bronze.KEY)) - 1, F.lit(0))
+        versions = silver.versions(stack([unsettled, records]).withColumn("settled", settled), after=F.col("settled"))
+        with cached(versions.select(*records.columns, *VERSION_COLUMNS)) as revised:
+            history.put(batch, revised, withdrawn=unsettled.join(revised, list(_VERSION), "left_anti"))

@@ -11,15 +11,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from caretables.layers import gold, prevalence
 from caretables.operators.stack import stack
 from caretables.queries.statements import statement
 from caretables.resources import ENCOUNTER, OBSERVATION, PATIENT, RESOURCES
+from caretables.schemas import RAW_SCHEMA
 from caretables.sources import table as table_module
 from caretables.sources.lake import Lake
 from caretables.sources.table import Table
 from caretables.streaming import feeds, layers, monitors
 from caretables.streaming.runner import Batch, drain, for_each_batch, landed_files
-from tests.comparing import assert_same, run_sql
+from tests.builders import moment, raw_frame, record
+from tests.comparing import assert_same, run_sql, tuples
 
 DELIVERIES = 3
 
@@ -59,7 +62,7 @@ CASES = {
         ("raw_condition",),
         layers.maintain_prevalence,
         lambda lake: layers.live_prevalence(lake).read(),
-        "condition_prevalence",
+        "condition_cases",
     ),
     "stream_distinct_contents": Case(
         ("raw_encounter",),
@@ -153,3 +156,38 @@ def test_batches_of_a_new_checkpoint_are_not_taken_for_repetitions(spark, lake,
     for checkpoints in ("first", "first", "second"):
         drain(for_each_batch(numbers, Lake(spark, str(tmp_path / checkpoints)), "copy", copy))
     assert lake.table("numbers").read().count() == 6
+
+
+@pytest.mark.parametrize(
+    ("job", "live", "expected"),
+    [
+        (layers.upsert_bronze, layers.live_bronze, [("1", "male"), ("2", None)]),
+        (layers.maintain_history, layers.live_silver, [("1", None), ("1", "male"), ("2", None)]),
+    ],
+)
+def test_small_batches_add_a_few_rows_to_a_large_table_and_rewrite_none(spark, lake, tmp_path, job, live, expected):
+    def run(rows: list[tuple]) -> Table:
+        raw_frame(spark, rows).write.mode("append").json(str(tmp_path / "landing"))
+        drain(job(landed_files(spark, str(tmp_path / "landing"), RAW_SCHEMA), lake, PATIENT))
+        return live(lake, PATIENT).table
+
+    large = run([record(str(number)) for number in range(10_000)])
+    run([record("1", 2, gender="male"), record("2", 2, gender="male")])
+    changed = run([record("2", 2, moment(2, 9))])
+    assert set(large.parts()) < set(changed.parts()) and changed.read().count() <= 10_006
+    assert tuples(live(lake, PATIENT).read().where("fhir_id IN ('1', '2')"), "fhir_id", "gender") == expected
+
+
+def test_prevalence_searches_stored_cases_only_for_a_withdrawn_extreme(spark):
+    cases = spark.range(1000).selectExpr(
+        *["string(id) AS fhir_id", "string(id % 2) AS condition_code", "string(id DIV 4) AS patient_id"],
+        *["string(NULL) AS condition_name", "'s' AS condition_code_system", "'active' AS clinical_status"],
+        "timestamp(id) AS onset_datetime",
+    )
+    replaced = cases.where("fhir_id IN (0, 2, 501)")
+    added = replaced.withColumn("condition_code", replaced.fhir_id.substr(0, 0))
+    expected = gold.condition_prevalence(cases.subtract(replaced).union(added))
+
+    # Cases that need not be looked at are left out, so the result is wrong if they are counted again.
+    needed = cases.where("condition_code = '0' AND fhir_id IN (0, 2, 4, 998) OR patient_id = '125'")
+    assert_same(prevalence.adjusted(gold.condition_prevalence(cases), needed, added, replaced), expected)
