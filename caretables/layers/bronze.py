@@ -73,19 +73,24 @@ def newest(records: DataFrame) -> DataFrame:
     return keep_newest(records, [KEY], NEWEST)
 
 
-def with_actions(daily: DataFrame, ids: Sequence[str] = (KEY,), newest_before: str | None = None) -> DataFrame:
+def with_actions(daily: DataFrame, ids: Sequence[str] = (KEY,), resumed: bool = False) -> DataFrame:
     """Add the ``action`` that merging day by day takes on records with one row per id and load day.
 
     The table always holds the content of the newest record so far. So a record updates it exactly
     if it is newer than that one and has another hash, and a running maximum settles any number of
-    days at once. The column ``newest_before`` has the id's greatest ``recency`` in previous loads.
+    days at once.
+
+    Records that are ``resumed`` after earlier loads say where those left off: the id's ``stored_hash``,
+    and the ``recency`` of its ``newest`` record that still counts. They are merged on their ``run_day``,
+    and of those with the same one only the newest can take effect.
     """
-    days_before = Window.partitionBy(*ids).orderBy("load_date").rowsBetween(Window.unboundedPreceding, -1)
-    leader = F.max(recency()).over(days_before)
-    if newest_before:
-        leader = F.greatest(leader, newest_before)
-    overtakes = (recency() > F.expr("_leader")) & F.expr(f"{HASH} <> _leader.{HASH}")
-    action = F.when(F.isnull("_leader"), INSERTED).when(overtakes, UPDATED).otherwise(UNCHANGED)
+    order = [F.col("run_day"), recency().desc()] if resumed else [F.col("load_date")]
+    leader = F.max(recency()).over(Window.partitionBy(*ids).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
+    held = F.expr(f"_leader.{HASH}")
+    if resumed:
+        leader, held = F.greatest(leader, "newest"), F.coalesce(held, "stored_hash")
+    overtakes = (F.isnull("_leader") | (recency() > F.expr("_leader"))) & (F.col(HASH) != held)
+    action = F.when(held.isNull(), INSERTED).when(overtakes, UPDATED).otherwise(UNCHANGED)
     return daily.withColumn("_leader", leader).withColumn("action", action).drop("_leader")
 
 

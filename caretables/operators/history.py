@@ -39,20 +39,30 @@ def number_versions(changes: DataFrame, key: str, order: Sequence[str], after: C
 
 
 def next_versions(
-    history: DataFrame, incoming: DataFrame, key: str, fingerprint: str, order: Sequence[str], **facts: Column
+    history: DataFrame,
+    incoming: DataFrame,
+    key: str,
+    fingerprint: str,
+    order: Sequence[str],
+    revive: bool = False,
+    **facts: Column,
 ) -> DataFrame:
     """The versions that incoming rows add to a history, each with the action new or changed.
 
     A key's first incoming row counts if the key is unknown or any of its current rows has another
     fingerprint; later ones count if they differ from the row before. A stored key without a current
-    row was closed for good and gets nothing. Only a few narrow columns of the history are read.
+    row was closed for good and gets nothing, unless ``revive`` is set: then its last version is what the
+    incoming row must differ from. Only a few narrow columns of the history are read.
 
     ``facts`` are aggregates over a key's stored rows. They become columns of the one version that
     directly follows those rows, and are null in all others.
     """
     open_print = f"IF(scd_is_current, `{fingerprint}`, NULL)"
+    last_print = f"max_by(`{fingerprint}`, scd_version)" if revive else "NULL"
     stored = history.groupBy(key).agg(
-        *map(F.expr, ("max(scd_version) AS _top", f"min({open_print}) AS _low", f"max({open_print}) AS _high")),
+        F.expr("max(scd_version) AS _top"),
+        F.expr(f"coalesce(min({open_print}), {last_print}) AS _low"),
+        F.expr(f"coalesce(max({open_print}), {last_print}) AS _high"),
         *[fact.alias(name) for name, fact in facts.items()],
     )
     previous = F.lag(fingerprint).over(Window.partitionBy(key).orderBy(*order))

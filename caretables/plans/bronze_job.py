@@ -4,13 +4,17 @@ A load takes two steps, each committed together with how far it got, so it can s
 
 1. The pending days are parsed and reduced to one row per id and day. These rows are appended to the
    journal with the action that the day's merge takes, and with their content if it is a change.
-2. The last change of each id is merged into the bronze table.
+2. The last change of each id is merged into the bronze table, and the index is brought up to date.
 
 A backlog of many days therefore costs one pass and one rewrite, and gives the same table as one run
-per day. The journal remembers the newest extraction of every id, which the table cannot (unchanged
-content leaves a row alone), so older raw folders never have to be read again.
+per day. The index has one narrow row per id. It remembers the id's newest extraction, which the table
+cannot (unchanged content leaves a row alone), so a load reads neither the journal nor older raw folders.
+
+The exception is a replaced folder that takes an id's newest record with it. That id falls back on its
+newest record in the other folders, and keeps its row if it has none.
 """
 
+from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 from functools import partial
@@ -20,13 +24,14 @@ from pyspark.sql import functions as F
 
 from caretables.layers import bronze
 from caretables.operators.newest import keep_newest_counted
-from caretables.operators.stack import stack_labelled
+from caretables.operators.stack import stack, stack_labelled
 from caretables.operators.upsert import INSERTED, UPDATED
-from caretables.plans.merging import candidates, replace_keys
+from caretables.plans.merging import replace_keys
 from caretables.plans.raw_job import with_load_day
-from caretables.plans.runlog import SKIPPED, Event, LayerResult, run_layer
+from caretables.plans.runlog import SKIPPED, Event, LayerResult, log_events, run_layer, side_by_side
 from caretables.resources import RESOURCES, Resource
 from caretables.sources.lake import Lake
+from caretables.sources.scratch import staged
 from caretables.sources.table import Day, Table, WriteConflictError
 
 LAYER = "bronze"
@@ -34,26 +39,54 @@ LAYER = "bronze"
 _QUARANTINED = ("raw_json", "bundle_id", "page_number", "extraction_timestamp", "api_url_or_params", "load_date")
 
 _TALLIES = (
-    "coalesce(sum(copies), 0) AS records",
+    "sum(copies) AS records",
     f"count_if(action = '{INSERTED}') AS inserted",
     f"count_if(action = '{UPDATED}') AS updated",
 )
 
 
 def run(lake: Lake, through: date = date.max, resources: Sequence[Resource] = RESOURCES) -> LayerResult:
-    """Load every resource's raw days up to and including ``through``.
+    """Load every resource's raw days up to and including ``through``, as if each new day had its own run.
 
-    The logged count is that of all accepted records loaded so far, repeats included.
+    One event is logged per day, with the count of all accepted records so far, repeats included.
     """
     return run_layer(lake, LAYER, {resource.name: partial(_load, lake, resource, through) for resource in resources})
 
 
+def run_all_landed(lake: Lake, run_day: date, resources: Sequence[Resource] = RESOURCES) -> LayerResult:
+    """Merge all folders that are new or were replaced, whatever their days, in a single run on ``run_day``."""
+    return run_layer(lake, LAYER, {one.name: partial(_load, lake, one, date.max, run_day) for one in resources})
+
+
 def loaded_days(journal: Table, after_load: int = 0) -> set[date]:
     """The raw days that loads have read, or only those read by loads after a given one."""
     readings = journal.progress.get("raw_days", {})
     return {date.fromisoformat(day) for day, reading in readings.items() if reading["load"] > after_load}
 
 
+def last_run_day(table: Table) -> date:
+    """The day of the latest run that wrote to a journal or a history."""
+    return date.fromisoformat(table.progress.get("run_day", "1970-01-01"))
+
+
+def changed_days(journal: Table, after_load: int) -> set[date]:
+    """The day folders of the bronze table that loads after a given one may have added rows to."""
+    revisited = journal.progress.get("revisited_days", {})
+    fallen_back_on = {date.fromisoformat(day) for day, load in revisited.items() if load > after_load}
+    return loaded_days(journal, after_load) | fallen_back_on
+
+
+def entries_of(journal: Table, first_load: int, last_load: int) -> DataFrame:
+    """The journal's rows from a range of loads, also if a later write has moved them to other files."""
+    written_since = journal.read(versions=range(first_load, journal.version + 1))
+    return written_since.where(F.col("load_number").between(first_load, last_load))
+
+
+def own_write(table: Table) -> dict:
+    """The progress mark for a write to a bronze table that its journal and index agree with."""
+    return {"known_version": table.version + 1}
+
+
 def load_report(lake: Lake, resources: Sequence[Resource] = RESOURCES) -> DataFrame:
     """What the merge of each resource and load day did.
 
@@ -80,19 +113,65 @@ def quarantine(lake: Lake, raw: Mapping[Resource, DataFrame], days: Collection[D
     return table.replace_days(table.clustered(rows), days)
 
 
-def _load(lake: Lake, resource: Resource, through: date) -> Event:
+def _load(lake: Lake, resource: Resource, through: date, run_day: date | None = None) -> Event:
     raw, journal, table = lake.raw(resource), lake.bronze_journal(resource), lake.bronze(resource)
     if not raw.exists:
         return Event(resource.name, LAYER, None, SKIPPED, "no raw folder")
-    if table.version != table.progress.get("journal", 0):
+    if table.version != table.progress.get("known_version", table.progress.get("journal", 0)):
         raise WriteConflictError(f"{table.path} has rows that its journal does not know; import them as raw records")
+    _follow_journal(lake, resource)
     pending = _pending_days(raw, journal, through)
-    message = _extend_journal(journal, raw, pending, resource) if pending or not journal.exists else "nothing new"
-    for number in range(table.version + 1, journal.version + 1):
-        entries = journal.read(versions=[number]).where("is_last_change")
-        changes = entries.selectExpr(*bronze.columns(resource), "stored_days")
-        replace_keys(table, changes, bronze.KEY, {"journal": number})
-    return Event(resource.name, LAYER, journal.progress["records"], message=message)
+    if journal.exists and not pending:
+        return Event(resource.name, LAYER, journal.progress["records"], message="nothing new")
+
+    # A folder that lands after later days were merged takes effect with the next run, not in the past.
+    last_run = last_run_day(journal)
+    runs = [run_day] if run_day else sorted(day for day in pending if day > last_run) or [last_run]
+    message = _extend_journal(lake, resource, journal, pending, runs)
+    _follow_journal(lake, resource)
+    if len(runs) == 1:
+        return Event(resource.name, LAYER, journal.progress["records"], message=message)
+    *earlier, last = _daily_events(lake, resource, runs)
+    log_events(lake, earlier)
+    return last
+
+
+def _follow_journal(lake: Lake, resource: Resource) -> None:
+    """Apply to the table and to the index the loads that each of them lacks."""
+    journal, table, index = lake.bronze_journal(resource), lake.bronze(resource), lake.bronze_index(resource)
+
+    def merge(entries: DataFrame, load: int) -> None:
+        changes = entries.where("is_last_change").selectExpr(*bronze.columns(resource), "stored_days")
+        replace_keys(table, changes, bronze.KEY, {"journal": load} | own_write(table))
+
+    def note(entries: DataFrame, load: int) -> None:
+        known = _standing(index, loaded_days(journal, load - 1) - loaded_days(journal, load)) if index.exists else None
+        index.overwrite(_indexed(entries, known), {"journal": load})
+
+    def follow(follower: Table) -> None:
+        for load in range(follower.progress.get("journal", 0) + 1, journal.version + 1):
+            (merge if follower is table else note)(entries_of(journal, load, load), load)
+
+    side_by_side(lake, follow, [one for one in (table, index) if one.progress.get("journal", 0) < journal.version])
+
+
+def _indexed(entries: DataFrame, known: DataFrame | None) -> DataFrame:
+    """The rows of the index after one load."""
+    loaded = entries.groupBy(bronze.KEY).agg(
+        F.max(bronze.recency()).alias("newest"),
+        F.max(F.when(F.col("is_last_change"), F.col(bronze.HASH))).alias("stored_hash"),
+        F.max(F.when(F.col("is_last_change"), F.col("load_date"))).alias("stored_day"),
+    )
+    if known is None:
+        return loaded
+    both = loaded.alias("now").join(known.alias("before"), bronze.KEY, "full")
+    stored = [f"coalesce(now.{name}, before.{name}) AS {name}" for name in ("stored_hash", "stored_day")]
+    return both.selectExpr(bronze.KEY, "greatest(now.newest, before.newest) AS newest", *stored)
+
+
+def _standing(index: Table, days_read: Collection[date]) -> DataFrame:
+    """The index without the newest records that stood in an earlier form of the folders now read."""
+    return index.read().withColumn("newest", F.when(~F.col("newest.load_date").isin(*days_read), F.col("newest")))
 
 
 def _pending_days(raw: Table, journal: Table, through: date) -> dict[date, int]:
@@ -102,43 +181,77 @@ def _pending_days(raw: Table, journal: Table, through: date) -> dict[date, int]:
     return {day: version for day, version in due.items() if seen.get(day.isoformat()) != version}
 
 
-def _extend_journal(journal: Table, raw: Table, pending: Mapping[date, int], resource: Resource) -> str:
+def _extend_journal(
+    lake: Lake, resource: Resource, journal: Table, pending: Mapping[date, int], runs: Sequence[date]
+) -> str:
     """Append the pending days, and describe what came of them."""
-    tallied = Observation()
-    entries = _journal_entries(bronze.flatten(raw.read(pending), resource), len(pending) == 1, journal, resource)
+    # The usual single day is grouped by id alone, so that everything after it reuses that one shuffle.
+    keys = [bronze.KEY] if len(pending) == 1 else [bronze.KEY, "load_date"]
+    records = bronze.flatten(lake.raw(resource).read(pending), resource)
+    offers, revisited = keep_newest_counted(records, keys, bronze.NEWEST, "copies"), set()
+    if not loaded_days(journal).isdisjoint(pending):
+        offers, revisited = _with_fallbacks(staged(offers)[0], lake, resource, pending)
+
+    tallied, load = Observation(), journal.version + 1
+    run_day = F.least(F.greatest("load_date", F.lit(runs[0])), F.lit(runs[-1]))
+    dated = offers.withColumns({"run_day": run_day, "load_number": F.lit(load)})
+    entries = _journal_entries(dated, lake.bronze_index(resource), pending, resource)
     draft = journal.draft(entries.observe(tallied, *map(F.expr, _TALLIES)))
-    tally, load = tallied.get, journal.version + 1
+    tally = tallied.get
     readings = {day.isoformat(): {"raw_version": version, "load": load} for day, version in pending.items()}
     progress = {
         "raw_days": journal.progress.get("raw_days", {}) | readings,
-        "records": _records_outside(journal, pending) + tally["records"],
+        "revisited_days": journal.progress.get("revisited_days", {}) | {day.isoformat(): load for day in revisited},
+        "run_day": max(runs[-1], last_run_day(journal)).isoformat(),
+        "records": _records_outside(journal, pending) + (tally["records"] or 0),
     }
     journal.commit(draft, progress=progress)
-    return f"days={len(pending)} inserted={tally['inserted']} updated={tally['updated']}"
-
-
-def _journal_entries(records: DataFrame, is_single_day: bool, journal: Table, resource: Resource) -> DataFrame:
-    # The usual single day is grouped by id alone, so that everything after it reuses that one shuffle.
-    keys = [bronze.KEY] if is_single_day else [bronze.KEY, "load_date"]
-    daily = keep_newest_counted(records, keys, bronze.NEWEST, "copies")
-    changed = F.expr(bronze.IS_CHANGE)
-    if journal.exists:
-        known = candidates(journal, records, [bronze.KEY]).groupBy(bronze.KEY)
-        stored_day = F.max_by("load_date", F.when(changed, bronze.recency()))
-        earlier = known.agg(F.max(bronze.recency()).alias("newest"), F.array(stored_day).alias("stored_days"))
-        decided = bronze.with_actions(daily.join(earlier, bronze.KEY, "left"), newest_before="newest").drop("newest")
+    return _describe(runs[-1], tally) if pending else "nothing new"
+
+
+def _with_fallbacks(
+    offers: DataFrame, lake: Lake, resource: Resource, days_read: Collection[date]
+) -> tuple[DataFrame, set[date]]:
+    """Add the best other record of the ids whose newest one is gone. Also returns the days searched for them."""
+    best = offers.groupBy(bronze.KEY).agg(F.max(bronze.recency()).alias("offered"))
+    affected = lake.bronze_index(resource).read().where(F.col("newest.load_date").isin(*days_read))
+    set_back = affected.join(best, bronze.KEY, "left").where("offered IS NULL OR offered < newest")
+    ids, counts = staged(set_back.select(bronze.KEY))
+    if not counts["rows"]:
+        return offers, set()
+    sightings = lake.bronze_journal(resource).read().join(ids, bronze.KEY, "left_semi")
+    days = {day for (day,) in sightings.select("load_date").distinct().collect()} - set(days_read)
+    others = bronze.flatten(lake.raw(resource).read(days), resource).join(ids, bronze.KEY, "left_semi")
+    return stack([offers, bronze.newest(others)]), days
+
+
+def _journal_entries(offers: DataFrame, index: Table, days_read: Collection[date], resource: Resource) -> DataFrame:
+    if index.exists:
+        known = _standing(index, days_read)
     else:
-        decided = bronze.with_actions(daily.withColumn("stored_days", F.expr("CAST(NULL AS ARRAY<DATE>)")))
-
+        known = _indexed(offers.withColumn("is_last_change", F.lit(False)).limit(0), None)
+    decided = bronze.with_actions(offers.join(known, bronze.KEY, "left"), resumed=True)
     content = {name: F.expr(f"IF({bronze.IS_CHANGE}, {name}, NULL)") for name in (*resource.field_names, "raw_json")}
-    last_change = F.max(F.when(changed, F.col("load_date"))).over(Window.partitionBy(bronze.KEY))
+    last_change = F.max(F.when(F.expr(bronze.IS_CHANGE), bronze.recency())).over(Window.partitionBy(bronze.KEY))
     bookkeeping = {
-        "is_last_change": F.col("load_date") == last_change,
-        # A folder that lands after later days were merged takes effect now, not in the past.
-        "run_day": F.greatest("load_date", F.lit(max(loaded_days(journal), default=None)).cast("date")),
-        "load_number": F.lit(journal.version + 1),
+        "stored_days": F.expr("IF(stored_day IS NULL, NULL, array(stored_day))"),
+        "is_last_change": bronze.recency() == last_change,
     }
-    return decided.withColumns(content | bookkeeping)
+    return decided.withColumns(content | bookkeeping).drop("newest", "stored_hash", "stored_day")
+
+
+def _daily_events(lake: Lake, resource: Resource, days: Sequence[date]) -> list[Event]:
+    report = {row.load_date: row for row in load_report(lake, [resource]).collect()}
+
+    def event(day: date) -> Event:
+        records = max((row.source_records for row in report.values() if row.load_date <= day), default=0)
+        return Event(resource.name, LAYER, records, message=_describe(day, report.get(day, Counter())))
+
+    return [event(day) for day in days]
+
+
+def _describe(day: date, tally: Mapping[str, int]) -> str:
+    return f"day={day} inserted={tally['inserted']} updated={tally['updated']}"
 
 
 def _records_outside(journal: Table, days: Collection[date]) -> int:
@@ -152,7 +265,7 @@ def _records_outside(journal: Table, days: Collection[date]) -> int:
 def _tally_days(entries: DataFrame, *keys: str) -> DataFrame:
     per_reading = entries.groupBy(*keys, "load_date", "load_number").agg(*map(F.expr, _TALLIES))
     return per_reading.groupBy(*keys, "load_date").agg(
-        F.max_by("records", "load_number").alias("records"),
+        F.max_by("records", F.when(F.isnotnull("records"), F.col("load_number"))).alias("records"),
         F.sum("inserted").alias("inserted"),
         F.sum("updated").alias("updated"),
     )

@@ -1,4 +1,4 @@
-"""Merges into stored tables, with shuffles that grow with the batch and not with the table.
+"""Merges into stored tables that shuffle only narrow columns of the table unless the batch is large.
 
 A merge first compares the batch with a few narrow columns of the table. That yields the changes: the
 rows to add, each with ``stored_days``, the day folders that hold the rows it supersedes (null if there
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from caretables.operators.history import KEPT, NEW, expire, next_versions, number_versions
 from caretables.operators.lookup import lookup
-from caretables.operators.sieve import sieve
 from caretables.operators.stack import stack
 from caretables.operators.upsert import INSERTED, update, upsert
 from caretables.sources.scratch import staged
@@ -23,9 +22,6 @@ from caretables.sources.table import Day, Table
 # The changed keys of a merge are broadcast if they are measured to take no more bytes than this.
 BROADCAST_BYTES = 64 * 2**20
 
-# Below this size, shuffling all of a table's keys costs less than sieving them first.
-SIEVE_FROM_BYTES = 2**30
-
 # What a broadcast row takes besides the text of its key.
 _ROW_OVERHEAD_BYTES = 64
 
@@ -45,7 +41,7 @@ class Growth:
 def merge_rows(table: Table, source: DataFrame, key: str, fingerprint: str) -> DataFrame:
     """Apply ``upsert`` to a table of day folders, or create it. Returns the stored rows with their action."""
     if table.exists:
-        known = candidates(table, source, [key])
+        known = table.read()
         stored = known.select(key, F.col(fingerprint).alias("_stored"), table.day_column)
         matched = lookup(stored, source.select(key, fingerprint), [key], "inner")
         days = days_of(matched.where(~F.col("_stored").eqNullSafe(F.col(fingerprint))), table)
@@ -64,6 +60,7 @@ def merge_versions(
     fingerprint: str,
     order: Sequence[str] = ("scd_start_date",),
     progress: dict | None = None,
+    revive: bool = False,
 ) -> Growth:
     """Close the changed rows of a type-2 history in day folders and add their successors, in one commit."""
     if not table.exists:
@@ -73,9 +70,8 @@ def merge_versions(
         table.commit(draft, progress={**(progress or {}), "rows": draft.rows})
         return Growth(counted.get["new"], draft.rows - counted.get["new"], draft.rows)
 
-    history = candidates(table, incoming, [key])
     open_days = F.expr(f"collect_set(IF(scd_is_current, {table.day_column}, NULL))")
-    versions = next_versions(history, incoming, key, fingerprint, order, stored_days=open_days)
+    versions = next_versions(table.read(), incoming, key, fingerprint, order, revive, stored_days=open_days)
     added, counts = staged(versions, new=F.col("action") == NEW)
     total_rows = counts["rows"] + history_size(table)
     rewrite(table, added, key, partial(expire, key=key), ["scd_start_date"], {**(progress or {}), "rows": total_rows})
@@ -109,8 +105,7 @@ def rewrite(
 
     ``revise`` gets stored rows, and the key and the fixed-width ``using`` columns of the changes that
     supersede any. If those are measured to be small they are broadcast, and the stored rows go from
-    their old files to their new ones without a shuffle. Otherwise a sieve picks the rows that have to
-    be shuffled for the join, and the rest still go straight through.
+    their old files to their new ones without a shuffle. Otherwise those folders are shuffled for the join.
     """
     added = changes.drop("stored_days")
     if not table.exists:
@@ -123,20 +118,11 @@ def rewrite(
     elif key_bytes <= BROADCAST_BYTES:
         revised = [revise(table.read(old_days), F.broadcast(successors))]
     else:
-        suspects, others = sieve(table.read(old_days), successors, [key])
-        revised = [table.clustered(revise(suspects, successors)), others]
+        revised = [table.clustered(revise(table.read(old_days), successors))]
     rows = stack([*revised, table.clustered(added) if len(new_days) > 1 else added])
     table.replace_days(_action_as_note(rows), old_days, progress)
 
 
-def candidates(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Stored rows among which are all that share their keys with a row of the batch."""
-    if table.size < SIEVE_FROM_BYTES:
-        return table.read()
-    suspects, _ = sieve(table.read(), batch, keys)
-    return suspects
-
-
 def days_of(rows: DataFrame, table: Table) -> set[Day]:
     """The table's day folders that the rows belong in."""
     return {day for (day,) in rows.select(table.day_column).distinct().collect()}

@@ -12,7 +12,7 @@ from caretables.operators.history import valid_at
 from caretables.operators.lookup import lookup
 from caretables.operators.stack import stack
 from caretables.plans import gold_job
-from caretables.plans.merging import candidates, replace_keys
+from caretables.plans.merging import replace_keys
 from caretables.plans.runlog import Event, log_events
 from caretables.resources import PATIENT, Resource
 from caretables.sources.lake import Lake
@@ -33,7 +33,7 @@ def refresh_patient_summary(lake: Lake, built_at: datetime, as_of: date) -> Data
     affected, _ = staged(_affected_patients(gold_job.read_histories(lake), built_at))
     rows = {resource: _current_rows_of(affected, lake, resource) for resource in PATIENT_SUMMARY.sources}
     table = lake.gold(PATIENT_SUMMARY.name)
-    before = candidates(table, affected, ["patient_id"])
+    before = table.read().join(affected, "patient_id", "left_semi")
     changed, counts = staged(_differences(PATIENT_SUMMARY.build(rows, as_of), before))
     stored_days = "IF(change = 'update', CAST(array() AS ARRAY<DATE>), NULL) AS stored_days"
     replace_keys(table, changed.selectExpr("* EXCEPT (change)", stored_days), "patient_id")
@@ -55,7 +55,7 @@ def _affected_patients(histories: Mapping[Resource, DataFrame], built_at: dateti
 def _current_rows_of(patients: DataFrame, lake: Lake, resource: Resource) -> DataFrame:
     column = _patient_column(resource)
     wanted = patients.toDF(column)
-    return lookup(silver.current(candidates(lake.silver(resource), wanted, [column])), wanted, [column], "left_semi")
+    return lookup(silver.current(lake.silver(resource).read()), wanted, [column], "left_semi")
 
 
 def _patient_column(resource: Resource) -> str:

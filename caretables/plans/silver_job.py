@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from caretables.functions.times import run_time, run_time_of, utc_day
 from caretables.layers import bronze, silver
 from caretables.operators.stack import stack, stack_labelled
-from caretables.plans.bronze_job import loaded_days
-from caretables.plans.merging import history_size, merge_versions
-from caretables.plans.runlog import Event, LayerResult, run_layer
+from caretables.plans.bronze_job import changed_days, entries_of, last_run_day, loaded_days
+from caretables.plans.merging import Growth, history_size, merge_versions
+from caretables.plans.runlog import Event, LayerResult, log_events, run_layer
 from caretables.resources import RESOURCES, Resource
 from caretables.sources.lake import Lake
 
@@ -30,7 +30,7 @@ def run(lake: Lake, run_day: date, resources: Sequence[Resource] = RESOURCES) ->
 def catch_up(lake: Lake, resources: Sequence[Resource] = RESOURCES) -> LayerResult:
     """Add every version that one silver run after each bronze day would have added, in one write.
 
-    Contents that bronze has replaced in the meantime are taken from its journal.
+    Contents that bronze has replaced in the meantime are taken from its journal. Each day is logged.
     """
     return run_layer(lake, LAYER, {resource.name: partial(_load, lake, resource, None) for resource in resources})
 
@@ -80,18 +80,29 @@ def _load(lake: Lake, resource: Resource, run_day: date | None) -> Event:
         return Event(resource.name, LAYER, history_size(table), message="nothing new")
 
     # Time never runs backwards in a history, not even when an earlier day is run again.
-    previous_run = date.fromisoformat(table.progress.get("run_day", "1970-01-01"))
+    previous_run = last_run_day(table)
     merged_days = loaded_days(journal) - loaded_days(journal, after_load=last_merged)
-    this_run = max(run_day or previous_run, previous_run, *merged_days)
+    this_run = max(run_day or previous_run, previous_run, last_run_day(journal))
     if run_day is None:
-        rows = journal.read(versions=range(last_read + 1, last_merged + 1)).where(bronze.IS_CHANGE)
+        rows = entries_of(journal, last_read + 1, last_merged).where(bronze.IS_CHANGE)
         start = run_time_of(F.greatest("run_day", F.lit(previous_run)))
     else:
-        rows = source.read(loaded_days(journal, after_load=last_read))
+        rows = source.read(changed_days(journal, after_load=last_read))
         start = F.lit(run_time(this_run))
 
     cleansed = silver.cleanse(rows.withColumn("scd_start_date", start), resource)
     incoming = cleansed.selectExpr(*silver.columns(resource), "scd_start_date")
     progress = {"journal": last_merged, "run_day": this_run.isoformat()}
-    growth = merge_versions(table, incoming, bronze.KEY, bronze.HASH, ("scd_start_date", *bronze.RECENCY), progress)
-    return Event(resource.name, LAYER, growth.total_rows, message=str(growth))
+    order = ("scd_start_date", *bronze.RECENCY)
+    growth = merge_versions(table, incoming, bronze.KEY, bronze.HASH, order, progress, revive=True)
+    events = [Event(resource.name, LAYER, growth.total_rows, message=f"day={this_run} {growth}")]
+    if run_day is None and len(backlog := {day for day in merged_days if day > previous_run}) > 1:
+        events = _daily_events(lake, resource, backlog) or events
+        log_events(lake, events[:-1])
+    return events[-1]
+
+
+def _daily_events(lake: Lake, resource: Resource, days: set[date]) -> list[Event]:
+    report = sorted(load_report(lake, [resource]).where(F.col("load_date").isin(days)).collect())
+    growths = {row.load_date: Growth(row.new_ids, row.changed_ids, row.total_rows) for row in report}
+    return [Event(resource.name, LAYER, one.total_rows, message=f"day={day} {one}") for day, one in growths.items()]

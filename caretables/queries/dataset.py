@@ -26,8 +26,9 @@ class Dataset:
     """Source tables kept as ``<folder>/<name>.parquet``.
 
     They are ``raw_<resource>`` (raw records), ``bundle_pages`` (landed responses), ``bare_lines``
-    (lines of export files), ``run_log``, and two tables that earlier loads left behind:
-    ``prior_bronze_encounter`` and ``prior_silver_patient``.
+    (lines of export files), ``run_log``, ``deletion_notices``, ``raw_redeliveries`` (day folders that landed
+    again), ``api_searches`` with their recorded ``api_responses``, and two tables that earlier loads left
+    behind: ``prior_bronze_encounter`` and ``prior_silver_patient``.
     """
 
     spark: SparkSession
@@ -103,3 +104,8 @@ class Dataset:
         lake = Lake.temporary(self.spark)
         silver_job.rebuild(lake, self.raw_tables(resources)).require_success()
         return lake
+
+
+def raw_days(lake: Lake) -> list[date]:
+    """The days on which any raw folder landed, ascending. Without any, the jobs still run once, on the run day."""
+    return sorted({day for resource in RESOURCES for day in lake.raw(resource).day_versions() if day}) or [RUN_DAY]

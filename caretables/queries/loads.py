@@ -1,12 +1,11 @@
 """The bronze and silver jobs.
 
-Each load runs as it does when a lake is set up: the first one takes the backlog of all earlier days
-and creates the table, and the run day's load then merges into what is stored.
+The two layer runs load day by day. A single table is loaded as it is when a lake is set up: the first
+load takes the backlog of all days but the last and creates the table, and the last day is merged into it.
 """
 
 import logging
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,13 +15,11 @@ from caretables.functions.times import run_time
 from caretables.layers import bronze, silver
 from caretables.plans import bronze_job, silver_job
 from caretables.plans.merging import history_with_actions, merge_rows, merge_versions
-from caretables.queries.dataset import RUN_DAY, Dataset
-from caretables.resources import CONDITION, ENCOUNTER, OBSERVATION, PATIENT, RESOURCES, Resource
+from caretables.queries.dataset import RUN_DAY, Dataset, raw_days
+from caretables.resources import CONDITION, ENCOUNTER, OBSERVATION, PATIENT, Resource
 from caretables.sources.lake import Lake
 from caretables.sources.scratch import checkpointed
 
-BACKLOG_END = RUN_DAY - timedelta(days=1)
-
 logger = logging.getLogger(__name__)
 
 
@@ -47,8 +44,11 @@ def bronze_condition(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def bronze_layer_run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load all four resources into bronze, and report what each day's merge did."""
-    return bronze_job.load_report(_load_bronze(spark, sf_dir, RESOURCES))
+    """Load all four resources into bronze, one day after the other, and report what each day's merge did."""
+    lake = Dataset(spark, sf_dir).raw_lake()
+    for day in raw_days(lake):
+        bronze_job.run(lake, day).require_success()
+    return bronze_job.load_report(lake)
 
 
 def silver_patient(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -72,8 +72,12 @@ def silver_condition(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def silver_layer_run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load all four resources into silver, and report how each day grew the histories."""
-    return silver_job.load_report(_load_silver(spark, sf_dir, RESOURCES))
+    """Load all four resources into silver, one day after the other, and report how each day grew the histories."""
+    lake = Dataset(spark, sf_dir).raw_lake()
+    for day in raw_days(lake):
+        bronze_job.run(lake, day).require_success()
+        silver_job.run(lake, day).require_success()
+    return silver_job.load_report(lake)
 
 
 def bronze_merge_stored(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -103,17 +107,17 @@ def scd2_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _load_bronze(spark: SparkSession, sf_dir: str, resources: Sequence[Resource]) -> Lake:
     lake = Dataset(spark, sf_dir).raw_lake(resources)
-    bronze_job.run(lake, BACKLOG_END, resources).require_success()
-    bronze_job.run(lake, resources=resources).require_success()
+    for day in raw_days(lake)[-2:]:
+        bronze_job.run(lake, day, resources).require_success()
     return lake
 
 
 def _load_silver(spark: SparkSession, sf_dir: str, resources: Sequence[Resource]) -> Lake:
     lake = Dataset(spark, sf_dir).raw_lake(resources)
-    bronze_job.run(lake, BACKLOG_END, resources).require_success()
-    silver_job.catch_up(lake, resources).require_success()
-    days = {day for resource in resources for day in lake.raw(resource).day_versions() if day and day > BACKLOG_END}
-    for day in sorted(days):
-        bronze_job.run(lake, day, resources).require_success()
-        silver_job.run(lake, day, resources).require_success()
+    *backlog, last_day = raw_days(lake)
+    if backlog:
+        bronze_job.run(lake, backlog[-1], resources).require_success()
+        silver_job.catch_up(lake, resources).require_success()
+    bronze_job.run(lake, last_day, resources).require_success()
+    silver_job.run(lake, last_day, resources).require_success()
     return lake

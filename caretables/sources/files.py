@@ -68,6 +68,10 @@ class Folder:
         self._system.mkdirs(target.getParent())
         return not self._system.exists(target) and self._system.rename(self._locate(draft), target)
 
+    def remove(self, folder: str) -> bool:
+        """Delete a subfolder with all that it holds. False if that failed."""
+        return self._system.delete(self._locate(folder), True)
+
     def temporary_subfolder(self, label: str) -> str:
         """Make a subfolder with a new, unique name that goes away when the application ends."""
         name = f"{label}-{uuid.uuid4().hex}"

@@ -1,14 +1,17 @@
 """The layout of a lake: which table is kept where under one storage folder."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
 from caretables.resources import Resource
 from caretables.sources.event_log import EventLog
+from caretables.sources.files import Folder
 from caretables.sources.scratch import scratch_folder
 from caretables.sources.table import Table
 
+_NO_TABLES = ("checkpoints", "run_log")
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -20,6 +23,7 @@ class Lake:
     spark: SparkSession
     root: str
     concurrency: int = 6
+    _own_writes: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Lake":
@@ -28,7 +32,7 @@ class Lake:
 
     def table(self, name: str, day_column: str | None = None, file_format: str = "parquet") -> Table:
         """Any table, by its path below the root."""
-        return Table(self.spark, f"{self.root}/{name}", day_column, file_format)
+        return Table(self.spark, f"{self.root}/{name}", day_column, file_format, self._own_writes)
 
     def pages(self) -> Table:
         """Server responses as they were landed."""
@@ -46,10 +50,26 @@ class Lake:
         """The bronze table's change feed: what each load day brought for each id, and what came of it."""
         return self.table(f"bronze/{resource.folder}_journal")
 
+    def bronze_index(self, resource: Resource) -> Table:
+        """One narrow row per id: how recent its newest record is, and the hash and day of its bronze row."""
+        return self.table(f"bronze/{resource.folder}_index")
+
     def silver(self, resource: Resource) -> Table:
         """Every version of each id, cleansed."""
         return self.table(f"silver/{resource.folder}", "load_date")
 
+    def closures(self, resource: Resource) -> Table:
+        """Why the silver versions ended that no successor closed."""
+        return self.table(f"silver/{resource.folder}_closures")
+
+    def silver_quarantine(self, resource: Resource) -> Table:
+        """Silver rows as they were before a repair dropped or altered them."""
+        return self.table(f"silver/{resource.folder}_quarantine")
+
+    def notices(self) -> Table:
+        """The servers' notices of deleted resources."""
+        return self.table("deletion_notices", "load_date")
+
     def gold(self, name: str) -> Table:
         """A reporting table."""
         return self.table(f"gold/{name}")
@@ -58,6 +78,18 @@ class Lake:
         """Raw records that the bronze load refuses."""
         return self.table("quarantine", "load_day")
 
+    def stored_tables(self) -> list[Table]:
+        """Every table that has been written to, by batch jobs or by streams, opened only for housekeeping."""
+
+        def below(prefix: str) -> list[Table]:
+            names = folder.names(prefix)
+            if "data" in names:
+                return [self.table(prefix.strip("/"))]
+            return [table for name in names if name not in _NO_TABLES for table in below(f"{prefix}/{name}")]
+
+        folder = Folder(self.spark, self.root)
+        return below("")
+
     def log(self) -> EventLog:
         """The events of all runs."""
         return EventLog(self.spark, f"{self.root}/run_log")

@@ -34,6 +34,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the source tables at the sizes sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -72,6 +74,5 @@ def many_partitions(configure: Callable[[str, str], None]) -> None:
 
 @pytest.fixture
 def large_tables(monkeypatch: pytest.MonkeyPatch) -> None:
-    """Make merges treat every table and every batch as too large for their shortcuts."""
+    """Make merges treat every batch as too large for a broadcast."""
     monkeypatch.setattr(merging, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(merging, "SIEVE_FROM_BYTES", 0)

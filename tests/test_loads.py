@@ -92,6 +92,41 @@ def test_rerun_of_an_earlier_day_starts_no_version_in_the_past(lake):
     assert periods == [("male", moment(5), moment(5)), ("other", moment(5), None)]
 
 
+def test_replaced_folder_lets_ids_fall_back_and_keeps_those_without_any_record(lake):
+    land(lake, [record("a", 1, gender="male"), *(record(name, 2, gender="other") for name in "abc")])
+    load(lake, 1)
+    load(lake, 2)
+    land(lake, [record("c", 2, moment(1), gender="female")])
+    load(lake, 3)
+    land(lake, [record("b", 4, moment(1), gender="male")])
+    load(lake, 4)
+    assert tuples(lake.silver(PATIENT).read(), "fhir_id", "scd_start_date", "load_date", "gender") == [
+        ("a", moment(1), day(1), "male"),
+        ("a", moment(2), day(2), "other"),
+        ("a", moment(3), day(1), "male"),
+        ("b", moment(2), day(2), "other"),
+        ("b", moment(4), day(4), "male"),
+        ("c", moment(2), day(2), "other"),
+        ("c", moment(3), day(2), "female"),
+    ]
+    indexed = tuples(lake.bronze_index(PATIENT).read(), "fhir_id", "stored_hash", "stored_day")
+    assert indexed == tuples(lake.bronze(PATIENT).read(), "fhir_id", "row_hash", "load_date")
+
+
+def test_backlog_logs_every_day(lake):
+    land(lake, [record("a", 1), record("a", 1), record("a", 2, gender="male"), record("b", 3)])
+    bronze_job.run(lake, resources=[PATIENT]).require_success()
+    silver_job.catch_up(lake, [PATIENT]).require_success()
+    assert tuples(lake.log().read(), "layer", "records_count", "message") == [
+        ("bronze", 2, "day=2024-03-01 inserted=1 updated=0"),
+        ("bronze", 3, "day=2024-03-02 inserted=0 updated=1"),
+        ("bronze", 4, "day=2024-03-03 inserted=1 updated=0"),
+        ("silver", 1, "day=2024-03-01 new=1 changed=0 total_rows=1"),
+        ("silver", 2, "day=2024-03-02 new=0 changed=1 total_rows=2"),
+        ("silver", 3, "day=2024-03-03 new=1 changed=0 total_rows=3"),
+    ]
+
+
 def test_load_that_stopped_after_the_journal_is_finished_by_the_next(lake, monkeypatch):
     def stop(*_):
         raise InterruptedError("stopped")

@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame
 
 from caretables.layers import gold, silver
 from caretables.operators.lookup import lookup
+from caretables.plans import bronze_job
 from caretables.plans.merging import replace_keys
 from caretables.queries.dataset import Dataset
 from caretables.resources import OBSERVATION, PATIENT
+from caretables.sources.table import Table
+from tests.builders import day, land, record
 
 
 @pytest.fixture
@@ -63,6 +66,25 @@ def test_merge_of_a_small_batch_rewrites_stored_rows_without_a_shuffle(spark, la
     assert table.read().count() == 100
 
 
+@pytest.mark.usefixtures("large_tables")
+def test_bronze_load_parses_its_day_once_and_looks_ids_up_in_the_index_alone(lake, monkeypatch, plan_of):
+    def draft(table: Table, rows: DataFrame, write=Table.draft):
+        if table.path.endswith("_journal"):
+            plans.append(plan_of(rows))
+        return write(table, rows)
+
+    plans = []
+    land(lake, [record("a", 1), record("a", 2, gender="male")])
+    bronze_job.run(lake, day(1), [PATIENT]).require_success()
+    monkeypatch.setattr(Table, "draft", draft)
+    bronze_job.run(lake, day(2), [PATIENT]).require_success()
+    [plan] = plans
+    assert re.findall(r"FileScan (\w+) .*?/lake/(\w+/\w+)", plan) == [
+        ("json", "raw/patient"),
+        ("parquet", "bronze/patient_index"),
+    ]
+
+
 def test_lookup_splits_a_hot_key_even_between_aggregates_on_that_key(spark, configure, plan_of):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
