@@ -8,7 +8,7 @@ from functools import partial
 
 from caretables.analytics import reports
 from caretables.functions.times import midnight
-from caretables.plans import bronze_job, daily, gold_job, raw_job, silver_job
+from caretables.plans import bronze_job, daily, deletion_job, erasure_job, gold_job, raw_job, repair_job, silver_job
 from caretables.plans.runlog import LayerFailedError
 from caretables.quality import checks, runs
 from caretables.resources import RESOURCES
@@ -26,6 +26,7 @@ LAYERS = {
     "silver": silver_job.run,
     "silver-catch-up": lambda lake, _: silver_job.catch_up(lake),
     "silver-rebuild": lambda lake, _: silver_job.rebuild(lake, silver_job.merged_raw(lake)),
+    "deletions": deletion_job.run,
     "gold": gold_job.run,
 }
 
@@ -67,10 +68,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 def extract(lake: Lake, options: Namespace) -> None:
     """Page through the servers' searches for recently updated resources, and land the responses."""
     servers = local_frame(lake.spark, [[url] for url in options.servers], "base_url string")
-    started_at = datetime.now(timezone.utc)
-    searches = extraction.searches(servers, started_at, options.start_date, options.end_date, options.page_size)
-    transport = extraction.over_http(options.connections)
-    raw_job.extract(lake, searches, transport, options.max_pages).require_success()
+    searches = extraction.searches(servers, datetime.now(timezone.utc), options.params)
+    requests = extraction.first_requests(searches, options.start_date, options.end_date, options.page_size)
+    paging = extraction.Paging(options.max_pages, options.keep_address)
+    raw_job.extract(lake, requests, extraction.over_http(options.connections), paging).require_success()
 
 
 def run(lake: Lake, options: Namespace) -> bool:
@@ -84,6 +85,22 @@ def import_exports(lake: Lake, options: Namespace) -> None:
     raw_job.import_exports(lake, options.folder, options.day, options.source_url).require_success()
 
 
+def import_notices(lake: Lake, options: Namespace) -> None:
+    """Add the servers' deletion notices, a Parquet table. From then on, daily runs close deleted resources."""
+    logger.info("%d notices stored", deletion_job.store_notices(lake, lake.spark.read.parquet(options.folder)))
+
+
+def erase(lake: Lake, options: Namespace) -> None:
+    """Remove the patients whose notices demand erasure from all layers. Afterwards, delete what `unused` lists."""
+    erasure_job.run(lake, erasure_job.demanding_patients(lake.notices().read()), options.day)
+
+
+def repair(lake: Lake, options: Namespace) -> None:
+    """Mend the version chains of the silver tables, and quarantine the rows that this drops or alters."""
+    for resource in RESOURCES:
+        repair_job.run(lake, resource)
+
+
 def load(lake: Lake, options: Namespace) -> None:
     """Run single layers, in the given order."""
     for layer in options.layers:
@@ -123,9 +140,13 @@ def report(lake: Lake, options: Namespace) -> None:
 
 
 def sql(lake: Lake, options: Namespace) -> None:
-    """Show the first rows of a SQL query over the gold tables."""
+    """Show the first rows of a SQL query over the gold tables, or write all of them to a folder."""
     gold_job.register_views(lake)
-    lake.spark.sql(options.query).show(SHOWN_ROWS, truncate=False)
+    rows = lake.spark.sql(options.query)
+    if options.output:
+        rows.write.save(options.output, options.format, header=True)
+    else:
+        rows.show(SHOWN_ROWS, truncate=False)
 
 
 def log(lake: Lake, options: Namespace) -> None:
@@ -134,8 +155,8 @@ def log(lake: Lake, options: Namespace) -> None:
 
 
 def unused(lake: Lake, _: Namespace) -> None:
-    """List the folders that no table of the daily run needs any more."""
-    for table in daily.tables(lake):
+    """List the folders that no table needs any more."""
+    for table in lake.stored_tables():
         for folder in table.unused_folders():
             print(folder)
 
@@ -161,12 +182,17 @@ def _parser() -> ArgumentParser:
     arguments = add(extract, ranged)
     arguments.add_argument("servers", nargs="+", metavar="server", help="base URL of a FHIR server")
     arguments.add_argument("--page-size", type=int, default=extraction.PAGE_SIZE, help="entries per page")
-    arguments.add_argument("--max-pages", type=int, default=extraction.MAX_PAGES, help="pages per search")
+    arguments.add_argument("--max-pages", type=int, help="pages per search (default: all)")
+    arguments.add_argument("--keep-address", action="store_true", help="take only the parameters from next links")
+    arguments.add_argument("--params", help="further search parameters, URL-encoded, such as '_tag=ward&_count=50'")
     arguments.add_argument("--connections", type=int, default=extraction.CONNECTIONS, help="requests at a time")
     add(run, dated, ranged).add_argument("--pages", help="Parquet table of pages to use instead of the landed ones")
     arguments = add(import_exports, dated)
     arguments.add_argument("folder", help="folder with the subfolders patient, encounter, observation and condition")
     arguments.add_argument("--source-url", required=True, help="what to record as the origin of bare resources")
+    add(import_notices).add_argument("folder", help="where the notices are")
+    add(erase, dated)
+    add(repair)
     add(load, dated).add_argument("layers", nargs="+", choices=LAYERS)
     arguments = add(stream)
     arguments.add_argument("job", choices=STREAMS, metavar="job", help="one of: %(choices)s")
@@ -176,7 +202,10 @@ def _parser() -> ArgumentParser:
     add(quarantine, dated)
     add(check).add_argument("--errors-since", help="ignore errors logged before this day", **a_day)
     add(report).add_argument("name", choices=REPORTS)
-    add(sql).add_argument("query")
+    arguments = add(sql)
+    arguments.add_argument("query")
+    arguments.add_argument("--output", metavar="FOLDER", help="new folder for the whole result")
+    arguments.add_argument("--format", choices=("parquet", "json", "csv"), default="parquet", help="its format")
     add(log).add_argument("--events", type=int, default=20, help="how many to show")
     add(unused)
     return parser

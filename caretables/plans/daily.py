@@ -8,12 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caretables.functions.times import parse_day
-from caretables.layers.gold import GOLD_TABLES
-from caretables.plans import bronze_job, gold_job, raw_job, silver_job
+from caretables.plans import bronze_job, deletion_job, gold_job, raw_job, silver_job
 from caretables.plans.runlog import LayerFailedError, LayerResult
-from caretables.resources import RESOURCES
 from caretables.sources.lake import Lake
-from caretables.sources.table import Table
 
 logger = logging.getLogger(__name__)
 
@@ -30,6 +27,11 @@ class RunResult:
         """Whether the run stopped before all tables were published."""
         return bool(self.layers[-1].failures)
 
+    def require_success(self) -> "RunResult":
+        """Raise ``LayerFailedError`` if the run stopped early, so that the gold tables are those of an earlier day."""
+        self.layers[-1].require_success()
+        return self
+
     def __str__(self) -> str:
         steps = [f"{one.layer} {'FAILED' if one.failures else 'SUCCESS'} in {one.seconds:.1f}s" for one in self.layers]
         return f"run of {self.run_day}: {', '.join(steps)}"
@@ -47,13 +49,16 @@ def run_day(
 
     Each layer reads only what the one before has stored, so a failed or repeated day is simply run
     again, and the next day's run picks up whatever was left. ``pages`` defaults to those landed in the
-    lake, and ``as_of``, the day for which ages are computed, to the run day.
+    lake, and ``as_of``, the day for which ages are computed, to the run day. In a lake that keeps deletion
+    notices, deleted resources are closed before gold is published.
     """
     landed = lake.pages().read([day]) if pages is None else pages.where(F.col("load_date") == day.isoformat())
+    deletions = [lambda: deletion_job.run(lake, day)] if lake.notices().exists else []
     steps = (
         lambda: raw_job.run(lake, landed, start_date, end_date),
         lambda: bronze_job.run(lake, day),
         lambda: silver_job.run(lake, day),
+        *deletions,
         lambda: gold_job.run(lake, as_of or day),
     )
     result = RunResult(day, [])
@@ -66,13 +71,6 @@ def run_day(
     return result
 
 
-def tables(lake: Lake) -> list[Table]:
-    """The tables that daily runs read and write."""
-    layers = (lake.raw, lake.bronze_journal, lake.bronze, lake.silver)
-    per_resource = [layer(resource) for layer in layers for resource in RESOURCES]
-    return [lake.pages(), *per_resource, lake.quarantine(), *[lake.gold(table.name) for table in GOLD_TABLES]]
-
-
 def load_days(rows: DataFrame) -> list[date]:
     """The valid load days of landed pages or raw records, ascending."""
     days = rows.select("load_date").distinct().select(parse_day("load_date")).dropna()

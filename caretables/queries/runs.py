@@ -1,8 +1,9 @@
 """Whole runs, from landed pages to gold, on good days and on bad ones."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,11 +11,13 @@ from caretables.functions.documents import json_text
 from caretables.layers import gold
 from caretables.operators.history import VERSION_COLUMNS
 from caretables.operators.stack import stack_labelled
-from caretables.plans import bronze_job, daily, gold_job, silver_job
+from caretables.plans import bronze_job, daily, gold_job, raw_job, silver_job
 from caretables.plans.runlog import LayerFailedError, events_frame
 from caretables.queries.dataset import RUN_DAY, Dataset
-from caretables.resources import CONDITION, ENCOUNTER, OBSERVATION, PATIENT, VERSION_ID_PATH, Resource
+from caretables.resources import CONDITION, ENCOUNTER, OBSERVATION, PATIENT, RESOURCES, VERSION_ID_PATH, Resource
+from caretables.schemas import RAW_SCHEMA
 from caretables.sources.lake import Lake
+from caretables.sources.local import local_frame
 from caretables.sources.table import Draft, Part, Table
 
 # The range of update days of the run with a date override.
@@ -23,29 +26,26 @@ RANGE_END = date(2024, 5, 31)
 
 
 def full_daily_run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run every load day through all four layers, and return the stored patient summary."""
-    pages, lake = Dataset(spark, sf_dir).pages(), Lake.temporary(spark)
-    _run_days(lake, pages, daily.load_days(pages))
-    return lake.gold(gold.PATIENT_SUMMARY.name).read()
+    """Run every load day through all four layers, and return the stored patient summary.
+
+    A failed day does not block the next one. If the last day fails, this raises ``LayerFailedError``
+    rather than return the figures of an earlier day. Without any page there are no rows.
+    """
+    return _run_days(Dataset(spark, sf_dir).pages()).gold(gold.PATIENT_SUMMARY.name).read()
 
 
 def full_run_date_range(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The daily runs, loading only resources updated in a range of days. Returns the encounter fact."""
-    pages, lake = Dataset(spark, sf_dir).pages(), Lake.temporary(spark)
-    _run_days(lake, pages, daily.load_days(pages), RANGE_START, RANGE_END)
-    return lake.gold(gold.ENCOUNTER_FACT.name).read()
+    return _run_days(Dataset(spark, sf_dir).pages(), RANGE_START, RANGE_END).gold(gold.ENCOUNTER_FACT.name).read()
 
 
 def full_run_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A recovery drill: the last day stops inside its silver layer and is started again.
 
-    Returns the versions of all four histories, which equal those of undisturbed runs.
+    Returns the versions of all four histories, which equal those of undisturbed runs. It raises if the
+    stopped run went on regardless, or if the restart failed.
     """
-    pages, lake = Dataset(spark, sf_dir).pages(), Lake.temporary(spark)
-    days = daily.load_days(pages)
-    _run_days(lake, pages, days[:-1])
-    _run_days(InterruptedLake(spark, lake.root, stop_at=ENCOUNTER), pages, days[-1:])
-    _run_days(lake, pages, days[-1:])
+    lake = _run_days(Dataset(spark, sf_dir).pages(), stop_at=ENCOUNTER)
     histories = stack_labelled(gold_job.read_histories(lake), "resource")
     version_id = json_text("raw_json", VERSION_ID_PATH).alias("version_id")
     return histories.select("resource", "fhir_id", version_id, *VERSION_COLUMNS)
@@ -81,7 +81,26 @@ class InterruptedLake(Lake):
 
 
 def _run_days(
-    lake: Lake, pages: DataFrame, days: Sequence[date], start_date: date | None = None, end_date: date | None = None
-) -> None:
-    for day in days:
-        daily.run_day(lake, day, pages, start_date, end_date, as_of=RUN_DAY)
+    pages: DataFrame, start_date: date | None = None, end_date: date | None = None, stop_at: Resource | None = None
+) -> Lake:
+    lake, days = Lake.temporary(pages.sparkSession), daily.load_days(pages)
+    run = partial(daily.run_day, pages=pages, start_date=start_date, end_date=end_date, as_of=RUN_DAY)
+    if not days:
+        for resource in RESOURCES:
+            raw_job.store_records(lake, resource, local_frame(lake.spark, [], RAW_SCHEMA))
+    *earlier_days, last_day = days or [RUN_DAY]
+    for day in earlier_days:
+        run(lake, day)
+    if stop_at:
+        _require_stop(run(InterruptedLake(lake.spark, lake.root, stop_at=stop_at), last_day), lake, stop_at)
+    run(lake, last_day).require_success()
+    return lake
+
+
+def _require_stop(result: daily.RunResult, lake: Lake, stop_at: Resource) -> None:
+    """A run can only be stopped if it has something to write, which it then leaves for the restart."""
+    is_behind = lake.silver(stop_at).progress.get("journal") != lake.bronze(stop_at).progress.get("journal")
+    if not is_behind:
+        result.require_success()
+    elif result.layers[-1].layer != silver_job.LAYER:
+        raise RuntimeError(f"the drill did not stop in the silver layer: {result}")

@@ -1,16 +1,12 @@
--- uses: screened_records
--- Every text that is read as a time somewhere, with the UTC instant that it means.
-WITH texts AS (
-    SELECT DISTINCT unnest([extraction_timestamp, doc ->> '$.meta.lastUpdated', doc ->> '$.period.start',
-                            doc ->> '$.period.end', doc ->> '$.effectiveDateTime', doc ->> '$.onsetDateTime']) AS text
-    FROM screened_records
-), parts AS (
+-- uses: time_texts
+-- The UTC instant that each time text means.
+WITH parts AS (
     SELECT text, regexp_extract(
         text,
         '^(\d{4})(?:-(\d\d)(?:-(\d\d)(?:[T ]([01]\d|2[0-3])(?::([0-5]\d)(?::([0-5]\d(?:\.\d+)?))?)?'
             || '(?:Z|([+-])(\d\d):?(\d\d)?)?)?)?)?$',
         ['y', 'mo', 'd', 'h', 'mi', 's', 'sign', 'oh', 'om']) AS p
-    FROM texts
+    FROM time_texts
 )
 SELECT text,
        try_cast(format('{}-{}-{} {}:{}:{}', p.y, if(p.mo = '', '01', p.mo), if(p.d = '', '01', p.d),

@@ -41,11 +41,12 @@ class Link:
 
 @dataclass(frozen=True)
 class Resource:
-    """A resource type with its flattened fields and its links to other types."""
+    """A resource type with its flattened fields, its links to other types, and the field that can mark an error."""
 
     name: str
     fields: tuple[Field, ...]
     links: tuple[Link, ...] = ()
+    status_field: str | None = None
 
     def __str__(self) -> str:
         return self.name
@@ -97,6 +98,7 @@ ENCOUNTER = Resource(
         Field("type_display", "type[0].coding[0].display"),
     ),
     (PATIENT_LINK,),
+    status_field="status",
 )
 
 OBSERVATION = Resource(
@@ -112,6 +114,7 @@ OBSERVATION = Resource(
         Field("value_string", "valueString"),
     ),
     (PATIENT_LINK, ENCOUNTER_LINK),
+    status_field="status",
 )
 
 CONDITION = Resource(
@@ -126,6 +129,7 @@ CONDITION = Resource(
         Field("recorded_date", "recordedDate", silver=parse_day),
     ),
     (PATIENT_LINK, ENCOUNTER_LINK),
+    status_field="verification_status",
 )
 
 RESOURCES = (PATIENT, ENCOUNTER, OBSERVATION, CONDITION)

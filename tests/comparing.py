@@ -10,11 +10,11 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from caretables.queries import analyses, audits, ingestion, learning, loads, publishing, runs, streams
+from caretables.queries import analyses, audits, corrections, ingestion, learning, loads, publishing, runs, streams
 
 QUERIES: dict[str, Callable] = {
     name: function
-    for module in (ingestion, loads, publishing, runs, audits, analyses, streams, learning)
+    for module in (ingestion, loads, publishing, runs, corrections, audits, analyses, streams, learning)
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -45,6 +45,8 @@ class OddTables:
             ),
             "prior_bronze_encounter": self.inherited(raw["Encounter"], self.bronze_encounter),
             "prior_silver_patient": self.inherited(raw["Patient"], self.silver_patient),
+            "deletion_notices": pa.Table.from_pylist(self.repeating([self.notice() for _ in range(size // 3)])),
+            "raw_redeliveries": pa.concat_tables(self.redelivery(name, raw[name]) for name in [*raw, *raw]),
         }
         for name, table in tables.items():
             pq.write_table(table, folder / f"{name}.parquet")
@@ -189,6 +191,24 @@ class OddTables:
             self.pick("", "timed out\n  twice", None),
         )
 
+    def notice(self) -> dict:
+        name = self.pick(*RESOURCES).name
+        return {
+            "resource_type": self.mostly(name, name.lower()),
+            "fhir_id": self.mostly(self.pick(*IDS), None, " 7"),
+            "deleted_at": self.time_text(),
+            "load_date": date.fromisoformat(self.pick(*LOAD_DAYS, "2024-06-02")),
+            "reason": self.pick("erasure", "Erasure", "duplicate", None),
+        }
+
+    def redelivery(self, name: str, raw: list[tuple]) -> pa.Table:
+        """Two folders, perhaps of days that never landed or are still to come, with records of any day."""
+        folders = self.random.sample([*LOAD_DAYS, "2024-05-20"], 2)
+        rows = [(*row[:5], self.pick(*folders), row[6]) for row in self.random.choices(raw, k=len(raw) // 5)]
+        landed_on = self.pick(date(2024, 5, 31), date(2024, 6, 2))
+        labelled = arrow_table(rows, RAW_SCHEMA).append_column("resource", pa.repeat(name, len(rows)))
+        return labelled.append_column("landed_on", pa.repeat(landed_on, len(rows)))
+
     def inherited(self, raw: list[tuple], build) -> pa.Table:
         whole = [text for text, *_ in raw if text not in BROKEN and text.count("{") == text.count("}")]
         texts = [text for text in whole if json.loads(text)["id"] not in IDS[-8:]][: len(raw) // 5]

@@ -1,5 +1,6 @@
 """Whole runs and the command line."""
 
+from contextlib import nullcontext
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -7,7 +8,9 @@ import pytest
 from caretables import cli
 from caretables.layers.gold import PATIENT_SUMMARY
 from caretables.plans import daily, raw_job
+from caretables.plans.runlog import LayerFailedError
 from caretables.quality import checks
+from caretables.queries import runs
 from caretables.queries.runs import InterruptedLake
 from caretables.resources import ENCOUNTER, PATIENT, RESOURCES
 from caretables.streaming import monitors
@@ -48,7 +51,7 @@ def test_stopped_run_leaves_whole_tables_and_its_restart_doubles_nothing(landed)
     assert (len(report.checks), [check.check_name for check in report.failed]) == (52, ["error_events"])
 
 
-def test_command_line_carries_on_after_a_failed_day(landed, capsys):
+def test_command_line_carries_on_after_a_failed_day(landed, capsys, tmp_path):
     def command(name: str, *arguments: str) -> int:
         return cli.main([name, landed.root, *arguments])
 
@@ -69,4 +72,29 @@ def test_command_line_carries_on_after_a_failed_day(landed, capsys):
     assert "Asthma" in output("report", "top-conditions")
     assert "version 2" in output("sql", "SELECT 'version ' || scd_version AS v FROM gold_patient_profile")
     assert "WARNING" in output("log", "--events", "50")
-    assert "silver/patient/data/write_id=w1" in output("unused")
+    assert command("sql", "SELECT id FROM range(150)", "--output", f"{tmp_path}/result") == 0
+    assert landed.spark.read.parquet(f"{tmp_path}/result").count() == 150
+
+    incidents = monitors.incidents(landed)
+    incidents.overwrite(incidents.read())
+    unused = output("unused")
+    assert all(f"{table.path}/data/write_id=w1" in unused for table in (landed.silver(PATIENT), incidents))
+    assert not any(part.folder in unused for table in landed.stored_tables() for part in table.parts())
+
+
+@pytest.mark.parametrize("failing_day", [1, 2])
+def test_only_a_failure_on_the_last_day_fails_the_whole_run(spark, tmp_path, monkeypatch, failing_day):
+    def run_day(lake, run_date, run=daily.run_day, **options):
+        interrupted = InterruptedLake(spark, lake.root, stop_at=ENCOUNTER)
+        return run(interrupted if run_date == day(failing_day) else lake, run_date, **options)
+
+    pages_frame(spark, pages_of_day(1) + pages_of_day(2)).write.parquet(f"{tmp_path}/bundle_pages.parquet")
+    monkeypatch.setattr(daily, "run_day", run_day)
+    with pytest.raises(LayerFailedError, match="Encounter") if failing_day == 2 else nullcontext():
+        assert tuples(runs.full_daily_run(spark, str(tmp_path)), "scd_version", "total_encounters") == [(2, 1)]
+
+
+@pytest.mark.parametrize("query", [runs.full_daily_run, runs.full_run_restart])
+def test_run_without_any_page_gives_no_rows(spark, tmp_path, query):
+    pages_frame(spark, []).write.parquet(f"{tmp_path}/bundle_pages.parquet")
+    assert tuples(query(spark, str(tmp_path))) == []
