@@ -1,6 +1,8 @@
 """The models are accurate on rows that they did not learn from, and cope with having little to learn."""
 
+import logging
 import math
+from collections.abc import Callable
 from datetime import datetime, timedelta
 from statistics import fmean
 
@@ -24,7 +26,14 @@ def folder(data_dir) -> str:
     return str(data_dir / "sf0.1")
 
 
-def test_risk_ranks_readmitted_stays_higher_and_is_calibrated(spark, folder):
+@pytest.fixture
+def reports(caplog) -> Callable[[], list]:
+    """The figures that the model queries have logged so far."""
+    caplog.set_level(logging.INFO, learning.__name__)
+    return lambda: [record.args for record in caplog.records if record.name == learning.__name__]
+
+
+def test_risk_ranks_readmitted_stays_higher_and_is_calibrated(spark, folder, reports):
     scored = learning.readmission_risk_model(spark, folder)
     stays = tuples(scored, "encounter_id", "readmitted", "risk")
     expected = [
@@ -37,7 +46,7 @@ def test_risk_ranks_readmitted_stays_higher_and_is_calibrated(spark, folder):
     readmitted, others = ([risk for _, label, risk in stays if label == wanted] for wanted in (True, False))
     area = fmean((one > other) + (one == other) / 2 for one in readmitted for other in others)
     assert area >= 0.65
-    assert readmission.area_under_roc(scored) == pytest.approx(area)
+    assert reports() == [(pytest.approx(area),)]
     assert fmean(readmitted + others) == pytest.approx(len(readmitted) / len(stays), abs=0.08)
 
 
@@ -60,7 +69,7 @@ def test_risk_features_know_nothing_from_the_discharge_on(spark):
     assert all(0 < risk < 0.5 for (risk,) in tuples(scored_without_any_readmission, "risk"))
 
 
-def test_duration_is_far_better_than_a_constant(spark, folder):
+def test_duration_is_far_better_than_a_constant(spark, folder, reports):
     facts = rows_of(run_sql(folder, statement("gold_encounter_fact")))
     usable = [fact for fact in facts if fact["encounter_status"] == "finished" and (fact["duration_hours"] or 0) > 0]
     earlier = [fact["duration_hours"] for fact in usable if fact["encounter_start"] < datetime(2023, 12, 1)]
@@ -69,7 +78,9 @@ def test_duration_is_far_better_than_a_constant(spark, folder):
     predictions = tuples(learning.encounter_duration_model(spark, folder), "duration_hours", "predicted_hours")
     assert len(predictions) == len(usable) - len(earlier)
     error = fmean(abs(math.log(predicted / actual)) for actual, predicted in predictions)
-    assert error <= 0.35 * fmean(abs(constant - math.log(actual)) for actual, _ in predictions)
+    constant_error = fmean(abs(constant - math.log(actual)) for actual, _ in predictions)
+    assert error <= 0.35 * constant_error
+    assert reports() == [pytest.approx((error, constant_error))]
 
 
 @pytest.mark.parametrize("hours", [[], [2.0, 2.0], [0.01, 2.0, 600_000.0]])
@@ -83,11 +94,11 @@ def test_duration_is_positive_for_unseen_and_missing_traits(spark, hours):
 
 
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
-def test_segments_are_tight_and_all_used(spark, data_dir, size):
+def test_segments_are_tight_and_all_used(spark, data_dir, size, reports):
     rows = np.array(tuples(learning.patient_segments(spark, str(data_dir / size)), *segments.TRAITS, "segment"))
     points, labels = np.column_stack([rows[:, 0], np.log1p(rows[:, 1:4])]), rows[:, 4]
     points = (points - points.mean(axis=0)) / points.std(axis=0)
-    assert set(labels) == set(range(6))
+    assert set(labels) == {profile["segment"] for profile in reports()} == set(range(6))
     assert len(np.unique(rows, axis=0)) == len(np.unique(points, axis=0))
 
     means = np.array([points[labels == segment].mean(axis=0) for segment in range(6)])
@@ -105,10 +116,11 @@ def test_fewer_distinct_patients_than_segments(spark, ages):
     assert len({segment for _, segment in segmented}) == len(set(segmented)) == len(set(ages) - {None})
 
 
-def test_suggested_codes_are_mostly_the_held_out_ones(spark, folder):
+def test_suggested_codes_are_mostly_the_held_out_ones(spark, folder, reports):
     suggestions = tuples(learning.condition_code_suggestion(spark, folder), "known_code", "suggested_code")
     assert all(suggested is not None for _, suggested in suggestions)
-    assert fmean(known == suggested for known, suggested in suggestions if known is not None) >= 0.75
+    accuracy = fmean(known == suggested for known, suggested in suggestions if known is not None)
+    assert accuracy >= 0.75 and reports() == [(pytest.approx(accuracy),)]
 
 
 def test_suggestion_survives_case_spacing_and_typing_errors(spark):
