@@ -77,7 +77,8 @@ def test_odd_sketches_pass_pairs_at_the_threshold_and_stop_distant_ones():
 
 def test_bands_are_the_widest_that_keep_the_miss_rate():
     similarity = queries.CLOSE_COPIES
-    assert similarity.band_miss_rate(similarity.band_width) <= 1e-6 < similarity.band_miss_rate(similarity.band_width + 1)
+    width = similarity.band_width
+    assert similarity.band_miss_rate(width) <= 1e-6 < similarity.band_miss_rate(width + 1)
     with pytest.raises(ValueError, match="too few"):
         Similarity(percent=5, samples=32)
 

@@ -36,7 +36,8 @@ def test_ids_equal_those_of_the_tokenizer(monkeypatch, name, way):
     assert encode.__name__ == way
     for _ in range(5000):
         text = "".join(random.choices(FRAGMENTS, k=random.randint(0, 8)))
-        assert np.frombuffer(encode(text.encode()), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        expected = tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encode(text.encode()), "<u4").tolist() == expected
 
 
 @pytest.mark.parametrize("limit", [1, 3, 50])
@@ -78,5 +79,6 @@ def test_query_lays_out_all_pieces_without_gaps_in_nearly_the_fewest_sequences(s
     )
     places = sorted((sequence, offset, length) for *_, length, _, sequence, offset in packed)
     sequences = [np.array(list(group))[:, 1:].T for _, group in groupby(places, key=lambda place: place[0])]
-    assert all((offsets == lengths.cumsum() - lengths).all() and lengths.sum() <= 4096 for offsets, lengths in sequences)
+    for offsets, lengths in sequences:
+        assert (offsets == lengths.cumsum() - lengths).all() and lengths.sum() <= 4096
     assert len(sequences) <= math.ceil(sum(place[2] for place in places) / 4096) + 1

@@ -22,7 +22,7 @@ def connect(settings):
 def found(spark, texts: list[str], scan: Scan = Scan()) -> list[list[tuple[str, str]]]:
     """For each text, the kind and the content of its spans."""
     spans = dict(tuples(find_secrets(documents(spark, enumerate(texts)), scan)))
-    return [[(one["kind"], text[one["start"] : one["end"]]) for one in spans[place]] for place, text in enumerate(texts)]
+    return [[(one["kind"], text[one["start"] : one["end"]]) for one in spans[row]] for row, text in enumerate(texts)]
 
 
 def test_patterns_at_their_borders(spark):
@@ -49,7 +49,8 @@ def test_random_strings_are_novel_after_a_sensitive_word_only(spark):
 
 
 def test_names_and_placeholders_are_not_novel(spark):
-    harmless = ["defaultCredentialsProvider", "YourAccessTokenHere", "StorageClient.endpoint", "aB1" * 9, "unpronounceable"]
+    harmless = ["defaultCredentialsProvider", "YourAccessTokenHere", "StorageClient.endpoint"]
+    harmless += ["aB1" * 9, "unpronounceable"]
     assert not any(found(spark, [f"{CODE}auth = {value}{CODE}" for value in harmless]))
 
 

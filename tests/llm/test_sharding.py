@@ -57,5 +57,6 @@ def test_empty_table(spark):
 def test_query_places_every_document(spark, tables):
     placed = tuples(queries.document_shards(spark, tables))
     texts = {row["doc_id"]: row["text"].encode() for row in rows_of(run_sql(tables, "FROM documents"))}
-    assert [row[:3] for row in placed] == in_order((key, len(text) + 8, zlib.crc32(text)) for key, text in texts.items())
+    expected = in_order((doc_id, len(text) + 8, zlib.crc32(text)) for doc_id, text in texts.items())
+    assert [row[:3] for row in placed] == expected
     assert_even_and_gapless([row[4:6] for row in placed], 24)
