@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretables.llm.batches import text_portions, to_lists, to_matrix, whole_groups
-from caretables.llm.frames import join_side, measured, shuffle_partitions
+from caretables.llm.frames import join_side, measured, shuffle_partitions, with_first_sharer
 from caretables.llm.minhash import ShingleSets, Similarity
 from caretables.operators.graph import connected_components
 from caretables.operators.lookup import lookup
@@ -53,12 +53,14 @@ def cluster_texts(items: DataFrame, similarity: Similarity) -> DataFrame:
     firsts = measured(equal_sets.where("n > 1").drop("n"))
     named = sketches.join(firsts, "digest", "left").withColumn("node", F.coalesce("first", "item"))
 
-    members, counts = staged(_shared_buckets(named.where("size > 0 AND node = item")))
+    nodes, _ = staged(named.where("size > 0 AND node = item").select("node", "size", "bands"))
+    entries = nodes.select("node", "size", F.explode("bands").alias("bucket"))
+    members, counts = staged(with_first_sharer(entries, "bucket", "node"))
     if not counts["rows"]:
         return named.select("key", "size", F.col("node").alias("cluster"))
     clusters = _cluster_candidates(_fetch_candidates(_deal(members), sketches, items), members, similarity)
     labelled = named.join(measured(clusters), "node", "left")
-    return labelled.select("key", "size", F.coalesce("cluster", "node").alias("cluster"))
+    return staged(labelled.select("key", "size", F.coalesce("cluster", "node").alias("cluster")))[0]
 
 
 def _sketch(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,16 +78,9 @@ def _sketch(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterat
         )
 
 
-def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """The nodes of each ``bucket`` that has several, with the least of them as ``leader``."""
-    entries = nodes.select("node", "size", F.explode("bands").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
-    return entries.join(measured(buckets.where("n > 1").drop("n")), "bucket")
-
-
 def _deal(members: DataFrame) -> DataFrame:
     """Give each node a ``home`` tile and a ``second`` one, which is the same unless its hub is crowded."""
-    nodes = members.groupBy("node", "size").agg(F.min("leader").alias("hub"))
+    nodes = members.groupBy("node", "size").agg(F.min("first").alias("hub"))
     share = F.greatest(F.least(F.col("size") / TILE_SHINGLES, F.lit(1 / FEWEST_TILE_NODES)), F.lit(1 / TILE_NODES))
     hubs = nodes.groupBy("hub").agg(F.ceil(F.sum(share)).alias("tiles"))
     deals = [F.xxhash64("hub", _part(F.col("tiles"), name)).alias(name) for name in ("home", "second")]

@@ -3,7 +3,7 @@
 import json
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caretables.sources.scratch import staged
@@ -14,6 +14,11 @@ WHITESPACE = r"\x20\x09-\x0D"
 # Rows of a few fixed-width columns that may be broadcast: some tens of megabytes as a hash table.
 BROADCAST_ROWS = 500_000
 
+# A key is hot if it is among this many most frequent ones, and stands at least so often in such a share of the rows.
+_HOT_KEYS = 100_000
+_HOT_SIGHTINGS = 3
+_HOT_PROBE_SHARE = 0.01
+
 
 def row_key(docs: DataFrame, *columns: str) -> Column:
     """What tells one document from another even if ids are null or repeat: its id, and hashes of its content.
@@ -40,6 +45,23 @@ def measured(rows: DataFrame) -> DataFrame:
     return join_side(stored, counts["rows"])
 
 
+def with_first_sharer(rows: DataFrame, key: str, member: str) -> DataFrame:
+    """The rows whose ``key`` several different members share, each with the least of those as ``first``.
+
+    Rows of hot keys are aggregated where they lie and never move; all others are shuffled once. A sample
+    only decides which keys take which way, and no result depends on it. ``rows`` should be stored.
+    """
+    sighted = rows.select(key).sample(_HOT_PROBE_SHARE, seed=0).groupBy(key).count()
+    frequent = sighted.where(F.col("count") >= _HOT_SIGHTINGS).orderBy(F.desc("count")).limit(_HOT_KEYS)
+    extremes = {"first": F.min(member), "last": F.max(member)}
+    of_frequent = rows.join(F.broadcast(frequent), key, "left_semi").groupBy(key)
+    hot, _ = staged(of_frequent.agg(*[extreme.alias(name) for name, extreme in extremes.items()]))
+
+    windowed = {name: extreme.over(Window.partitionBy(key)) for name, extreme in extremes.items()}
+    others = rows.join(F.broadcast(hot), key, "left_anti").withColumns(windowed)
+    return others.unionByName(rows.join(F.broadcast(hot), key)).where("first < last").drop("last")
+
+
 def keep_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents that are ``kept`` by the verdicts, which have one row per ``key`` with its number of ``rows``.
 

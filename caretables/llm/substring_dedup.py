@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from caretables.llm.batches import expand_ranges, text_portions
 from caretables.llm.clustering import cluster_texts
-from caretables.llm.frames import join_side, measured, row_key, text_bytes
+from caretables.llm.frames import join_side, row_key, text_bytes, with_first_sharer
 from caretables.llm.minhash import Similarity
 from caretables.llm.spans import replace_spans
 from caretables.llm.words import Words
@@ -68,9 +68,7 @@ def _verbatim_passages(texts: DataFrame, min_words: int) -> DataFrame:
 def _later_occurrences(spans: DataFrame) -> DataFrame:
     """The spans whose ``content`` also stands in a document with a smaller id."""
     ordered = spans.withColumn("owner", F.coalesce("key.doc_id", F.lit(2**63 - 1)))
-    owners = ordered.groupBy("content").agg(F.min("owner").alias("first"), F.max("owner").alias("last"))
-    shared = measured(owners.where("first < last").drop("last"))
-    return ordered.join(shared, "content").where("owner > first").select("key", "start", "end")
+    return with_first_sharer(ordered, "content", "owner").where("owner > first").select("key", "start", "end")
 
 
 def _merge_overlaps(spans: DataFrame) -> DataFrame:
