@@ -1,25 +1,37 @@
 """Spans of a text: ``start`` and ``end`` count code points from 0, and the end is not included."""
 
+from collections.abc import Iterable
+
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def replace_spans(text: Column | str, spans: Column | str, replacement: str = "") -> Column:
-    """The text with each span replaced, and overlapping ones as one. ``spans`` is null or ascending by start."""
+    """The text with each span replaced, and overlapping ones as one."""
+
+    def replace(whole: str | None, found: list[dict]) -> str | None:
+        return replacement.join(outside(whole, merged((one["start"], one["end"]) for one in found))) if found else whole
 
     @F.arrow_udf("string")
     def replaced(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
-        pairs = zip(texts.to_pylist(), span_lists.to_pylist())
-        return pa.array([_replace(one, found, replacement) if found else one for one, found in pairs], pa.string())
+        return pa.array(map(replace, texts.to_pylist(), span_lists.to_pylist()), pa.string())
 
     return replaced(F.make_valid_utf8(text), spans)
 
 
-def _replace(text: str, spans: list[dict], replacement: str) -> str:
-    remains, done = [], 0
-    for span in spans:
-        if span["start"] >= done:
-            remains.append(text[done : span["start"]])
-        done = max(done, span["end"])
-    return replacement.join([*remains, text[done:]])
+def merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans in ascending order, with those that overlap or touch as one."""
+    result = []
+    for start, end in sorted(spans):
+        if result and start <= result[-1][1]:
+            result[-1] = result[-1][0], max(result[-1][1], end)
+        else:
+            result.append((start, end))
+    return result
+
+
+def outside(text: str, spans: list[tuple[int, int]]) -> list[str]:
+    """The parts of a text before, between and after ``merged`` spans."""
+    edges = [0, *(edge for span in spans for edge in span), len(text)]
+    return [text[start:end] for start, end in zip(edges[::2], edges[1::2])]

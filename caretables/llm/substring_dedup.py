@@ -8,6 +8,7 @@ short ones, makes no two paragraphs similar. Those are found verbatim afterwards
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +18,11 @@ from pyspark.sql import functions as F
 
 from caretables.llm.batches import expand_ranges, text_portions
 from caretables.llm.clustering import cluster_texts
-from caretables.llm.frames import join_side, row_key, text_bytes, with_first_sharer
+from caretables.llm.frames import WHITESPACE, join_side, row_key, text_bytes, with_first_sharer
 from caretables.llm.minhash import Similarity
-from caretables.llm.spans import replace_spans
+from caretables.llm.spans import merged, outside
 from caretables.llm.words import Words
+from caretables.operators.stack import stack
 from caretables.sources.scratch import staged
 
 MIN_WORDS = 50
@@ -44,31 +46,36 @@ def remove_repeats(
     id are not compared with each other, and null ids come last. Other columns are ignored; no rows
     give no rows.
     """
+    if min_words < 2:
+        raise ValueError("a repeat has at least two words")
     texts = docs.select(row_key(docs).alias("key"), F.make_valid_utf8("text").alias("text"))
-    encoded = texts.withColumn("text", text_bytes())
-    found = _similar_paragraphs(encoded, min_words, similarity).union(_verbatim_passages(encoded, min_words))
-    spans, counts = staged(_merge_overlaps(found))
-    lists = spans.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
-    return texts.join(join_side(lists, counts["rows"]), "key", "left").select(
-        "key.doc_id", replace_spans("text", "spans").alias("text"), F.coalesce("spans", F.array()).alias("spans")
-    )
+    found = [_similar_paragraphs(texts, min_words, similarity), _verbatim_passages(texts, min_words)]
+    repeats, counts = staged(stack(found))
+    lists = repeats.groupBy("key").agg(F.collect_list(F.struct("line", "start", "end")).alias("repeats"))
+    marked = texts.join(join_side(lists, counts["rows"]), "key", "left")
+    schema = "doc_id long, text string, spans array<struct<start: int, end: int>>"
+    return marked.select(F.col("key.doc_id").cast("long").alias("doc_id"), "text", "repeats").mapInArrow(_cut, schema)
 
 
 def _similar_paragraphs(texts: DataFrame, min_words: int, similarity: Similarity) -> DataFrame:
-    paragraphs = texts.mapInArrow(partial(_paragraphs, min_words), f"{_span_schema(texts)}, text binary")
-    clustered = cluster_texts(paragraphs.select(F.struct("key", "start", "end").alias("key"), "text"), similarity)
-    return _later_occurrences(clustered.select("key.*", F.col("cluster").alias("content")))
+    """The ``line`` numbers, from 0, of the paragraphs to cut."""
+    lines = texts.select("key", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    paragraphs = lines.where(F.col("text").rlike(rf"\A(?:[{WHITESPACE}]*+[^{WHITESPACE}]++){{{min_words}}}"))
+    items = paragraphs.select(F.struct("key", "line").alias("key"), text_bytes().alias("text"))
+    return _later_occurrences(cluster_texts(items, similarity).select("key.*", F.col("cluster").alias("content")))
 
 
 def _verbatim_passages(texts: DataFrame, min_words: int) -> DataFrame:
-    anchors, _ = staged(texts.mapInArrow(partial(_anchors, min_words), f"{_span_schema(texts)}, content long"))
-    return _later_occurrences(anchors)
+    """The ``start`` and ``end`` of the passages to cut."""
+    schema = f"key {texts.schema['key'].dataType.simpleString()}, start int, end int, content long"
+    anchors, _ = staged(texts.withColumn("text", text_bytes()).mapInArrow(partial(_anchors, min_words), schema))
+    return _merge_overlaps(_later_occurrences(anchors))
 
 
-def _later_occurrences(spans: DataFrame) -> DataFrame:
-    """The spans whose ``content`` also stands in a document with a smaller id."""
-    ordered = spans.withColumn("owner", F.coalesce("key.doc_id", F.lit(2**63 - 1)))
-    return with_first_sharer(ordered, "content", "owner").where("owner > first").select("key", "start", "end")
+def _later_occurrences(parts: DataFrame) -> DataFrame:
+    """The parts whose ``content`` also stands in a document with a smaller id."""
+    ordered = parts.withColumn("owner", F.coalesce("key.doc_id", F.lit(2**63 - 1)))
+    return with_first_sharer(ordered, "content", "owner").where("owner > first").drop("content", "owner", "first")
 
 
 def _merge_overlaps(spans: DataFrame) -> DataFrame:
@@ -80,18 +87,11 @@ def _merge_overlaps(spans: DataFrame) -> DataFrame:
     return merged.groupBy("key", F.col("opening").alias("start")).agg(F.max("end").alias("end"))
 
 
-def _paragraphs(min_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_portions(batches):
-        words = Words(batch["text"].to_pylist())
-        bounds = words.line_bounds()
-        long_enough = np.diff(bounds) >= min_words
-        firsts, counts = bounds[:-1][long_enough], np.diff(bounds)[long_enough]
-        excerpts = pa.array(words.excerpts(firsts, counts), pa.binary())
-        yield _span_rows(batch, words, firsts, counts).append_column("text", excerpts)
-
-
 def _anchors(min_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From every stretch of ``min_words`` words, the somewhat shorter stretch within it that has the least hash."""
+    """From every stretch of ``min_words`` words, the somewhat shorter stretch within it that has the least hash.
+
+    Neighbouring stretches mostly choose the same words, and then give one row.
+    """
     choices = min_words // 4 + 1
     width = min_words - choices + 1
     for batch in text_portions(batches):
@@ -100,14 +100,27 @@ def _anchors(min_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
         if len(stretches):
             hashes = words.sequence_hashes(np.arange(words.bounds[-1] - width + 1), width).view(np.int64)
             chosen = stretches + sliding_window_view(hashes, choices).argmin(axis=1)[stretches]
-            firsts = chosen[np.diff(chosen, prepend=-1) > 0]
-            yield _span_rows(batch, words, firsts, width).append_column("content", hashes[firsts])
-
-
-def _span_rows(batch: pa.RecordBatch, words: Words, firsts: np.ndarray, counts: np.ndarray | int) -> pa.RecordBatch:
-    starts, ends = (places.astype(np.int32) for places in words.spans(firsts, counts))
-    return pa.record_batch({"key": batch["key"].take(words.owners[firsts]), "start": starts, "end": ends})
+            opens = (np.diff(stretches, prepend=-2) > 1) | (hashes[chosen] != np.roll(hashes[chosen], 1))
+            firsts, lasts = chosen[opens], chosen[np.roll(opens, -1)]
+            starts, ends = (places.astype(np.int32) for places in words.spans(firsts, lasts - firsts + width))
+            keys = batch["key"].take(words.owners[firsts])
+            yield pa.record_batch({"key": keys, "start": starts, "end": ends, "content": hashes[firsts]})
 
 
-def _span_schema(texts: DataFrame) -> str:
-    return f"key {texts.schema['key'].dataType.simpleString()}, start int, end int"
+def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    span_lists = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
+    for batch in text_portions(batches):
+        texts, spans = zip(*map(_without, batch["text"].to_pylist(), batch["repeats"].to_pylist()))
+        columns = {"text": pa.array(texts, pa.string()), "spans": pa.array(spans, span_lists)}
+        yield pa.record_batch({"doc_id": batch["doc_id"]} | columns)
+
+
+def _without(text: str | None, repeats: list[dict] | None) -> tuple[str | None, list[tuple[int, int]]]:
+    if not repeats:
+        return text, []
+    line_starts = [0, *accumulate(len(line) + 1 for line in text.split("\n"))]
+    spans = merged(
+        (start, end) if line is None else (line_starts[line], line_starts[line + 1] - 1)
+        for line, start, end in map(dict.values, repeats)
+    )
+    return "".join(outside(text, spans)), spans

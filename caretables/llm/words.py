@@ -64,27 +64,12 @@ class Words:
 
     def spans(self, firsts: np.ndarray, counts: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
         """Where sequences of words start and end, in code points from the start of their text."""
+        lasts = firsts + counts - 1
+        in_bytes = self._text_starts[self.owners[firsts]], self.starts[firsts], self.starts[lasts] + self.lengths[lasts]
         continuations = np.flatnonzero(np.frombuffer(self._data, np.uint8) & 0xC0 == 0x80)
-        origins, starts, ends = (
-            places - np.searchsorted(continuations, places)
-            for places in (self._text_starts[self.owners[firsts]], *self._byte_spans(firsts, counts))
-        )
+        origins, starts, ends = (places - np.searchsorted(continuations, places) for places in in_bytes)
         return starts - origins, ends - origins
 
-    def excerpts(self, firsts: np.ndarray, counts: np.ndarray) -> list[bytes]:
-        """The text of sequences of words."""
-        starts, ends = self._byte_spans(firsts, counts)
-        return [self._data[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
-
-    def line_bounds(self) -> np.ndarray:
-        """Like ``bounds``, for the lines that have a word."""
-        breaks = np.flatnonzero(np.frombuffer(self._data, np.uint8) == ord("\n"))
-        return np.union1d(self.bounds, np.searchsorted(self.starts, breaks))
-
-    def _byte_spans(self, firsts: np.ndarray, counts: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-        lasts = firsts + counts - 1
-        return self.starts[firsts], self.starts[lasts] + self.lengths[lasts]
-
     def _eight_bytes(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Up to eight bytes from each start, as one integer."""
         overlapping = np.ndarray(len(self._data) - 7, "<u8", self._data, strides=1)

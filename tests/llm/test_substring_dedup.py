@@ -42,8 +42,8 @@ def test_later_documents_lose_similar_paragraphs_and_pasted_passages(spark):
 
     assert untouched == in_order([rows[0], rows[0], rows[3], *ODD_ROWS])
     assert changed[None]["text"] == ""
-    assert changed[2]["text"] == "héading 😀\n  \nfooter"
-    assert changed[2]["spans"] == [{"start": 12, "end": 12 + len(reworded)}]
+    assert changed[2]["text"] == "héading 😀\n\nfooter"
+    assert changed[2]["spans"] == [{"start": 10, "end": 12 + len(reworded)}]
     remains = changed[3]["text"].removeprefix(before).removesuffix(after)
     assert len(split(remains)) <= 12
 
