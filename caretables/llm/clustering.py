@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caretables.llm.batches import text_portions, to_lists, to_matrix, whole_groups
+from caretables.llm.batches import bounds_of, text_portions, to_lists, to_matrix, whole_groups
 from caretables.llm.frames import join_side, measured, shuffle_partitions, with_first_sharer
 from caretables.llm.minhash import ShingleSets, Similarity
 from caretables.operators.graph import connected_components
@@ -136,13 +136,14 @@ def _meetings(suspects: DataFrame, similarity: Similarity) -> DataFrame:
     across = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda each: place(row, each, True))
     places = F.when(F.col("cluster") == F.col("largest"), down).otherwise(F.concat(down, across))
     squares = _gather(suspects.select("node", "cluster", "home", "size", "sketch", F.inline(places)), "square")
-    wishes = squares.mapInArrow(partial(_screen, similarity), "node long, cluster long, home long, other long")
+    wishes = squares.mapInArrow(partial(_screen, similarity), "node long, cluster long, home long, others array<long>")
+    others = F.explode(F.array_distinct(F.flatten(F.collect_set("others")))).alias("other")
     tile = F.xxhash64(F.least("home", "other"), F.greatest("home", "other"))
-    return wishes.select("node", "cluster", tile.alias("tile")).distinct()
+    return wishes.groupBy("node", "cluster", "home").agg(others).select("node", "cluster", tile.alias("tile"))
 
 
 def _screen(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each node of a square, every ``other`` home that holds a plausible partner of another cluster."""
+    """For each node of a square, the homes of its plausible partners in other clusters."""
     for square in whole_groups(batches, "square"):
         clusters, homes, sizes = (square[name].to_numpy() for name in ("cluster", "home", "size"))
         outsider = square["outsider"].to_numpy(zero_copy_only=False)
@@ -153,8 +154,10 @@ def _screen(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterat
             distinct_homes, home_numbers = np.unique(homes, return_inverse=True)
             wished = np.zeros((len(square), len(distinct_homes)), bool)
             wished[left[rows], home_numbers[right[columns]]] = wished[right[columns], home_numbers[left[rows]]] = True
-            nodes, others = np.nonzero(wished)
-            yield square.select(["node", "cluster", "home"]).take(nodes).append_column("other", distinct_homes[others])
+            nodes = np.flatnonzero(wished.any(axis=1))
+            bounds = bounds_of(wished[nodes].sum(axis=1)).astype(np.int32)
+            others = pa.ListArray.from_arrays(bounds, distinct_homes[np.nonzero(wished)[1]])
+            yield square.select(["node", "cluster", "home"]).take(nodes).append_column("others", others)
 
 
 def _merges(visits: DataFrame, similarity: Similarity) -> DataFrame:
