@@ -11,15 +11,15 @@ import pyarrow.compute as pc
 PORTION_BYTES = 1 << 19
 
 
-def portions(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive ranges of about ``PORTION_BYTES`` each. A longer text is never cut."""
+def portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[slice]:
+    """Consecutive ranges of about ``size`` bytes each. A longer text is never cut."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy() + 64, dtype=np.int64)
-    return runs(ends // PORTION_BYTES)
+    return runs(ends // size)
 
 
-def text_portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_portions(batches: Iterable[pa.RecordBatch], size: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows, in ``portions`` of their column ``text``."""
-    return (batch[part] for batch in batches for part in portions(batch["text"]))
+    return (batch[part] for batch in batches for part in portions(batch["text"], size))
 
 
 def runs(values: np.ndarray) -> Iterator[slice]:

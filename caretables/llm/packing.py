@@ -20,11 +20,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from caretables.llm.batches import runs, text_portions
-from caretables.llm.frames import text_bytes
-from caretables.llm.tokens import text_encoder
+from caretables.llm.tokens import ID_TYPE, TextEncoder
 from caretables.sources.scratch import staged
 
-_ID_BYTES = 4
+_ID_BYTES = ID_TYPE.itemsize
+_TEXT_BYTES_AT_ONCE = 10_000_000
 _PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
 
 # A sequence's id has its lane above these bits and its number within the lane below.
@@ -97,7 +97,8 @@ def cut_pieces(docs: DataFrame, packing: Packing) -> DataFrame:
     """
     definition = Path(packing.tokenizer_file).read_text(encoding="utf-8")
     cut = partial(_cut, definition, packing, to_arrow_schema(StructType.fromDDL(_PIECE_SCHEMA)))
-    return docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text")).mapInArrow(cut, _PIECE_SCHEMA)
+    text = F.coalesce(F.make_valid_utf8("text"), F.lit(""))
+    return docs.select(F.col("doc_id").cast("long"), text.alias("text")).mapInArrow(cut, _PIECE_SCHEMA)
 
 
 def pack_pieces(pieces: DataFrame, packing: Packing) -> DataFrame:
@@ -135,12 +136,12 @@ def training_sequences(docs: DataFrame, packing: Packing) -> DataFrame:
 def _cut(
     definition: str, packing: Packing, schema: pa.Schema, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encode, end, step = None, packing.end_id.to_bytes(_ID_BYTES, "little"), packing.capacity * _ID_BYTES
-    for batch in text_portions(batches):
-        encode = encode or text_encoder(definition)
+    encoder, end, step = None, packing.end_id.to_bytes(_ID_BYTES, "little"), packing.capacity * _ID_BYTES
+    for batch in text_portions(batches, _TEXT_BYTES_AT_ONCE):
+        encoder = encoder or TextEncoder(definition)
         rows = []
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-            whole = encode(text) + end
+        for doc_id, text_ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
+            whole = text_ids.as_py() + end
             for number, start in enumerate(range(0, len(whole), step)):
                 ids = whole[start : start + step]
                 rows.append((doc_id, number, start // _ID_BYTES, len(ids) // _ID_BYTES, zlib.crc32(ids), ids))

@@ -1,67 +1,82 @@
 """Token ids of texts, from a tokenizer in the JSON format of the ``tokenizers`` library."""
 
-import re
 import string
-import struct
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Sequence
+from itertools import chain
+from operator import attrgetter
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# Words that a task remembers before it starts afresh: about 100 MB.
-REMEMBERED_WORDS = 600_000
-_LONGEST_REMEMBERED_BYTES = 64
+from caretables.llm.batches import bounds_of, portions
+
+ID_TYPE = np.dtype("<u4")
+
+# Plain words whose ids a task remembers before it starts afresh: about 40 MB.
+REMEMBERED_WORDS = 1_000_000
+_WORDS_AT_ONCE = 256
 
 # The letters of ASCII and Latin-1. None of them combines with a neighbour when text is normalised.
 _LETTERS = string.ascii_letters + "".join(letter for letter in map(chr, range(0xC0, 0x100)) if letter.isalpha())
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([.,;:!?]*)")
+_PUNCTUATION = ".,;:!?"
 
-# A text on which tokenizers that heed white space, or that join letters with punctuation, give themselves away.
-_PROBE = f" One word,  two\tWords.\n\nIt's {_LETTERS}?! 3.5 x-ray: (é́) ΟΔΟΣ 漢字; end \r\n"
+# A text on which tokenizers that heed case or white space, or join letters with punctuation, give themselves away.
+_PROBE = f" One word,  two\tWords.\n\nIt's {_LETTERS}?! 3.5 x-ray: (é) ΟΔΟΣ 漢字; end \r\n"
 
 
-def text_encoder(definition: str) -> Callable[[bytes], bytes]:
-    """A function from a UTF-8 text to its ids, as little-endian 32-bit integers, without special tokens added.
+class TextEncoder:
+    """Gives each text's ids as one binary value of ``ID_TYPE``, without special tokens added.
 
-    If the tokenizer drops white space, each distinct word is encoded only once, which gives the same
-    ids many times faster. Any other tokenizer gets the whole text.
+    If the tokenizer drops case and white space, it works ``by_word``: each distinct word is encoded only
+    once, and plain words go straight to the tokenizer's model. That gives the same ids many times faster.
+    Any other tokenizer gets the whole texts.
     """
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    words = _WordIds(tokenizer)
-    probe = _PROBE.encode()
-    return words.encode_by_word if words.encode_by_word(probe) == words.encode_whole(probe) else words.encode_whole
-
-
-class _WordIds(dict[bytes, bytes]):
-    """The ids of the words seen so far. Plain words skip normalising and splitting, and go straight to the model."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer, self._model = tokenizer, tokenizer.model
-        self._spelling = {ord(letter): self._spell(letter) for letter in _LETTERS}
-        self._ignores_case = all(self._spell(letter) == self._spell(letter.lower()) for letter in _LETTERS)
-
-    def encode_whole(self, text: bytes) -> bytes:
-        return _pack(self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
-
-    def encode_by_word(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
-
-    def __missing__(self, word: bytes) -> bytes:
-        plain = _PLAIN_WORD.fullmatch(word.decode(errors="replace"))
-        if not plain:
-            ids = self.encode_whole(word)
-        elif plain[2]:
-            ids = self[plain[1].encode()] + self[plain[2].encode()]
-        elif self._ignores_case and not plain[1].islower():
-            ids = self[plain[1].lower().encode()]
-        else:
-            ids = _pack([token.id for token in self._model.tokenize(plain[1].translate(self._spelling))])
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= _LONGEST_REMEMBERED_BYTES:
-            self[word] = ids
-        return ids
+
+    def __init__(self, definition: str):
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._spelling = {letter: self._spell(letter) for letter in _LETTERS.lower()}
+        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self.by_word = self._encode_by_word(pa.array([_PROBE])) == self._encode_whole(pa.array([_PROBE]))
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of texts that are not null. The more texts come at once, the fewer words are distinct."""
+        return self._encode_by_word(texts.cast(pa.string())) if self.by_word else self._encode_whole(texts)
+
+    def _encode_whole(self, texts: pa.Array) -> pa.Array:
+        parts = [_packed([], [])]
+        for part in portions(texts):
+            encodings = self._tokenizer.encode_batch_fast(texts[part].to_pylist(), add_special_tokens=False)
+            parts.append(_packed(chain.from_iterable(encoding.ids for encoding in encodings), encodings))
+        return pa.concat_arrays(parts)
+
+    def _encode_by_word(self, texts: pa.Array) -> pa.Array:
+        """A word is its plain letters followed by a rest: its closing punctuation or, if it is not plain, all of it."""
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        is_plain = pc.match_substring_regex(words.dictionary, f"^[{_LETTERS}]+[{_PUNCTUATION}]*$")
+        letters = pc.utf8_lower(pc.ascii_rtrim(pc.if_else(is_plain, words.dictionary, ""), _PUNCTUATION))
+        rests = pc.if_else(is_plain, pc.utf8_ltrim(words.dictionary, _LETTERS), words.dictionary).dictionary_encode()
+        rest_ids = self._encode_whole(rests.dictionary).take(rests.indices)
+        word_ids = pc.binary_join_element_wise(self._encode_plain(letters), rest_ids, b"")
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, word_ids.take(words.indices)), b"")
+
+    def _encode_plain(self, words: pa.Array) -> pa.Array:
+        known = len(self._known_words) if len(self._known_words) < REMEMBERED_WORDS else 0
+        numbered = pa.concat_arrays([self._known_words[:known], words]).dictionary_encode()
+        spelled = numbered.dictionary[known:]
+        for letter, spelling in self._spelling.items():
+            spelled = spelled if spelling == letter else pc.replace_substring(spelled, letter, spelling)
+
+        parts, pieces = [self._known_ids[:known]], spelled.to_numpy(zero_copy_only=False)
+        for start in range(0, len(pieces), _WORDS_AT_ONCE):
+            tokens = list(map(self._tokenizer.model.tokenize, pieces[start : start + _WORDS_AT_ONCE]))
+            parts.append(_packed(map(attrgetter("id"), chain.from_iterable(tokens)), tokens))
+        self._known_words, self._known_ids = numbered.dictionary, pa.concat_arrays(parts)
+        return self._known_ids.take(numbered.indices[known:])
 
     def _spell(self, letter: str) -> str:
         """The letter as the model gets to see it."""
@@ -70,5 +85,8 @@ class _WordIds(dict[bytes, bytes]):
         return normal if splitter is None else "".join(piece for piece, _ in splitter.pre_tokenize_str(normal))
 
 
-def _pack(ids: Sequence[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+def _packed(ids: Iterable[int], lists: Sequence[Sequence]) -> pa.Array:
+    """The ids as binary values with as many ids each as the lists have elements."""
+    offsets = bounds_of(np.fromiter(map(len, lists), np.int64)).astype(np.int32) * ID_TYPE.itemsize
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.fromiter(ids, ID_TYPE))]
+    return pa.Array.from_buffers(pa.binary(), len(lists), buffers)

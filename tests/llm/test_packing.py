@@ -9,6 +9,7 @@ from pathlib import Path
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -28,16 +29,17 @@ def whole_pieces(rows: list[tuple], capacity: int) -> list[tuple]:
     return [(doc_id, at, ids[at : at + capacity]) for doc_id, ids in encoded for at in range(0, len(ids), capacity)]
 
 
-@pytest.mark.parametrize(("name", "way"), [("word_bpe_49k", "encode_by_word"), ("byte_bpe_50k", "encode_whole")])
-def test_ids_equal_those_of_the_tokenizer(monkeypatch, name, way):
-    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 50)
+@pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k", True), ("byte_bpe_50k", False)])
+def test_ids_equal_those_of_the_tokenizer(monkeypatch, name, by_word):
+    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 25)
     definition = Path(os.environ["TOKENIZER_DIR"], f"{name}.json").read_text(encoding="utf-8")
-    random, tokenizer, encode = Random(1), Tokenizer.from_str(definition), tokens.text_encoder(definition)
-    assert encode.__name__ == way
-    for _ in range(5000):
-        text = "".join(random.choices(FRAGMENTS, k=random.randint(0, 8)))
-        expected = tokenizer.encode(text, add_special_tokens=False).ids
-        assert np.frombuffer(encode(text.encode()), "<u4").tolist() == expected
+    random, tokenizer, encoder = Random(1), Tokenizer.from_str(definition), tokens.TextEncoder(definition)
+    assert encoder.by_word == by_word
+    for count in [0, 1, 1, *[500] * 20]:
+        texts = ["".join(random.choices(FRAGMENTS, k=random.randint(0, 8))) for _ in range(count)]
+        encoded = encoder.encode(pa.array(["skipped", *texts])[1:]).to_pylist()
+        expected = tokenizer.encode_batch(texts, add_special_tokens=False)
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == [encoding.ids for encoding in expected]
 
 
 @pytest.mark.parametrize("limit", [1, 3, 50])
