@@ -24,7 +24,7 @@ from caretables.llm.tokens import ID_TYPE, TextEncoder
 from caretables.sources.scratch import staged
 
 _ID_BYTES = ID_TYPE.itemsize
-_TEXT_BYTES_AT_ONCE = 10_000_000
+_TEXT_BYTES_AT_ONCE = 4_500_000
 _PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
 
 # A sequence's id has its lane above these bits and its number within the lane below.
