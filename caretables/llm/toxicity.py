@@ -126,7 +126,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learning: Learning = Learni
     """Learn from the documents (``doc_id``, ``text``) for which ``labels`` (``doc_id``, ``toxic``) has 0 or 1.
 
     Null ids and labels teach nothing. Equal texts are one example, which is toxic if most of their
-    labels say so. Without any toxic example, every text scores next to 0.
+    labels say so, and an id with several texts gives only the greatest. Without any toxic example, every
+    text scores next to 0.
     """
     examples, counts = staged(_examples(docs, labels, learning.max_examples), toxic=F.col("toxic"))
     vocabulary = _select_terms(examples, counts["toxic"], counts["rows"], learning)
@@ -164,7 +165,8 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     known = labels.where(F.col("toxic").isin(0, 1)).join(docs.select("doc_id"), "doc_id", "left_semi")
     drawn = known.groupBy("doc_id").agg(F.avg("toxic").alias("share")).orderBy(F.xxhash64("doc_id")).limit(limit)
     texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text")).join(F.broadcast(staged(drawn)[0]), "doc_id")
-    return texts.groupBy("text").agg(
+    one_per_id = texts.groupBy("doc_id", "share").agg(F.max("text").alias("text"))
+    return one_per_id.groupBy("text").agg(
         F.min("doc_id").cast("long").alias("doc_id"), (F.avg("share") > 0.5).alias("toxic")
     )
 
