@@ -44,7 +44,10 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of texts that are not null. The more texts come at once, the fewer words are distinct."""
-        return self._encode_by_word(texts.cast(pa.string())) if self.by_word else self._encode_whole(texts)
+        ids = self._encode_by_word(texts.cast(pa.string())) if self.by_word else self._encode_whole(texts)
+        # Arrow would otherwise hold on to the freed hash tables, and a worker lives for many tasks.
+        pa.default_memory_pool().release_unused()
+        return ids
 
     def _encode_whole(self, texts: pa.Array) -> pa.Array:
         parts = [_packed([], [])]
