@@ -23,7 +23,7 @@ def scan_events(
     Rows and events are sorted into one sequence, so no row is ever paired with all events of its
     key. ``ties_before`` says on which side of a row the events at exactly its time lie.
     """
-    carried = [name for name in rows.columns if name not in (*keys, row_time)]
+    carried = [name for name in rows.columns if name not in keys]
     asked = rows.select(
         *keys,
         F.col(row_time).alias("_time"),
@@ -35,5 +35,4 @@ def scan_events(
         {"_time": F.col(event_time), "_side": F.lit(-1 if ties_before else 1), "_spread": F.xxhash64("*")}
     )
     scanned = SlicedWindow(keys, ["_time", "_side", "_spread"]).scan(stack([asked, known]), **columns)
-    answered = scanned.where("_side = 0").select(*keys, F.col("_time").alias(row_time), "_row.*", *columns)
-    return answered.select(*rows.columns, *columns)
+    return scanned.where("_side = 0").select(*keys, "_row.*", *columns).select(*rows.columns, *columns)

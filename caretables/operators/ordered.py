@@ -1,25 +1,25 @@
 """Running aggregates over ordered groups of any size.
 
-A plain window sorts a whole group in one task. Here the rows are first cut into slices of similar
-size along (key, order), so that a hot key spans many slices. Each slice is scanned by itself and
-then corrected by what the key's other slices contribute. Only a key that crosses a cut needs such
-a correction, so there are fewer than two per slice, whatever the data, and they can be broadcast.
+A plain window sorts a whole group in one task, which is right for all but the hot keys. Their rows
+are first cut into slices of similar size along (key, order). Each slice is scanned by itself and then
+corrected by what the key's other slices contribute. There are no more hot keys, and no more slices,
+than shuffle partitions, so the corrections can be broadcast whatever the data.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from caretables.functions.names import quoted
-from caretables.sources.scratch import checkpointed
+from caretables.sources.scratch import staged
 
 SLICE = "_slice"
-AT_CUT = "_at_cut"
+IS_HOT = "_is_hot"
 
-# monotonically_increasing_id counts a partition's rows in its lowest bits, below the partition's number.
-_ROW_NUMBER_BITS = 33
+# Rows per shuffle partition by which hot keys are recognised. No result depends on which keys count as hot.
+_PROBED_ROWS = 1000
 
 
 @dataclass(frozen=True)
@@ -70,33 +70,34 @@ class SlicedWindow:
 
     def scan(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add one column per running aggregate."""
-        return self.scan_slices(self.slice(rows), **columns).drop(SLICE, AT_CUT)
+        return self.scan_slices(self.slice(rows), **columns).drop(SLICE, IS_HOT)
 
     def slice(self, rows: DataFrame) -> DataFrame:
-        """Cut the rows once, for several calls of ``scan_slices``. Adds the columns ``SLICE`` and ``AT_CUT``.
+        """Cut the hot keys once, for several calls of ``scan_slices``. Adds the columns ``SLICE`` and ``IS_HOT``.
 
-        The cuts come from a sample, so the result is stored: every reader must see the same ones.
-        A key can only cross a cut if a slice begins with it, so one hash per slice is noted on the way.
+        The cuts come from a sample, so they are stored: every reader must see the same ones. The rows of
+        all other keys stay where they are until their window shuffles them.
         """
-        in_order = rows.repartitionByRange(*self.keys, *self.order).sortWithinPartitions(*self.keys, *self.order)
-        numbered = in_order.withColumns({SLICE: F.spark_partition_id(), "_row_id": F.monotonically_increasing_id()})
+        stored, counts = staged(rows)
         key_hash = f"xxhash64(struct({quoted(self.keys)}))"
-        follows_cut = f"{SLICE} > 0 AND _row_id = shiftleft(bigint({SLICE}), {_ROW_NUMBER_BITS})"
-        cuts = Observation()
-        noted = numbered.observe(cuts, F.expr(f"collect_set(IF({follows_cut}, {key_hash}, NULL)) AS keys"))
-        stored = checkpointed(noted.drop("_row_id"))
-        hashes = ", ".join(f"{value}L" for value in cuts.get["keys"])
-        return stored.withColumn(AT_CUT, F.expr(f"{key_hash} IN ({hashes})" if hashes else "false"))
+        hot = _hot_values(stored.selectExpr(f"{key_hash} AS value"), counts["rows"])
+        uncut = {SLICE: F.lit(0), IS_HOT: F.lit(False)}
+        if not hot:
+            return stored.withColumns(uncut)
+        is_hot = F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in hot)})")
+        in_order = stored.where(is_hot).repartitionByRange(*self.keys, *self.order)
+        cut, _ = staged(in_order.withColumn(SLICE, F.spark_partition_id()))
+        return stored.where(~is_hot).withColumns(uncut).union(cut.withColumn(IS_HOT, F.lit(True)))
 
     def scan_slices(self, sliced: DataFrame, **columns: Running) -> DataFrame:
         """Add one column per running aggregate to rows that came from ``slice``, filtered or not.
 
-        ``AT_CUT`` is part of the window's key so that a later scan's filter on it is pushed below this one.
+        ``IS_HOT`` is part of the window's key so that a later scan's filter on it is pushed below this one.
         """
         group = F.struct(*self.keys, SLICE)
         results = {
             name: running.combine(
-                running.aggregate(running.value).over(_frame([*self.keys, SLICE, AT_CUT], self.order, running)),
+                running.aggregate(running.value).over(_frame([*self.keys, SLICE, IS_HOT], self.order, running)),
                 F.col("_others")[name],
             )
             for name, running in columns.items()
@@ -106,9 +107,9 @@ class SlicedWindow:
         return corrected.withColumns(results).drop("_group", "_others")
 
     def _other_slices(self, sliced: DataFrame, columns: dict[str, Running]) -> DataFrame:
-        """For each slice of a key at a cut, what the slices before or after it add up to."""
+        """For each slice of a hot key, what the slices before or after it add up to."""
         parts = [running.aggregate(running.value).alias(name) for name, running in columns.items()]
-        totals = sliced.where(AT_CUT).groupBy(*self.keys, SLICE).agg(*parts)
+        totals = sliced.where(IS_HOT).groupBy(*self.keys, SLICE).agg(*parts)
         others = [
             running.aggregate(name).over(_frame(self.keys, [SLICE], running)).alias(name)
             for name, running in columns.items()
@@ -116,6 +117,14 @@ class SlicedWindow:
         return totals.withColumn("_others", F.struct(*others))
 
 
+def _hot_values(values: DataFrame, rows: int) -> list[int]:
+    """Each ``value`` that has more of the rows than an average shuffle partition gets."""
+    partitions = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = min(1.0, _PROBED_ROWS * partitions / max(rows, 1))
+    counted = values.sample(share, seed=0).groupBy("value").count()
+    return [value for value, _ in counted.where(F.col("count") > share * rows / partitions).collect()]
+
+
 def _frame(keys: Sequence[str], order: Sequence[str], running: Running) -> WindowSpec:
     """Later rows are reached by sorting backwards: a frame that shrinks costs Spark quadratic time."""
     direction = F.desc if running.looks_ahead else F.asc

@@ -51,10 +51,18 @@ def test_running_aggregates_cross_the_slices_of_a_hot_key(spark):
         after = [other for same, at, other in rows if same == key and at > place and other is not None]
         extremes = (max(before, default=None), min(before, default=None), min(after, default=None))
         expected.append((key, place, value, sum(before), sum(after), *extremes))
-    assert tuples(scanned.drop(ordered.SLICE, ordered.AT_CUT)) == in_order(expected)
+    assert tuples(scanned.drop(ordered.SLICE, ordered.IS_HOT)) == in_order(expected)
     assert max(Counter(tuples(sliced, "key", ordered.SLICE)).values()) < len(rows) / 5
 
 
+def test_only_a_hot_key_is_cut_also_when_a_sample_must_find_it(spark):
+    rows = spark.range(60_000).selectExpr("IF(id % 3 = 0, NULL, id % 1000) AS key", "id AS place")
+    slices = ordered.SlicedWindow(["key"], ["place"]).slice(rows).groupBy("key", ordered.SLICE, ordered.IS_HOT).count()
+    assert set(tuples(slices.where(ordered.IS_HOT), "key")) == {(None,)}
+    sizes = [size for (size,) in tuples(slices, "count")]
+    assert sum(sizes) == 60_000 and max(sizes) < 5000
+
+
 @pytest.mark.parametrize("ties_before", [True, False])
 def test_rows_see_the_events_before_and_after_their_time(spark, ties_before):
     random = Random(2)

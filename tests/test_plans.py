@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from caretables.layers import gold, silver
 from caretables.operators.lookup import lookup
+from caretables.operators.ordered import SlicedWindow, sum_before
 from caretables.plans import bronze_job
 from caretables.plans.merging import replace_keys
 from caretables.queries.dataset import Dataset
@@ -85,6 +86,12 @@ def test_bronze_load_parses_its_day_once_and_looks_ids_up_in_the_index_alone(lak
     ]
 
 
+def test_running_aggregate_without_hot_keys_is_a_plain_window(spark, plan_of):
+    rows = spark.range(1000).selectExpr("id % 100 AS key", "id AS place")
+    plan = plan_of(SlicedWindow(["key"], ["place"]).scan(rows, earlier=sum_before("place")))
+    assert re.findall(r"\w*Exchange \w+", plan) == ["Exchange hashpartitioning"] and "Join" not in plan
+
+
 def test_lookup_splits_a_hot_key_even_between_aggregates_on_that_key(spark, configure, plan_of):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
