@@ -131,7 +131,7 @@ def _load(lake: Lake, resource: Resource, through: date, run_day: date | None =
     _follow_journal(lake, resource)
     if len(runs) == 1:
         return Event(resource.name, LAYER, journal.progress["records"], message=message)
-    *earlier, last = _daily_events(lake, resource, runs)
+    *earlier, last = _daily_events(journal, resource, runs)
     log_events(lake, earlier)
     return last
 
@@ -240,14 +240,16 @@ def _journal_entries(offers: DataFrame, index: Table, days_read: Collection[date
     return decided.withColumns(content | bookkeeping).drop("newest", "stored_hash", "stored_day")
 
 
-def _daily_events(lake: Lake, resource: Resource, days: Sequence[date]) -> list[Event]:
-    report = {row.load_date: row for row in load_report(lake, [resource]).collect()}
+def _daily_events(journal: Table, resource: Resource, runs: Sequence[date]) -> list[Event]:
+    """One event for each run that the latest load stands for. Only that load's entries are read."""
+    per_run = entries_of(journal, journal.version, journal.version).groupBy("run_day").agg(*map(F.expr, _TALLIES))
+    tallies = {row.run_day: row for row in per_run.collect()}
 
     def event(day: date) -> Event:
-        records = max((row.source_records for row in report.values() if row.load_date <= day), default=0)
-        return Event(resource.name, LAYER, records, message=_describe(day, report.get(day, Counter())))
+        records = journal.progress["records"] - sum(row.records or 0 for row in tallies.values() if row.run_day > day)
+        return Event(resource.name, LAYER, records, message=_describe(day, tallies.get(day, Counter())))
 
-    return [event(day) for day in days]
+    return [event(day) for day in runs]
 
 
 def _describe(day: date, tally: Mapping[str, int]) -> str:

@@ -15,6 +15,7 @@ from caretables.plans.merging import Growth, history_size, merge_versions
 from caretables.plans.runlog import Event, LayerResult, log_events, run_layer
 from caretables.resources import RESOURCES, Resource
 from caretables.sources.lake import Lake
+from caretables.sources.table import Table
 
 LAYER = "silver"
 
@@ -97,12 +98,20 @@ def _load(lake: Lake, resource: Resource, run_day: date | None) -> Event:
     growth = merge_versions(table, incoming, bronze.KEY, bronze.HASH, order, progress, revive=True)
     events = [Event(resource.name, LAYER, growth.total_rows, message=f"day={this_run} {growth}")]
     if run_day is None and len(backlog := {day for day in merged_days if day > previous_run}) > 1:
-        events = _daily_events(lake, resource, backlog) or events
+        events = _daily_events(table, resource, backlog)
         log_events(lake, events[:-1])
     return events[-1]
 
 
-def _daily_events(lake: Lake, resource: Resource, days: set[date]) -> list[Event]:
-    report = sorted(load_report(lake, [resource]).where(F.col("load_date").isin(days)).collect())
-    growths = {row.load_date: Growth(row.new_ids, row.changed_ids, row.total_rows) for row in report}
-    return [Event(resource.name, LAYER, one.total_rows, message=f"day={day} {one}") for day, one in growths.items()]
+def _daily_events(history: Table, resource: Resource, backlog: set[date]) -> list[Event]:
+    """One event for each day of a backlog. Only the versions that started since its first day are read."""
+    started = history.read().where(F.col("scd_start_date") >= run_time(min(backlog)))
+    kinds = F.count_if(F.col("scd_version") == 1), F.count_if(F.col("scd_version") > 1)
+    added = {day: counts for day, *counts in started.groupBy(utc_day("scd_start_date")).agg(*kinds).collect()}
+
+    def event(day: date) -> Event:
+        total_rows = history_size(history) - sum(sum(counts) for later, counts in added.items() if later > day)
+        growth = Growth(*added.get(day, (0, 0)), total_rows)
+        return Event(resource.name, LAYER, total_rows, message=f"day={day} {growth}")
+
+    return [event(day) for day in sorted(backlog | added.keys())]
