@@ -29,6 +29,10 @@ _STEM_BYTES = (4, 5, 6)
 # The weight of a clean vote that is always cast, so that a few distant examples decide nothing.
 _DOUBT = 1.0
 
+# The weight of one further term, which each text has for itself and which stands for all its other words. Without
+# it, a text with one stray term would be as near to the toxic examples as a text that is full of insults.
+_OTHER_WORDS = 12.0
+
 # Terms are first looked up by this many bits of their hashes, which rules out nearly all of them.
 _SCREEN_MASK = (1 << 18) - 1
 
@@ -246,7 +250,7 @@ def _vote_without_self(model: ToxicityModel, batches: Iterable[pa.RecordBatch])
 
 def _unit_vectors(counts: SparseRows, idf: np.ndarray) -> SparseRows:
     owners, weights = counts.owners(), (1 + np.log(counts.weights)) * idf[counts.terms]
-    return replace(counts, weights=weights / np.sqrt(np.bincount(owners, weights**2))[owners])
+    return replace(counts, weights=weights / np.sqrt(np.bincount(owners, weights**2) + _OTHER_WORDS**2)[owners])
 
 
 def _fit_curve(votes: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:

@@ -35,15 +35,17 @@ def test_one_insult_anywhere_is_found_from_a_bounded_sample_and_odd_rows_pass(sp
     known = [(number, f"{prose(random, 40)} {random.choice(INSULTS) * (number % 5 == 0)}") for number in range(400)]
     long = prose(random, 150_000)
     unknown = [(1000, f"{long} “QWÖLP!”"), (1001, long), (1002, "you zorkwads"), (1003, known[0][1])]
+    unknown.append((1004, "you zorkwad, zorkwad, zorkwad"))
     docs = documents(spark, [*known, *unknown, *ODD_ROWS])
     labels = [(number, int(number % 5 == 0)) for number, _ in known] + [(1001, None), (None, 1), (7777, 1), (9001, 0)]
     model = fit_toxicity(docs, local_frame(spark, labels, LABELS), Learning(max_examples=300, neighbours=7))
     scored = {row["doc_id"]: row for row in rows_of(score_toxicity(docs, model))}
 
-    toxic = {*range(0, 400, 5), 1000, 1002, 1003}
+    toxic = {*range(0, 400, 5), 1000, 1002, 1003, 1004}
     assert len(model.example_ids) == 300
     assert {doc_id for doc_id, row in scored.items() if row["score"] >= THRESHOLD} == toxic
     assert scored[1003]["score"] == scored[0]["score"] and 0 < scored[9001]["score"] == scored[9002]["score"] < 0.05
+    assert scored[1004]["score"] > scored[1002]["score"]
     assert [known[example["doc_id"]][1].endswith("qwölp") for example in scored[1000]["evidence"]] == [True] * 7
 
     kept = drop_toxic(docs, model)
@@ -60,5 +62,5 @@ def test_query_is_accurate_and_calibrated_on_held_out_labels(spark, data_dir):
     folder = str(data_dir / "sf0.1")
     labelled = queries.toxicity_scores(spark, folder).join(queries.read_table(spark, folder, "labels"), "doc_id")
     scores, predicted, toxic = np.array(tuples(labelled.where("held_out"), "score", "predicted", "toxic")).T
-    assert toxic[predicted == 1].mean() > 0.85 and predicted[toxic == 1].mean() > 0.85
+    assert toxic[predicted == 1].mean() > 0.9 and predicted[toxic == 1].mean() > 0.85
     assert np.mean((scores - toxic) ** 2) < toxic.var() / 4
