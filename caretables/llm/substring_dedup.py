@@ -2,24 +2,22 @@
 
 Paragraphs are clustered by MinHash banding and their exact Jaccard index, which also finds edited
 copies. A passage that was pasted into the middle of another paragraph, or that runs over several
-short ones, makes no two paragraphs similar. Those are found verbatim afterwards, by winnowing
-(Schleimer, Wilkerson and Aiken, 2003).
+short ones, makes no two paragraphs similar. Those are found verbatim, by ``repeated_passages``.
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caretables.llm.batches import expand_ranges, text_portions
+from caretables.llm.batches import text_portions
 from caretables.llm.clustering import cluster_texts
-from caretables.llm.frames import WHITESPACE, join_side, row_key, text_bytes, with_first_sharer
+from caretables.llm.frames import WHITESPACE, join_side, row_key, text_bytes
 from caretables.llm.minhash import Similarity
+from caretables.llm.passages import later_occurrences, repeated_passages
 from caretables.llm.spans import merged, outside
 from caretables.llm.words import Words
 from caretables.operators.stack import stack
@@ -37,9 +35,9 @@ def remove_repeats(
     """Cut from each document (``doc_id``, ``text``) what a document with a smaller id has too.
 
     Two things go. One is a paragraph, that is a line, of at least ``min_words`` words that is in a
-    cluster of similar ones. The other is a passage that repeats word for word: always if it has
-    ``min_words`` words, though up to a quarter of that may stay at either end, and never if it has
-    under three quarters of that. The document with the smallest id keeps all its occurrences.
+    cluster of similar ones. The other is a passage of at least ``min_words`` words that repeats word
+    for word, whatever the white space between them; it goes from its first word to its last. The
+    document with the smallest id keeps all its occurrences.
 
     Returns one row per input row: ``doc_id``, the ``text`` that remains, and the ``spans`` cut from
     the original, ascending and disjoint. Null, empty and short texts stay as they are. Rows with one
@@ -49,8 +47,9 @@ def remove_repeats(
     if min_words < 2:
         raise ValueError("a repeat has at least two words")
     texts = docs.select(row_key(docs).alias("key"), F.make_valid_utf8("text").alias("text"))
-    found = [_similar_paragraphs(texts, min_words, similarity), _verbatim_passages(texts, min_words)]
-    repeats, counts = staged(stack(found))
+    paragraphs = _similar_paragraphs(texts, min_words, similarity)
+    passages = repeated_passages(texts.withColumn("text", text_bytes()), min_words)
+    repeats, counts = staged(stack([paragraphs, passages]))
     lists = repeats.groupBy("key").agg(F.collect_list(F.struct("line", "start", "end")).alias("repeats"))
     marked = texts.join(join_side(lists, counts["rows"]), "key", "left")
     schema = "doc_id long, text string, spans array<struct<start: int, end: int>>"
@@ -62,49 +61,7 @@ def _similar_paragraphs(texts: DataFrame, min_words: int, similarity: Similarity
     lines = texts.select("key", F.posexplode(F.split("text", "\n")).alias("line", "text"))
     paragraphs = lines.where(F.col("text").rlike(rf"\A(?:[{WHITESPACE}]*+[^{WHITESPACE}]++){{{min_words}}}"))
     items = paragraphs.select(F.struct("key", "line").alias("key"), text_bytes().alias("text"))
-    return _later_occurrences(cluster_texts(items, similarity).select("key.*", F.col("cluster").alias("content")))
-
-
-def _verbatim_passages(texts: DataFrame, min_words: int) -> DataFrame:
-    """The ``start`` and ``end`` of the passages to cut."""
-    schema = f"key {texts.schema['key'].dataType.simpleString()}, start int, end int, content long"
-    anchors, _ = staged(texts.withColumn("text", text_bytes()).mapInArrow(partial(_anchors, min_words), schema))
-    return _merge_overlaps(_later_occurrences(anchors))
-
-
-def _later_occurrences(parts: DataFrame) -> DataFrame:
-    """The parts whose ``content`` also stands in a document with a smaller id."""
-    ordered = parts.withColumn("owner", F.coalesce("key.doc_id", F.lit(2**63 - 1)))
-    return with_first_sharer(ordered, "content", "owner").where("owner > first").drop("content", "owner", "first")
-
-
-def _merge_overlaps(spans: DataFrame) -> DataFrame:
-    """A document's spans are bounded by its length, so a plain window holds them."""
-    earlier = Window.partitionBy("key").orderBy("start").rangeBetween(Window.unboundedPreceding, -1)
-    detached = F.col("start") > F.coalesce(F.max("end").over(earlier), F.lit(-1))
-    opened = spans.distinct().withColumn("opening", F.when(detached, F.col("start")))
-    merged = opened.withColumn("opening", F.coalesce("opening", F.max("opening").over(earlier)))
-    return merged.groupBy("key", F.col("opening").alias("start")).agg(F.max("end").alias("end"))
-
-
-def _anchors(min_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From every stretch of ``min_words`` words, the somewhat shorter stretch within it that has the least hash.
-
-    Neighbouring stretches mostly choose the same words, and then give one row.
-    """
-    choices = min_words // 4 + 1
-    width = min_words - choices + 1
-    for batch in text_portions(batches):
-        words = Words(batch["text"].to_pylist())
-        stretches = expand_ranges(words.bounds[:-1], np.maximum(words.counts - min_words + 1, 0))
-        if len(stretches):
-            hashes = words.sequence_hashes(np.arange(words.bounds[-1] - width + 1), width).view(np.int64)
-            chosen = stretches + sliding_window_view(hashes, choices).argmin(axis=1)[stretches]
-            opens = (np.diff(stretches, prepend=-2) > 1) | (hashes[chosen] != np.roll(hashes[chosen], 1))
-            firsts, lasts = chosen[opens], chosen[np.roll(opens, -1)]
-            starts, ends = (places.astype(np.int32) for places in words.spans(firsts, lasts - firsts + width))
-            keys = batch["key"].take(words.owners[firsts])
-            yield pa.record_batch({"key": keys, "start": starts, "end": ends, "content": hashes[firsts]})
+    return later_occurrences(cluster_texts(items, similarity).select("key.*", F.col("cluster").alias("content")))
 
 
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,8 +76,10 @@ def _without(text: str | None, repeats: list[dict] | None) -> tuple[str | None,
     if not repeats:
         return text, []
     line_starts = [0, *accumulate(len(line) + 1 for line in text.split("\n"))]
-    spans = merged(
-        (start, end) if line is None else (line_starts[line], line_starts[line + 1] - 1)
-        for line, start, end in map(dict.values, repeats)
-    )
+    lines = [repeat["line"] for repeat in repeats if repeat["line"] is not None]
+    found = [(line_starts[line], line_starts[line + 1] - 1) for line in lines]
+    if passages := [(repeat["start"], repeat["end"]) for repeat in repeats if repeat["line"] is None]:
+        starts, ends = np.transpose(passages)
+        found += zip(*(places.tolist() for places in Words([text.encode()]).spans(starts, ends - starts)))
+    spans = merged(found)
     return "".join(outside(text, spans)), spans

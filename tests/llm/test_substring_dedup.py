@@ -6,6 +6,8 @@ from random import Random
 import pytest
 
 from caretables.llm import queries
+from caretables.llm.frames import row_key, text_bytes
+from caretables.llm.passages import repeated_passages
 from caretables.llm.substring_dedup import remove_repeats
 from tests.comparing import in_order, rows_of, run_sql, tuples
 from tests.llm.corpus import ODD_ROWS, documents, prose, shingles, split, words
@@ -24,7 +26,7 @@ def has_similar(paragraph: set, by_shingle: dict[tuple, list[set]]) -> bool:
 @pytest.mark.usefixtures("no_broadcasts")
 def test_later_documents_lose_similar_paragraphs_and_pasted_passages(spark):
     random = Random(1)
-    paragraph, passage, phrase = words(random, 100), words(random, 50), prose(random, 37)
+    paragraph, passage, phrase = words(random, 100), words(random, 50), prose(random, 49)
     reworded = " ".join("changed" if place in (33, 66) else word for place, word in enumerate(paragraph))
     wrapped = "\n".join(" ".join(passage[start : start + 10]) for start in range(0, 50, 10))
     before, after, own = prose(random, 60_000), prose(random, 80), prose(random, 60)
@@ -44,8 +46,29 @@ def test_later_documents_lose_similar_paragraphs_and_pasted_passages(spark):
     assert changed[None]["text"] == ""
     assert changed[2]["text"] == "héading 😀\n\nfooter"
     assert changed[2]["spans"] == [{"start": 10, "end": 12 + len(reworded)}]
-    remains = changed[3]["text"].removeprefix(before).removesuffix(after)
-    assert len(split(remains)) <= 12
+    assert changed[3]["text"] == f"{before}  {after}"
+
+
+def test_passages_are_the_words_of_all_repeated_stretches_also_in_periodic_text(spark):
+    random, width, texts = Random(2), 12, [["a"]]
+    for _ in range(600):
+        text = []
+        for _ in range(random.randint(0, 6)):
+            earlier = random.choice([*texts, text])
+            pasted = earlier[random.randint(0, len(earlier)) :]
+            periodic = random.choices("ab", k=random.randint(1, 5)) * 40
+            text += random.choice([pasted, periodic, random.choices("abcd", k=40)])[: random.randint(1, 40)]
+        texts.append(text)
+
+    expected, first_seen = set(), {}
+    for doc_id, text in enumerate(texts):
+        for start in range(len(text) - width + 1):
+            if first_seen.setdefault(tuple(text[start : start + width]), doc_id) < doc_id:
+                expected |= {(doc_id, word) for word in range(start, start + width)}
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    found = repeated_passages(docs.select(row_key(docs).alias("key"), text_bytes().alias("text")), width)
+    spans = tuples(found, "key.doc_id", "start", "end")
+    assert [(doc_id, word) for doc_id, start, end in spans for word in range(start, end)] == sorted(expected)
 
 
 def test_empty_table(spark):
@@ -57,17 +80,16 @@ def test_query_cuts_every_repeat_and_nothing_else(spark, tables):
     originals = rows_of(run_sql(tables, "SELECT doc_id, text FROM documents ORDER BY doc_id"))
     assert len(results) == len(originals) and any(row["has_repeats"] for row in results.values())
 
-    long_seen, short_seen, paragraphs_seen = set(), set(), defaultdict(list)
+    long_seen, paragraphs_seen = set(), defaultdict(list)
     for original in originals:
         text, result = original["text"], results[original["doc_id"]]
         paragraphs = {line.strip(): shingles(line, 5) for line in text.split("\n") if len(split(line)) >= 50}
         similar = [line for line, one in paragraphs.items() if has_similar(one, paragraphs_seen)]
         assert not any(line in result["text"] for line in similar)
         assert not stretches(result["text"], 50) & stretches(text, 50) & long_seen
-        assert result["text"] == text or similar or stretches(text, 38) & short_seen
+        assert result["text"] == text or similar or stretches(text, 50) & long_seen
         assert len(text) - len(result["text"]) == result["removed_chars"]
         long_seen |= stretches(text, 50)
-        short_seen |= stretches(text, 38)
         for paragraph in paragraphs.values():
             for shingle in paragraph:
                 paragraphs_seen[shingle].append(paragraph)
