@@ -18,6 +18,7 @@ from caretables.layers import silver
 from caretables.layers.bronze import KEY
 from caretables.layers.gold import GOLD_TABLES
 from caretables.plans import bronze_job, gold_job
+from caretables.plans.merging import measured_keys
 from caretables.plans.runlog import WARNING, Event, log_events, side_by_side
 from caretables.resources import PATIENT, PATIENT_LINK, RESOURCES, Resource
 from caretables.sources.files import Folder
@@ -62,7 +63,7 @@ def run(lake: Lake, patients: DataFrame, as_of: date) -> list[Removal]:
     """
     erased, _ = staged(patients.select(F.col(KEY).alias("erased_patient")).dropna().distinct())
     published = {table.name: lake.gold(table.name).read().count() for table in GOLD_TABLES}
-    erasers = side_by_side(lake, partial(_Eraser, lake, erased), RESOURCES)
+    erasers = side_by_side(lake, partial(_Eraser, lake, measured_keys(erased, "erased_patient")), RESOURCES)
     for eraser in erasers:
         eraser.erase(lake.quarantine())
     removals = [removal for some in side_by_side(lake, _Eraser.erase_layers, erasers) for removal in some]
@@ -86,7 +87,8 @@ class _Eraser:
         self._lake, self._patients, self._resource = lake, patients, resource
         self._is_theirs = _patient_of(resource) == F.col("erased_patient")
         theirs = silver.current(lake.silver(resource).read()).join(patients, self._is_theirs, "left_semi")
-        self._ids, _ = staged(theirs.select(F.col(KEY).alias("erased_id")).distinct())
+        ids, _ = staged(theirs.select(F.col(KEY).alias("erased_id")).distinct())
+        self._ids = measured_keys(ids, "erased_id")
 
     def erase_layers(self) -> list[Removal]:
         """Erase from the resource's raw, bronze and silver table, and from the tables that are kept beside them."""

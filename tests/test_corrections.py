@@ -1,5 +1,6 @@
 """Deletions, repairs and erasure in stored tables. The people and the torn record are made up."""
 
+import gzip
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -73,6 +74,8 @@ def test_repair_quarantines_once_what_it_changes_and_then_changes_nothing(spark,
 
 def files_with(lake, text: str) -> list[Path]:
     def content(path: Path) -> str:
+        if path.suffix == ".gz":
+            return gzip.decompress(path.read_bytes()).decode()
         return str(pq.ParquetFile(path).read().to_pylist()) if path.suffix == ".parquet" else path.read_text()
 
     return [path for path in Path(lake.root).rglob("[!.]*.*") if text in content(path)]
