@@ -109,7 +109,9 @@ class _Eraser:
         figures = F.count("*"), F.count_if("is_erased"), F.count_if(~F.col("is_object"))
         per_day = self._judged(table.read()).groupBy(table.day_column or F.lit(None)).agg(*figures).collect()
         before, erased, unreadable = (sum(row[place] for row in per_day) for place in (1, 2, 3))
-        if days := {day for day, _, hits, _ in per_day if hits}:
+        # Withdrawn rows are not judged but still stand in their files, so those are rewritten too.
+        amended = {part.day for part in table.parts() if part.amendments}
+        if days := {day for day, _, hits, _ in per_day if hits} | amended:
             rows = table.read(days)
             remaining = self._judged(rows).where("NOT is_erased").select(*rows.columns)
             size = {"rows": before - erased} if "rows" in table.progress else {}

@@ -8,12 +8,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame
 
-from caretables.plans import bronze_job, erasure_job, gold_job, silver_job
+from caretables.operators import screen
+from caretables.plans import bronze_job, deletion_job, erasure_job, gold_job, silver_job
 from caretables.resources import PATIENT, RESOURCES
+from caretables.sources import table as table_module
 from caretables.sources.local import local_frame
 from caretables.sources.table import Table
 from tests.builders import day, land, record, subject
 from tests.comparing import tuples
+from tests.test_corrections import NOTICE, files_with
 
 
 @pytest.fixture
@@ -33,6 +36,12 @@ def writes(monkeypatch, configure) -> dict[str, list[tuple[int, list[str]]]]:
     return seen
 
 
+@pytest.fixture
+def nothing_is_tiny(monkeypatch) -> None:
+    """Single rows out of even the smallest tables."""
+    monkeypatch.setattr(table_module, "TINY_BYTES", 0)
+
+
 def test_raw_folders_hold_compressed_json_lines(lake):
     records = [record(str(number), note="the same words " * 20) for number in range(1000)]
     land(lake, records)
@@ -51,3 +60,51 @@ def test_erasure_of_few_patients_shuffles_no_stored_record(spark, lake, writes):
     erasure_job.run(lake, local_frame(spark, [["gone"]], "fhir_id string"), day(1))
     assert [writes[f"{layer}/encounter"][-1] for layer in ("raw", "bronze", "silver")] == [(1, [])] * 3
     assert tuples(lake.silver(PATIENT).read(), "fhir_id") == [("stays",)]
+
+
+@pytest.mark.parametrize("slots, most", [(screen.SLOTS, 510), (1, 5000)])
+def test_screen_passes_every_wanted_key_however_full_it_is(spark, monkeypatch, slots, most):
+    monkeypatch.setattr(screen, "SLOTS", slots)
+    rows = spark.range(5000).selectExpr("id", "string(nullif(id, 0)) AS key")
+    passed = tuples(screen.screened(rows, screen.key_filter(rows.where("id < 500"), "key"), "key"), "id")
+    assert passed[:500] == [(number,) for number in range(500)] and len(passed) <= most
+
+
+@pytest.mark.usefixtures("nothing_is_tiny")
+def test_amendments_add_up_keep_earlier_reads_and_end_with_a_rewrite(spark, lake, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_AMENDMENTS", 2)
+    table, rows = lake.table("rows", "day"), spark.range(0, 3000, 1, 1)
+    rows = rows.selectExpr("id", "IF(id % 2 = 0, DATE '2024-03-01', NULL) AS day")
+    table.overwrite(rows)
+    before = table.read()
+    for number in (0, 2001):
+        assert table.is_worth_amending()
+        table.amend(rows.where("id = 7"), table.read_placed().where(f"id = {number}"))
+    expected = sorted([(number,) for number in [*range(3000), 7, 7] if number not in (0, 2001)])
+    assert tuples(lake.table("rows", "day").read(), "id") == expected and before.count() == 3000
+    assert len(table.unused_folders()) == 1 and not table.is_worth_amending()
+    table.replace_days(table.read())
+    assert table.remove_own_unused_folders() == [] and table.is_worth_amending()
+    assert tuples(table.read(), "id") == expected
+
+
+@pytest.mark.usefixtures("nothing_is_tiny")
+def test_deletion_writes_only_the_row_that_it_closes(spark, lake, writes):
+    land(lake, [record(name) for name in "abc"])
+    deletion_job.store_notices(lake, local_frame(spark, [("Patient", "b", None, day(1), None)], NOTICE))
+    for job in (bronze_job, silver_job, deletion_job, deletion_job):
+        job.run(lake, day(1), [PATIENT]).require_success()
+    assert [rows for rows, _ in writes["silver/patient"]] == [3, 1]
+    reasons = tuples(deletion_job.history_with_reasons(lake, PATIENT), "fhir_id", "end_reason")
+    assert reasons == [("a", None), ("b", "deleted"), ("c", None)]
+
+
+def test_erasure_also_clears_the_files_of_withdrawn_rows(spark, lake):
+    land(lake, [record("gone", note="private"), record("stays")])
+    silver_job.rebuild(lake, {PATIENT: lake.raw(PATIENT).read()}).require_success()
+    table, patients = lake.silver(PATIENT), local_frame(spark, [["gone"]], "erased_patient string")
+    table.amend(table.read().limit(0), table.read_placed().where("fhir_id = 'gone'"))
+    assert erasure_job._Eraser(lake, patients, PATIENT).erase(table) == (1, 0, 0)
+    table.remove_own_unused_folders()
+    assert [path for path in files_with(lake, "private") if "/silver/" in str(path)] == []
+    assert tuples(table.read(), "fhir_id") == [("stays",)]
