@@ -16,7 +16,9 @@ from caretables.sources.local import local_frame
 from caretables.sources.table import Table
 from tests.builders import day, land, record, subject
 from tests.comparing import tuples
+from tests.merge_model import change_log
 from tests.test_corrections import NOTICE, files_with
+from tests.test_loads import assert_follows_model, load
 
 
 @pytest.fixture
@@ -108,3 +110,21 @@ def test_erasure_also_clears_the_files_of_withdrawn_rows(spark, lake):
     table.remove_own_unused_folders()
     assert [path for path in files_with(lake, "private") if "/silver/" in str(path)] == []
     assert tuples(table.read(), "fhir_id") == [("stays",)]
+
+
+@pytest.mark.usefixtures("nothing_is_tiny")
+def test_daily_load_writes_only_new_and_closed_versions(lake, writes):
+    land(lake, [*(record(name) for name in "abcdef"), record("a", 2, gender="male"), record("b", 2), record("g", 2)])
+    load(lake, 1)
+    assert load(lake, 2)[1].message == "day=2024-03-02 new=1 changed=1 total_rows=8"
+    assert [rows for rows, _ in writes["bronze/patient"]] == [6, 2]
+    assert [rows for rows, _ in writes["silver/patient"]] == [6, 3]
+
+
+@pytest.mark.usefixtures("nothing_is_tiny", "large_tables")
+def test_amended_tables_follow_the_model(lake):
+    records = change_log(seed=4, days=3)
+    land(lake, records)
+    for number in (1, 2, 3):
+        load(lake, number)
+    assert_follows_model(lake, records, 3)
