@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from caretables.layers import bronze
 from caretables.operators.newest import keep_newest_counted
+from caretables.operators.screen import key_filter, screened
 from caretables.operators.stack import stack, stack_labelled
 from caretables.operators.upsert import INSERTED, UPDATED
 from caretables.plans.merging import replace_keys
@@ -82,6 +83,12 @@ def entries_of(journal: Table, first_load: int, last_load: int) -> DataFrame:
     return written_since.where(F.col("load_number").between(first_load, last_load))
 
 
+def of_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of some stored ids. Hardly any others are shuffled, however many the ids are."""
+    keys = ids.select(bronze.KEY)
+    return screened(rows, key_filter(keys, bronze.KEY), bronze.KEY).join(keys, bronze.KEY, "left_semi")
+
+
 def own_write(table: Table) -> dict:
     """The progress mark for a write to a bronze table that its journal and index agree with."""
     return {"known_version": table.version + 1}
@@ -219,9 +226,9 @@ def _with_fallbacks(
     ids, counts = staged(set_back.select(bronze.KEY))
     if not counts["rows"]:
         return offers, set()
-    sightings = lake.bronze_journal(resource).read().join(ids, bronze.KEY, "left_semi")
+    sightings = of_ids(lake.bronze_journal(resource).read(), ids)
     days = {day for (day,) in sightings.select("load_date").distinct().collect()} - set(days_read)
-    others = bronze.flatten(lake.raw(resource).read(days), resource).join(ids, bronze.KEY, "left_semi")
+    others = of_ids(bronze.flatten(lake.raw(resource).read(days), resource), ids)
     return stack([offers, bronze.newest(others)]), days
 
 

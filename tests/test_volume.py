@@ -128,3 +128,17 @@ def test_amended_tables_follow_the_model(lake):
     for number in (1, 2, 3):
         load(lake, number)
     assert_follows_model(lake, records, 3)
+
+
+def test_replaced_folder_offers_the_history_only_the_rows_that_changed(lake, monkeypatch):
+    def merge_versions(table, incoming, *arguments, merge=silver_job.merge_versions, **options):
+        offered.extend(tuples(incoming, "fhir_id", "gender"))
+        return merge(table, incoming, *arguments, **options)
+
+    offered = []
+    land(lake, [*(record(name, gender="male") for name in "abc"), record("a", 2, gender="other"), record("d", 2)])
+    load(lake, 2)
+    land(lake, [record("d", 2)])
+    monkeypatch.setattr(silver_job, "merge_versions", merge_versions)
+    assert load(lake, 3)[1].message == "day=2024-03-03 new=0 changed=1 total_rows=5"
+    assert offered == [("a", "male")]
