@@ -16,6 +16,7 @@ newest record in the other folders, and keeps its row if it has none.
 
 from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
+from contextlib import nullcontext
 from datetime import date
 from functools import partial
 
@@ -32,8 +33,8 @@ from caretables.plans.raw_job import with_load_day
 from caretables.plans.runlog import SKIPPED, Event, LayerResult, log_events, run_layer, side_by_side
 from caretables.resources import RESOURCES, Resource
 from caretables.sources.lake import Lake
-from caretables.sources.scratch import staged
-from caretables.sources.table import Day, Table, WriteConflictError
+from caretables.sources.scratch import cached, staged
+from caretables.sources.table import PLACE, Day, Table, WriteConflictError
 
 LAYER = "bronze"
 
@@ -152,8 +153,15 @@ def _follow_journal(lake: Lake, resource: Resource) -> None:
         replace_keys(table, changes, bronze.KEY, {"journal": load} | own_write(table))
 
     def note(entries: DataFrame, load: int) -> None:
-        known = _standing(index, loaded_days(journal, load - 1) - loaded_days(journal, load)) if index.exists else None
-        index.overwrite(_indexed(entries, known), {"journal": load})
+        days_read = loaded_days(journal, load - 1) - loaded_days(journal, load)
+        if index.is_worth_amending():
+            is_reread = F.col("newest.load_date").isin(*days_read)
+            touched = screened(index.read_placed(), key_filter(entries, bronze.KEY), bronze.KEY, also=is_reread)
+            known = _standing(touched.drop(*PLACE), days_read)
+            index.amend(_indexed(entries, known), touched, progress={"journal": load})
+        else:
+            known = _standing(index.read(), days_read) if index.exists else None
+            index.overwrite(_indexed(entries, known), {"journal": load})
 
     def follow(follower: Table) -> None:
         for load in range(follower.progress.get("journal", 0) + 1, journal.version + 1):
@@ -176,9 +184,9 @@ def _indexed(entries: DataFrame, known: DataFrame | None) -> DataFrame:
     return both.selectExpr(bronze.KEY, "greatest(now.newest, before.newest) AS newest", *stored)
 
 
-def _standing(index: Table, days_read: Collection[date]) -> DataFrame:
+def _standing(index: DataFrame, days_read: Collection[date]) -> DataFrame:
     """The index without the newest records that stood in an earlier form of the folders now read."""
-    return index.read().withColumn("newest", F.when(~F.col("newest.load_date").isin(*days_read), F.col("newest")))
+    return index.withColumn("newest", F.when(~F.col("newest.load_date").isin(*days_read), F.col("newest")))
 
 
 def _pending_days(raw: Table, journal: Table, through: date) -> dict[date, int]:
@@ -196,14 +204,23 @@ def _extend_journal(
     keys = [bronze.KEY] if len(pending) == 1 else [bronze.KEY, "load_date"]
     records = bronze.flatten(lake.raw(resource).read(pending), resource)
     offers, revisited = keep_newest_counted(records, keys, bronze.NEWEST, "copies"), set()
+    index, keeping = lake.bronze_index(resource), nullcontext()
+    known = index.read() if index.exists else None
     if not loaded_days(journal).isdisjoint(pending):
-        offers, revisited = _with_fallbacks(staged(offers)[0], lake, resource, pending)
+        offers, _ = staged(offers)
+        is_reread = F.col("newest.load_date").isin(*pending)
+        known = screened(known, key_filter(offers, bronze.KEY), bronze.KEY, also=is_reread)
+        offers, revisited = _with_fallbacks(offers, lake, resource, pending)
+    elif not index.is_tiny() and index.size > sum(part.size for part in lake.raw(resource).parts(pending)):
+        # The parsed batch is kept, so that its ids can pick their rows from the larger index before that is shuffled.
+        known, keeping = screened(known, key_filter(records, bronze.KEY), bronze.KEY), cached(records)
 
     tallied, load = Observation(), journal.version + 1
     run_day = F.least(F.greatest("load_date", F.lit(runs[0])), F.lit(runs[-1]))
     dated = offers.withColumns({"run_day": run_day, "load_number": F.lit(load)})
-    entries = _journal_entries(dated, lake.bronze_index(resource), pending, resource)
-    draft = journal.draft(entries.observe(tallied, *map(F.expr, _TALLIES)))
+    entries = _journal_entries(dated, known, pending, resource)
+    with keeping:
+        draft = journal.draft(entries.observe(tallied, *map(F.expr, _TALLIES)))
     tally = tallied.get
     readings = {day.isoformat(): {"raw_version": version, "load": load} for day, version in pending.items()}
     progress = {
@@ -232,8 +249,10 @@ def _with_fallbacks(
     return stack([offers, bronze.newest(others)]), days
 
 
-def _journal_entries(offers: DataFrame, index: Table, days_read: Collection[date], resource: Resource) -> DataFrame:
-    if index.exists:
+def _journal_entries(
+    offers: DataFrame, index: DataFrame | None, days_read: Collection[date], resource: Resource
+) -> DataFrame:
+    if index is not None:
         known = _standing(index, days_read)
     else:
         known = _indexed(offers.withColumn("is_last_change", F.lit(False)).limit(0), None)

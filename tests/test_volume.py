@@ -142,3 +142,15 @@ def test_replaced_folder_offers_the_history_only_the_rows_that_changed(lake, mon
     monkeypatch.setattr(silver_job, "merge_versions", merge_versions)
     assert load(lake, 3)[1].message == "day=2024-03-03 new=0 changed=1 total_rows=5"
     assert offered == [("a", "male")]
+
+
+@pytest.mark.usefixtures("nothing_is_tiny")
+def test_daily_load_writes_only_the_index_rows_of_its_ids(lake, writes):
+    later = [record("0", 2, gender="male"), record("new", 2), record("0", 3, gender="male")]
+    land(lake, [*(record(str(number)) for number in range(200)), *later])
+    for number in (1, 2, 3):
+        bronze_job.run(lake, day(number), [PATIENT]).require_success()
+    assert [rows for rows, _ in writes["bronze/patient_index"]] == [200, 2, 1]
+    assert tuples(bronze_job.load_report(lake, [PATIENT]), "inserted", "updated") == [(0, 0), (1, 1), (200, 0)]
+    indexed = tuples(lake.bronze_index(PATIENT).read(), "fhir_id", "stored_hash", "stored_day")
+    assert indexed == tuples(lake.bronze(PATIENT).read(), "fhir_id", "row_hash", "load_date")
