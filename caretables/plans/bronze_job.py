@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from caretables.layers import bronze
-from caretables.operators.newest import keep_newest_counted
+from caretables.operators.newest import keep_newest_daily
 from caretables.operators.screen import key_filter, screened
 from caretables.operators.stack import stack, stack_labelled
 from caretables.operators.upsert import INSERTED, UPDATED
@@ -200,10 +200,8 @@ def _extend_journal(
     lake: Lake, resource: Resource, journal: Table, pending: Mapping[date, int], runs: Sequence[date]
 ) -> str:
     """Append the pending days, and describe what came of them."""
-    # The usual single day is grouped by id alone, so that everything after it reuses that one shuffle.
-    keys = [bronze.KEY] if len(pending) == 1 else [bronze.KEY, "load_date"]
     records = bronze.flatten(lake.raw(resource).read(pending), resource)
-    offers, revisited = keep_newest_counted(records, keys, bronze.NEWEST, "copies"), set()
+    offers, revisited = keep_newest_daily(records, bronze.KEY, "load_date", pending, bronze.NEWEST, "copies"), set()
     index, keeping = lake.bronze_index(resource), nullcontext()
     known = index.read() if index.exists else None
     if not loaded_days(journal).isdisjoint(pending):

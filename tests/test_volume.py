@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame
 
-from caretables.operators import screen
+from caretables.operators import newest, screen
 from caretables.plans import bronze_job, deletion_job, erasure_job, gold_job, silver_job
 from caretables.resources import PATIENT, RESOURCES
 from caretables.sources import table as table_module
@@ -154,3 +154,13 @@ def test_daily_load_writes_only_the_index_rows_of_its_ids(lake, writes):
     assert tuples(bronze_job.load_report(lake, [PATIENT]), "inserted", "updated") == [(0, 0), (1, 1), (200, 0)]
     indexed = tuples(lake.bronze_index(PATIENT).read(), "fhir_id", "stored_hash", "stored_day")
     assert indexed == tuples(lake.bronze(PATIENT).read(), "fhir_id", "row_hash", "load_date")
+
+
+@pytest.mark.parametrize("days_abreast, shuffles", [(newest.MAX_DAYS_ABREAST, 1), (2, 2)])
+def test_backlog_of_few_days_shuffles_its_records_once(lake, writes, monkeypatch, days_abreast, shuffles):
+    monkeypatch.setattr(newest, "MAX_DAYS_ABREAST", days_abreast)
+    land(lake, [record("a", 1), record("a", 1), record("a", 2, gender="male"), record("b", 3, None)])
+    bronze_job.run(lake, resources=[PATIENT]).require_success()
+    assert writes["bronze/patient_journal"] == [(3, ["fhir_id"] * shuffles)]
+    report = tuples(bronze_job.load_report(lake, [PATIENT]), "source_records", "inserted", "updated")
+    assert report == [(2, 1, 0), (3, 0, 1), (4, 1, 0)]
