@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from caretables.operators import newest, screen
-from caretables.plans import bronze_job, deletion_job, erasure_job, gold_job, silver_job
+from caretables.plans import bronze_job, deletion_job, erasure_job, gold_job, merging, silver_job
 from caretables.resources import PATIENT, RESOURCES
 from caretables.sources import table as table_module
 from caretables.sources.local import local_frame
@@ -164,3 +164,19 @@ def test_backlog_of_few_days_shuffles_its_records_once(lake, writes, monkeypatch
     assert writes["bronze/patient_journal"] == [(3, ["fhir_id"] * shuffles)]
     report = tuples(bronze_job.load_report(lake, [PATIENT]), "source_records", "inserted", "updated")
     assert report == [(2, 1, 0), (3, 0, 1), (4, 1, 0)]
+
+
+@pytest.mark.usefixtures("nothing_is_tiny")
+def test_first_history_sorts_only_ids_with_several_versions(lake, monkeypatch):
+    def number_versions(changes, *arguments, number=merging.number_versions):
+        chained.extend(tuples(changes, "fhir_id"))
+        return number(changes, *arguments)
+
+    chained = []
+    land(lake, [record("a"), record("b"), record("c", 2), record("a", 2, gender="male")])
+    monkeypatch.setattr(merging, "number_versions", number_versions)
+    bronze_job.run(lake, resources=[PATIENT]).require_success()
+    silver_job.catch_up(lake, [PATIENT]).require_success()
+    assert chained == [("a",), ("a",)]
+    versions = tuples(lake.silver(PATIENT).read(), "fhir_id", "scd_version", "scd_is_current")
+    assert versions == [("a", 1, False), ("a", 2, True), ("b", 1, True), ("c", 1, True)]
