@@ -180,3 +180,11 @@ def test_first_history_sorts_only_ids_with_several_versions(lake, monkeypatch):
     assert chained == [("a",), ("a",)]
     versions = tuples(lake.silver(PATIENT).read(), "fhir_id", "scd_version", "scd_is_current")
     assert versions == [("a", 1, False), ("a", 2, True), ("b", 1, True), ("c", 1, True)]
+
+
+@pytest.mark.parametrize("files, shuffles", [(table_module.MAX_FILES_PER_TASK, []), (1, ["load_date"])])
+def test_first_bronze_table_is_shuffled_by_day_only_if_it_spans_many(lake, writes, monkeypatch, files, shuffles):
+    monkeypatch.setattr(table_module, "MAX_FILES_PER_TASK", files)
+    land(lake, [record("a", 1), record("b", 2)])
+    bronze_job.run(lake).require_success()
+    assert writes["bronze/patient"] == [(2, shuffles)]
