@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from caretables.operators import newest, screen
 from caretables.plans import bronze_job, deletion_job, erasure_job, gold_job, merging, silver_job
-from caretables.resources import PATIENT, RESOURCES
+from caretables.resources import OBSERVATION, PATIENT, RESOURCES
 from caretables.sources import table as table_module
 from caretables.sources.local import local_frame
 from caretables.sources.table import Table
@@ -188,3 +188,10 @@ def test_first_bronze_table_is_shuffled_by_day_only_if_it_spans_many(lake, write
     land(lake, [record("a", 1), record("b", 2)])
     bronze_job.run(lake).require_success()
     assert writes["bronze/patient"] == [(2, shuffles)]
+
+
+def test_first_history_of_few_days_is_written_where_it_was_numbered(lake, writes):
+    land(lake, [record("a", 1), record("a", 2, status="final")], OBSERVATION)
+    bronze_job.run(lake, resources=[OBSERVATION]).require_success()
+    silver_job.catch_up(lake, [OBSERVATION]).require_success()
+    assert writes["silver/observation"] == [(2, ["fhir_id"])]
