@@ -195,3 +195,15 @@ def test_first_history_of_few_days_is_written_where_it_was_numbered(lake, writes
     bronze_job.run(lake, resources=[OBSERVATION]).require_success()
     silver_job.catch_up(lake, [OBSERVATION]).require_success()
     assert writes["silver/observation"] == [(2, ["fhir_id"])]
+
+
+@pytest.mark.usefixtures("nothing_is_tiny")
+def test_day_after_a_backlog_leaves_the_backlogs_files_alone(lake, writes):
+    backlog = [record(name, number) for name, number in zip("abcd", (1, 1, 2, 2))]
+    land(lake, [*backlog, record("a", 3, status="final"), record("c", 3, status="final")], OBSERVATION)
+    bronze_job.run(lake, day(2), [OBSERVATION]).require_success()
+    files = set(lake.bronze(OBSERVATION).read().inputFiles())
+    bronze_job.run(lake, day(3), [OBSERVATION]).require_success()
+    stored = lake.bronze(OBSERVATION).read()
+    assert writes["bronze/observation"] == [(4, []), (2, [])] and files < set(stored.inputFiles())
+    assert tuples(stored, "fhir_id", "status") == [("a", "final"), ("b", None), ("c", "final"), ("d", None)]
