@@ -14,9 +14,9 @@ from caretables.resources import OBSERVATION, PATIENT, RESOURCES
 from caretables.sources import table as table_module
 from caretables.sources.local import local_frame
 from caretables.sources.table import Table
-from tests.builders import day, land, record, subject
+from tests.builders import day, land, raw_frame, record, subject
 from tests.comparing import tuples
-from tests.merge_model import change_log
+from tests.merge_model import COLUMNS, change_log, expected_history
 from tests.test_corrections import NOTICE, files_with
 from tests.test_loads import assert_follows_model, load
 
@@ -207,3 +207,11 @@ def test_day_after_a_backlog_leaves_the_backlogs_files_alone(lake, writes):
     stored = lake.bronze(OBSERVATION).read()
     assert writes["bronze/observation"] == [(4, []), (2, [])] and files < set(stored.inputFiles())
     assert tuples(stored, "fhir_id", "status") == [("a", "final"), ("b", None), ("c", "final"), ("d", None)]
+
+
+def test_rebuild_shuffles_its_records_once(spark, lake, writes):
+    records = change_log(seed=5, days=4)
+    silver_job.rebuild(lake, {PATIENT: raw_frame(spark, records)}).require_success()
+    expected = expected_history(records, 4)
+    assert writes["silver/patient"] == [(len(expected), ["fhir_id"])]
+    assert tuples(lake.silver(PATIENT).read(), *COLUMNS) == expected
