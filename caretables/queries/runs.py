@@ -1,6 +1,5 @@
 """Whole runs, from landed pages to gold, on good days and on bad ones."""
 
-from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -18,7 +17,7 @@ from caretables.resources import CONDITION, ENCOUNTER, OBSERVATION, PATIENT, RES
 from caretables.schemas import RAW_SCHEMA
 from caretables.sources.lake import Lake
 from caretables.sources.local import local_frame
-from caretables.sources.table import Draft, Part, Table
+from caretables.sources.table import Table
 
 # The range of update days of the run with a date override.
 RANGE_START = date(2024, 5, 30)
@@ -64,7 +63,7 @@ def run_with_missing_resource(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 class _UnfinishedTable(Table):
-    def commit(self, draft: Draft, replacing: Collection[Part] = (), progress: dict | None = None) -> None:
+    def _publish(self, *_) -> None:
         raise InterruptedError(f"stopped before the write to {self.path} was complete")
 
 

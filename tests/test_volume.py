@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from caretables.operators import newest, screen
 from caretables.plans import bronze_job, deletion_job, erasure_job, gold_job, merging, silver_job
+from caretables.queries.runs import InterruptedLake
 from caretables.resources import OBSERVATION, PATIENT, RESOURCES
 from caretables.sources import table as table_module
 from caretables.sources.local import local_frame
@@ -215,3 +216,12 @@ def test_rebuild_shuffles_its_records_once(spark, lake, writes):
     expected = expected_history(records, 4)
     assert writes["silver/patient"] == [(len(expected), ["fhir_id"])]
     assert tuples(lake.silver(PATIENT).read(), *COLUMNS) == expected
+
+
+def test_recovery_drill_stops_an_amendment_and_leaves_the_table_intact(spark, lake):
+    rows = spark.range(3).selectExpr("id", "DATE '2024-03-01' AS load_date")
+    lake.silver(PATIENT).overwrite(rows)
+    table = InterruptedLake(spark, lake.root, stop_at=PATIENT).silver(PATIENT)
+    with pytest.raises(InterruptedError):
+        table.amend(rows, table.read_placed().where("id = 1"))
+    assert tuples(lake.silver(PATIENT).read(), "id") == [(0,), (1,), (2,)]
