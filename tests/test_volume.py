@@ -15,7 +15,7 @@ from caretables.resources import OBSERVATION, PATIENT, RESOURCES
 from caretables.sources import table as table_module
 from caretables.sources.local import local_frame
 from caretables.sources.table import Table
-from tests.builders import day, land, raw_frame, record, subject
+from tests.builders import day, land, raw_frame, raw_row, record, subject
 from tests.comparing import tuples
 from tests.merge_model import COLUMNS, change_log, expected_history
 from tests.test_corrections import NOTICE, files_with
@@ -225,3 +225,9 @@ def test_recovery_drill_stops_an_amendment_and_leaves_the_table_intact(spark, la
     with pytest.raises(InterruptedError):
         table.amend(rows, table.read_placed().where("id = 1"))
     assert tuples(lake.silver(PATIENT).read(), "id") == [(0,), (1,), (2,)]
+
+
+def test_rebuild_takes_a_load_day_in_year_zero(spark, lake):
+    records = [record("a"), raw_row('{"id": "b"}', "0000-01-01", None), raw_row('{"id": "c"}', "soon", None)]
+    silver_job.rebuild(lake, {PATIENT: raw_frame(spark, records)}).require_success()
+    assert tuples(lake.silver(PATIENT).read().select("fhir_id")) == [("a",), ("b",)]
