@@ -7,7 +7,8 @@ A *stretch* is any ``min_words`` consecutive words. The repeated ones are found
    Every anchor is aligned with its first occurrence, and those that overlap in one alignment form a
    *match*. All stretches inside a match are known to repeat.
 2. Only stretches that reach over the edge of a match are still in doubt. They are hashed one by one, on
-   both of its sides, and compared with each other.
+   both of its sides, and compared with each other: first within each batch of texts, then across batches.
+   Only a batch's first document with a stretch takes it further, however many others have it too.
 """
 
 from collections.abc import Iterable, Iterator
@@ -15,6 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,9 +34,10 @@ def repeated_passages(texts: DataFrame, min_words: int) -> DataFrame:
     """
     matches, _ = staged(_matches(texts, min_words))
     inside = matches.where((F.col("end") - F.col("start") >= min_words) & (_owner("key") > _owner("source")))
-    at_edges = later_occurrences(_edge_stretches(texts, matches, min_words))
-    spans = inside.select("key", "start", "end").unionByName(at_edges.withColumn("end", F.col("start") + min_words))
-    return _merge_overlaps(spans)
+    edges = _edge_stretches(texts, matches, min_words)
+    repeated = edges.where("settled").drop("content").unionByName(later_occurrences(edges.where("NOT settled")))
+    at_edges = repeated.selectExpr("key", "start", f"start + run + {min_words} AS end")
+    return _merge_overlaps(inside.select("key", "start", "end").unionByName(at_edges))
 
 
 def later_occurrences(parts: DataFrame) -> DataFrame:
@@ -84,8 +87,9 @@ def _edge_stretches(texts: DataFrame, matches: DataFrame, min_words: int) -> Dat
 
     wanted, counts = staged(edges("key", "run", 0).union(edges("source", "source_run", F.col("shift"))).distinct())
     lists = wanted.groupBy("key").agg(F.flatten(F.collect_list("ranges")).alias("ranges"))
-    marked = texts.join(join_side(lists, counts["rows"]), "key")
-    return staged(marked.mapInArrow(partial(_hash_ranges, min_words), _hash_schema(texts)))[0]
+    marked = texts.join(join_side(lists, counts["rows"]), "key").withColumn("owner", _owner("key"))
+    schema = f"{_hash_schema(texts)}, run int, settled boolean"
+    return staged(marked.mapInArrow(partial(_hash_ranges, min_words), schema))[0]
 
 
 def _merge_overlaps(spans: DataFrame) -> DataFrame:
@@ -117,14 +121,32 @@ def _anchors(min_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
 
 
 def _hash_ranges(min_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each stretch that starts within its text's ``ranges``, which are starts and ends in turn."""
+    """One row for each stretch that starts within its text's ``ranges``, which are starts and ends in turn.
+
+    A stretch that a smaller ``owner`` in its batch has too is ``settled`` as a repeat. Settled neighbours share
+    one row; the last of them starts ``run`` words later.
+    """
     for batch in text_portions(batches):
         words = Words(batch["text"].to_pylist())
         owners = np.repeat(np.arange(len(batch)), batch["ranges"].value_lengths().to_numpy())
         within_text = batch["ranges"].flatten().to_numpy().clip(0, words.counts[owners] - min_words + 1)
         starts, ends = (within_text + words.bounds[owners]).reshape(-1, 2).T
         firsts = np.unique(expand_ranges(starts, ends - starts))
-        yield _hash_rows(batch["key"], words, firsts, words.sequence_hashes(firsts, min_words))
+        hashes = words.sequence_hashes(firsts, min_words)
+        ranks = pc.rank(batch["owner"], tiebreaker="dense").to_numpy()
+        settled = _is_outranked(hashes, ranks[words.owners[firsts]])
+        opens = (np.diff(firsts, prepend=-2) > 1) | ~(settled & np.roll(settled, 1))
+        runs = (firsts[np.roll(opens, -1)] - firsts[opens]).astype(np.int32)
+        rows = _hash_rows(batch["key"], words, firsts[opens], hashes[opens])
+        yield rows.append_column("run", runs).append_column("settled", settled[opens])
+
+
+def _is_outranked(hashes: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Whether each hash also occurs with a smaller rank."""
+    _, sightings, numbers = np.unique(hashes, return_index=True, return_inverse=True)
+    least = ranks[sightings]
+    np.minimum.at(least, numbers, ranks)
+    return ranks > least[numbers]
 
 
 def _hash_rows(keys: pa.Array, words: Words, firsts: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:

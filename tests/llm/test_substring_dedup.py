@@ -5,7 +5,7 @@ from random import Random
 
 import pytest
 
-from caretables.llm import queries
+from caretables.llm import passages, queries
 from caretables.llm.frames import row_key, text_bytes
 from caretables.llm.passages import repeated_passages
 from caretables.llm.substring_dedup import remove_repeats
@@ -71,6 +71,23 @@ def test_passages_are_the_words_of_all_repeated_stretches_also_in_periodic_text(
     assert [(doc_id, word) for doc_id, start, end in spans for word in range(start, end)] == sorted(expected)
 
 
+def test_common_passage_is_compared_across_batches_once_per_batch(spark, monkeypatch):
+    def later_occurrences(parts, compare=passages.later_occurrences):
+        sightings.extend(count for (count,) in tuples(parts.groupBy("content").count(), "count"))
+        return compare(parts)
+
+    random, sightings = Random(3), []
+    passage = prose(random, 70)
+    rows = [(doc_id, f"before{doc_id} {passage} after{doc_id}") for doc_id in [None, *range(300, 0, -1), 1]]
+    docs = documents(spark, rows).repartition(3)
+    monkeypatch.setattr(passages, "later_occurrences", later_occurrences)
+    found = repeated_passages(docs.select(row_key(docs).alias("key"), text_bytes().alias("text")), 50)
+
+    expected = in_order((doc_id, 1, 71) for doc_id, _ in rows if doc_id != 1)
+    assert tuples(found, "key.doc_id", "start", "end") == expected
+    assert max(sightings) <= 4
+
+
 def test_empty_table(spark):
     assert tuples(remove_repeats(documents(spark, []))) == []
 
