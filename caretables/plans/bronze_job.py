@@ -32,6 +32,7 @@ from caretables.plans.merging import replace_keys
 from caretables.plans.raw_job import with_load_day
 from caretables.plans.runlog import SKIPPED, Event, LayerResult, log_events, run_layer, side_by_side
 from caretables.resources import RESOURCES, Resource
+from caretables.session import shuffles_sized_for
 from caretables.sources.lake import Lake
 from caretables.sources.scratch import cached, staged
 from caretables.sources.table import PLACE, Day, Table, WriteConflictError
@@ -135,8 +136,9 @@ def _load(lake: Lake, resource: Resource, through: date, run_day: date | None =
     # A folder that lands after later days were merged takes effect with the next run, not in the past.
     last_run = last_run_day(journal)
     runs = [run_day] if run_day else sorted(day for day in pending if day > last_run) or [last_run]
-    message = _extend_journal(lake, resource, journal, pending, runs)
-    _follow_journal(lake, resource)
+    with shuffles_sized_for(lake.spark, sum(part.size for part in raw.parts(pending))):
+        message = _extend_journal(lake, resource, journal, pending, runs)
+        _follow_journal(lake, resource)
     if len(runs) == 1:
         return Event(resource.name, LAYER, journal.progress["records"], message=message)
     *earlier, last = _daily_events(journal, resource, runs)

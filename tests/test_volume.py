@@ -3,11 +3,13 @@
 import gzip
 import json
 import re
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
 
+from caretables import session
 from caretables.operators import newest, screen
 from caretables.plans import bronze_job, deletion_job, erasure_job, gold_job, merging, silver_job
 from caretables.queries.runs import InterruptedLake
@@ -167,6 +169,40 @@ def test_backlog_of_few_days_shuffles_its_records_once(lake, writes, monkeypatch
     assert report == [(2, 1, 0), (3, 0, 1), (4, 1, 0)]
 
 
+def test_large_backlog_is_reduced_and_then_shuffled_into_partitions_of_bounded_size(lake, monkeypatch):
+    def draft(table: Table, rows: DataFrame, write=Table.draft):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(table, rows)
+
+    plans = []
+    land(lake, [record(str(number), loaded) for number in range(100) for loaded in (1, 2)], OBSERVATION)
+    monkeypatch.setattr(session, "STORED_BYTES_PER_PARTITION", lake.raw(OBSERVATION).size / 32)
+    monkeypatch.setattr(Table, "draft", draft)
+    bronze_job.run(lake, resources=[OBSERVATION]).require_success()
+    assert re.findall(r"Exchange hashpartitioning\(fhir_id#\d+, (\d+)\).*\n.*partial_max", plans[0]) == ["32"]
+    assert tuples(lake.bronze(OBSERVATION).read(), "load_date") == [(day(1),)] * 100
+
+
+@pytest.mark.parametrize("own", [None, "10"])
+def test_overlapping_loads_get_their_partitions_and_leave_the_session_as_it_was(spark, own):
+    def sized_for(partitions: int):
+        return session.shuffles_sized_for(spark, partitions * session.STORED_BYTES_PER_PARTITION)
+
+    spark, setting = spark.newSession(), "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    if own:
+        spark.conf.set(setting, own)
+    with sized_for(2):
+        assert spark.conf.get(setting, None) == own
+    with pytest.raises(InterruptedError), ExitStack() as first:
+        first.enter_context(sized_for(50))
+        with sized_for(20):
+            assert spark.conf.get(setting) == "50"
+            first.close()
+            assert spark.conf.get(setting) == "20"
+            raise InterruptedError("stopped")
+    assert spark.conf.get(setting, None) == own
+
+
 @pytest.mark.usefixtures("nothing_is_tiny")
 def test_first_history_sorts_only_ids_with_several_versions(lake, monkeypatch):
     def number_versions(changes, *arguments, number=merging.number_versions):
