Search a silver history once per daily load

Symptom: silver_layer_run read each stored history four times a day, so its reads grew with every day stored.
Evidence: Over the first four of twelve load days of 946,854 raw records, 1,745,988 rows came from the histories: to find known ids, to compare them, to close old versions and to list their places. A further statement read the changes only to size them.
Fix: Keep the narrow rows that the first search finds, and compare and withdraw from those. Size the changes while they are written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 6386 -> 5884 s, shuffle 6.20 -> 5.73 GB, spill 0.00 -> 0.00 GB, read 40.00 -> 32.04 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 23216 -> 16500 s, shuffle 36.80 -> 35.46 GB, spill 0.00 -> 0.00 GB, read 230.84 -> 188.50 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 447 -> 447 MB; with hot keys, at 1 GB of input CPU 9438 -> 5636 s, shuffle 6.20 -> 5.73 GB, spill 0.00 -> 0.00 GB, read 39.89 -> 32.04 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -51,6 +51,7 @@ def next_versions(
     fingerprint: str,
     order: Sequence[str],
     revive: bool = False,
+    columns: Sequence[str] | None = None,
     **facts: Column,
 ) -> DataFrame:
     """The versions that incoming rows add to a history, each with the action new or changed.
@@ -58,7 +59,8 @@ def next_versions(
     A key's first incoming row counts if the key is unknown or any of its current rows has another
     fingerprint; later ones count if they differ from the row before. A stored key without a current
     row was closed for good and gets nothing, unless ``revive`` is set: then its last version is what the
-    incoming row must differ from. Only a few narrow columns of the history are read.
+    incoming row must differ from. Only a few narrow columns of the history are read. If ``history`` has
+    just those, ``columns`` names all columns of a version.
 
     ``facts`` are aggregates over a key's stored rows. They become columns of the one version that
     directly follows those rows, and are null in all others.
@@ -76,7 +78,7 @@ def next_versions(
     compared = incoming.join(stored, key, "left").withColumn("_previous", previous)
     changes = compared.where(f"(_top IS NULL OR _low IS NOT NULL) AND {differs}")
     return number_versions(changes, key, order, after=F.expr("coalesce(_top, 0)")).selectExpr(
-        *[f"`{name}`" for name in history.columns],
+        *[f"`{name}`" for name in columns or history.columns],
         f"IF(_top IS NULL AND scd_version = 1, '{NEW}', '{CHANGED}') AS action",
         *[f"IF(scd_version = _top + 1, {name}, NULL) AS {name}" for name in facts],
     )

@@ -6,11 +6,12 @@ are none). The superseded rows are withdrawn from those folders and the new ones
 Folders that are tiny, or that have been amended often, are rewritten instead.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from caretables.operators.history import KEPT, NEW, expire, next_versions, number_versions, only_versions
@@ -68,7 +69,8 @@ def merge_versions(
     """Close the changed rows of a type-2 history in day folders and add their successors, in one commit.
 
     With ``screen``, neither the rows of keys that are new and come once are shuffled, nor the stored rows
-    of keys that do not come. ``incoming`` is then read several times and should be stored.
+    of keys that do not come. ``incoming`` is then read several times and should be stored. The history is
+    searched for its keys once, and the narrow rows found serve both the comparison and their own withdrawal.
     """
     if not table.exists:
         counted = Observation()
@@ -83,18 +85,25 @@ def merge_versions(
         return Growth(counted.get["new"], draft.rows - counted.get["new"], draft.rows)
 
     open_days = F.expr(f"collect_set(IF(scd_is_current, {table.day_column}, NULL))")
-    history, lone = table.read(), None
+    history, known, measured = table.read(), None, Observation()
+    columns = history.columns
     if screen:
-        known = screened(history.select(key), key_filter(incoming, key), key)
-        repeated = _repeated_keys(incoming.select(key).union(known), key)
-        history, (incoming, lone) = screened(history, repeated, key), _split(incoming, repeated, key)
-    versions = next_versions(history, incoming, key, fingerprint, order, revive, stored_days=open_days)
-    added, counts = staged(versions, new=F.col("action") == NEW)
-    if screen and (firsts := lone.count()):
-        added = stack([added, only_versions(lone).select(*history.columns, F.lit(NEW).alias("action"))])
-        counts = {name: count + firsts for name, count in counts.items()}
+        narrow = table.read_placed().select(key, fingerprint, table.day_column, "scd_is_current", "scd_version", *PLACE)
+        known, _ = staged(screened(narrow, key_filter(incoming, key), key))
+        repeated = _repeated_keys(incoming.select(key).union(known.select(key)), key)
+        history, (incoming, lone) = screened(known, repeated, key), _split(incoming, repeated, key)
+    versions = next_versions(history, incoming, key, fingerprint, order, revive, columns, stored_days=open_days)
+    added, counts = staged(versions.observe(measured, *reach_figures(key, table)), new=F.col("action") == NEW)
+    reach = measured.get
+    if screen:
+        firsts, first_days = lone.select(F.count("*"), F.collect_set(_day_text(table))).first()
+        if firsts:
+            added = stack([added, only_versions(lone).select(*columns, F.lit(NEW).alias("action"))])
+            counts = {name: count + firsts for name, count in counts.items()}
+            reach["new_days"] += first_days
     total_rows = counts["rows"] + history_size(table)
-    rewrite(table, added, key, partial(expire, key=key), ["scd_start_date"], {**(progress or {}), "rows": total_rows})
+    progress = {**(progress or {}), "rows": total_rows}
+    rewrite(table, added, key, partial(expire, key=key), ["scd_start_date"], progress, reach, known)
     return Growth(counts["new"], counts["rows"] - counts["new"], total_rows)
 
 
@@ -120,23 +129,27 @@ def rewrite(
     revise: Callable[[DataFrame, DataFrame], DataFrame] | None,
     using: Sequence[str] = (),
     progress: dict | None = None,
+    reach: Mapping | None = None,
+    known: DataFrame | None = None,
 ) -> None:
     """Add the changes, and ``revise`` the rows that they supersede in their ``stored_days``, or else drop those.
 
     ``revise`` gets stored rows, and the key and the fixed-width ``using`` columns of the changes that
     supersede any; it must leave the rows of other keys as they are. If those columns are measured to be
     small they are broadcast. Otherwise the stored rows of those days are shuffled for the join.
+
+    ``reach`` holds the ``reach_figures`` of the changes, if the caller has them. For ``known`` see ``revise_keys``.
     """
     added = changes.drop("stored_days")
     if not table.exists:
         table.overwrite(table.clustered(added, days_of(added, table) if table.day_column else None), progress)
         return
-    old_days, new_days, key_bytes = _reach(changes, key, table)
+    old_days, new_days, key_bytes = _reach(changes, key, table, reach)
     successors = changes.where("stored_days IS NOT NULL").select(key, *using)
     successors = F.broadcast(successors) if key_bytes <= BROADCAST_BYTES else successors
     added = table.clustered(added, new_days)
     if table.is_worth_amending(old_days):
-        revise_keys(table, old_days, successors, key, revise, [added], progress)
+        revise_keys(table, old_days, successors, key, revise, [added], progress, known)
         return
     if key_bytes:
         stored = table.read(old_days)
@@ -153,11 +166,28 @@ def revise_keys(
     revise: Callable[[DataFrame, DataFrame], DataFrame] | None,
     added: Sequence[DataFrame] = (),
     progress: dict | None = None,
+    known: DataFrame | None = None,
 ) -> None:
-    """Amend a table: pass the rows of ``days`` that have a successor through ``revise``, or drop them without one."""
-    superseded = lookup(table.read_placed(days), successors.select(key), [key], "left_semi")
-    revised = [table.clustered(revise(superseded.drop(*PLACE), successors))] if revise else []
-    table.amend(_action_as_note(stack([*revised, *added])), superseded, days, progress)
+    """Amend a table: pass the rows of ``days`` that have a successor through ``revise``, or drop them without one.
+
+    ``known`` has the key, day and ``PLACE`` of at least those rows, and spares the scan that finds their places.
+    """
+
+    def superseded(rows: DataFrame) -> DataFrame:
+        return lookup(rows, successors.select(key), [key], "left_semi")
+
+    revised = [table.clustered(revise(superseded(table.read(days)), successors))] if revise else []
+    placed = table.read_placed(days) if known is None else known.where(_is_of_days(table, days))
+    table.amend(_action_as_note(stack([*revised, *added])), superseded(placed), days, progress)
+
+
+def reach_figures(key: str, table: Table) -> list[Column]:
+    """The aggregates of changes by which ``rewrite`` plans. Observing them as the changes are stored saves a scan."""
+    return [
+        F.flatten(F.collect_set("stored_days")).cast("array<string>").alias("old_days"),
+        F.collect_set(_day_text(table)).alias("new_days"),
+        F.sum(F.when(F.isnotnull("stored_days"), F.octet_length(key) + _ROW_OVERHEAD_BYTES)).alias("key_bytes"),
+    ]
 
 
 def measured_keys(rows: DataFrame, key: str) -> DataFrame:
@@ -182,18 +212,23 @@ def _split(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataF
     return judged.where("_passes").drop("_passes"), judged.where("NOT _passes").drop("_passes")
 
 
-def _reach(changes: DataFrame, key: str, table: Table) -> tuple[set[Day], list[Day], int]:
+def _reach(changes: DataFrame, key: str, table: Table, figures: Mapping | None) -> tuple[set[Day], set[str], int]:
     """The days to rewrite, the days that gain rows, and the size of the superseding keys.
 
     Lists of days leave out nulls, so a folder of undated rows is rewritten whenever any row is superseded.
     """
-    per_day = changes.selectExpr(
-        "explode_outer(stored_days) AS old_day",
-        f"CAST({table.day_column or 'NULL'} AS DATE) AS new_day",
-        f"IF(stored_days IS NULL, 0, octet_length(`{key}`) + {_ROW_OVERHEAD_BYTES}) AS size",
-    )
-    old_days, new_days, size = per_day.selectExpr("collect_set(old_day)", "collect_set(new_day)", "sum(size)").first()
-    return {*old_days, None} if size else set(), new_days, size or 0
+    figures = figures or changes.select(*reach_figures(key, table)).first().asDict()
+    old_days, size = map(date.fromisoformat, figures["old_days"]), figures["key_bytes"] or 0
+    return {*old_days, None} if size else set(), set(figures["new_days"]), size
+
+
+def _day_text(table: Table) -> Column:
+    """A row's day folder as text. Observed dates pass through the JVM's calendar, which lacks some early days."""
+    return F.expr(f"CAST({table.day_column or 'NULL'} AS STRING)")
+
+
+def _is_of_days(table: Table, days: Collection[Day]) -> Column:
+    return F.coalesce(_day_text(table).isin([str(day) for day in days]), F.lit(None in days))
 
 
 def _action_as_note(rows: DataFrame) -> DataFrame:
