@@ -5,11 +5,12 @@ version does. Those facts are found from silver, which is therefore erased last:
 is simply run again. Landed pages and the tables of streams are not rewritten; a warning names them.
 """
 
-from dataclasses import dataclass
+from collections.abc import Collection
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from caretables.functions.documents import with_json_fields
@@ -24,10 +25,12 @@ from caretables.resources import PATIENT, PATIENT_LINK, RESOURCES, Resource
 from caretables.sources.files import Folder
 from caretables.sources.lake import Lake
 from caretables.sources.scratch import staged
-from caretables.sources.table import Table
+from caretables.sources.table import Day, Draft, Table
 
 LAYER = "erasure"
 
+_TALLIES = {"rows": "count(*)", "erased": "count_if(is_erased)", "unreadable": "count_if(NOT is_object)"}
+
 
 @dataclass(frozen=True)
 class Removal:
@@ -87,37 +90,65 @@ class _Eraser:
         self._lake, self._patients, self._resource = lake, patients, resource
         self._is_theirs = _patient_of(resource) == F.col("erased_patient")
         theirs = silver.current(lake.silver(resource).read()).join(patients, self._is_theirs, "left_semi")
-        ids, _ = staged(theirs.select(F.col(KEY).alias("erased_id")).distinct())
+        dated, found = theirs.groupBy(F.col(KEY).alias("erased_id")).agg(F.max("load_date").alias("day")), Observation()
+        ids, _ = staged(dated.observe(found, F.expr("collect_set(string(day)) AS days")).drop("day"))
         self._ids = measured_keys(ids, "erased_id")
+        self._current_days = set(map(date.fromisoformat, found.get["days"]))
 
     def erase_layers(self) -> list[Removal]:
         """Erase from the resource's raw, bronze and silver table, and from the tables that are kept beside them."""
-        lake, resource = self._lake, self._resource
-        for beside in (lake.bronze_journal, lake.bronze_index, lake.closures, lake.silver_quarantine):
+        lake, resource, days = self._lake, self._resource, self._current_days
+        # A current version has left rows in its day's folder of each layer, and in the undated journal and index.
+        for beside in (lake.bronze_journal, lake.bronze_index):
+            self.erase(beside(resource), expected=[None] if days else [])
+        for beside in (lake.closures, lake.silver_quarantine):
             self.erase(beside(resource))
         bronze = lake.bronze(resource)
         return [
-            Removal("raw", resource.name, *self.erase(lake.raw(resource))),
-            Removal("bronze", resource.name, *self.erase(bronze, bronze_job.own_write(bronze))),
-            Removal("silver", resource.name, *self.erase(lake.silver(resource))),
+            Removal("raw", resource.name, *self.erase(lake.raw(resource), expected=days)),
+            Removal("bronze", resource.name, *self.erase(bronze, bronze_job.own_write(bronze), expected=days)),
+            Removal("silver", resource.name, *self.erase(lake.silver(resource), expected=days)),
         ]
 
-    def erase(self, table: Table, progress: dict | None = None) -> tuple[int, int, int]:
-        """Rewrite the day folders that hold an erased row. Counts all rows, the erased and the unreadable ones."""
+    def erase(self, table: Table, progress: dict | None = None, expected: Collection[Day] = ()) -> tuple[int, int, int]:
+        """Rewrite the day folders that hold an erased row. Counts all rows, the erased and the unreadable ones.
+
+        Days that are ``expected`` to hold one are read only once, to rewrite them. The others are searched first.
+        """
         if not table.exists:
             return 0, 0, 0
-        figures = F.count("*"), F.count_if("is_erased"), F.count_if(~F.col("is_object"))
-        per_day = self._judged(table.read()).groupBy(table.day_column or F.lit(None)).agg(*figures).collect()
-        before, erased, unreadable = (sum(row[place] for row in per_day) for place in (1, 2, 3))
         # Withdrawn rows are not judged but still stand in their files, so those are rewritten too.
         amended = {part.day for part in table.parts() if part.amendments}
-        if days := {day for day, _, hits, _ in per_day if hits} | amended:
-            rows = table.read(days)
-            remaining = self._judged(rows).where("NOT is_erased").select(*rows.columns)
+        days = amended | {part.day for part in table.parts(expected)}
+        searched = self._search(table, table.day_versions().keys() - days)
+        days |= {day for day, tally in searched.items() if tally["erased"]}
+        tallies, changed = [tally for day, tally in searched.items() if day not in days], set()
+        if days:
+            draft, tally = self._draft_remaining(table, days)
+            tallies.append(tally)
+            changed = amended | {day for day in days if str(day or "") in tally["erased_days"]}
+        before, erased, unreadable = (sum(tally[name] for tally in tallies) for name in _TALLIES)
+        if changed:
             size = {"rows": before - erased} if "rows" in table.progress else {}
-            table.replace_days(remaining, days, size | (progress or {}))
+            needed = replace(draft, parts=[part for part in draft.parts if part.day in changed])
+            table.commit(needed, table.parts(changed), size | (progress or {}))
         return before, erased, unreadable
 
+    def _search(self, table: Table, days: Collection[Day]) -> dict[Day, dict]:
+        """The tally of each of these days."""
+        if not days:
+            return {}
+        per_day = self._judged(table.read(days)).groupBy(table.day_column or F.lit(None)).agg(*_tallies())
+        return {row[0]: row.asDict() for row in per_day.collect()}
+
+    def _draft_remaining(self, table: Table, days: Collection[Day]) -> tuple[Draft, dict]:
+        """Write what stays of these days, and tally them. ``erased_days`` are text, which is empty for undated rows."""
+        rows, tallied = table.read(days), Observation()
+        day = F.expr(f"coalesce(string({table.day_column or 'NULL'}), '')")
+        erased_days = F.collect_set(F.when(F.col("is_erased"), day)).alias("erased_days")
+        judged = self._judged(rows).observe(tallied, *_tallies(), erased_days)
+        return table.draft(judged.where("NOT is_erased").select(*rows.columns)), tallied.get
+
     def _judged(self, rows: DataFrame) -> DataFrame:
         """Add ``is_erased`` and ``is_object`` to raw records, flattened rows or mere ids."""
         if KEY not in rows.columns:
@@ -131,6 +162,10 @@ class _Eraser:
         return named.withColumn("is_erased", is_erased)
 
 
+def _tallies() -> list[Column]:
+    return [F.expr(count).alias(name) for name, count in _TALLIES.items()]
+
+
 def _patient_of(resource: Resource) -> Column:
     """The patient to whom a flattened row belongs. A link to one version of a patient is a link to the patient."""
     if resource == PATIENT:

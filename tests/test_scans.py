@@ -1,5 +1,6 @@
 """How often the jobs read their tables. All records are made up."""
 
+import json
 import re
 from collections import Counter
 from datetime import date
@@ -7,13 +8,14 @@ from datetime import date
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from caretables.plans import bronze_job, silver_job
+from caretables.plans import bronze_job, erasure_job, silver_job
 from caretables.plans.merging import Growth, history_with_actions, merge_versions
-from caretables.resources import PATIENT
+from caretables.resources import ENCOUNTER, PATIENT
 from caretables.sources import table as table_module
 from caretables.sources.local import local_frame
-from tests.builders import day, land, moment, record
+from tests.builders import day, land, moment, raw_row, record, subject
 from tests.comparing import in_order, tuples
+from tests.test_corrections import files_with
 from tests.test_loads import load
 from tests.test_merging import ROW, VERSION
 
@@ -29,11 +31,11 @@ def scans(spark, monkeypatch, configure) -> Counter:
     """For each table, its scans in all that is written or fetched. Lists of withdrawn rows do not count."""
 
     def watch(kind: type, name: str) -> None:
-        def action(subject, *arguments, act=getattr(kind, name), **options):
-            rows = subject if isinstance(subject, DataFrame) else subject._df
+        def action(source, *arguments, act=getattr(kind, name), **options):
+            rows = source if isinstance(source, DataFrame) else source._df
             plan = rows._jdf.queryExecution().sparkPlan().toString()
             seen.update(re.findall(r"FileScan \w+ \[(?!_of_file).*?/lake/(\w+/\w+)", plan))
-            return act(subject, *arguments, **options)
+            return act(source, *arguments, **options)
 
         monkeypatch.setattr(kind, name, action)
 
@@ -80,3 +82,35 @@ def test_history_step_takes_null_and_repeated_keys_and_odd_days(spark, lake, scr
 
     assert merge_versions(table, incoming.limit(0), "id", "hash", screen=screen) == Growth(0, 0, total_rows=13)
     assert tuples(table.read()) == in_order(row[:-1] for row in kept + closed + added)
+
+
+def eraser_of(lake, patient: str) -> erasure_job._Eraser:
+    """Load the landed encounters, and prepare to erase those of a patient."""
+    bronze_job.run(lake, resources=[ENCOUNTER]).require_success()
+    silver_job.catch_up(lake, [ENCOUNTER]).require_success()
+    return erasure_job._Eraser(lake, local_frame(lake.spark, [[patient]], "erased_patient string"), ENCOUNTER)
+
+
+def test_erasure_reads_the_folders_of_erased_current_versions_once(lake, scans):
+    land(lake, [record(name, subject=subject(name)) for name in ("gone", "stays")], ENCOUNTER)
+    eraser = eraser_of(lake, "gone")
+    scans.clear()
+    assert [(one.rows_before, one.rows_removed) for one in eraser.erase_layers()] == [(2, 1)] * 3
+    assert list(scans.values()) == [1] * 5
+
+
+def test_erasure_finds_odd_rows_on_other_days_and_leaves_folders_without_any_alone(lake):
+    theirs = json.dumps({"id": None, "subject": subject("gone")})
+    # The torn record and the impossible day are made up for the test.
+    odd = [raw_row(theirs, 2), raw_row(theirs, "soon", None), raw_row('{"id": "a'), raw_row(None), raw_row("", 4)]
+    repeated = [record("a", subject=subject("gone"))] * 2
+    land(lake, [*repeated, record("b", 3, subject=subject("gone")), record("unlinked", 2), *odd], ENCOUNTER)
+    eraser = eraser_of(lake, "gone")
+    land(lake, [record("redelivered", 3)], ENCOUNTER)
+    untouched = lake.raw(ENCOUNTER).parts([day(3), day(4)])
+
+    assert eraser.erase_layers()[0] == erasure_job.Removal("raw", "Encounter", 9, 4, unreadable=3)
+    raw = lake.raw(ENCOUNTER)
+    assert raw.read().count() == 5 and raw.parts([day(3), day(4)]) == untouched
+    assert not any([table.remove_own_unused_folders() for table in lake.stored_tables()])
+    assert files_with(lake, "gone") == []
