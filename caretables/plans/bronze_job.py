Search the bronze index once per daily load

Symptom: bronze_layer_run scanned each whole index three times a day and each day's journal entries six times.
Evidence: Over twelve load days of 946,854 raw records, 15,025,985 rows came from the indexes. 1,483,822 records were parsed, because two stages filled the batch's cache at the same time.
Fix: Pick the batch's index rows first, and reuse them for the comparison, the new index rows and their withdrawal. Size the changes while the journal is written. A load that is resumed after a stop finds both out from the journal.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4836 -> 3616 s, shuffle 4.92 -> 4.45 GB, spill 0.00 -> 0.00 GB, read 26.38 -> 19.69 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 14438 -> 11361 s, shuffle 29.32 -> 28.03 GB, spill 0.00 -> 0.00 GB, read 157.31 -> 117.28 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 447 -> 447 MB; with hot keys, at 1 GB of input CPU 4092 -> 3734 s, shuffle 4.92 -> 4.45 GB, spill 0.00 -> 0.00 GB, read 26.01 -> 19.70 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -16,7 +16,7 @@ newest record in the other folders, and keeps its row if it has none.
 
 from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
-from contextlib import nullcontext
+from contextlib import ExitStack
 from datetime import date
 from functools import partial
 
@@ -28,7 +28,7 @@ from caretables.operators.newest import keep_newest_daily
 from caretables.operators.screen import key_filter, screened
 from caretables.operators.stack import stack, stack_labelled
 from caretables.operators.upsert import INSERTED, UPDATED
-from caretables.plans.merging import replace_keys
+from caretables.plans.merging import reach_figures, replace_keys
 from caretables.plans.raw_job import with_load_day
 from caretables.plans.runlog import SKIPPED, Event, LayerResult, log_events, run_layer, side_by_side
 from caretables.resources import RESOURCES, Resource
@@ -128,7 +128,8 @@ def _load(lake: Lake, resource: Resource, through: date, run_day: date | None =
         return Event(resource.name, LAYER, None, SKIPPED, "no raw folder")
     if table.version != table.progress.get("known_version", table.progress.get("journal", 0)):
         raise WriteConflictError(f"{table.path} has rows that its journal does not know; import them as raw records")
-    _follow_journal(lake, resource)
+    index = lake.bronze_index(resource)
+    _follow_journal(lake, resource, journal, index)
     pending = _pending_days(raw, journal, through)
     if journal.exists and not pending:
         return Event(resource.name, LAYER, journal.progress["records"], message="nothing new")
@@ -137,8 +138,8 @@ def _load(lake: Lake, resource: Resource, through: date, run_day: date | None =
     last_run = last_run_day(journal)
     runs = [run_day] if run_day else sorted(day for day in pending if day > last_run) or [last_run]
     with shuffles_sized_for(lake.spark, sum(part.size for part in raw.parts(pending))):
-        message = _extend_journal(lake, resource, journal, pending, runs)
-        _follow_journal(lake, resource)
+        message, reach, touched = _extend_journal(lake, resource, journal, index, pending, runs)
+        _follow_journal(lake, resource, journal, index, reach, touched)
     if len(runs) == 1:
         return Event(resource.name, LAYER, journal.progress["records"], message=message)
     *earlier, last = _daily_events(journal, resource, runs)
@@ -146,21 +147,30 @@ def _load(lake: Lake, resource: Resource, through: date, run_day: date | None =
     return last
 
 
-def _follow_journal(lake: Lake, resource: Resource) -> None:
-    """Apply to the table and to the index the loads that each of them lacks."""
-    journal, table, index = lake.bronze_journal(resource), lake.bronze(resource), lake.bronze_index(resource)
+def _follow_journal(
+    lake: Lake,
+    resource: Resource,
+    journal: Table,
+    index: Table,
+    reach: Mapping | None = None,
+    touched: DataFrame | None = None,
+) -> None:
+    """Apply to the table and to the index the loads that each of them lacks.
+
+    If that is only the load just made, ``reach`` and ``touched`` are what ``_extend_journal`` found out about it.
+    """
+    table = lake.bronze(resource)
 
     def merge(entries: DataFrame, load: int) -> None:
         changes = entries.where("is_last_change").selectExpr(*bronze.columns(resource), "stored_days")
-        replace_keys(table, changes, bronze.KEY, {"journal": load} | own_write(table))
+        replace_keys(table, changes, bronze.KEY, {"journal": load} | own_write(table), reach)
 
     def note(entries: DataFrame, load: int) -> None:
         days_read = loaded_days(journal, load - 1) - loaded_days(journal, load)
         if index.is_worth_amending():
-            is_reread = F.col("newest.load_date").isin(*days_read)
-            touched = screened(index.read_placed(), key_filter(entries, bronze.KEY), bronze.KEY, also=is_reread)
-            known = _standing(touched.drop(*PLACE), days_read)
-            index.amend(_indexed(entries, known), touched, progress={"journal": load})
+            outdated = _touched(index, entries, days_read) if touched is None else touched
+            known = _standing(outdated.drop(*PLACE), days_read)
+            index.amend(_indexed(entries, known), outdated, progress={"journal": load})
         else:
             known = _standing(index.read(), days_read) if index.exists else None
             index.overwrite(_indexed(entries, known), {"journal": load})
@@ -172,6 +182,13 @@ def _follow_journal(lake: Lake, resource: Resource) -> None:
     side_by_side(lake, follow, [one for one in (table, index) if one.progress.get("journal", 0) < journal.version])
 
 
+def _touched(index: Table, batch: DataFrame, days_read: Collection[date]) -> DataFrame:
+    """The placed rows of the index that a batch may change. They are stored if an amendment will need them again."""
+    is_reread = F.col("newest.load_date").isin(*days_read)
+    rows = screened(index.read_placed(), key_filter(batch, bronze.KEY), bronze.KEY, also=is_reread)
+    return staged(rows)[0] if index.is_worth_amending() else rows
+
+
 def _indexed(entries: DataFrame, known: DataFrame | None) -> DataFrame:
     """The rows of the index after one load."""
     loaded = entries.groupBy(bronze.KEY).agg(
@@ -199,28 +216,30 @@ def _pending_days(raw: Table, journal: Table, through: date) -> dict[date, int]:
 
 
 def _extend_journal(
-    lake: Lake, resource: Resource, journal: Table, pending: Mapping[date, int], runs: Sequence[date]
-) -> str:
-    """Append the pending days, and describe what came of them."""
+    lake: Lake, resource: Resource, journal: Table, index: Table, pending: Mapping[date, int], runs: Sequence[date]
+) -> tuple[str, Mapping, DataFrame | None]:
+    """Append the pending days, and describe what came of them.
+
+    Also returns the ``reach_figures`` of their changes, and their ``_touched`` rows unless the whole index was joined.
+    """
     records = bronze.flatten(lake.raw(resource).read(pending), resource)
     offers, revisited = keep_newest_daily(records, bronze.KEY, "load_date", pending, bronze.NEWEST, "copies"), set()
-    index, keeping = lake.bronze_index(resource), nullcontext()
-    known = index.read() if index.exists else None
-    if not loaded_days(journal).isdisjoint(pending):
-        offers, _ = staged(offers)
-        is_reread = F.col("newest.load_date").isin(*pending)
-        known = screened(known, key_filter(offers, bronze.KEY), bronze.KEY, also=is_reread)
-        offers, revisited = _with_fallbacks(offers, lake, resource, pending)
-    elif not index.is_tiny() and index.size > sum(part.size for part in lake.raw(resource).parts(pending)):
-        # The parsed batch is kept, so that its ids can pick their rows from the larger index before that is shuffled.
-        known, keeping = screened(known, key_filter(records, bronze.KEY), bronze.KEY), cached(records)
-
+    known, touched = index.read() if index.exists else None, None
     tallied, load = Observation(), journal.version + 1
-    run_day = F.least(F.greatest("load_date", F.lit(runs[0])), F.lit(runs[-1]))
-    dated = offers.withColumns({"run_day": run_day, "load_number": F.lit(load)})
-    entries = _journal_entries(dated, known, pending, resource)
-    with keeping:
-        draft = journal.draft(entries.observe(tallied, *map(F.expr, _TALLIES)))
+    reach = reach_figures(bronze.KEY, lake.bronze(resource), F.col("is_last_change"))
+    with ExitStack() as keeping:
+        if not loaded_days(journal).isdisjoint(pending):
+            offers, _ = staged(offers)
+            touched = _touched(index, offers, pending)
+            offers, revisited = _with_fallbacks(offers, lake, resource, pending)
+        elif not index.is_tiny() and index.size > sum(part.size for part in lake.raw(resource).parts(pending)):
+            # The parsed batch is kept, so that its ids can pick their rows from the larger index before a shuffle.
+            touched = _touched(index, keeping.enter_context(cached(records)), pending)
+
+        run_day = F.least(F.greatest("load_date", F.lit(runs[0])), F.lit(runs[-1]))
+        dated = offers.withColumns({"run_day": run_day, "load_number": F.lit(load)})
+        entries = _journal_entries(dated, known if touched is None else touched.drop(*PLACE), pending, resource)
+        draft = journal.draft(entries.observe(tallied, *map(F.expr, _TALLIES), *reach))
     tally = tallied.get
     readings = {day.isoformat(): {"raw_version": version, "load": load} for day, version in pending.items()}
     progress = {
@@ -230,7 +249,7 @@ def _extend_journal(
         "records": _records_outside(journal, pending) + (tally["records"] or 0),
     }
     journal.commit(draft, progress=progress)
-    return _describe(runs[-1], tally) if pending else "nothing new"
+    return _describe(runs[-1], tally) if pending else "nothing new", tally, touched
 
 
 def _with_fallbacks(

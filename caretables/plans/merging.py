@@ -117,9 +117,11 @@ def history_with_actions(table: Table) -> DataFrame:
     return stack(_last_write(table)).fillna(KEPT, ["action"])
 
 
-def replace_keys(table: Table, changes: DataFrame, key: str, progress: dict | None = None) -> None:
+def replace_keys(
+    table: Table, changes: DataFrame, key: str, progress: dict | None = None, reach: Mapping | None = None
+) -> None:
     """Store the changes in place of all stored rows that share a key with one of them."""
-    rewrite(table, changes, key, None, progress=progress)
+    rewrite(table, changes, key, None, progress=progress, reach=reach)
 
 
 def rewrite(
@@ -181,12 +183,13 @@ def revise_keys(
     table.amend(_action_as_note(stack([*revised, *added])), superseded(placed), days, progress)
 
 
-def reach_figures(key: str, table: Table) -> list[Column]:
+def reach_figures(key: str, table: Table, is_change: Column | bool = True) -> list[Column]:
     """The aggregates of changes by which ``rewrite`` plans. Observing them as the changes are stored saves a scan."""
+    stored_days, new_day = (F.when(F.lit(is_change), value) for value in (F.col("stored_days"), _day_text(table)))
     return [
-        F.flatten(F.collect_set("stored_days")).cast("array<string>").alias("old_days"),
-        F.collect_set(_day_text(table)).alias("new_days"),
-        F.sum(F.when(F.isnotnull("stored_days"), F.octet_length(key) + _ROW_OVERHEAD_BYTES)).alias("key_bytes"),
+        F.flatten(F.collect_set(stored_days)).cast("array<string>").alias("old_days"),
+        F.collect_set(new_day).alias("new_days"),
+        F.sum(F.when(F.isnotnull(stored_days), F.octet_length(key) + _ROW_OVERHEAD_BYTES)).alias("key_bytes"),
     ]
 
 

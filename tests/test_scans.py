@@ -46,6 +46,37 @@ def scans(spark, monkeypatch, configure) -> Counter:
     return seen
 
 
+def test_daily_load_scans_the_index_and_the_bronze_table_once(lake, scans):
+    land(lake, [*(record(str(number)) for number in range(200)), record("0", 2, gender="male"), record("new", 2)])
+    bronze_job.run(lake, day(1), [PATIENT]).require_success()
+    scans.clear()
+    [event] = bronze_job.run(lake, day(2), [PATIENT]).events
+    assert event.message == "day=2024-03-02 inserted=1 updated=1"
+    assert [scans[f"bronze/patient{kind}"] for kind in ("", "_index", "_journal")] == [1, 1, 3]
+
+
+def test_amended_index_follows_odd_rows_a_stopped_load_and_a_replaced_folder(lake, monkeypatch):
+    def stop(*_, **__):
+        raise InterruptedError("stopped")
+
+    def genders_after(number: int) -> list[tuple]:
+        bronze_job.run(lake, day(number), [PATIENT]).require_success()
+        indexed = tuples(lake.bronze_index(PATIENT).read(), "fhir_id", "stored_hash", "stored_day")
+        assert indexed == tuples(lake.bronze(PATIENT).read(), "fhir_id", "row_hash", "load_date")
+        return tuples(lake.bronze(PATIENT).read(), "fhir_id", "gender")
+
+    # The records without a text, an id or a time are made up for the test.
+    odd = [raw_row(None, 2), raw_row("", 2), raw_row('{"id": null}', 2), record("c", 2, None), raw_row("{}", 3)]
+    land(lake, [record("a"), record("b"), *[record("a", 2, gender="male")] * 2, *odd])
+    bronze_job.run(lake, day(1), [PATIENT]).require_success()
+    with monkeypatch.context() as patch:
+        patch.setattr(table_module.Table, "amend", stop)
+        assert bronze_job.run(lake, day(2), [PATIENT]).failures
+    assert genders_after(3) == [("a", "male"), ("b", None), ("c", None)]
+    land(lake, [record("b", 2, gender="other")])
+    assert genders_after(4) == [("a", None), ("b", "other"), ("c", None)]
+
+
 def test_daily_load_scans_the_history_once_to_compare_and_once_to_close_rows(lake, scans):
     land(lake, [*(record(name) for name in "abc"), record("a", 2, gender="male"), record("b", 2), record("d", 2)])
     load(lake, 1)
